@@ -8,11 +8,9 @@ from orderloom.sources import csv_files, inference
 from orderloom.sources.uploads import read_uploads
 from orderloom.workspace import materialize
 
-PARTS = ("description", "orders", "products")
-
 
 class LoadedInputs:
-    """Order JSON and catalog CSV files with inferred schemas; each of ``PARTS`` is a method.
+    """Order JSON and catalog CSV files with inferred schemas.
 
     Both inputs are profiled once, when the object is made.
     """
@@ -36,10 +34,13 @@ class LoadedInputs:
         """Per input and top-level field: its type, and how many of the records fill it."""
         return self._describe_orders().unionByName(self._describe_products())
 
-    def write(self, folder: str) -> None:
-        """Write every part as a new Parquet table under ``folder``."""
-        for part in PARTS:
-            getattr(self, part)().write.parquet(f"{folder}/{part}")
+    def tables(self) -> dict[str, DataFrame]:
+        """Everything that the job delivers, by name."""
+        return {
+            "description": self.description(),
+            "orders": self.orders(),
+            "products": self.products(),
+        }
 
     def _describe_orders(self) -> DataFrame:
         depth = F.size("path")

@@ -16,14 +16,6 @@ from orderloom.sources.csv_files import read_products
 from orderloom.sources.order_json import read_order_documents
 from orderloom.workspace import materialize
 
-PARTS = (
-    "detail",
-    "high_value_orders",
-    "category_totals",
-    "zipped_lines",
-    "price_list",
-    "order_flags",
-)
 DETAIL_COLUMNS = (
     "order_id",
     "customer_id",
@@ -38,7 +30,7 @@ DETAIL_COLUMNS = (
 
 @dataclass(frozen=True)
 class SalesReport:
-    """The report over every line of ``orders``; each of its ``PARTS`` is a method.
+    """The report over every line of ``orders``.
 
     A line counts once for each listing of its product in ``catalog``, and a cost of 0 stays 0.
     """
@@ -93,10 +85,16 @@ class SalesReport:
         flagged = flatten.with_product_flag(self.orders, self.flagged_product)
         return flatten.with_price_lists(flagged)
 
-    def write(self, folder: str) -> None:
-        """Write every part as a new Parquet table under ``folder``."""
-        for part in PARTS:
-            getattr(self, part)().write.parquet(f"{folder}/{part}")
+    def tables(self) -> dict[str, DataFrame]:
+        """Everything that the report delivers, by name."""
+        return {
+            "detail": self.detail(),
+            "high_value_orders": self.high_value_orders(),
+            "category_totals": self.category_totals(),
+            "zipped_lines": self.zipped_lines(),
+            "price_list": self.price_list(),
+            "order_flags": self.order_flags(),
+        }
 
 
 class DeduplicatedSalesReport(SalesReport):
