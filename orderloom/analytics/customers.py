@@ -151,3 +151,28 @@ def retention_by_cohort(orders: DataFrame) -> DataFrame:
         cohort_size.alias("cohort_size"),
         (F.col("active_customers") / cohort_size).alias("retention"),
     )
+
+
+def conversion_by_month(signups: DataFrame, orders: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per month of first sign-up: how many ``converted``, by a first order ``within_days``.
+
+    ``earlier_buyers`` had ordered before the day they signed up, and are left out of
+    ``conversion``, which is null if that leaves nobody.
+    """
+
+    def first_day(rows: DataFrame, name: str) -> DataFrame:
+        known = rows.where(F.col("customer_id").isNotNull())
+        return known.groupBy("customer_id").agg(F.min("received_at").cast("date").alias(name))
+
+    wait = F.datediff("first_order", "signed_up")
+    return (
+        first_day(signups, "signed_up")
+        .join(first_day(orders, "first_order"), "customer_id", "left")
+        .groupBy(month_text(F.col("signed_up")).alias("signup_month"))
+        .agg(
+            F.count("*").alias("signups"),
+            F.count_if(wait < 0).alias("earlier_buyers"),
+            F.count_if(wait.between(0, within_days)).alias("converted"),
+        )
+        .withColumn("conversion", F.expr("try_divide(converted, signups - earlier_buyers)"))
+    )

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from orderloom.analytics import customers, products, sales, sketches
 from orderloom.defaults import LAST_QUARTER_START, YEAR_END
 from orderloom.functions.nested import map_text
+from orderloom.operators.skew import spread
+from orderloom.sources.csv_files import parse_signups
+from orderloom.sources.order_json import readable_orders
 from orderloom.tables import read_catalog, read_orders, read_table
-from orderloom.workspace import scratch_folder
+from orderloom.workspace import scratch_folder, write_new
 
 
 def daily_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +25,19 @@ def category_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_rollup(read_orders(spark, data_dir), read_catalog(spark, data_dir))
 
 
+def channel_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales of the loaded orders, the uploaded files and the feed, side by side."""
+    uploads = spread(read_table(spark, data_dir, "order_files"))
+    lines_once = read_table(spark, data_dir, "order_feed").distinct()
+    return sales.sales_by_channel(
+        {
+            "loaded": read_orders(spark, data_dir),
+            "files": readable_orders(uploads, "body"),
+            "feed": readable_orders(lines_once, "payload"),
+        }
+    )
+
+
 def category_yearly_growth(
     spark: SparkSession, data_dir: str, year: int = YEAR_END.year
 ) -> DataFrame:
@@ -104,12 +120,17 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.retention_by_cohort(read_orders(spark, data_dir))
 
 
+def signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's sign-ups who place their first order within thirty days."""
+    signups = parse_signups(read_table(spark, data_dir, "shopper_files"))
+    return customers.conversion_by_month(signups, read_orders(spark, data_dir))
+
+
 def approx_category_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers per category for each month and for 'all', from stored monthly sketches."""
     path = f"{scratch_folder(spark, 'buyers')}/sketches"
     built = sketches.buyer_sketches(read_orders(spark, data_dir), read_catalog(spark, data_dir))
-    built.write.parquet(path)
-    stored = spark.read.schema(built.schema).parquet(path)
+    stored = write_new(built, path)
     overall = sketches.estimate_buyers(stored, ["category"]).withColumn("sales_month", F.lit("all"))
     return sketches.estimate_buyers(stored, ["category", "sales_month"]).unionByName(overall)
 

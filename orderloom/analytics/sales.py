@@ -1,16 +1,20 @@
 """Sales by category, time, place and order. Each line counts once, under its one category."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.defaults import FLAGGED_PRODUCT
 from orderloom.functions.dates import month_text, strict_date
-from orderloom.functions.money import sum_or_zero
+from orderloom.functions.money import order_row_cost, sum_or_zero
 from orderloom.operators.catalog import with_category
 from orderloom.operators.flatten import dated_orders, order_lines, paid_lines
 from orderloom.operators.ordered import scan_in_order
 from orderloom.operators.skew import skew_join
 from orderloom.operators.totals import order_totals
+from orderloom.schemas import ORDER_COLUMNS
 
 
 def daily_sales(orders: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -63,6 +67,23 @@ def monthly_rollup(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_channel(channels: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, distinct customers and sales per order month for each named channel's orders."""
+    named = [
+        orders.select(F.lit(name).alias("channel"), *ORDER_COLUMNS)
+        for name, orders in channels.items()
+    ]
+    return (
+        reduce(DataFrame.unionByName, named)
+        .groupBy("channel", month_text(strict_date("order_date")).alias("order_month"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            sum_or_zero(order_row_cost()).alias("total_cost"),
+        )
+    )
+
+
 def yearly_growth(orders: DataFrame, catalog: DataFrame, year: int) -> DataFrame:
     """Explain each category's change in sales from the year before to ``year``.
 

@@ -1,11 +1,13 @@
 """What the exact queries of this package return, stated as DuckDB SQL."""
 
+from orderloom.sources.sql import csv_cells_of, orders_in
 from orderloom.sql_fragments import (
     CATEGORIES,
     CATEGORIZED_LINES,
     ENTRIES,
     LINES,
     LINES_AND_EMPTY_ORDERS,
+    ROW_COST,
     SALES_DAY,
     total,
 )
@@ -204,3 +206,26 @@ SELECT strftime(cohort, '%Y-%m') AS cohort_month,
     date_diff('month', cohort, active_month)::INT AS months_later, count(*) AS active_customers,
     cohort_size, count(*) / cohort_size AS retention
 FROM active JOIN members USING (customer_id) GROUP BY cohort, active_month, cohort_size"""
+
+CHANNEL_MONTHLY_SALES = f"""
+WITH feed AS (SELECT DISTINCT * FROM order_feed),
+channels AS (
+    SELECT 'loaded' AS channel, * FROM nested_orders
+    UNION ALL BY NAME SELECT 'files' AS channel, * FROM {orders_in("order_files", "body")}
+    UNION ALL BY NAME SELECT 'feed' AS channel, * FROM {orders_in("feed", "payload")})
+SELECT channel, strftime({SALES_DAY}, '%Y-%m') AS order_month, count(*) AS row_count,
+    count(DISTINCT customer_id) AS customer_count, {total(ROW_COST)} AS total_cost
+FROM channels GROUP BY ALL"""
+
+SIGNUP_CONVERSION = rf"""
+WITH signups AS (
+    SELECT 'C' || split_part(cell, '.', 1)::HUGEINT AS customer_id,
+        min(received_at)::DATE AS signed_up
+    FROM {csv_cells_of("shopper_files")} JOIN shopper_files USING (file_id)
+    WHERE column_name = 'id' AND regexp_full_match(cell, '[0-9]+(\.0+)?') GROUP BY ALL),
+buyers AS (SELECT customer_id, min(received_at)::DATE AS first_day FROM nested_orders GROUP BY ALL)
+SELECT strftime(signed_up, '%Y-%m') AS signup_month, count(*) AS signups,
+    count(*) FILTER (first_day < signed_up) AS earlier_buyers,
+    count(*) FILTER (first_day - signed_up BETWEEN 0 AND 30) AS converted,
+    converted / nullif(count(*) - earlier_buyers, 0) AS conversion
+FROM signups LEFT JOIN buyers USING (customer_id) GROUP BY signup_month"""

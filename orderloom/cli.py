@@ -2,71 +2,91 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from orderloom.defaults import FLAGGED_PRODUCT, HIGH_VALUE_THRESHOLD
-from orderloom.plans.load import LoadedInputs
-from orderloom.plans.sales_report import DeduplicatedSalesReport, SalesReport
+from orderloom.commands import COMMANDS, STREAM_JOBS, UsageError
 from orderloom.registry import named_queries
+from orderloom.sources.export import LAYOUTS
+
+# How each argument of a command is parsed and explained.
+_ARGUMENTS = {
+    "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
+    "job_name": {"choices": STREAM_JOBS},
+    "statement": {"help": "a SELECT statement"},
+    "orders": {"help": "order JSON: a file, folder or glob, or a .parquet archive of uploads"},
+    "products": {"help": "catalog CSV: a file, folder or glob, or a .parquet archive of uploads"},
+    "data_dir": {"help": "folder that holds each table as <name>.parquet"},
+    "order_table": {"help": "Parquet table of nested orders"},
+    "catalog_table": {"help": "Parquet table of the product catalog"},
+    "revision_table": {"help": "Parquet table of revisions; those merged before may come again"},
+    "feed_table": {"help": "Parquet table of feed lines"},
+    "inbox": {"help": "folder in which the job's input arrives"},
+    "folder": {"help": "the job's own folder, for what it stores"},
+    "load_id": {"help": "name of this batch; a batch that was loaded before is skipped"},
+    "every": {"help": "keep running, with a batch every so often, such as '1 minute'"},
+    "layout": {"choices": LAYOUTS, "help": "an order per line, or an indented array per file"},
+    "deduplicate": {"action": "store_true", "help": "count a product once per order"},
+    "repair": {"action": "store_true", "help": "first mend dates, product ids and placeholders"},
+    "threshold": {"type": int, "help": "an order is of high value above this total"},
+    "flagged_product": {"help": "product whose presence in an order is flagged"},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and write its tables under ``--output`` or else show their first rows."""
-    args = _parser().parse_args(argv)
-    if args.command == "list":
+    parser = _parser()
+    arguments = vars(parser.parse_args(argv))
+    if "command" not in arguments:
         for name, query in named_queries().items():
-            print(f"{name:<31}{inspect.getdoc(query).splitlines()[0]}")
+            print(f"{name:<31}{_summary(query)}")
         return
-    spark = SparkSession.builder.appName(f"orderloom {args.command}").getOrCreate()
-    for name, table in args.job(spark, args).items():
-        if args.output:
-            table.write.parquet(f"{args.output}/{name}")
+
+    command, output = arguments.pop("command"), arguments.pop("output")
+    spark = (
+        SparkSession.builder.appName(f"orderloom {command.__name__}")
+        .config("spark.ui.enabled", arguments.pop("spark_ui"))
+        .getOrCreate()
+    )
+    try:
+        tables = command(spark, **arguments)
+    except UsageError as error:
+        parser.error(str(error))
+    for name, table in tables.items():
+        if output:
+            table.write.parquet(f"{output}/{name}")
         else:
             print(name)
             table.printSchema()
             table.show(truncate=False)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
-    return LoadedInputs(spark, args.orders, args.products).tables()
-
-
-def _report(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
-    report = DeduplicatedSalesReport if args.deduplicate else SalesReport
-    settings = {"threshold": args.threshold, "flagged_product": args.flagged_product}
-    return report.from_files(spark, args.orders, args.products, **settings).tables()
-
-
-def _query(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
-    return {args.name: named_queries()[args.name](spark, args.data_dir)}
-
-
 def _parser() -> argparse.ArgumentParser:
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", help="folder for new Parquet tables; omit it to see first rows")
-    files = argparse.ArgumentParser(add_help=False, parents=[output])
-    files.add_argument("--orders", required=True, help="order JSON: file, folder, glob or archive")
-    files.add_argument("--products", required=True, help="catalog CSV, likewise")
-
     parser = argparse.ArgumentParser(prog="orderloom", description="Spark jobs for nested orders.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the named queries")
+    choices = parser.add_subparsers(required=True, metavar="command")
+    choices.add_parser("list", help="List the named queries.")
+    for command in COMMANDS:
+        name, summary = command.__name__.replace("_", "-"), _summary(command)
+        _add_arguments(choices.add_parser(name, help=summary, description=summary), command)
+    return parser
 
-    load = commands.add_parser("load", parents=[files], help="load files, inferring their schemas")
-    load.set_defaults(job=_load)
 
-    report = commands.add_parser("report", parents=[files], help="build the sales report")
-    report.add_argument("--deduplicate", action="store_true", help="count a product once per order")
-    report.add_argument(
-        "--threshold", type=int, default=HIGH_VALUE_THRESHOLD, help="high value is above this total"
-    )
-    report.add_argument("--flagged-product", default=FLAGGED_PRODUCT, help="product to look for")
-    report.set_defaults(job=_report)
+def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
+    _session, *parameters = inspect.signature(command).parameters.values()
+    for parameter in parameters:
+        settings = _ARGUMENTS[parameter.name]
+        option = "--" + parameter.name.replace("_", "-")
+        if parameter.kind is not parameter.KEYWORD_ONLY:
+            parser.add_argument(parameter.name, **settings)
+        elif parameter.default is parameter.empty:
+            parser.add_argument(option, required=True, **settings)
+        else:
+            parser.add_argument(option, default=parameter.default, **settings)
+    parser.add_argument("--output", help="folder for new Parquet tables; omit it to see first rows")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page meanwhile")
+    parser.set_defaults(command=command)
 
-    query = commands.add_parser("query", parents=[output], help="run a named query")
-    query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
-    query.add_argument("--data-dir", required=True, help="folder with the <table>.parquet tables")
-    query.set_defaults(job=_query)
-    return parser
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]

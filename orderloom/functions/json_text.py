@@ -5,6 +5,8 @@ parser is more lenient: it ignores whatever follows the first value, and it skip
 error inside a declared field. So syntax is checked by a pass of its own, which builds no values.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
@@ -18,9 +20,14 @@ _ERROR_FIELD = "_type_error"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _DECIMAL = r"-?\d++[.eE][-+.eE\d]++"
+# A list or object with up to eight levels; Java's patterns cannot recurse.
+_CONTAINER = reduce(
+    lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]', range(8), _STRING
+)
 _DECIMAL_AS_TEXT_FIELD = rf'("(?:OrderID|CustomerID|OrderDate)"\s*:\s*)({_DECIMAL})'
-_OTHER_ELEMENTS = rf"(?:\s*(?:{_STRING}|-?\d++|true|false|null)\s*,)*+"
+_OTHER_ELEMENTS = rf"(?:\s*(?:{_STRING}|-?\d++|true|false|null|{_CONTAINER})\s*,)*+"
 _DECIMAL_AS_PRODUCT = rf'((?:"Products"\s*:\s*\[|\G\s*,){_OTHER_ELEMENTS}\s*)({_DECIMAL})'
+_NEXT_OBJECT = rf"(?:\A\s*\[|\G(?!\A)\s*,)\s*(?=\{{)({_CONTAINER})"
 
 
 def is_blank(text: Column) -> Column:
@@ -64,6 +71,11 @@ def orders_in(text: Column) -> Column:
     return F.when(is_readable(text), orders)
 
 
+def whole_elements(text: Column) -> Column:
+    """The texts of the objects at the start of a JSON array, as far as their brackets close."""
+    return F.regexp_extract_all(text, F.lit(_NEXT_OBJECT))
+
+
 def breaks_order_schema(text: Column) -> Column:
     """Whether some field of some order in a readable text does not fit its declared type."""
     schema = StructType().add("orders", ArrayType(ORDER_JSON)).add(_ERROR_FIELD, StringType())

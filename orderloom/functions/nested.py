@@ -19,6 +19,11 @@ def size_or_zero(collection: Column | str) -> Column:
     return F.greatest(F.size(collection), F.lit(0)).cast("bigint")
 
 
+def distinct_values(values: Column | str) -> Column:
+    """The distinct non-null elements of a list, in order of first appearance."""
+    return F.array_except(values, F.array(F.lit(None)))
+
+
 def has_repeats(values: Column) -> Column:
     """Whether a list holds some value twice."""
     return F.size(F.array_distinct(values)) < F.size(values)
@@ -54,6 +59,15 @@ def list_text(values: Column | str) -> Column:
     return F.array_join(values.cast("array<string>"), ",", "null")
 
 
+def lines_as_text() -> list[Column]:
+    """An order's two lists and its price map as the texts ``products, quantities, prices``."""
+    return [
+        list_text("products").alias("products"),
+        list_text("quantities").alias("quantities"),
+        map_text("price_map").alias("prices"),
+    ]
+
+
 def map_text(mapping: Column | str, separator: str = ",") -> Column:
     """Show a map as ``a=1,b=null``, in its stored order."""
     return entries_text(F.map_entries(mapping), separator)

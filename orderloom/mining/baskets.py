@@ -3,59 +3,114 @@
 A basket is the set of non-null products over all rows of one non-null order id.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.nested import distinct_values, size_or_zero
 from orderloom.operators.flatten import ordered_products
 from orderloom.operators.skew import matching_pairs, skew_join
 from orderloom.workspace import materialize
 
-# Baskets up to this size are always paired up directly.
-WIDE_BASKET = 32
+# A basket made from more lines than this is never held, or paired up, by a single task.
+WIDE_BASKET = 1024
 
 _PAIR = ("product_a", "product_b")
 
 
-def basket_items(orders: DataFrame) -> DataFrame:
-    """The distinct ``order_id, product`` rows, materialized for the many passes over them."""
-    items = ordered_products(orders.where(F.col("order_id").isNotNull()))
-    return materialize(items.select("order_id", "product").distinct())
-
-
-def count_baskets(items: DataFrame) -> int:
-    """The number of non-empty baskets."""
-    return items.select("order_id").distinct().count()
+def basket_rows(orders: DataFrame) -> DataFrame:
+    """The rows that add to a basket: ``order_id`` and its distinct non-null ``products``."""
+    identified = orders.where(F.col("order_id").isNotNull())
+    rows = identified.select("order_id", distinct_values("products").alias("products"))
+    return rows.where(F.size("products") > 0)
 
 
-def pair_counts(items: DataFrame, min_baskets: int = 3, wide: int = WIDE_BASKET) -> DataFrame:
-    """Pairs ``product_a < product_b`` that share at least ``min_baskets``, with ``pair_count``.
+class Baskets:
+    """The baskets of some orders, stored once for the several passes over them.
 
-    A basket of k products holds k * k / 2 pairs, nearly all of them one-offs if k is large. So
-    each product sits out its ``min_baskets - 1`` largest wide baskets. A pair that qualifies is
-    still met in the smallest basket it shares, and the baskets that were sat out are then looked
-    up for the pairs found. The counts are exact, and one giant basket yields no pairs at all.
+    An ordinary basket is one row with a sorted list. One of more than ``wide`` lines, such as
+    that of an order id which a faulty till sends again and again, is one row per product.
     """
-    wide_baskets = items.groupBy("order_id").count().where(F.col("count") > wide)
-    wide_items = materialize(skew_join(items, wide_baskets, "order_id"))
-    widest = F.row_number().over(Window.partitionBy("product").orderBy(F.desc("count"), "order_id"))
-    sat_out = wide_items.withColumn("place", widest).where(F.col("place") < min_baskets)
-
-    paired = items.join(sat_out, ["order_id", "product"], "left_anti")
-    met = (
-        matching_pairs(paired, ["order_id"], F.col("a.product") < F.col("b.product"))
-        .groupBy(F.col("a.product").alias("product_a"), F.col("b.product").alias("product_b"))
-        .agg(F.count("*").alias("met"))
-    )
-    counts = _add_sat_out_baskets(met, sat_out, wide_items)
-    return counts.where(F.col("pair_count") >= min_baskets)
-
 
-def with_basket_counts(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Add ``count_a`` and ``count_b``, the baskets that hold each product of a pair."""
-    counts = items.groupBy("product").count()
-    for side in "ab":
-        pairs = skew_join(pairs, counts.toDF(f"product_{side}", f"count_{side}"), f"product_{side}")
-    return pairs
+    def __init__(self, orders: DataFrame, wide: int = WIDE_BASKET):
+        rows = basket_rows(orders)
+        sizes = rows.groupBy("order_id").agg(F.sum(F.size("products")).alias("wide_lines"))
+        wide_sizes = materialize(sizes.where(F.col("wide_lines") > wide))
+        self._wide_count = wide_sizes.count()
+
+        is_wide = F.col("wide_lines").isNotNull()
+        piece = F.when(is_wide, F.array("alone")).otherwise(F.col("products"))
+        merged = F.sort_array(F.array_distinct(F.flatten(F.collect_set(piece))))
+        self._pieces = materialize(
+            skew_join(rows, wide_sizes, "order_id", "left")
+            .withColumn("alone", F.explode_outer(F.when(is_wide, F.col("products"))))
+            .groupBy("order_id", "wide_lines", "alone")
+            .agg(merged.alias("products"))
+            .drop("alone")
+        )
+
+    def count(self) -> int:
+        """The number of non-empty baskets."""
+        return self._pieces.where(F.col("wide_lines").isNull()).count() + self._wide_count
+
+    @cached_property
+    def product_counts(self) -> DataFrame:
+        """Every ``product`` with the ``basket_count`` of baskets that hold it."""
+        products = ordered_products(self._pieces).groupBy("product")
+        return materialize(products.agg(F.count("*").alias("basket_count")))
+
+    def pair_counts(self, min_baskets: int = 3) -> DataFrame:
+        """The pairs ``product_a < product_b`` with a ``pair_count`` of at least ``min_baskets``.
+
+        A basket of k products holds k * k / 2 pairs, nearly all of them one-offs if k is large.
+        So each product sits out its ``min_baskets - 1`` largest wide baskets. A pair that
+        qualifies is still met in the smallest basket it shares, and the baskets that were sat
+        out are then added for the pairs found. The counts are exact, and a giant basket yields
+        no pairs at all.
+        """
+        later = F.slice("products", F.col("place") + 2, F.size("products"))
+        meetings = (
+            self._pieces.where(F.col("wide_lines").isNull())
+            .select("products", F.posexplode("products").alias("place", "product_a"))
+            .select("product_a", F.explode(later).alias("product_b"))
+        )
+        if self._wide_count:
+            counts = self._count_with_wide_baskets(meetings, min_baskets)
+        else:
+            counts = _count_pairs(meetings)
+        return materialize(counts.where(F.col("pair_count") >= min_baskets))
+
+    def links(self, min_baskets: int = 3) -> DataFrame:
+        """``pair_counts`` with ``count_a`` and ``count_b``, the baskets that hold each product."""
+        pairs = self.pair_counts(min_baskets)
+        for side in "ab":
+            counts = self.product_counts.toDF(f"product_{side}", f"count_{side}")
+            pairs = skew_join(pairs, counts, f"product_{side}")
+        return pairs.select(*_PAIR, "pair_count", "count_a", "count_b")
+
+    def _count_with_wide_baskets(self, meetings: DataFrame, min_baskets: int) -> DataFrame:
+        items = ordered_products(self._pieces.where(F.col("wide_lines").isNotNull()))
+        widest_first = Window.partitionBy("product").orderBy(F.desc("wide_lines"), "order_id")
+        place = F.col("place")
+        absences = materialize(
+            items.withColumn("place", F.row_number().over(widest_first))
+            .where(place <= min_baskets)
+            .groupBy("product")
+            .agg(
+                F.collect_list(F.when(place < min_baskets, F.col("order_id"))).alias("sat_out"),
+                (F.max(place) == min_baskets).alias("in_others"),
+            )
+        )
+        present = materialize(
+            skew_join(items, absences.where("in_others"), "product")
+            .where(~F.array_contains("sat_out", F.col("order_id")))
+            .select("order_id", "product")
+        )
+        wide_meetings = matching_pairs(present, ["order_id"], F.expr("a.product < b.product"))
+        met = _count_pairs(meetings.union(wide_meetings.select("a.product", "b.product")))
+        within_reach = met.where(F.col("pair_count") + self._wide_count >= min_baskets)
+        return _add_sat_out_baskets(within_reach, absences, present, min_baskets)
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -69,37 +124,44 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 def pair_affinity(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Products bought together: the ``confidence`` of b given a, and their ``lift`` over chance."""
-    items = basket_items(orders)
+    baskets = Baskets(orders)
     confidence = F.col("pair_count") / F.col("count_a")
-    return with_basket_counts(pair_counts(items, min_baskets), items).select(
-        *_PAIR,
-        "pair_count",
-        "count_a",
-        "count_b",
-        confidence.alias("confidence"),
-        (confidence * count_baskets(items) / F.col("count_b")).alias("lift"),
+    return baskets.links(min_baskets).withColumns(
+        {"confidence": confidence, "lift": confidence * baskets.count() / F.col("count_b")}
     )
 
 
-def _add_sat_out_baskets(met: DataFrame, sat_out: DataFrame, wide_items: DataFrame) -> DataFrame:
-    """Complete each pair's count: a basket that one product sat out counts if it has the other."""
-    missed = sat_out.groupBy("product").agg(F.collect_list("order_id"))
-    for side in "ab":
-        named = missed.toDF(f"product_{side}", f"missed_{side}")
-        met = skew_join(met, named, f"product_{side}", "left")
+def _count_pairs(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*_PAIR).agg(F.count("*").alias("pair_count"))
+
 
-    def lookups(baskets: Column, product: str) -> Column:
-        sought = F.col(product).alias("product")
-        return F.transform(baskets, lambda basket: F.struct(basket.alias("order_id"), sought))
+def _add_sat_out_baskets(
+    pairs: DataFrame, absences: DataFrame, present: DataFrame, min_baskets: int
+) -> DataFrame:
+    """Complete the counts of the pairs that may still reach ``min_baskets``.
 
-    # A product that sat nothing out is in no wide basket; its null list makes the whole list null.
-    to_check = F.concat(
-        lookups(F.col("missed_a"), "product_b"),
-        lookups(F.array_except("missed_b", "missed_a"), "product_a"),
+    A basket that both products sat out counts at once. One that a single product sat out counts
+    if the other was ``present`` in it, which takes a lookup.
+    """
+    absence = absences.select("product", F.struct("sat_out", "in_others"))
+    for side in "ab":
+        pairs = skew_join(pairs, absence.toDF(f"product_{side}", side), f"product_{side}", "left")
+
+    def lookups(absent: str, other: str) -> Column:
+        one_sided = F.array_except(f"{absent}.sat_out", f"{other}.sat_out")
+        possible = F.filter(one_sided, lambda _: F.col(f"{other}.in_others"))
+        sought = F.col(f"product_{other}").alias("product")
+        return F.transform(possible, lambda basket: F.struct(basket.alias("order_id"), sought))
+
+    certain = F.col("pair_count") + size_or_zero(F.array_intersect("a.sat_out", "b.sat_out"))
+    open_baskets = F.concat(lookups("a", "b"), lookups("b", "a"))
+    checks = (
+        pairs.select(*_PAIR, certain.alias("certain"), open_baskets.alias("open"))
+        .where(F.col("certain") + size_or_zero("open") >= min_baskets)
+        .select(*_PAIR, "certain", F.inline_outer("open"))
     )
-    checks = met.select(*_PAIR, "met", F.inline_outer(to_check))
     return (
-        skew_join(checks, wide_items, ["order_id", "product"], "left")
+        skew_join(checks, present.withColumn("found", F.lit(1)), ["order_id", "product"], "left")
         .groupBy(*_PAIR)
-        .agg((F.max("met") + F.count("count")).alias("pair_count"))
+        .agg((F.max("certain") + F.count("found")).alias("pair_count"))
     )

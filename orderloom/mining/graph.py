@@ -3,15 +3,19 @@
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.mining.baskets import basket_items, both_ways, pair_counts, with_basket_counts
-from orderloom.operators.skew import skew_join
+from orderloom.mining.baskets import Baskets, both_ways
+from orderloom.operators.skew import fan_out, skew_join
 from orderloom.workspace import materialize
 
-_STEPS_PER_CHECKPOINT = 6
+# The links of a product with more than this many are divided among several tasks.
+HUB_LINKS = 100_000
+
+_STEPS_PER_TABLE = 8
 
 
 def product_groups(
@@ -22,19 +26,16 @@ def product_groups(
     Two products are linked if ``min_baskets`` hold both, and these are ``min_overlap`` of the
     baskets that hold either. ``group_id`` is the group's least product.
     """
-    items = basket_items(orders)
+    baskets = Baskets(orders)
     both = F.col("pair_count")
     either = F.col("count_a") + F.col("count_b") - both
-    links = with_basket_counts(pair_counts(items, min_baskets), items).where(
+    links = baskets.links(min_baskets).where(
         both * min_overlap.denominator >= either * min_overlap.numerator
     )
     roots = component_roots(links.select("product_a", "product_b")).toDF("product", "group_id")
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = (
-        items.select("product")
-        .distinct()
-        .join(roots, "product", "left")
-        .withColumn("group_id", F.coalesce("group_id", "product"))
+    grouped = baskets.product_counts.join(roots, "product", "left").withColumn(
+        "group_id", F.coalesce("group_id", "product")
     )
     return (
         skew_join(grouped, sizes, "group_id", "left")
@@ -54,46 +55,81 @@ def component_roots(links: DataFrame) -> DataFrame:
         links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     ).where("node != root")
     while not _is_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_small_star(_large_star(edges)))
     return edges
 
 
 def product_centrality(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The PageRank ``score`` of every linked product, a link weighing its number of baskets."""
-    links = both_ways(materialize(pair_counts(basket_items(orders), min_baskets)))
+    links = both_ways(Baskets(orders).pair_counts(min_baskets))
     return page_rank(links.withColumnRenamed("pair_count", "weight"))
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, hub_links: int = HUB_LINKS
+) -> DataFrame:
     """Weighted PageRank over ``product, partner, weight`` rows that list each link both ways.
 
-    On an undirected graph Chebyshev's weights shrink the error to ``tolerance`` in a number of
-    steps that is known beforehand: 37 by default, where plain power iteration may need 128.
+    The links are partitioned once and stay in place; a step shuffles only scores. On an undirected
+    graph Chebyshev's weights shrink the error to ``tolerance`` in a number of steps that is known
+    beforehand: 37 by default, where plain power iteration may need 128.
     """
     nodes = materialize(
         links.groupBy("product").agg(F.count("*").alias("link_count"), F.sum("weight").alias("sum"))
     )
-    even = 1 / max(nodes.count(), 1)
+    node_count, hubs = nodes.agg(F.count("*"), F.count_if(F.col("link_count") > hub_links)).first()
+    even = 1 / max(node_count, 1)
+    parts = F.ceil(F.col("link_count") / hub_links)
+    # Without hubs a score is summed up right where its links lie, which saves a shuffle per step.
+    place = ["product", "part"] if hubs else ["product"]
     # A link to itself without a share hands a node its earlier scores, saving a join per step.
-    flows = materialize(
+    flows = (
         skew_join(links, nodes, "product")
-        .select("product", "partner", (F.col("weight") / F.col("sum")).alias("share"))
-        .union(nodes.select("product", "product", F.lit(None)))
+        .unionByName(nodes.withColumn("partner", F.col("product")), allowMissingColumns=True)
+        .withColumn("part", F.pmod(F.hash("partner"), parts))
+        .select(*place, "partner", (F.col("weight") / F.col("sum")).alias("share"))
     )
-    own = F.col("share").isNull()
+    flows = fan_out(flows, *place).persist()
+
+    weights = list(_chebyshev_weights(damping, tolerance))
+    next_state = _next_state(damping, even, weights)
+
+    def improve(state: DataFrame) -> DataFrame:
+        if hubs:
+            state = state.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        inflows = flows.join(state.hint("shuffle_hash"), place)
+        return inflows.groupBy(F.col("partner").alias("product")).agg(*next_state)
+
+    state = nodes.withColumns({"score": F.lit(even), "earlier": F.lit(even), "step": F.lit(0)})
+    try:
+        # Spark relies on the partitioning of a cache only once that is filled.
+        flows.count()
+        for step in range(1, len(weights) + 1):
+            state = improve(state)
+            if step % _STEPS_PER_TABLE == 0 or step == len(weights):
+                state = materialize(state)
+    finally:
+        flows.unpersist()
+    return state.select("product", "link_count", "score")
+
+
+def _next_state(damping: float, even: float, weights: list[float]) -> list[Column]:
+    """The aggregates that turn a node's inflows into its next state.
+
+    The step's number travels with the rows, so that all steps run the same generated code.
+    """
+
+    def own(column: str) -> Column:
+        return F.max(F.when(F.col("share").isNull(), F.col(column)))
+
     proposal = (1 - damping) * even + damping * F.sum(F.col("score") * F.col("share"))
-    last, before = (F.sum(F.when(own, F.col(name))) for name in ("score", "earlier"))
-
-    scores = nodes.select("product", F.lit(even).alias("score"), F.lit(even).alias("earlier"))
-    for step, weight in enumerate(_chebyshev_weights(damping, tolerance), start=1):
-        scores = (
-            skew_join(flows, scores, "product")
-            .groupBy(F.col("partner").alias("product"))
-            .agg((before + weight * (proposal - before)).alias("score"), last.alias("earlier"))
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return nodes.join(scores, "product").select("product", "link_count", "score")
+    weight = F.lit(weights)[own("step")]
+    return [
+        own("link_count").alias("link_count"),
+        (own("earlier") + weight * (proposal - own("earlier"))).alias("score"),
+        own("score").alias("earlier"),
+        (own("step") + 1).alias("step"),
+    ]
 
 
 def _chebyshev_weights(damping: float, tolerance: float) -> Iterator[float]:

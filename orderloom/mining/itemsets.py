@@ -8,8 +8,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.mining.baskets import basket_items, count_baskets
-from orderloom.operators.skew import fan_out, skew_join
+from orderloom.mining.baskets import basket_rows
+from orderloom.operators.flatten import ordered_products
+from orderloom.operators.skew import fan_out, shuffle_partitions, skew_join
 from orderloom.workspace import materialize
 
 
@@ -43,7 +44,7 @@ def complete_baskets(
     """
     baskets, threshold = _frequent_baskets(orders, support)
     rules = association_rules(materialize(_mine(baskets, threshold)), min_confidence)
-    distinct = fan_out(baskets.select("products"), "products").distinct()
+    distinct = fan_out(baskets.select("products").distinct())
     applies = ~F.array_contains("products", F.col("suggested_product")) & F.forall(
         "given", lambda product: F.array_contains("products", product)
     )
@@ -82,16 +83,18 @@ def association_rules(sets: DataFrame, min_confidence: float) -> DataFrame:
 def _frequent_baskets(orders: DataFrame, support: Support) -> tuple[DataFrame, int]:
     """Each order's frequent products as a sorted list, and the count that makes a set frequent.
 
-    No more products than the mean basket size over ``support.share`` can be frequent, which
-    bounds the list of even the largest order.
+    Products are screened by their number of rows, which needs no shuffle of the lines and is at
+    least their number of baskets. No more than the mean lines per basket over ``support.share``
+    can pass, which bounds the list of even the largest order.
     """
-    items = basket_items(orders)
-    threshold = support.threshold(count_baskets(items))
-    frequent = items.groupBy("product").count().where(F.col("count") >= threshold)
+    rows = basket_rows(orders)
+    threshold = support.threshold(rows.select("order_id").distinct().count())
+    items = ordered_products(rows)
+    frequent = materialize(items.groupBy("product").count().where(F.col("count") >= threshold))
     baskets = (
         skew_join(items, frequent, "product", "left_semi")
         .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("product")).alias("products"))
+        .agg(F.sort_array(F.collect_set("product")).alias("products"))
     )
     return materialize(baskets), threshold
 
@@ -99,7 +102,7 @@ def _frequent_baskets(orders: DataFrame, support: Support) -> tuple[DataFrame, i
 def _mine(baskets: DataFrame, threshold: int) -> DataFrame:
     # FP-growth takes a share and multiplies it back; half a basket less keeps that exact.
     share = (threshold - 0.5) / max(baskets.count(), threshold)
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(baskets.sparkSession)
     model = FPGrowth(itemsCol="products", minSupport=share, numPartitions=partitions).fit(baskets)
     return model.freqItemsets.select(
         F.sort_array("items").alias("products"), F.col("freq").alias("basket_count")

@@ -66,7 +66,7 @@ def _histories(orders: DataFrame, support: Support) -> tuple[DataFrame, int]:
         .agg(F.collect_set("sales_day").alias("days"))
     )
     threshold = support.threshold(purchases.select("customer_id").distinct().count())
-    frequent = purchases.groupBy("product").count().where(F.col("count") >= threshold)
+    frequent = materialize(purchases.groupBy("product").count().where(F.col("count") >= threshold))
     bought = F.struct(
         "product",
         "days",

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.mining.baskets import basket_items, both_ways, pair_counts
+from orderloom.functions.money import sum_or_zero
+from orderloom.mining.baskets import Baskets, both_ways
 from orderloom.mining.similarity import purchases
 from orderloom.operators.catalog import with_category
 from orderloom.operators.ordered import scan_in_order
@@ -11,11 +12,12 @@ from orderloom.operators.skew import TILE_ROWS, fan_out, matching_pairs, skew_jo
 from orderloom.workspace import materialize
 
 
-def companions(items: DataFrame, min_baskets: int = 3) -> DataFrame:
+def companions(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
     """``confidence``: the share of a ``product``'s baskets that also hold its ``partner``."""
-    links = both_ways(pair_counts(items, min_baskets))
-    return skew_join(links, items.groupBy("product").count(), "product").select(
-        "product", "partner", (F.col("pair_count") / F.col("count")).alias("confidence")
+    baskets = Baskets(orders)
+    links = both_ways(baskets.pair_counts(min_baskets))
+    return skew_join(links, baskets.product_counts, "product").select(
+        "product", "partner", (F.col("pair_count") / F.col("basket_count")).alias("confidence")
     )
 
 
@@ -28,26 +30,25 @@ def recommend(orders: DataFrame, per_customer: int = 10, min_confidence: float =
     popular can make the list, so the ranking is exact without scoring the whole catalog.
     """
     bought = purchases(orders)
-    rules = companions(basket_items(orders)).where(F.col("confidence") >= min_confidence)
-    by_rule = skew_join(bought, materialize(rules), "product").select(
-        "customer_id", F.col("partner").alias("product"), "confidence"
-    )
     customers = bought.groupBy("customer_id").count()
     charts = materialize(_popularity(bought, max(customers.count(), 1)))
-    by_popularity = skew_join(_chart_places(customers, per_customer), charts, "place").select(
-        "customer_id", "product", F.lit(0.0).alias("confidence")
-    )
-    # The purchases ride along without a confidence, which marks their group as already bought.
-    candidates = (
-        by_rule.unionByName(by_popularity)
+    confident = companions(orders).where(F.col("confidence") >= min_confidence)
+    rules = materialize(skew_join(confident.toDF("given", "product", "pull"), charts, "product"))
+
+    offer = ("customer_id", "product", "popularity")
+    by_rule = skew_join(bought.toDF("customer_id", "given"), rules, "given").select(*offer, "pull")
+    by_popularity = skew_join(_chart_places(customers, per_customer), charts, "place")
+    # The purchases ride along without a popularity, which marks their group as already bought.
+    scored = (
+        by_rule.unionByName(by_popularity.select(*offer), allowMissingColumns=True)
         .unionByName(bought, allowMissingColumns=True)
         .groupBy("customer_id", "product")
-        .agg(F.sum("confidence").alias("pull"), F.bool_and(F.isnotnull("confidence")).alias("new"))
+        .agg(
+            (sum_or_zero("pull") + F.max("popularity")).alias("score"),
+            F.bool_and(F.isnotnull("popularity")).alias("new"),
+        )
         .where("new")
     )
-    scored = skew_join(candidates, charts, "product").withColumn(
-        "score", F.col("pull") + F.col("popularity")
-    )
     best = _best(scored, "customer_id", F.col("product"), per_customer)
     return best.select("customer_id", "rank_no", "product", "score")
 
@@ -63,7 +64,7 @@ def substitutes(
     confidences between the products themselves, and ``score`` the similarity discounted by it.
     Products without a category or without a shared companion get no row.
     """
-    rules = materialize(companions(basket_items(orders)))
+    rules = materialize(companions(orders))
     contexts = rules.where(F.col("confidence") >= min_confidence).toDF(
         "companion", "product", "weight"
     )
@@ -125,7 +126,7 @@ def _chart_places(customers: DataFrame, wanted: int) -> DataFrame:
 
 def _best(scored: DataFrame, key: str, tie_break: Column, count: int) -> DataFrame:
     """The top rows per key. Scores are cut to nine places so summing order cannot flip a tie."""
-    by_score = Window.partitionBy(key).orderBy(F.desc("score"), tie_break)
+    by_score = Window.partitionBy(F.hash(key), key).orderBy(F.desc("score"), tie_break)
     return (
         scored.withColumn("score", F.floor(F.col("score") * 1e9 + 0.5) / 1e9)
         .withColumn("rank_no", F.row_number().over(by_score))

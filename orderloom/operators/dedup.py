@@ -23,7 +23,8 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
 
     Spark plans this as a partial top-1 before the shuffle, so a hot key sends one row per task.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # The hash changes no group, but it sorts faster than ids with a long common prefix.
+    place = F.row_number().over(Window.partitionBy(F.hash(keys[0]), *keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 

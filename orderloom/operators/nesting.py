@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.nested import array_total, bind, has_repeats, nulls_last_struct
+from orderloom.functions.nested import array_total, bind, distinct_values, nulls_last_struct
 from orderloom.operators.skew import skew_join
 
 
@@ -13,28 +13,29 @@ def merge_repeated_lines(orders: DataFrame) -> DataFrame:
     Products keep the order of their first appearance. Null products and unused prices are
     dropped, which leaves the row's cost unchanged. Quantities become 64-bit. No shuffle is needed.
     """
-    products = F.array_compact("products")
     lines = F.filter(
         F.transform(
             "products",
             lambda product, pos: F.struct(
                 product.alias("product"),
                 pos.alias("pos"),
-                F.get("quantities", pos).cast("bigint").alias("quantity"),
+                F.get("quantities", pos).alias("quantity"),
             ),
         ),
         lambda line: line["product"].isNotNull(),
     )
-    quantities = F.when(has_repeats(products), bind(F.sort_array(lines), _sum_runs))
-    distinct = F.array_distinct(products)
+    distinct = F.col("_distinct")
+    size = F.array_size(distinct)
+    nothing_to_merge = (F.array_size("products") == size) & (F.array_size("quantities") == size)
+    quantities = F.when(nothing_to_merge, F.col("quantities").cast("array<bigint>"))
     prices = F.transform(distinct, lambda product: F.col("price_map")[product])
-    return orders.withColumns(
-        {
-            "products": distinct,
-            "quantities": quantities.otherwise(lines["quantity"]),
-            "price_map": F.map_from_arrays(distinct, prices),
-        }
-    )
+    merged = {
+        "products": distinct,
+        "quantities": quantities.otherwise(bind(F.sort_array(lines), _sum_runs)),
+        "price_map": F.map_from_arrays(distinct, prices),
+    }
+    with_distinct = orders.withColumn("_distinct", distinct_values("products"))
+    return with_distinct.withColumns(merged).drop("_distinct")
 
 
 def nest_orders(headers: DataFrame, lines: DataFrame, prices: DataFrame) -> DataFrame:
@@ -51,11 +52,14 @@ def nest_orders(headers: DataFrame, lines: DataFrame, prices: DataFrame) -> Data
     """
     priced = skew_join(lines, prices, "product", "left")
     placed = skew_join(priced, headers.select("order_id"), "order_id", "left_semi")
-    sortable_line = nulls_last_struct("line_no", "product", "quantity")
-    price_entry = F.when(F.col("product").isNotNull(), F.struct("product", "price"))
-    folded = placed.groupBy("order_id").agg(
-        F.sort_array(F.collect_list(sortable_line)).alias("lines"),
-        F.sort_array(F.collect_set(price_entry)).alias("entries"),
+    sortable_line = nulls_last_struct("line_no", "product", "quantity", "price")
+    entries = F.arrays_zip("lines.product", "lines.price")
+    # Lists do not shrink by being gathered before the shuffle, so the plain lines are shuffled.
+    folded = (
+        placed.repartition("order_id")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list(sortable_line)).alias("lines"))
+        .withColumn("entries", bind(F.sort_array(entries), _first_of_each_product))
     )
 
     def listed(field: str, kind: str) -> Column:
@@ -74,20 +78,26 @@ def nest_orders(headers: DataFrame, lines: DataFrame, prices: DataFrame) -> Data
     )
 
 
+def _starts_run(lines: Column, index: Column) -> Column:
+    """Whether a place in lines sorted by product holds another product than the place before."""
+    return ~F.get(lines, index)["product"].eqNullSafe(F.get(lines, index - 1)["product"])
+
+
+def _first_of_each_product(lines: Column) -> Column:
+    """One line per known product, from lines sorted by product with nulls first."""
+    return F.filter(lines, lambda _, index: _starts_run(lines, index))
+
+
 def _sum_runs(lines: Column) -> Column:
     """Sum the quantities of lines sorted by product, and list the sums by first position."""
-    size = F.size(lines)
-    bounds = F.filter(
-        F.sequence(F.lit(0), size),
-        lambda i: ~F.get(lines, i)["product"].eqNullSafe(F.get(lines, i - 1)["product"]),
-    )
+    bounds = F.filter(F.sequence(F.lit(0), F.size(lines)), lambda index: _starts_run(lines, index))
 
     def run(start: Column, end: Column) -> Column:
         total = array_total(F.slice(lines, start + 1, end - start)["quantity"])
         return F.struct(F.get(lines, start)["pos"].alias("pos"), total.alias("quantity"))
 
     def runs(cuts: Column) -> Column:
-        count = F.size(cuts) - 1
+        count = F.greatest(F.size(cuts) - 1, F.lit(0))
         return F.zip_with(F.slice(cuts, 1, count), F.slice(cuts, 2, count), run)
 
     return F.sort_array(bind(bounds, runs))["quantity"]

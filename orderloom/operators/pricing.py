@@ -4,7 +4,7 @@ from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -23,7 +23,12 @@ def with_zero_cost_unknown(lines: DataFrame) -> DataFrame:
 def with_cost_rule(
     lines: DataFrame, column: str, rule: CostRule, result_type: DataType | str = "bigint"
 ) -> DataFrame:
-    """Add ``column`` as ``rule(price, quantity)``, for rules that no Spark expression states.
+    """Add ``column`` as ``rule(price, quantity)``, for rules that no Spark expression states."""
+    return lines.withColumn(column, cost_function(rule, result_type)("price", "quantity"))
+
+
+def cost_function(rule: CostRule, result_type: DataType | str = "bigint") -> Callable[..., Column]:
+    """``rule`` as a function of two columns; ``spark.udf.register`` makes it callable from SQL.
 
     The rule gets plain integers, and ``None`` for a null. Lines reach it in Arrow batches. A
     result too large for ``result_type`` fails the job instead of wrapping around.
@@ -36,4 +41,4 @@ def with_cost_rule(
     def apply_rule(prices: pa.Array, quantities: pa.Array) -> pa.Array:
         return pa.array(list(map(rule, prices.to_pylist(), quantities.to_pylist())), arrow_type)
 
-    return lines.withColumn(column, apply_rule("price", "quantity"))
+    return apply_rule

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.nested import list_text, map_text
+from orderloom.functions.nested import lines_as_text, list_text
 from orderloom.operators import catalog, dedup, flatten, nesting, pricing, totals
 from orderloom.tables import read_catalog, read_orders, read_table
 
@@ -101,7 +101,7 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders rewritten to hold each product once, with its quantities added up."""
     merged = nesting.merge_repeated_lines(read_orders(spark, data_dir))
-    return _shown(merged, "order_id", "received_at")
+    return merged.select("order_id", "received_at", *lines_as_text())
 
 
 def nest_flat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,13 +121,4 @@ def nest_flat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("p_partkey").alias("product"),
         F.round(F.col("p_retailprice") * 100).alias("price"),
     )
-    return _shown(nesting.nest_orders(headers, lines, prices), *_HEADER)
-
-
-def _shown(orders: DataFrame, *columns: str) -> DataFrame:
-    return orders.select(
-        *columns,
-        list_text("products").alias("products"),
-        list_text("quantities").alias("quantities"),
-        map_text("price_map").alias("prices"),
-    )
+    return nesting.nest_orders(headers, lines, prices).select(*_HEADER, *lines_as_text())

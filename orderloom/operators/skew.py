@@ -1,30 +1,45 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Joins and shuffles that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TILE_ROWS = 256
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
 ) -> DataFrame:
     """An equi-join on shared column names whose hot keys adaptive execution can always split.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. A join next to an aggregate on the same key,
     the usual case here, fails that test and sends the whole key to one task. Adding the key's
-    hash to the condition changes no match but gives the join shuffles of its own. Spark still
-    broadcasts a side that it measures as small.
+    hash to the condition changes no match but gives the join shuffles of its own. The hash goes
+    first, since it sorts faster than ids with a long common prefix. Spark still broadcasts a side
+    that it measures as small.
+
+    Args:
+        how: 'inner', 'left', 'left_semi' or 'left_anti'. The result has the left side's keys.
+        nulls_match: Whether a null key matches a null key.
     """
     keys = [on] if isinstance(on, str) else list(on)
     for key in keys:
         if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"Join key {key!r} must have the same type on both sides.")
     left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (left, right))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    keys = ["_key_hash", *keys]
+    if not nulls_match:
+        return left.join(right, keys, how).drop("_key_hash")
+    twins = {key: f"_right_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    joined = left.join(right.withColumnsRenamed(twins), same_key, how)
+    return joined.drop("_key_hash", *twins.values())
 
 
 def matching_pairs(
@@ -69,5 +84,21 @@ def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     The partition count is fixed because adaptive execution sizes tasks by the bytes they read,
     and would merge partitions that are small now but large afterwards.
     """
-    spark = rows.sparkSession
-    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core some rows ahead of costly work, if a scan has fewer partitions than cores.
+
+    Text compresses so well that one scan task can hold minutes of parsing. An input that already
+    has enough partitions is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is set up to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

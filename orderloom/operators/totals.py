@@ -7,6 +7,7 @@ from orderloom.defaults import HIGH_VALUE_THRESHOLD
 from orderloom.operators.catalog import listings, sum_by_listed_category
 from orderloom.operators.flatten import order_lines
 from orderloom.operators.skew import skew_join
+from orderloom.workspace import materialize
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
@@ -29,8 +30,9 @@ def high_value_orders(
     """The orders whose ``order_total`` is above ``threshold``, counting a line once per listing.
 
     Only products listed more than once change a total, so only those are joined to the lines.
+    They are stored first: if they prove few, even a huge catalog causes no shuffle of the lines.
     """
-    repeated = listings(catalog).groupBy("product").count().where(F.col("count") > 1)
+    repeated = materialize(listings(catalog).groupBy("product").count().where("count > 1"))
     counted_cost = F.col("total_cost") * F.coalesce("count", F.lit(1))
     return (
         skew_join(lines, repeated, "product", "left")

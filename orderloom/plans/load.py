@@ -1,5 +1,7 @@
 """The load job: a first look at order and catalog files for which no schema is declared."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,21 +12,15 @@ from orderloom.workspace import materialize
 
 
 class LoadedInputs:
-    """Order JSON and catalog CSV files with inferred schemas.
-
-    Both inputs are profiled once, when the object is made.
-    """
+    """Order JSON and catalog CSV files with inferred schemas."""
 
     def __init__(self, spark: SparkSession, orders_path: str, products_path: str):
         self._order_files = read_uploads(spark, orders_path)
         self._product_files = read_uploads(spark, products_path)
-        self._order_profile = materialize(inference.profile_documents(self._order_files))
-        self._product_profile = materialize(csv_files.profile_columns(self._product_files))
 
     def orders(self) -> DataFrame:
         """The orders with every field that occurs, under its name in the files."""
-        schema = inference.schema_of_profile(self._order_profile)
-        return inference.read_with_schema(self._order_files, schema)
+        return inference.read_inferred(self._order_files)
 
     def products(self) -> DataFrame:
         """The catalog records under their header names, in the narrowest types that fit."""
@@ -42,10 +38,14 @@ class LoadedInputs:
             "products": self.products(),
         }
 
+    @cached_property
+    def _product_profile(self) -> DataFrame:
+        return materialize(csv_files.profile_columns(self._product_files))
+
     def _describe_orders(self) -> DataFrame:
-        depth = F.size("path")
-        records = self._order_profile.where(depth == 0).agg(sum_or_zero("count"))
-        return inference.describe_paths(self._order_profile.where(depth == 1)).select(
+        profile = materialize(inference.profile_documents(self._order_files, top_level_only=True))
+        records = profile.where(F.size("path") == 0).agg(sum_or_zero("count"))
+        return inference.describe_paths(profile).select(
             F.lit("orders").alias("input_name"),
             F.col("field_path").alias("field_name"),
             "data_type",

@@ -14,7 +14,7 @@ def load_and_describe_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales report's lines, straight from the uploaded JSON and CSV files."""
-    return SalesReport.from_files(spark, *_upload_paths(data_dir)).detail()
+    return SalesReport.from_files(spark, *_upload_paths(data_dir)).stored().detail()
 
 
 def dedup_sales_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

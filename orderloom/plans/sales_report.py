@@ -1,10 +1,10 @@
 """The sales report: priced lines with product details, high-value orders and category totals."""
 
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.defaults import FLAGGED_PRODUCT, HIGH_VALUE_THRESHOLD
 from orderloom.operators import flatten, totals
@@ -44,13 +44,14 @@ class SalesReport:
     def from_files(
         cls, spark: SparkSession, orders_path: str, products_path: str, **settings
     ) -> Self:
-        """The report over order JSON documents and catalog CSV files.
-
-        The JSON is parsed once, here, since most parts read the orders and ``detail`` does twice.
-        """
-        orders = materialize(read_order_documents(spark, orders_path))
+        """The report over order JSON documents and catalog CSV files."""
+        orders = read_order_documents(spark, orders_path)
         return cls(orders, read_products(spark, products_path), **settings)
 
+    def stored(self) -> Self:
+        """The same report over a stored copy of its orders, so that files are parsed only once."""
+        return replace(self, orders=materialize(self.orders))
+
     def lines(self) -> DataFrame:
         """The costed lines that the report counts."""
         return flatten.order_lines(self.orders)
@@ -96,6 +97,12 @@ class SalesReport:
             "order_flags": self.order_flags(),
         }
 
+    def create_views(self) -> None:
+        """Offer ``tables`` to Spark SQL as temporary views, with ``orders, catalog, lines``."""
+        inputs = {"orders": self.orders, "catalog": self.catalog, "lines": self.lines()}
+        for name, table in (inputs | self.tables()).items():
+            table.createOrReplaceTempView(name)
+
 
 class DeduplicatedSalesReport(SalesReport):
     """The report for input with resends: one line per order and product, and 0 as unknown cost."""
@@ -105,13 +112,12 @@ class DeduplicatedSalesReport(SalesReport):
         return with_zero_cost_unknown(surviving_lines(super().lines()))
 
     def detail(self) -> DataFrame:
-        """The surviving lines with product details, and ``order_total`` on high-value orders."""
-        lines = self._stored_lines
-        high_value = totals.high_value_orders(lines, self.catalog, self.threshold)
-        lines = skew_join(lines, high_value, "order_id", "left")
-        return with_listings(lines, self.catalog).select(*DETAIL_COLUMNS)
-
-    @cached_property
-    def _stored_lines(self) -> DataFrame:
-        columns = ("order_id", "customer_id", "product", "quantity", "price", "total_cost")
-        return materialize(self.lines().select(*columns))
+        """The surviving lines with product details, and ``order_total`` on high-value orders.
+
+        Lines and totals come from one shuffle. For that, null ids are joined and then blanked:
+        otherwise Spark would filter them out below the totals only, and deduplicate twice.
+        """
+        totalled = skew_join(
+            self.lines(), self.high_value_orders(), "order_id", "left", nulls_match=True
+        ).withColumn("order_total", F.when(F.isnotnull("order_id"), F.col("order_total")))
+        return with_listings(totalled, self.catalog).select(*DETAIL_COLUMNS)

@@ -1,4 +1,4 @@
-"""Where the orders and the catalog disagree, and what that does to the sales report."""
+"""Where the catalog disagrees with the orders, with itself or with an uploaded list."""
 
 import string
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.catalog import listings
+from orderloom.operators.dedup import keep_first, least
 from orderloom.operators.flatten import order_lines
 from orderloom.operators.skew import skew_join
 from orderloom.operators.totals import product_sales
@@ -52,6 +53,38 @@ def repeated_listings(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def catalog_differences(catalog: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """The products on which the catalog and an ``uploaded`` list disagree, with both versions.
+
+    The ``difference`` is 'only_in_catalog', 'only_uploaded', 'category' or else 'name'. Each list
+    speaks through a product's least listing by category and name.
+    """
+    listed, sent = (
+        keep_first(listings(side), ["product"], least("category", "product_name")).select(
+            "product", F.struct("product_name", "category").alias(name)
+        )
+        for side, name in ((catalog, "listed"), (uploaded, "sent"))
+    )
+    difference = (
+        F.when(F.isnull("sent"), "only_in_catalog")
+        .when(F.isnull("listed"), "only_uploaded")
+        .when(F.col("listed.category").eqNullSafe(F.col("sent.category")), "name")
+        .otherwise("category")
+    )
+    return (
+        listed.join(sent, "product", "full")
+        .where(~F.col("listed").eqNullSafe(F.col("sent")))
+        .select(
+            F.col("product").alias("product_id"),
+            difference.alias("difference"),
+            F.col("listed.product_name").alias("catalog_name"),
+            F.col("sent.product_name").alias("uploaded_name"),
+            F.col("listed.category").alias("catalog_category"),
+            F.col("sent.category").alias("uploaded_category"),
+        )
+    )
+
+
 def _plain_spelling(product: Column) -> Column:
     # Ids are ASCII codes; ``upper`` would also fold other letters, such as ß into SS.
     return F.translate(F.trim(product), string.ascii_lowercase, string.ascii_uppercase)

@@ -17,7 +17,7 @@ def repeated_ids(orders: DataFrame) -> DataFrame:
 
     The ids are found from their column alone, and only their rows are compared in full.
     """
-    repeated = orders.groupBy("order_id").count().where("count > 1").select("order_id")
+    repeated = materialize(orders.groupBy("order_id").count().where("count > 1").drop("count"))
     prices = F.sort_array(F.map_entries("price_map"))
     versions = (
         skew_join(orders, repeated, "order_id", "left_semi")
@@ -45,21 +45,21 @@ def double_submissions(orders: DataFrame, within_seconds: int = 600) -> DataFram
     grows with the pairs found and not with the number of copies.
     """
     basket = ["customer_id", "products", "quantities"]
-    arrivals = (
-        orders.where("order_id IS NOT NULL AND customer_id IS NOT NULL AND size(products) > 0")
-        .groupBy(*basket, "order_id", time_slot(F.col("received_at"), 1).alias("second"))
-        .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
-    )
+    second = time_slot(F.col("received_at"), 1)
     # Slots are twice the limit long, so an arrival's reach ends in its own slot or in the next.
-    slots = [
-        F.floor((F.col("second") + reach) / (2 * within_seconds)) for reach in (0, within_seconds)
-    ]
+    slots = [F.floor((second + reach) / (2 * within_seconds)) for reach in (0, within_seconds)]
     # The hash only narrows the shuffles; the baskets themselves are compared in the end.
-    placed = arrivals.withColumn("slot", F.explode(F.array_distinct(F.array(*slots)))).withColumn(
-        "cell", F.xxhash64(*basket, "slot")
+    placed = (
+        orders.where("order_id IS NOT NULL AND customer_id IS NOT NULL AND size(products) > 0")
+        .withColumn("slot", F.explode(F.sequence(*slots)))
+        .withColumn("cell", F.xxhash64(*basket, "slot"))
+    )
+    ids = placed.groupBy("cell").agg(F.count_distinct("order_id").alias("ids"))
+    suspects = materialize(
+        skew_join(placed, materialize(ids.where("ids > 1")), "cell", "left_semi")
+        .groupBy("cell", *basket, "order_id", second.alias("second"))
+        .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
     )
-    contested = placed.groupBy("cell").agg(F.count_distinct("order_id").alias("ids"))
-    suspects = materialize(skew_join(placed, contested.where("ids > 1"), "cell", "left_semi"))
 
     a, b = F.col("a"), F.col("b")
     gap = F.greatest(a["first"] - b["last"], b["first"] - a["last"])

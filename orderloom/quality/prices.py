@@ -51,8 +51,9 @@ def outlying_prices(orders: DataFrame, factor: int = 5) -> DataFrame:
     """Positive price entries that are ``factor`` times their product's median or more off it."""
     price, median = F.col("price").cast("bigint"), F.col("median_price").cast("bigint")
     direction = F.when(price >= factor * median, "high").when(factor * price <= median, "low")
+    usual = materialize(usual_prices(orders))
     return (
-        skew_join(price_entries(orders).where("price > 0"), usual_prices(orders), "product")
+        skew_join(price_entries(orders).where("price > 0"), usual, "product")
         .select("order_id", "product", "price", "median_price", direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.quality import catalog_match, duplicates, prices, validation
+from orderloom.functions.nested import lines_as_text, list_text
+from orderloom.operators.skew import spread
+from orderloom.quality import catalog_match, duplicates, lateness, prices, repair, validation
+from orderloom.sources.csv_files import parse_products
 from orderloom.tables import read_catalog, read_orders, read_table
 from orderloom.workspace import scratch_folder
 
@@ -17,9 +20,9 @@ def quarantine_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule that each order breaks, after storing clean and quarantined orders apart."""
-    folder = scratch_folder(spark, "validation")
-    orders = read_orders(spark, data_dir)
-    quarantine = validation.split_orders(orders, f"{folder}/clean", f"{folder}/quarantine")
+    folder = f"{scratch_folder(spark, 'validation')}/orders"
+    checked = validation.split_orders(spread(read_orders(spark, data_dir)), folder)
+    quarantine = checked.where(F.col("status") == "quarantine")
     rule_name = F.explode("broken_rules").alias("rule_name")
     return quarantine.select("order_id", "received_at", rule_name)
 
@@ -59,3 +62,26 @@ def fill_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices at least five times above or below their product's median."""
     return prices.outlying_prices(read_orders(spark, data_dir))
+
+
+def repair_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose date, product ids or placeholder prices could be mended, as mended."""
+    mended = repair.repaired_orders(read_orders(spark, data_dir)).where(F.size("repairs") > 0)
+    repairs = list_text("repairs").alias("repairs")
+    return mended.select("order_id", "received_at", "order_date", *lines_as_text(), repairs)
+
+
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a category in the catalog, and the standard spelling that it means."""
+    return repair.category_spellings(read_catalog(spark, data_dir))
+
+
+def catalog_file_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that the catalog table and the uploaded catalog files do not list alike."""
+    uploaded = parse_products(read_table(spark, data_dir, "product_files"))
+    return catalog_match.catalog_differences(read_catalog(spark, data_dir), uploaded)
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their date orders arrive, for choosing a grace period."""
+    return lateness.delay_histogram(read_orders(spark, data_dir))

@@ -2,8 +2,8 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from orderloom.sources.sql import objects_in, orders_in
-from orderloom.sql_fragments import ENTRIES, LINES, SALES_DAY, total
+from orderloom.sources.sql import SCAN_CSV_PRODUCTS, objects_in, orders_in
+from orderloom.sql_fragments import ENTRIES, LINES, ROW_COST, SALES_DAY, shown, total
 
 QUARANTINE_ORDER_FEED = rf"""
 WITH feed AS (SELECT DISTINCT * FROM order_feed),
@@ -107,3 +107,65 @@ SELECT order_id, product, price, median_price,
     CASE WHEN price >= 5 * median_price::BIGINT THEN 'high'
         WHEN 5 * price::BIGINT <= median_price THEN 'low' END AS direction
 FROM entries JOIN medians USING (product) WHERE direction IS NOT NULL"""
+
+_STANDARD_IDS = r"[regexp_replace(p, '^ *[Pp]?([0-9]+) *$', 'P\1') FOR p IN {}]"
+
+REPAIR_ORDERS = f"""
+WITH parsed AS (
+    SELECT *, {_STANDARD_IDS.format("products")} AS ids,
+        {_STANDARD_IDS.format("map_keys(price_map)")} AS keys,
+        CASE WHEN regexp_full_match(order_date, '[-/0-9T: ]+') THEN nullif(nullif(try_strptime(
+            split_part(trim(order_date), 'T', 1), ['%Y-%m-%d', '%Y%m%d', '%d/%m/%Y']
+        )::DATE::VARCHAR, '1970-01-01'), '2099-12-31') END AS written
+    FROM nested_orders),
+mended AS (
+    SELECT *, [
+            k || '=' || coalesce(nullif(
+                coalesce(price_map[k], map_values(price_map)[list_position(keys, k)]), 999999999
+            )::VARCHAR, 'null')
+            FOR k IN list_filter(keys, lambda k, i: list_position(keys, k) = i)] AS entries,
+        concat_ws(',',
+            CASE WHEN written <> order_date THEN 'date_format' END,
+            CASE WHEN written IS NULL THEN 'date_from_arrival' END,
+            CASE WHEN (ids, keys) IS DISTINCT FROM (products, map_keys(price_map))
+                THEN 'product_spelling' END,
+            CASE WHEN list_contains(map_values(price_map), 999999999) THEN 'placeholder_price' END
+        ) AS repairs
+    FROM parsed)
+SELECT order_id, received_at, coalesce(written, received_at::DATE::VARCHAR) AS order_date,
+    {shown("ids")} AS products, {shown("quantities")} AS quantities, {shown("entries")} AS prices,
+    repairs
+FROM mended WHERE repairs <> ''"""
+
+CATEGORY_SPELLINGS = """
+SELECT category, count(*) AS listing_count,
+    first(category) OVER (PARTITION BY lower(trim(category)) ORDER BY count(*) DESC, category)
+        AS standard_category
+FROM product_catalog WHERE category IS NOT NULL GROUP BY category"""
+
+
+def _least_listings(catalog: str) -> str:
+    return f"""(
+    SELECT DISTINCT ON (product_id) product_id, product_name, category FROM {catalog}
+    WHERE product_id IS NOT NULL ORDER BY category, product_name)"""
+
+
+CATALOG_FILE_DIFFERENCES = f"""
+SELECT product_id,
+    CASE WHEN u.product_id IS NULL THEN 'only_in_catalog'
+        WHEN c.product_id IS NULL THEN 'only_uploaded'
+        WHEN c.category IS DISTINCT FROM u.category THEN 'category' ELSE 'name' END AS difference,
+    c.product_name AS catalog_name, u.product_name AS uploaded_name,
+    c.category AS catalog_category, u.category AS uploaded_category
+FROM {_least_listings("product_catalog")} c
+FULL JOIN {_least_listings(f"({SCAN_CSV_PRODUCTS})")} u USING (product_id)
+WHERE difference <> 'name' OR catalog_name IS DISTINCT FROM uploaded_name"""
+
+ARRIVAL_DELAYS = f"""
+WITH delays AS (
+    SELECT (received_at::DATE - ({SALES_DAY}))::INT AS delay_days, count(*) AS row_count,
+        {total(ROW_COST)} AS total_cost
+    FROM nested_orders WHERE delay_days IS NOT NULL GROUP BY ALL)
+SELECT *, (sum(row_count) OVER (ORDER BY delay_days DESC) - row_count)::BIGINT AS rows_later,
+    rows_later / sum(row_count) OVER () AS share_later
+FROM delays"""

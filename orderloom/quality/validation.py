@@ -8,13 +8,12 @@ from orderloom.functions.json_text import breaks_order_schema, is_blank, orders_
 from orderloom.functions.money import line_cost
 from orderloom.functions.nested import has_repeats, size_or_zero
 from orderloom.sources.order_json import order_columns
-from orderloom.workspace import materialize
+from orderloom.workspace import materialize, write_new
 
 
 def order_rules() -> dict[str, Column]:
     """Each rule's name, and the condition under which a nested order breaks it."""
     products = F.coalesce("products", F.array())
-    known_products = F.array_compact(products)
     prices = F.col("price_map")
     costs = F.transform(
         products, lambda product, pos: line_cost(prices[product], F.get("quantities", pos))
@@ -25,9 +24,11 @@ def order_rules() -> dict[str, Column]:
         "bad_date": strict_date("order_date").isNull(),
         "no_lines": F.size(products) == 0,
         "length_mismatch": F.size(products) != size_or_zero("quantities"),
-        "null_product": F.size(known_products) < F.size(products),
-        "repeated_product": has_repeats(known_products),
-        "missing_price": F.exists(known_products, lambda product: prices[product].isNull()),
+        "null_product": F.exists(products, F.isnull),
+        "repeated_product": has_repeats(F.array_compact(products)),
+        "missing_price": F.exists(
+            products, lambda product: product.isNotNull() & prices[product].isNull()
+        ),
         "unused_price": size_or_zero(F.array_except(F.map_keys(prices), products)) > 0,
         "bad_quantity": F.exists("quantities", lambda quantity: quantity.isNull() | (quantity < 1)),
         "bad_price": F.array_min(F.map_values(prices)) < 1,
@@ -41,13 +42,13 @@ def with_broken_rules(orders: DataFrame) -> DataFrame:
     return orders.withColumn("broken_rules", F.array_compact(F.array(*names)))
 
 
-def split_orders(orders: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean rows and rule-breaking rows to two new tables, and return the quarantine."""
-    checked = with_broken_rules(orders)
-    clean = F.size("broken_rules") == 0
-    checked.where(clean).drop("broken_rules").write.parquet(clean_path)
-    checked.where(~clean).write.parquet(quarantine_path)
-    return orders.sparkSession.read.schema(checked.schema).parquet(quarantine_path)
+def split_orders(orders: DataFrame, folder: str) -> DataFrame:
+    """Write orders to the tables ``status=clean`` and ``status=quarantine`` of a new ``folder``.
+
+    Both are written in one pass. Returns all stored rows, with ``status`` and ``broken_rules``.
+    """
+    status = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantine")
+    return write_new(with_broken_rules(orders).withColumn("status", status), folder, "status")
 
 
 def with_verdict(feed: DataFrame) -> DataFrame:

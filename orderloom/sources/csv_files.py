@@ -30,6 +30,21 @@ def parse_products(uploads: DataFrame) -> DataFrame:
     )
 
 
+def parse_signups(uploads: DataFrame) -> DataFrame:
+    """The records of uploaded sign-up lists, with the time at which their file was received.
+
+    Spreadsheets pad an id with zeros or end it in ``.0``; both are undone for ``customer_id``,
+    which is null unless the id is a whole number.
+    """
+    digits = F.regexp_extract(_cell_under("id"), r"\A0*([0-9]+)(?:\.0+)?\z", 1)
+    return _records(uploads).select(
+        F.when(digits != "", F.concat(F.lit("C"), digits)).alias("customer_id"),
+        _cell_under("name").alias("shopper_name"),
+        _cell_under("location").alias("shopper_location"),
+        "received_at",
+    )
+
+
 def profile_columns(uploads: DataFrame) -> DataFrame:
     """Per file and header cell: ``record_count``, ``filled_count`` and the greatest cell width."""
     cell = F.get("cells", F.col("column_pos"))
@@ -57,10 +72,8 @@ def overall_types(profile: DataFrame) -> DataFrame:
 def type_drift(uploads: DataFrame) -> DataFrame:
     """Each file's ``file_type`` per column, beside the ``overall_type`` of that column name."""
     profile = materialize(profile_columns(uploads))
-    # An empty header cell has a null name, which would match nothing in the join.
-    name = F.coalesce("column_name", F.lit("")).alias("_name")
-    overall = overall_types(profile).select(name, "overall_type")
-    return skew_join(profile.select("*", name), overall, "_name").select(
+    overall = overall_types(profile).select("column_name", "overall_type")
+    return skew_join(profile, overall, "column_name", "left", nulls_match=True).select(
         "file_id",
         "column_pos",
         "column_name",
@@ -88,14 +101,15 @@ def typed_records(uploads: DataFrame, profile: DataFrame | None = None) -> DataF
 
 
 def _records(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """``file_id, header, cells`` per record; with ``keep_empty``, null cells for a bare header."""
+    """``header`` and ``cells`` per record; with ``keep_empty``, null cells for a bare header."""
     explode = F.explode_outer if keep_empty else F.explode
     lines = F.col("lines")
     return (
-        uploads.select("file_id", text_lines(F.col("body")).alias("lines"))
+        uploads.withColumn("lines", text_lines(F.col("body")))
         .withColumn("header", cells(F.get(lines, 0)))
         .withColumn("line", explode(F.slice(lines, 2, F.size(lines))))
-        .select("file_id", "header", cells(F.col("line")).alias("cells"))
+        .withColumn("cells", cells(F.col("line")))
+        .drop("body", "lines", "line")
     )
 
 

@@ -9,6 +9,7 @@ import json
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,8 +19,8 @@ from pyspark.sql import types as T
 
 from orderloom.functions.json_text import is_readable
 from orderloom.functions.money import sum_or_zero
-from orderloom.operators.skew import skew_join
-from orderloom.sources.uploads import spread
+from orderloom.operators.skew import skew_join, spread
+from orderloom.workspace import materialize
 
 # An object with more distinct keys than this is read as a map instead of a struct.
 WIDEST_STRUCT = 256
@@ -36,11 +37,12 @@ _SCALARS = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.Boole
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def profile_documents(uploads: DataFrame) -> DataFrame:
+def profile_documents(uploads: DataFrame, top_level_only: bool = False) -> DataFrame:
     """Count the values in readable bodies by ``path`` and ``kind``; a record has the empty path."""
     body = F.col("body")
     bodies = spread(uploads).select(F.when(is_readable(body), body).alias("body"))
-    counts = bodies.mapInArrow(_count_values, "path array<string>, kind string, count bigint")
+    count_values = partial(_count_values, top_level_only=top_level_only)
+    counts = bodies.mapInArrow(count_values, "path array<string>, kind string, count bigint")
     return counts.groupBy("path", "kind").agg(F.sum("count").alias("count"))
 
 
@@ -90,6 +92,11 @@ def read_with_schema(uploads: DataFrame, schema: T.StructType) -> DataFrame:
     return spread(uploads).select(F.inline(records))
 
 
+def read_inferred(uploads: DataFrame) -> DataFrame:
+    """The records of the readable bodies with every field that occurs in any of them."""
+    return read_with_schema(uploads, schema_of_profile(materialize(profile_documents(uploads))))
+
+
 def collect_fields(fields: DataFrame) -> list[Row]:
     """Collect the rows that describe a schema's fields, refusing more than ``MOST_FIELDS``."""
     rows = fields.take(MOST_FIELDS + 1)
@@ -128,22 +135,21 @@ def _fold_wide_objects(profile: DataFrame, widest_struct: int) -> DataFrame:
     )
 
 
-def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_values(
+    batches: Iterator[pa.RecordBatch], top_level_only: bool
+) -> Iterator[pa.RecordBatch]:
     """Walk each document to any depth. Objects are read as tuples, which keep repeated keys."""
     for batch in batches:
         counts = Counter()
-        for body in filter(None, batch.column(0).to_pylist()):
-            document = json.loads(body, object_pairs_hook=tuple)
-            records = [document] if isinstance(document, tuple) else document
-            pending = [((), record) for record in records]
+        for body in batch.column(0).drop_null():
+            document = json.loads(body.as_py(), object_pairs_hook=tuple)
+            pending = [((), [document] if type(document) is tuple else document)]
             while pending:
-                path, value = pending.pop()
-                kind = _kind_of(value)
-                counts[path, kind] += 1
-                if kind == "struct":
-                    pending += [((*path, f".{key}"), member) for key, member in value]
-                elif kind == "array":
-                    pending += [((*path, _ELEMENT), element) for element in value]
+                path, values = pending.pop()
+                for kind, count in Counter(map(_kind_of, values)).items():
+                    counts[path, kind] += count
+                if not (path and top_level_only):
+                    pending += [((*path, step), inner) for step, inner in _members(values).items()]
         if counts:
             # A JSON key may hold half a surrogate pair, which UTF-8 cannot.
             paths = [[step.encode(errors="replace") for step in path] for path, _ in counts]
@@ -156,6 +162,18 @@ def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
+def _members(values: list) -> dict[str, list]:
+    """What the objects and arrays among ``values`` hold, by the step that leads to it."""
+    members = defaultdict(list)
+    for value in values:
+        if type(value) is tuple:
+            for key, member in value:
+                members[f".{key}"].append(member)
+        elif type(value) is list:
+            members[_ELEMENT] += value
+    return members
+
+
 def _kind_of(value: object) -> str:
     if type(value) is int and -(2**63) <= value < 2**63:
         return "bigint"

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.csv_text import text_lines
-from orderloom.functions.json_text import is_blank, is_readable, orders_in
+from orderloom.functions.json_text import is_blank, is_readable, orders_in, whole_elements
 from orderloom.functions.nested import first_key_wins
+from orderloom.operators.skew import spread
 from orderloom.schemas import ORDER_COLUMNS, ORDER_FIELDS, ORDER_JSON
-from orderloom.sources.uploads import read_uploads, spread
+from orderloom.sources.uploads import read_uploads
 
 # A file above this size is not taken for a single document when its layout is checked.
 LARGEST_DOCUMENT_BYTES = 256 * 1024**2
@@ -49,6 +50,18 @@ def readable_orders(texts: DataFrame, column: str) -> DataFrame:
     return parse_orders(texts, column).where(~F.col("unreadable")).drop("unreadable")
 
 
+def salvaged_orders(uploads: DataFrame) -> DataFrame:
+    """The intact orders of unreadable uploads, with their ``order_no`` in the file, from 0.
+
+    A file that was cut off in transfer gives the orders before the cut. Readable files give none,
+    so the result can be added to theirs.
+    """
+    body = F.col("body")
+    elements = F.posexplode(F.when(~is_readable(body), whole_elements(body)))
+    pieces = uploads.select("*", elements.alias("order_no", "element")).drop("body")
+    return readable_orders(pieces, "element")
+
+
 def read_order_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read the orders of files that each hold one JSON document, indented or on one line."""
     return readable_orders(spread(read_uploads(spark, path)), "body").select(*ORDER_COLUMNS)

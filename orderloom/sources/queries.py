@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import order_row_cost
-from orderloom.functions.nested import entries_text, list_text, size_or_zero
+from orderloom.functions.nested import entries_text, lines_as_text, list_text, size_or_zero
 from orderloom.operators.flatten import price_entries_with_lookup
+from orderloom.operators.skew import spread
 from orderloom.sources import csv_files, export, inference
-from orderloom.sources.order_json import parse_orders, with_layout
-from orderloom.sources.uploads import spread
+from orderloom.sources.order_json import parse_orders, salvaged_orders, with_layout
 from orderloom.tables import read_orders, read_table
 from orderloom.workspace import scratch_folder
 
@@ -27,6 +27,19 @@ def scan_json_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     return _shown(parse_orders(uploads, "body"), "file_id")
 
 
+def scan_json_multiline_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded order read in the inferred schema, undeclared fields included, as JSON."""
+    orders = inference.read_inferred(read_table(spark, data_dir, "order_files"))
+    return orders.select(F.to_json(F.struct("*")).alias("record"))
+
+
+def salvage_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that are still intact in unreadable files, which every other job loses."""
+    orders = salvaged_orders(spread(read_table(spark, data_dir, "order_files")))
+    header = ("file_id", "order_no", "order_id", "customer_id", "order_date")
+    return orders.select(*header, order_row_cost().alias("order_total"), *lines_as_text())
+
+
 def flatten_map_keys_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's price entries as written, beside the price that looking up their key gives."""
     feed = spread(read_table(spark, data_dir, "order_feed"))
@@ -59,9 +72,10 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_orders_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the orders in both layouts, and give control totals of what reads back, by date."""
     folder = scratch_folder(spark, "export")
+    orders = read_orders(spark, data_dir)
     copies = []
     for layout in export.LAYOUTS:
-        export.write_orders_json(read_orders(spark, data_dir), f"{folder}/{layout}", layout)
+        export.write_orders_json(orders, f"{folder}/{layout}", layout)
         copy = export.read_orders_json(spark, f"{folder}/{layout}", layout)
         copies.append(copy.withColumn("layout", F.lit(layout)))
     return (

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from orderloom.schemas import UPLOAD
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def is_archive(path: str) -> bool:
@@ -29,18 +29,6 @@ def watch_uploads(spark: SparkSession, folder: str, files_per_batch: int = 10_00
     return _uploads(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
 
 
-def spread(texts: DataFrame) -> DataFrame:
-    """Give every core some text to parse if the scan has fewer partitions than there are cores.
-
-    Text compresses so well that one scan task can hold minutes of parsing. An input that already
-    has enough partitions is not shuffled.
-    """
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    if texts.isStreaming or texts.rdd.getNumPartitions() >= cores:
-        return texts
-    return texts.repartition(cores)
-
-
 def _uploads(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     if is_archive(path):
         return reader.schema(UPLOAD).parquet(path)

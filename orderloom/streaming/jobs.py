@@ -19,9 +19,12 @@ from orderloom.operators.catalog import sum_by_listed_category, with_listings
 from orderloom.operators.dedup import LINE_KEY, keep_first, least
 from orderloom.operators.flatten import dated_orders, order_lines
 from orderloom.operators.pricing import with_zero_cost_unknown
+from orderloom.schemas import SHOP_TABLES
 from orderloom.sources.order_json import readable_orders
+from orderloom.sources.uploads import watch_uploads
 from orderloom.warehouse.order_revisions import OrderTable
 from orderloom.warehouse.store import KeyedTable
+from orderloom.workspace import list_names
 
 
 class StreamJob(ABC):
@@ -30,11 +33,18 @@ class StreamJob(ABC):
     A job that is started again on the same folder resumes where the last one stopped.
     """
 
+    input_schema = SHOP_TABLES["nested_orders"]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.table_path = f"{folder}/table"
 
+    def watch(self, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
+        """The job's input, as a stream of the Parquet files that arrive in ``inbox``."""
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.schema(self.input_schema).parquet(inbox)
+
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start processing ``stream``, with a trigger such as ``processingTime="1 minute"``."""
         return [
@@ -54,6 +64,10 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def has_table(self) -> bool:
+        """Whether any input has reached the job yet."""
+        return any(not name.startswith("_") for name in list_names(self.spark, self.table_path))
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's table as of its last finished batch."""
@@ -70,6 +84,10 @@ class PricedLines(StreamJob):
         super().__init__(spark, folder)
         self._catalog = catalog
 
+    def watch(self, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
+        """The JSON files, or the archived uploads, that arrive in ``inbox``."""
+        return watch_uploads(self.spark, inbox, files_per_batch)
+
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.table_path)
 
@@ -130,6 +148,8 @@ class FirstLines(StreamJob):
 class CurrentOrders(StreamJob):
     """Keeps the latest version of each order from a stream of revisions."""
 
+    input_schema = SHOP_TABLES["order_revisions"]
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._table = OrderTable(spark, self.table_path)
@@ -146,9 +166,11 @@ class HighValueOrders(StreamJob):
 
     An order leaves the list when a return takes it back under the threshold. Unreadable lines go
     to ``folder/unreadable``. The state holds an entry per line and per order, so run this job with
-    the RocksDB state store.
+    the RocksDB state store, as the command line does.
     """
 
+    input_schema = SHOP_TABLES["order_feed"]
+
     def __init__(self, spark: SparkSession, folder: str, threshold: int = HIGH_VALUE_THRESHOLD):
         super().__init__(spark, folder)
         self._unreadable_path = f"{folder}/unreadable"
@@ -218,6 +240,7 @@ class CustomerSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 1800):
         super().__init__(spark, folder)
         self._gap_seconds = gap_seconds
+        self._gap = F.make_dt_interval(secs=F.lit(gap_seconds))
         self._table = KeyedTable(
             spark,
             self.table_path,
@@ -237,11 +260,16 @@ class CustomerSessions(StreamJob):
             return
         spans = self._spans(orders).withColumn("stored", F.lit(False))
         if self._table.exists():
-            customers = orders.select("customer_id").distinct()
-            stored = self._table.read().join(customers, "customer_id", "left_semi")
-            spans = spans.unionByName(stored.withColumn("stored", F.lit(True)))
+            spans = spans.unionByName(self._within_reach(orders).withColumn("stored", F.lit(True)))
         self._table.upsert(self._changed_sessions(spans), str(batch_id))
 
+    def _within_reach(self, orders: DataFrame) -> DataFrame:
+        """The stored sessions of a batch's customers. The scan skips those that ended too early."""
+        (earliest,) = orders.agg(F.min("received_at").cast("string")).first()
+        reach = F.lit(earliest).cast("timestamp_ntz") - self._gap
+        recent = self._table.read().where(F.col("session_end") >= reach)
+        return recent.join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
+
     def _spans(self, orders: DataFrame) -> DataFrame:
         """Orders summed per slot of the gap's length, which always lies within one session.
 
@@ -261,7 +289,7 @@ class CustomerSessions(StreamJob):
         start = F.col("session_start")
         in_time = Window.partitionBy("customer_id").orderBy(start, "stored")
         reach = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        continues = start - reach <= F.make_dt_interval(secs=F.lit(self._gap_seconds))
+        continues = start - reach <= self._gap
         absorbed = F.when(F.col("stored") & (start > F.col("opened")), start)
         sessions = (
             spans.withColumn("opening", F.when(continues, None).otherwise(start))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.json_text import is_readable
+from orderloom.functions.json_text import orders_in
 from orderloom.operators.dedup import keep_first
-from orderloom.operators.skew import skew_join
-from orderloom.sources.order_json import readable_orders
-from orderloom.sources.uploads import spread
+from orderloom.operators.skew import skew_join, spread
+from orderloom.sources.order_json import order_columns
 from orderloom.warehouse.store import CommitLog
 from orderloom.workspace import materialize
 
@@ -27,15 +26,20 @@ class OrderFileTable:
         """Load the uploads that no earlier run has handled, and tell whether there were any."""
         uploads = spread(uploads)
         if self._log.commits():
-            uploads = uploads.join(self.ledger(), "file_id", "left_anti")
-            if uploads.isEmpty():
+            uploads = self._unhandled(uploads)
+            if uploads is None:
                 return False
-        uploads = materialize(uploads.withColumn("readable", is_readable(F.col("body"))))
-        readable = uploads.where("readable").select("file_id", "file_name", "body")
+        readable = F.isnotnull("orders")
+        parsed = materialize(
+            uploads.withColumn("orders", orders_in(F.col("body"))).withColumns(
+                {"readable": readable, "body": F.when(~readable, F.col("body"))}
+            )
+        )
+        orders = parsed.withColumn("order", F.explode("orders"))
         parts = {
-            "orders": readable_orders(readable, "body"),
-            "ledger": uploads.drop("body"),
-            "unreadable": uploads.where("NOT readable").drop("readable"),
+            "orders": orders.select("file_id", "file_name", *order_columns(F.col("order"))),
+            "ledger": parsed.drop("orders", "body"),
+            "unreadable": parsed.where("NOT readable").drop("orders", "readable"),
         }
         with self._log.commit("load") as name:
             for part, rows in parts.items():
@@ -67,6 +71,15 @@ class OrderFileTable:
         stored = self.orders().groupBy("file_name").agg(F.count("*").alias("order_count"))
         return uploads.join(stored, "file_name", "left").fillna({"order_count": 0})
 
+    def _unhandled(self, uploads: DataFrame) -> DataFrame | None:
+        """The uploads that the ledger lacks, if any. They are found without reading a body."""
+        ids = materialize(uploads.select("file_id").join(self.ledger(), "file_id", "left_anti"))
+        (least_id,) = ids.agg(F.min("file_id")).first()
+        if least_id is None:
+            return None
+        # Upload numbers mostly rise, so this lets the scan of an archive skip its older parts.
+        return uploads.where(F.col("file_id") >= least_id).join(ids, "file_id", "left_semi")
+
     def _read(self, part: str) -> DataFrame:
         folders = [f"{self._log.path}/{part}/{commit.name}" for commit in self._log.commits()]
         return self._log.spark.read.parquet(*folders)

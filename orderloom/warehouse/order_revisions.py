@@ -48,6 +48,10 @@ class CategoryLedger:
         """Store the totals of all orders: the only step that costs every line."""
         self._store(self._book(self._orders, "old_total"))
 
+    def is_published(self) -> bool:
+        """Whether totals have been stored."""
+        return self._totals.exists()
+
     def restate(self, revisions: DataFrame) -> None:
         """Correct the stored totals, costing only the lines of revised orders.
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedup import keep_first
+from orderloom.operators.skew import skew_join
 from orderloom.workspace import create_marker, list_names
 
 
@@ -119,9 +120,12 @@ class KeyedTable:
             rows.write.parquet(f"{self.path}/commit={name}")
 
     def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = changes.select(F.struct(*self._keys).alias("_changed"))
-        same_key = [F.col(key).eqNullSafe(F.col("_changed")[key]) for key in self._keys]
+        changed_keys = changes.select(*self._keys)
+
+        def snapshot_rows(how: str) -> DataFrame:
+            return skew_join(snapshot, changed_keys, self._keys, how, nulls_match=True)
+
         if self._precedence:
-            changes = changes.unionByName(snapshot.join(changed, same_key, "left_semi"))
+            changes = changes.unionByName(snapshot_rows("left_semi"))
         winners = keep_first(changes, self._keys, [*self._precedence, F.desc("commit")])
-        return snapshot.join(changed, same_key, "left_anti").unionByName(winners)
+        return snapshot_rows("left_anti").unionByName(winners)

@@ -5,6 +5,7 @@ Nothing here is kept on an executor, so losing one costs only its running tasks.
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,19 +16,11 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="orderloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, for a result that is read several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    return _local_folder()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -39,6 +32,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as a scratch table, for a result that is read several times.
+
+    Unlike a checkpoint, a Parquet table lets later steps skip columns, and it tells the planner
+    its true size: it is broadcast if it turned out small, and never on a wrong guess.
+    """
+    return write_new(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+
+
+def write_new(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` as a Parquet table that must not exist yet, and return that table."""
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder of any Hadoop file system; none if it does not exist."""
     file_system, path = _locate(spark, folder)
@@ -53,6 +61,11 @@ def create_marker(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="orderloom-")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -12,8 +12,13 @@ from orderloom.sources.order_json import (
     parse_orders,
     read_order_documents,
     read_order_lines,
+    salvaged_orders,
+)
+from orderloom.sources.queries import (
+    infer_order_schema,
+    salvage_damaged_files,
+    scan_json_multiline_inferred,
 )
-from orderloom.sources.queries import infer_order_schema
 from orderloom.sources.uploads import read_uploads
 from orderloom.tables import read_orders, read_table
 from tests import plain_json
@@ -83,9 +88,46 @@ def test_verdicts_agree_with_plain_python(spark, fuzzed):
 
 
 def test_numeric_ids_stay_as_written(spark):
-    text = '{"CustomerID": 10000574.0, "Products": ["a", 1.10, 7, 2E3]}'
+    text = '{"CustomerID": 10000574.0, "Products": ["a", 1.10, 7, [{"b":["]"]}], 2E3]}'
     parsed = parse_orders(feed_of(spark, [text]), "payload")
-    assert rows(parsed, "customer_id", "products") == [("10000574.0", ["a", "1.10", "7", "2E3"])]
+    products = ["a", "1.10", "7", '[{"b":["]"]}]', "2E3"]
+    assert rows(parsed, "customer_id", "products") == [("10000574.0", products)]
+
+
+def test_a_file_cut_off_anywhere_gives_the_orders_before_the_cut(spark):
+    # A made-up document whose strings hold brackets and quotes, cut short at every place.
+    members = ['{"OrderID": "A}", "Box": {"a": [1, {}]}}', '{"OrderID": "\\"],B"}', "{}"]
+    document = "[\n " + " ,\r\n".join(members) + "]"
+    ends = [document.rindex(member) + len(member) for member in members]
+    uploads = uploads_of(spark, *(document[:cut] for cut in range(len(document) + 1)))
+    assert_same(
+        rows(salvaged_orders(uploads), "file_id", "order_no", "order_id"),
+        [
+            (cut, number, json.loads(member).get("OrderID"))
+            for number, member in enumerate(members)
+            for cut in range(ends[number], len(document))
+        ],
+    )
+
+
+def test_a_damaged_order_does_not_take_the_others_with_it(spark):
+    # Deliberately damaged texts, made up for the test.
+    damaged = '[{"OrderID": "A"}, {"OrderID" "B"}, {"OrderID": "C"}]'
+    salvaged = salvaged_orders(uploads_of(spark, damaged, ', {"OrderID": "D"}'))
+    assert rows(salvaged, "order_no", "order_id") == [(0, "A"), (2, "C")]
+
+
+def test_salvaging_the_uploaded_files_equals_closing_their_arrays(spark, medium_dir):
+    expected = []
+    for file_id, _, _, body in read_table(spark, medium_dir, "order_files").collect():
+        if plain_json.objects_in(body) is None:
+            ends = (end for end in range(len(body), 0, -1) if body[end - 1] == "}")
+            closed = (plain_json.objects_in(body[:end] + "]") for end in ends)
+            for number, members in enumerate(next(filter(None, closed), [])):
+                expected.append((file_id, number, plain_json.typed_order(members)[0][0]))
+    assert expected
+    salvaged = salvage_damaged_files(spark, medium_dir)
+    assert_same(rows(salvaged, "file_id", "order_no", "order_id"), expected)
 
 
 def test_field_paths_agree_with_plain_python(spark, fuzzed):
@@ -109,6 +151,18 @@ def test_a_narrow_inferred_schema_is_the_one_spark_infers(spark, tmp_path):
     assert rows(inference.read_with_schema(uploads, schema)) == rows(native)
 
 
+def test_the_inferred_scan_keeps_every_filled_field(spark, small_dir):
+    def outline(record):
+        filled = sorted(name for name, value in record.items() if value is not None)
+        return record.get("OrderID"), record.get("Products"), filled
+
+    bodies = [row.body for row in read_table(spark, small_dir, "order_files").collect()]
+    documents = [json.loads(body) for body in bodies if plain_json.objects_in(body)]
+    written = [one for many in documents for one in (many if type(many) is list else [many])]
+    read = [json.loads(record) for (record,) in rows(scan_json_multiline_inferred(spark, small_dir))]
+    assert_same(map(outline, read), map(outline, written))
+
+
 def test_a_wide_object_is_inferred_as_a_map(spark):
     uploads = uploads_of(
         spark, *(json.dumps({"PriceMap": {f"P{n}": n}, "Box": {f"B{n}": [n]}}) for n in range(4))

@@ -3,12 +3,12 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
 
-from orderloom.mining.baskets import basket_items, pair_counts
+from orderloom.mining.baskets import Baskets
 from orderloom.mining.graph import component_roots, page_rank
 from orderloom.mining.itemsets import Support, frequent_sets
 from orderloom.mining.queries import copurchase_rank
@@ -30,20 +30,23 @@ def as_orders(spark, baskets):
     return orders_of(spark, *sent, *sent, order(None, baskets[0], customer=None))
 
 
-@pytest.mark.parametrize(("min_baskets", "wide"), [(1, 4), (3, 0), (3, 6), (5, 6)])
+@pytest.mark.parametrize(("min_baskets", "wide"), [(1, 4), (3, 0), (3, 6), (5, 6), (3, 20)])
 def test_pair_counts_are_exact_whichever_baskets_are_sat_out(spark, min_baskets, wide):
     baskets = random_baskets(40, products=25, largest=12)
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    stored = Baskets(as_orders(spark, baskets), wide)
     assert_same(
-        rows(pair_counts(basket_items(as_orders(spark, baskets)), min_baskets, wide)),
+        rows(stored.pair_counts(min_baskets)),
         [(*pair, count) for pair, count in counts.items() if count >= min_baskets],
     )
+    assert_same(rows(stored.product_counts), Counter(chain(*baskets)).items())
+    assert stored.count() == len(baskets)
 
 
 def test_a_giant_basket_is_counted_without_pairing_it_up(spark):
-    giant = spark.range(200_000).selectExpr("'giant' AS order_id", "string(id) AS product")
-    small = spark.createDataFrame([(basket, product) for basket in "AB" for product in "12"])
-    assert rows(pair_counts(giant.union(small))) == [("1", "2", 3)]
+    giant = spark.range(200_000).selectExpr("'giant' AS order_id", "array(string(id)) AS products")
+    small = spark.createDataFrame([(basket, ["1", "2"]) for basket in "AB"])
+    assert rows(Baskets(giant.union(small)).pair_counts()) == [("1", "2", 3)]
 
 
 def test_frequent_sets_of_every_size(spark):
@@ -112,9 +115,11 @@ def test_product_scores_solve_the_page_rank_equations(spark, small_dir):
     assert sum(row[2] for row in ranked) == pytest.approx(1, abs=1e-12)
 
 
-def test_page_rank_converges_on_stars_and_chains(spark):
+@pytest.mark.parametrize("hub_links", [40, 1000])
+def test_page_rank_converges_on_stars_and_chains(spark, hub_links):
     star = [("hub", f"leaf{n}", n + 1) for n in range(300)]
     links = star + [(f"link{n}", f"link{n + 1}", 3 + n % 2) for n in range(30)]
     both = links + [(b, a, weight) for a, b, weight in links]
-    ranked = page_rank(spark.createDataFrame(both, ["product", "partner", "weight"]))
+    graph = spark.createDataFrame(both, ["product", "partner", "weight"])
+    ranked = page_rank(graph, hub_links=hub_links)
     assert {row[0]: row[1:] for row in rows(ranked)} == solve_page_rank(links)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from orderloom.cli import main
+from orderloom.operators.pricing import cost_function
 from orderloom.plans.load import LoadedInputs
 from orderloom.plans.queries import load_and_describe_inputs
 from orderloom.plans.sales_report import DeduplicatedSalesReport, SalesReport
@@ -98,6 +99,27 @@ def test_order_totals_follow_the_threshold_and_the_listings(spark):
     assert rows(report.high_value_orders()) == [("above", 110), ("doubled", 120), (None, 500)]
 
 
+@pytest.mark.parametrize(
+    "flattening",
+    [
+        "SELECT order_id, explode(price_map) AS (product, price) FROM orders",
+        "SELECT order_id, inline(map_entries(price_map)) FROM orders",
+        "SELECT order_id, p, price_map[p] FROM order_flags LATERAL VIEW explode(product_keys) AS p",
+        "SELECT order_id, product, price FROM lines",
+    ],
+)
+def test_the_views_give_the_price_list_in_sql(spark, sample_paths, flattening):
+    report = SalesReport.from_files(spark, *sample_paths)
+    report.create_views()
+    assert rows(spark.sql(flattening)) == rows(report.price_list(), "order_id", "product", "price")
+
+
+def test_a_cost_rule_can_be_called_from_sql(spark, sample_paths):
+    SalesReport.from_files(spark, *sample_paths).create_views()
+    spark.udf.register("third_free", cost_function(lambda price, n: price * (n - n // 3)))
+    assert rows(spark.sql("SELECT sum(third_free(price, quantity)) FROM lines")) == [(7500,)]
+
+
 def test_the_load_job_delivers_what_spark_would_infer(spark, sample_paths):
     orders_path, products_path = sample_paths
     loaded = LoadedInputs(spark, orders_path, products_path)
@@ -136,7 +158,10 @@ def test_the_command_line_writes_the_report_but_never_over_it(spark, sample_path
 
 def test_the_command_line_shows_results(spark, sample_paths, odd_dir, capsys):
     main(["list"])
-    main(["load", "--orders", sample_paths[0], "--products", sample_paths[1]])
+    files = ["--orders", sample_paths[0], "--products", sample_paths[1]]
+    main(["load", *files])
+    main(["sql", "SELECT -max(order_total) FROM high_value_orders", *files])
     main(["query", "flow_category", "--data-dir", odd_dir])
     shown = capsys.readouterr().out
-    assert all(text in shown for text in ("cohort_retention", "P004: long", "category_total"))
+    for text in ("cohort_retention", "P004: long", "|-5800", "category_total"):
+        assert text in shown

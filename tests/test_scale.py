@@ -2,7 +2,9 @@
 
 import random
 import statistics
+import tempfile
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -13,7 +15,7 @@ from orderloom.operators.skew import matching_pairs, skew_join
 from orderloom.plans.sales_report import DeduplicatedSalesReport, SalesReport
 from orderloom.registry import named_queries
 from orderloom.tables import read_catalog, read_orders
-from orderloom.workspace import materialize, scratch_folder, shared_folder
+from orderloom.workspace import CHECKPOINT_SETTING, materialize, scratch_folder, shared_folder
 from tests.support import assert_same, rows
 
 QUERIES = named_queries()
@@ -79,7 +81,17 @@ def test_the_report_splits_a_hot_order_id(spark, medium_dir, like_a_cluster, pla
     )
     detail = kind(materialize(orders.repartition(8)), read_catalog(spark, medium_dir)).detail()
     detail.collect()
-    assert "Join(skew=true) [order_id" in plan_of(detail)
+    steps = plan_of(detail).splitlines()
+    assert any("Join(skew=true)" in step and "order_id" in step for step in steps)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_a_skew_join_matches_the_same_rows_as_a_plain_one(spark, skewed, how, nulls_match):
+    names = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("z", 4)], ["twin", "name"])
+    condition = F.expr("key <=> twin" if nulls_match else "key = twin")
+    joined = skew_join(skewed, names.toDF("key", "name"), "key", how, nulls_match)
+    assert rows(joined) == rows(skewed.join(names, condition, how).drop("twin"))
 
 
 def test_join_keys_of_different_types_are_refused(spark):
@@ -159,6 +171,25 @@ def test_category_totals_read_only_the_lists_and_the_map(spark, small_dir, plan_
     assert not any(column in plan for column in ("order_id", "customer_id", "product_name"))
 
 
+def test_the_deduplicated_report_shuffles_its_lines_once(spark, small_dir, plan_of):
+    detail = QUERIES["flow_dedup_detail"](spark, small_dir)
+    detail.collect()
+    assert plan_of(detail).count("Generate posexplode") == 1
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    assert scratch_folder(spark, "trial").startswith(f"{shared_folder(spark)}/trial-")
-    assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
+    shared = spark.conf.get(CHECKPOINT_SETTING)
+    assert scratch_folder(spark, "trial").startswith(f"{shared}/")
+    files = materialize(spark.range(3)).inputFiles()
+    assert files
+    assert all(file.startswith(f"file://{shared}/") for file in files)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(session)
+    session.sparkContext.master = "local[2]"
+    assert shared_folder(session).startswith(tempfile.gettempdir())

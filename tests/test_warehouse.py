@@ -136,9 +136,12 @@ def test_a_catalog_merged_in_pieces_and_twice_equals_one_merge(spark, odd_dir, t
 
 def test_every_order_lands_in_the_clean_table_or_the_quarantine(spark, tmp_path):
     orders = orders_of(spark, order("good", ["a"]), order("bad", ["a", "a"], [1]))
-    split_orders(orders, f"{tmp_path}/clean", f"{tmp_path}/quarantine")
-    assert rows(spark.read.parquet(f"{tmp_path}/clean")) == [order("good", ["a"])]
-    quarantined = rows(spark.read.parquet(f"{tmp_path}/quarantine"), "order_id", "broken_rules")
+    split_orders(orders, f"{tmp_path}/checked")
+    clean, quarantine = (
+        spark.read.parquet(f"{tmp_path}/checked/status={name}") for name in ("clean", "quarantine")
+    )
+    assert rows(clean) == [(*order("good", ["a"]), [])]
+    quarantined = rows(quarantine, "order_id", "broken_rules")
     assert quarantined == [("bad", ["length_mismatch", "repeated_product"])]
 
 
