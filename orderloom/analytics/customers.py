@@ -13,7 +13,7 @@ from orderloom.functions.dates import month_text
 from orderloom.functions.money import sum_or_zero
 from orderloom.operators.catalog import with_category
 from orderloom.operators.flatten import dated_orders, order_lines, ordered_products
-from orderloom.operators.ordered import medians, scan_in_order
+from orderloom.operators.ordered import scan_in_order
 from orderloom.operators.skew import skew_join
 from orderloom.workspace import materialize
 
@@ -39,14 +39,19 @@ def spend_summary(
 
     The favorite is the category with most lines, the least one if tied.
     """
-    totals = materialize(customer_orders(orders).select("customer_id", "order_total"))
-    spending = totals.groupBy("customer_id").agg(
-        F.count("*").alias("order_count"),
-        F.count_if(F.col("order_total") > threshold).alias("high_value_count"),
-        F.sum("order_total").alias("total_spend"),
+    total = F.col("order_total")
+    by_total = scan_in_order(
+        customer_orders(orders).drop("first_received"),
+        keys=["customer_id"],
+        order=[total, "order_id"],
+        sums={"orders": F.lit(1)},
     )
-    middle = medians(totals, ["customer_id"], "order_total").select(
-        "customer_id", F.col("median").alias("median_order")
+    in_the_middle = (2 * F.col("running_orders") - F.col("overall_orders")).between(0, 2)
+    spending = by_total.groupBy("customer_id").agg(
+        F.count("*").alias("order_count"),
+        F.count_if(total > threshold).alias("high_value_count"),
+        F.sum(total).alias("total_spend"),
+        F.avg(F.when(in_the_middle, total)).alias("median_order"),
     )
     bought = ordered_products(orders.where(_IDENTIFIED)).groupBy("customer_id", "product").count()
     preference = F.when(F.col("category").isNotNull(), F.struct(-F.col("lines"), "category"))
@@ -60,11 +65,7 @@ def spend_summary(
             F.min_by("category", preference).alias("favorite_category"),
         )
     )
-    return (
-        spending.join(middle, "customer_id")
-        .join(tastes, "customer_id", "left")
-        .fillna({"product_count": 0})
-    )
+    return spending.join(tastes, "customer_id", "left").fillna({"product_count": 0})
 
 
 def running_spend(orders: DataFrame) -> DataFrame:

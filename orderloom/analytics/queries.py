@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from orderloom.analytics import customers, products, sales, sketches
 from orderloom.defaults import LAST_QUARTER_START, YEAR_END
 from orderloom.functions.nested import map_text
-from orderloom.operators.skew import spread
 from orderloom.sources.csv_files import parse_signups
 from orderloom.sources.order_json import readable_orders
-from orderloom.tables import read_catalog, read_orders, read_table
+from orderloom.tables import read_catalog, read_orders, read_table, read_texts
 from orderloom.workspace import scratch_folder, write_new
 
 
@@ -27,7 +26,7 @@ def category_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales of the loaded orders, the uploaded files and the feed, side by side."""
-    uploads = spread(read_table(spark, data_dir, "order_files"))
+    uploads = read_texts(spark, data_dir, "order_files")
     lines_once = read_table(spark, data_dir, "order_feed").distinct()
     return sales.sales_by_channel(
         {
@@ -122,7 +121,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's sign-ups who place their first order within thirty days."""
-    signups = parse_signups(read_table(spark, data_dir, "shopper_files"))
+    signups = parse_signups(read_texts(spark, data_dir, "shopper_files"))
     return customers.conversion_by_month(signups, read_orders(spark, data_dir))
 
 

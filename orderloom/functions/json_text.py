@@ -1,8 +1,12 @@
 """Expressions over raw JSON text.
 
 A text is *readable* when it is exactly one valid JSON object or one array of objects. Spark's
-parser is more lenient: it ignores whatever follows the first value, and it skips over a syntax
-error inside a declared field. So syntax is checked by a pass of its own, which builds no values.
+parser is more lenient in two ways, and both are made up for here:
+
+* It ignores whatever follows the first value. So a text is parsed with a *seal* behind it, made
+  from its own hash. The seal comes out in second place only if the text was one complete value.
+* It reports a syntax error inside a declared field just like a value of the wrong type. So a text
+  with such a report is parsed again, with nothing declared but the seal.
 """
 
 from functools import reduce
@@ -15,11 +19,11 @@ from orderloom.functions.nested import bind
 from orderloom.schemas import ORDER_JSON
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "_end_of_text"
-_ERROR_FIELD = "_type_error"
+_SEAL_FIELD = "_end_of_text"
+_ERROR_FIELD = "_error"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_DECIMAL = r"-?\d++[.eE][-+.eE\d]++"
+_DECIMAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][-+]?\d++)?|[eE][-+]?\d++)"
 # A list or object with up to eight levels; Java's patterns cannot recurse.
 _CONTAINER = reduce(
     lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]', range(8), _STRING
@@ -35,40 +39,39 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(r"\S")
 
 
-def object_count(text: Column) -> Column:
-    """How many objects a readable text holds; null for any other text.
+def is_readable(text: Column) -> Column:
+    """Whether a text is exactly one JSON object or one array of objects. Builds no values."""
+    shape = f"array<array<struct<{_SEAL_FIELD}: string>>>"
+    parsed = F.from_json(_sealed(text, text, _SEAL_FIELD), shape, _STANDARD_JSON)
+    return bind(parsed, lambda values: _is_intact(values, text, _SEAL_FIELD))
 
-    The text is parsed together with a seal behind it, made from its own hash. The parser gets to
-    the seal, in second place, only if the text was one complete value and nothing more.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.concat(
-        F.lit("["), _as_array(text), F.lit(f',[{{"{_SEAL}":'), seal.cast("string"), F.lit("}]]")
-    )
 
-    def count(values: Column) -> Column:
-        objects = F.get(values, 0)
-        complete = F.get(F.get(values, 1), 0)[_SEAL] == seal
-        single = ~_is_object(text) | (F.array_size(objects) == 1)
-        all_objects = F.forall(objects, lambda element: element.isNotNull())
-        return F.when(complete & single & all_objects, F.array_size(objects).cast("bigint"))
+def read_document(text: Column) -> Column:
+    """A readable text as a struct of ``orders`` and ``ill_typed``; null for any other text.
 
-    shape = f"array<array<struct<{_SEAL}: bigint>>>"
-    return bind(F.from_json(sealed, shape, _STANDARD_JSON), count)
+    The orders are a list in the declared schema. A field that is missing or does not fit its type
+    is null, and the order's other fields stay. ``ill_typed`` tells whether any did not fit.
+    """
+    schema = StructType().add("values", ArrayType(ArrayType(ORDER_JSON)))
+    sealed = _sealed(_quote_decimal_ids(text), text, "OrderID")
+    parsed = F.from_json(
+        F.concat(F.lit('{"values":'), sealed, F.lit("}")),
+        schema.add(_ERROR_FIELD, StringType()),
+        {**_STANDARD_JSON, "columnNameOfCorruptRecord": _ERROR_FIELD},
+    )
 
+    def unwrap(result: Column) -> Column:
+        values, flawed = result["values"], result[_ERROR_FIELD].isNotNull()
+        readable = F.when(flawed, is_readable(text)).otherwise(_is_intact(values, text, "OrderID"))
+        document = F.struct(F.get(values, 0).alias("orders"), flawed.alias("ill_typed"))
+        return F.when(readable, document)
 
-def is_readable(text: Column) -> Column:
-    """Whether a text is exactly one JSON object or one array of objects."""
-    return object_count(text).isNotNull()
+    return bind(parsed, unwrap)
 
 
 def orders_in(text: Column) -> Column:
-    """The orders of a readable text as a list in the declared schema; null for any other text.
-
-    A field that is missing or does not fit its type is null, and the order's other fields stay.
-    """
-    orders = F.from_json(_quote_decimal_ids(text), ArrayType(ORDER_JSON), _STANDARD_JSON)
-    return F.when(is_readable(text), orders)
+    """The orders of a readable text as a list in the declared schema; null for any other text."""
+    return read_document(text)["orders"]
 
 
 def whole_elements(text: Column) -> Column:
@@ -76,20 +79,32 @@ def whole_elements(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_NEXT_OBJECT))
 
 
-def breaks_order_schema(text: Column) -> Column:
-    """Whether some field of some order in a readable text does not fit its declared type."""
-    schema = StructType().add("orders", ArrayType(ORDER_JSON)).add(_ERROR_FIELD, StringType())
-    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": _ERROR_FIELD}
-    wrapped = F.concat(F.lit('{"orders":'), _as_array(text), F.lit("}"))
-    return F.from_json(wrapped, schema, options)[_ERROR_FIELD].isNotNull()
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def _is_object(text: Column) -> Column:
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+def _sealed(content: Column, text: Column, field: str) -> Column:
+    """Two arrays: the objects in ``content``, a version of ``text``, and one with the seal."""
+    lone = _is_object(text)
+    return F.concat(
+        F.when(lone, "[[").otherwise("["),
+        content,
+        F.when(lone, "],").otherwise(","),
+        F.lit(f'[{{"{field}":"'),
+        _seal(text),
+        F.lit('"}]]'),
+    )
 
 
-def _as_array(text: Column) -> Column:
-    return F.when(_is_object(text), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+def _is_intact(values: Column, text: Column, field: str) -> Column:
+    objects = F.get(values, 0)
+    complete = F.get(F.get(values, 1), 0)[field] == _seal(text)
+    single = (F.array_size(objects) == 1) | ~_is_object(text)
+    return (complete & single & F.forall(objects, F.isnotnull)).eqNullSafe(True)
+
+
+def _is_object(text: Column) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
 def _quote_decimal_ids(text: Column) -> Column:

@@ -43,7 +43,7 @@ def complete_baskets(
     basket, however many orders share it.
     """
     baskets, threshold = _frequent_baskets(orders, support)
-    rules = association_rules(materialize(_mine(baskets, threshold)), min_confidence)
+    rules = materialize(association_rules(materialize(_mine(baskets, threshold)), min_confidence))
     distinct = fan_out(baskets.select("products").distinct())
     applies = ~F.array_contains("products", F.col("suggested_product")) & F.forall(
         "given", lambda product: F.array_contains("products", product)

@@ -34,7 +34,7 @@ def scan_in_order(
     slabs = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_slab", F.spark_partition_id())
     )
-    in_slab = Window.partitionBy("_slab", *keys).orderBy(*order)
+    in_slab = Window.partitionBy(F.hash("_slab", *keys), "_slab", *keys).orderBy(*order)
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
 
     local, completed = {}, {}

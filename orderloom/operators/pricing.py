@@ -39,6 +39,7 @@ def cost_function(rule: CostRule, result_type: DataType | str = "bigint") -> Cal
 
     @F.arrow_udf(result_type)
     def apply_rule(prices: pa.Array, quantities: pa.Array) -> pa.Array:
-        return pa.array(list(map(rule, prices.to_pylist(), quantities.to_pylist())), arrow_type)
+        arguments = (values.to_pandas(integer_object_nulls=True) for values in (prices, quantities))
+        return pa.array(list(map(rule, *arguments)), arrow_type)
 
     return apply_rule

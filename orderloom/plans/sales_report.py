@@ -49,8 +49,8 @@ class SalesReport:
         return cls(orders, read_products(spark, products_path), **settings)
 
     def stored(self) -> Self:
-        """The same report over a stored copy of its orders, so that files are parsed only once."""
-        return replace(self, orders=materialize(self.orders))
+        """The same report over stored copies of its inputs, so that files are parsed only once."""
+        return replace(self, orders=materialize(self.orders), catalog=materialize(self.catalog))
 
     def lines(self) -> DataFrame:
         """The costed lines that the report counts."""

@@ -7,7 +7,7 @@ from orderloom.functions.nested import lines_as_text, list_text
 from orderloom.operators.skew import spread
 from orderloom.quality import catalog_match, duplicates, lateness, prices, repair, validation
 from orderloom.sources.csv_files import parse_products
-from orderloom.tables import read_catalog, read_orders, read_table
+from orderloom.tables import read_catalog, read_orders, read_table, read_texts
 from orderloom.workspace import scratch_folder
 
 
@@ -78,7 +78,7 @@ def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_file_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that the catalog table and the uploaded catalog files do not list alike."""
-    uploaded = parse_products(read_table(spark, data_dir, "product_files"))
+    uploaded = parse_products(read_texts(spark, data_dir, "product_files"))
     return catalog_match.catalog_differences(read_catalog(spark, data_dir), uploaded)
 
 

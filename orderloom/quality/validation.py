@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import strict_date
-from orderloom.functions.json_text import breaks_order_schema, is_blank, orders_in
+from orderloom.functions.json_text import is_blank, read_document
 from orderloom.functions.money import line_cost
 from orderloom.functions.nested import has_repeats, size_or_zero
 from orderloom.sources.order_json import order_columns
@@ -56,15 +56,16 @@ def with_verdict(feed: DataFrame) -> DataFrame:
 
     The flaws are 'blank', 'malformed' JSON, an 'ill_typed' field, and 'no_order_id'.
     """
-    payload = F.col("payload")
+    payload, orders = F.col("payload"), F.col("_document.orders")
     verdict = (
         F.when(is_blank(payload), "blank")
-        .when(F.isnull("orders"), "malformed")
-        .when(breaks_order_schema(payload), "ill_typed")
-        .when(F.exists("orders", lambda order: order["OrderID"].isNull()), "no_order_id")
+        .when(orders.isNull(), "malformed")
+        .when(F.col("_document.ill_typed"), "ill_typed")
+        .when(F.exists(orders, lambda order: order["OrderID"].isNull()), "no_order_id")
         .otherwise("ok")
     )
-    return feed.withColumn("orders", orders_in(payload)).withColumn("verdict", verdict)
+    parsed = feed.withColumn("_document", read_document(payload))
+    return parsed.withColumns({"orders": orders, "verdict": verdict}).drop("_document")
 
 
 def split_feed(feed: DataFrame, orders_path: str, quarantine_path: str) -> DataFrame:

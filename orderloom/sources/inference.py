@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from orderloom.functions.json_text import is_readable
 from orderloom.functions.money import sum_or_zero
-from orderloom.operators.skew import skew_join, spread
+from orderloom.operators.skew import skew_join
 from orderloom.workspace import materialize
 
 # An object with more distinct keys than this is read as a map instead of a struct.
@@ -38,9 +38,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def profile_documents(uploads: DataFrame, top_level_only: bool = False) -> DataFrame:
-    """Count the values in readable bodies by ``path`` and ``kind``; a record has the empty path."""
+    """Count the values in readable bodies by ``path`` and ``kind``; a record has the empty path.
+
+    With ``top_level_only``, just the records' own fields are counted, each once per record.
+    """
     body = F.col("body")
-    bodies = spread(uploads).select(F.when(is_readable(body), body).alias("body"))
+    bodies = uploads.select(F.when(is_readable(body), body).alias("body"))
     count_values = partial(_count_values, top_level_only=top_level_only)
     counts = bodies.mapInArrow(count_values, "path array<string>, kind string, count bigint")
     return counts.groupBy("path", "kind").agg(F.sum("count").alias("count"))
@@ -89,7 +92,7 @@ def read_with_schema(uploads: DataFrame, schema: T.StructType) -> DataFrame:
     """The records of the readable bodies in ``schema``, under their own field names."""
     body = F.col("body")
     records = F.when(is_readable(body), F.from_json(body, T.ArrayType(schema)))
-    return spread(uploads).select(F.inline(records))
+    return uploads.select(F.inline(records))
 
 
 def read_inferred(uploads: DataFrame) -> DataFrame:
@@ -143,7 +146,10 @@ def _count_values(
         counts = Counter()
         for body in batch.column(0).drop_null():
             document = json.loads(body.as_py(), object_pairs_hook=tuple)
-            pending = [((), [document] if type(document) is tuple else document)]
+            records = [document] if type(document) is tuple else document
+            if top_level_only:
+                records = [tuple(dict(record).items()) for record in records]
+            pending = [((), records)]
             while pending:
                 path, values = pending.pop()
                 for kind, count in Counter(map(_kind_of, values)).items():

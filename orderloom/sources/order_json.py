@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from orderloom.functions.csv_text import text_lines
 from orderloom.functions.json_text import is_blank, is_readable, orders_in, whole_elements
 from orderloom.functions.nested import first_key_wins
-from orderloom.operators.skew import spread
 from orderloom.schemas import ORDER_COLUMNS, ORDER_FIELDS, ORDER_JSON
 from orderloom.sources.uploads import read_uploads
 
@@ -64,7 +63,7 @@ def salvaged_orders(uploads: DataFrame) -> DataFrame:
 
 def read_order_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read the orders of files that each hold one JSON document, indented or on one line."""
-    return readable_orders(spread(read_uploads(spark, path)), "body").select(*ORDER_COLUMNS)
+    return readable_orders(read_uploads(spark, path), "body").select(*ORDER_COLUMNS)
 
 
 def read_order_lines(spark: SparkSession, path: str, check_layout: bool = True) -> DataFrame:

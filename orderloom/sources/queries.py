@@ -8,65 +8,64 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import order_row_cost
 from orderloom.functions.nested import entries_text, lines_as_text, list_text, size_or_zero
 from orderloom.operators.flatten import price_entries_with_lookup
-from orderloom.operators.skew import spread
 from orderloom.sources import csv_files, export, inference
 from orderloom.sources.order_json import parse_orders, salvaged_orders, with_layout
-from orderloom.tables import read_orders, read_table
+from orderloom.tables import read_orders, read_texts
 from orderloom.workspace import scratch_folder
 
 
 def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on each line of the feed, and a flagged row for each unreadable line."""
-    feed = spread(read_table(spark, data_dir, "order_feed"))
+    feed = read_texts(spark, data_dir, "order_feed")
     return _shown(parse_orders(feed, "payload"), "line_id")
 
 
 def scan_json_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in each uploaded document, and a flagged row for each unreadable one."""
-    uploads = spread(read_table(spark, data_dir, "order_files"))
+    uploads = read_texts(spark, data_dir, "order_files")
     return _shown(parse_orders(uploads, "body"), "file_id")
 
 
 def scan_json_multiline_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded order read in the inferred schema, undeclared fields included, as JSON."""
-    orders = inference.read_inferred(read_table(spark, data_dir, "order_files"))
+    orders = inference.read_inferred(read_texts(spark, data_dir, "order_files"))
     return orders.select(F.to_json(F.struct("*")).alias("record"))
 
 
 def salvage_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that are still intact in unreadable files, which every other job loses."""
-    orders = salvaged_orders(spread(read_table(spark, data_dir, "order_files")))
+    orders = salvaged_orders(read_texts(spark, data_dir, "order_files"))
     header = ("file_id", "order_no", "order_id", "customer_id", "order_date")
     return orders.select(*header, order_row_cost().alias("order_total"), *lines_as_text())
 
 
 def flatten_map_keys_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's price entries as written, beside the price that looking up their key gives."""
-    feed = spread(read_table(spark, data_dir, "order_feed"))
+    feed = read_texts(spark, data_dir, "order_feed")
     entries = price_entries_with_lookup(parse_orders(feed, "payload", keep_repeated_keys=True))
     return entries.select("line_id", "order_id", "product", "entry_price", "lookup_price")
 
 
 def json_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order file can be read line by line, only as a whole, or not at all."""
-    uploads = spread(read_table(spark, data_dir, "order_files"))
+    uploads = read_texts(spark, data_dir, "order_files")
     return with_layout(uploads).select("file_id", "layout", "text_lines", "bad_lines")
 
 
 def infer_order_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path that occurs in the order files, with its type and how often it is null."""
-    profile = inference.profile_documents(read_table(spark, data_dir, "order_files"))
+    profile = inference.profile_documents(read_texts(spark, data_dir, "order_files"))
     return inference.describe_paths(profile)
 
 
 def scan_csv_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the uploaded catalog files, as written."""
-    return csv_files.parse_products(read_table(spark, data_dir, "product_files"))
+    return csv_files.parse_products(read_texts(spark, data_dir, "product_files"))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column types of the sign-up files, per file and overall, to find what makes a type drift."""
-    return csv_files.type_drift(read_table(spark, data_dir, "shopper_files"))
+    return csv_files.type_drift(read_texts(spark, data_dir, "shopper_files"))
 
 
 def export_orders_json(spark: SparkSession, data_dir: str) -> DataFrame:

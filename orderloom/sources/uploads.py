@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from orderloom.operators.skew import spread
 from orderloom.schemas import UPLOAD
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -21,7 +22,7 @@ def is_archive(path: str) -> bool:
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive, or a file, folder or glob of text files, with one row per file."""
-    return _uploads(spark.read, path)
+    return spread(_uploads(spark.read, path))
 
 
 def watch_uploads(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.operators.skew import spread
 from orderloom.schemas import SHOP_TABLES
 
 
@@ -16,6 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of uploads or feed lines, in enough partitions for every core to parse some."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded orders, in the declared nested schema and with their time of arrival."""
     return read_table(spark, data_dir, "nested_orders")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import start_of
 from orderloom.functions.money import order_row_cost
 from orderloom.functions.nested import size_or_zero
-from orderloom.tables import read_catalog, read_orders, read_table
+from orderloom.tables import read_catalog, read_orders, read_table, read_texts
 from orderloom.warehouse.file_load import OrderFileTable
 from orderloom.warehouse.monthly_lines import MonthlyLineTable
 from orderloom.warehouse.order_revisions import CategoryLedger, OrderTable, line_changes
@@ -21,7 +21,7 @@ def incremental_file_load(
     spark: SparkSession, data_dir: str, first_run: date = date(2024, 1, 1)
 ) -> DataFrame:
     """What is loaded per file name after a run on ``first_run``, a catch-up run and a rerun."""
-    uploads = read_table(spark, data_dir, "order_files")
+    uploads = read_texts(spark, data_dir, "order_files")
     table = OrderFileTable(spark, scratch_folder(spark, "order-files"))
     table.load(uploads.where(F.col("received_at") < start_of(first_run)))
     table.load(uploads)

@@ -26,6 +26,11 @@ class Commit(NamedTuple):
     kind: str
     label: str
 
+    @property
+    def number(self) -> int:
+        """The write's place in the log, from 0."""
+        return int(self.name.split("-")[0])
+
 
 class CommitLog:
     """The markers of the finished writes under ``path``."""
@@ -46,9 +51,14 @@ class CommitLog:
     @contextmanager
     def commit(self, kind: str, label: str = "") -> Iterator[str]:
         """Yield a fresh name to write under, and mark it as finished unless the block fails."""
-        name = f"{len(self.commits()):010d}-{uuid.uuid4().hex[:12]}"
+        number = max((commit.number + 1 for commit in self.commits()), default=0)
+        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         yield name
-        create_marker(self.spark, f"{self.path}/_commits/{name}.{kind}.{quote(label, safe='')}")
+        create_marker(self.spark, self.marker_of(Commit(name, kind, label)))
+
+    def marker_of(self, commit: Commit) -> str:
+        """The path of the file that marks ``commit`` as finished."""
+        return f"{self.path}/_commits/{commit.name}.{commit.kind}.{quote(commit.label, safe='')}"
 
 
 class KeyedTable:
@@ -96,7 +106,8 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, which is faster to read."""
-        self.replace(self.read())
+        # The last label is handed on, so a repeated batch is still known once its marker expires.
+        self.replace(self.read(), self.log.commits()[-1].label)
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not alter the DataFrame."""
@@ -108,16 +119,29 @@ class KeyedTable:
         return rows.where(self._present).drop("commit")
 
     def live_folders(self) -> list[str]:
-        """The latest snapshot and the changes since. A retention job may remove all others."""
+        """The folders of the latest snapshot and of the changes since."""
+        _, live = self._expired_and_live()
+        return [self._folder(commit.name) for commit in live]
+
+    def expired_paths(self) -> list[str]:
+        """The folders and markers that a retention job may remove once their readers are done."""
+        expired, _ = self._expired_and_live()
+        folders = [self._folder(commit.name) for commit in expired]
+        return folders + [self.log.marker_of(commit) for commit in expired]
+
+    def _expired_and_live(self) -> tuple[list[Commit], list[Commit]]:
         commits = self.log.commits()
         if not commits:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
         start = max(i for i, commit in enumerate(commits) if commit.kind == "snapshot")
-        return [f"{self.path}/commit={commit.name}" for commit in commits[start:]]
+        return commits[:start], commits[start:]
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/commit={name}"
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         with self.log.commit(kind, label) as name:
-            rows.write.parquet(f"{self.path}/commit={name}")
+            rows.write.parquet(self._folder(name))
 
     def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         changed_keys = changes.select(*self._keys)

@@ -19,7 +19,10 @@ def run(spark, odd_dir, tmp_path, tmp_path_factory):
 
     def run_command(*words, **tables):
         output = tmp_path_factory.mktemp("output")
-        options = [f"--{key.replace('_', '-')}={table_path(odd_dir, tables[key])}" for key in tables]
+        options = [
+            f"--{option.replace('_', '-')}={table_path(odd_dir, name)}"
+            for option, name in tables.items()
+        ]
         main([*words, *options, f"--folder={tmp_path}/job", f"--output={output}"])
         return {table.name: spark.read.parquet(str(table)) for table in output.iterdir()}
 

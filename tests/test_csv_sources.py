@@ -10,7 +10,8 @@ from tests.support import assert_same, rows, uploads_of
 def test_records_written_by_python_read_back_unchanged(spark):
     rng = random.Random(2)
     written = [
-        ["".join(rng.choices('ab ,"\\é0', k=rng.randrange(5))) for _ in range(3)] for _ in range(500)
+        ["".join(rng.choices('ab ,"\\é0', k=rng.randrange(5))) for _ in range(3)]
+        for _ in range(500)
     ]
     for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
         body = io.StringIO()

@@ -26,7 +26,8 @@ from tests.odd_shop import ODD_JSON
 from tests.support import NOON, assert_same, rows, table, uploads_of
 
 FIELDS = ["OrderID", "CustomerID", "Products", "Quantities", "PriceMap", "OrderDate", "Other"]
-SCALARS = ['"a"', '""', '"3"', '"é\\"1.5"', "1", "2", "-7", "2147483648", "1.50", "1e3", "null", "true"]
+STRINGS = ['"a"', '""', '"3"', '"é\\"1.5"']
+SCALARS = [*STRINGS, "1", "2", "-7", "2147483648", "1.50", "1e3", "null", "true"]
 NESTED = ["[]", "{}", "[1]", '{"OrderID":"inner"}']
 
 
@@ -36,9 +37,11 @@ def fuzzed():
     rng = random.Random(1)
 
     def value():
-        members = rng.choices(rng.choice([["1", "2", "null"], SCALARS + NESTED]), k=rng.randrange(4))
+        pool = rng.choice([["1", "2", "null"], SCALARS + NESTED])
+        members = rng.choices(pool, k=rng.randrange(4))
         entries = (f'"{rng.choice("abc")}": {member}' for member in members)
-        return rng.choice([rng.choice(SCALARS), f"[{', '.join(members)}]", f"{{{','.join(entries)}}}"])
+        shapes = [rng.choice(SCALARS), f"[{', '.join(members)}]", f"{{{','.join(entries)}}}"]
+        return rng.choice(shapes)
 
     def an_object():
         return "{" + ",\n".join(f'"{field}": {value()}' for field in rng.sample(FIELDS, 4)) + "}"
@@ -143,7 +146,9 @@ def test_field_paths_of_the_uploaded_files(spark, small_dir):
 
 def test_a_narrow_inferred_schema_is_the_one_spark_infers(spark, tmp_path):
     (tmp_path / "a.json").write_text('[{"Tip": 1, "PriceMap": {"P2": 3}, "Tags": []}]')
-    (tmp_path / "b.json").write_text('{\n"Tip": 1.5, "PriceMap": {"P1": 4},\n"Box": [{"ok": true}]}')
+    (tmp_path / "b.json").write_text(
+        '{\n"Tip": 1.5, "PriceMap": {"P1": 4},\n"Box": [{"ok": true}]}'
+    )
     uploads = read_uploads(spark, str(tmp_path))
     schema = inference.schema_of_profile(inference.profile_documents(uploads))
     native = spark.read.json(str(tmp_path), multiLine=True)
@@ -159,7 +164,8 @@ def test_the_inferred_scan_keeps_every_filled_field(spark, small_dir):
     bodies = [row.body for row in read_table(spark, small_dir, "order_files").collect()]
     documents = [json.loads(body) for body in bodies if plain_json.objects_in(body)]
     written = [one for many in documents for one in (many if type(many) is list else [many])]
-    read = [json.loads(record) for (record,) in rows(scan_json_multiline_inferred(spark, small_dir))]
+    scanned = scan_json_multiline_inferred(spark, small_dir)
+    read = [json.loads(record) for (record,) in rows(scanned)]
     assert_same(map(outline, read), map(outline, written))
 
 

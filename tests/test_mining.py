@@ -26,7 +26,9 @@ def random_baskets(count, products, largest):
 
 def as_orders(spark, baskets):
     """Each basket as a resent order of a customer of its own, with a null product thrown in."""
-    sent = [order(f"O{n}", [*basket, None], customer=f"C{n:03}") for n, basket in enumerate(baskets)]
+    sent = [
+        order(f"O{n}", [*basket, None], customer=f"C{n:03}") for n, basket in enumerate(baskets)
+    ]
     return orders_of(spark, *sent, *sent, order(None, baskets[0], customer=None))
 
 
@@ -52,7 +54,10 @@ def test_a_giant_basket_is_counted_without_pairing_it_up(spark):
 def test_frequent_sets_of_every_size(spark):
     baskets = random_baskets(70, products=9, largest=8)
     counts = Counter(
-        subset for basket in baskets for size in range(1, 9) for subset in combinations(basket, size)
+        subset
+        for basket in baskets
+        for size in range(1, 9)
+        for subset in combinations(basket, size)
     )
     found = frequent_sets(as_orders(spark, baskets), Support(2, Fraction(1, 10)))
     assert_same(rows(found), [(list(subset), n) for subset, n in counts.items() if n >= 7])

@@ -1,5 +1,6 @@
 """Every named query against its DuckDB statement, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -17,18 +18,32 @@ def statement_of(name):
     return getattr(import_module(f"{package}.sql"), name.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The queries of the selected tests, run side by side because one leaves most cores idle."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_equals_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    actual = QUERIES[name](spark, data_dir).toArrow()
-    expected = run_sql(data_dir, statement_of(name))
+def test_query_equals_its_sql(results, request, name, tables):
+    actual = results[name, tables].result()
+    expected = run_sql(request.getfixturevalue(tables), statement_of(name))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same(records(actual), records(expected))
     assert expected.num_rows > 0, "these tables do not exercise the query"
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(results, name, tables):
+    assert results[name, tables].result().num_rows == 0

@@ -10,42 +10,38 @@ from orderloom.operators.pricing import cost_function
 from orderloom.plans.load import LoadedInputs
 from orderloom.plans.queries import load_and_describe_inputs
 from orderloom.plans.sales_report import DeduplicatedSalesReport, SalesReport
+from orderloom.schemas import ORDER_JSON
 from orderloom.tables import read_table
 from tests import plain_json
 from tests.support import assert_same, catalog_of, order, orders_of, rows
 
-# The sample shop: order id, customer, date, and (product, quantity) lines; then its price list.
+# The sample shop: three orders, field by field as in the declared schema, and their catalog.
 SAMPLE_ORDERS = [
-    ("O001", "C001", "2025-01-01", {"P001": 2, "P002": 1, "P003": 3}),
-    ("O002", "C002", "2025-01-02", {"P002": 1, "P004": 2}),
-    ("O003", "C001", "2025-01-03", {"P003": 1}),
+    (
+        "O001",
+        "C001",
+        ["P001", "P002", "P003"],
+        [2, 1, 3],
+        {"P001": 500, "P002": 300, "P003": 1500},
+        "2025-01-01",
+    ),
+    ("O002", "C002", ["P002", "P004"], [1, 2], {"P002": 300, "P004": 700}, "2025-01-02"),
+    ("O003", "C001", ["P003"], [1], {"P003": 1500}, "2025-01-03"),
 ]
-SAMPLE_PRODUCTS = {
-    "P001": ("Laptop", "Electronics", 500),
-    "P002": ("Smartphone", "Electronics", 300),
-    "P003": ("Desk", "Office Supplies", 1500),
-    "P004": ("Chair", "Office Supplies", 700),
-}
+SAMPLE_CATALOG = """ProductID,ProductName,Category
+P001,Laptop,Electronics
+P002,Smartphone,Electronics
+P003,Desk,Office Supplies
+P004,Chair,Office Supplies"""
 
 
 @pytest.fixture(scope="module")
 def sample_paths(tmp_path_factory):
     folder = tmp_path_factory.mktemp("sample")
-    objects = [
-        {
-            "OrderID": order_id,
-            "CustomerID": customer,
-            "Products": list(lines),
-            "Quantities": list(lines.values()),
-            "PriceMap": {product: SAMPLE_PRODUCTS[product][2] for product in lines},
-            "OrderDate": day,
-        }
-        for order_id, customer, day, lines in SAMPLE_ORDERS
-    ]
+    objects = [dict(zip(ORDER_JSON.names, fields, strict=True)) for fields in SAMPLE_ORDERS]
     (folder / "indented.json").write_text(json.dumps(objects[:1], indent=2))
     (folder / "one_line.json").write_text(json.dumps(objects[1:]))
-    listed = [f"{key},{name},{category}" for key, (name, category, _) in SAMPLE_PRODUCTS.items()]
-    (folder / "catalog.csv").write_text("\n".join(["ProductID,ProductName,Category", *listed]))
+    (folder / "catalog.csv").write_text(SAMPLE_CATALOG)
     return f"{folder}/*.json", f"{folder}/catalog.csv"
 
 
@@ -146,6 +142,12 @@ def test_the_load_job_describes_odd_files(spark, odd_dir):
     assert_same(rows(load_and_describe_inputs(spark, odd_dir)), order_fields + product_fields)
 
 
+def test_a_field_written_twice_fills_its_record_once(spark, sample_paths, tmp_path):
+    (tmp_path / "twice.json").write_text('[{"Tip": 1, "Tip": 2}, {}]')
+    described = LoadedInputs(spark, str(tmp_path), sample_paths[1]).description()
+    assert rows(described.where("input_name = 'orders'")) == [("orders", "Tip", "bigint", 2, 1)]
+
+
 def test_the_command_line_writes_the_report_but_never_over_it(spark, sample_paths, tmp_path):
     files = ["--orders", sample_paths[0], "--products", sample_paths[1]]
     command = ["report", *files, "--threshold", "5000", "--output", str(tmp_path)]

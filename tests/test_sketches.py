@@ -38,7 +38,8 @@ def test_percentile_estimates(spark, data_dir):
     ):
         totals[month].append(total)
     estimates = rows(queries.approx_order_total_quantiles(spark, data_dir))
-    assert [row[:2] for row in estimates] == [(m, p) for m in sorted(totals) for p in (10, 50, 90, 99)]
+    wanted = [(month, percent) for month in sorted(totals) for percent in (10, 50, 90, 99)]
+    assert [row[:2] for row in estimates] == wanted
     for month, percent, count, estimate in estimates:
         assert count == len(totals[month])
         low, high = max(int(count * (percent - 0.5) / 100), 1), ceil(count * (percent + 0.5) / 100)

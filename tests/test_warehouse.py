@@ -1,4 +1,6 @@
+import shutil
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +47,20 @@ def test_upserts_replace_remove_and_compact(spark, tmp_path):
     assert before.count() == 6
 
 
+def test_a_table_carries_on_without_its_expired_paths(spark, tmp_path):
+    stored = KeyedTable(spark, f"{tmp_path}/full", ["id"], most_changes=2)
+    for batch in range(3):
+        stored.upsert(spark.range(batch, batch + 1), label=str(batch))
+    expired = {Path(path).name for path in stored.expired_paths()}
+    assert len(expired) == 6
+    shutil.copytree(stored.path, tmp_path / "trimmed", ignore=lambda *_: expired)
+
+    trimmed = KeyedTable(spark, f"{tmp_path}/trimmed", ["id"])
+    assert trimmed.log.has("2")
+    trimmed.upsert(spark.range(3, 4))
+    assert rows(trimmed.read()) == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_stopped_merge_leaves_the_old_table(spark, tmp_path):
     stored = OrderTable(spark, str(tmp_path))
     stored.create(orders_of(spark, order("A", ["old"]), order("A", ["old"]), order(None, ["x"])))
@@ -94,7 +110,8 @@ def test_a_late_order_touches_only_its_own_month(spark, tmp_path):
     first = [order(day, ["a"], day=day) for day in ("2024-01-05", "2024-02-05", "5.2.2024")]
     stored.load(orders_of(spark, *first), "day 1/a.b")
     february = files_of("2024-02")
-    late = orders_of(spark, *[order("L", ["a"], day="2024-01-31", received=datetime(2024, 3, 1))] * 2)
+    late_order = order("L", ["a"], day="2024-01-31", received=datetime(2024, 3, 1))
+    late = orders_of(spark, late_order, late_order)
     with stopped_at_commit():
         stored.load(late, "day 2")
     assert stored.load(late, "day 2")
@@ -108,7 +125,8 @@ def test_a_late_order_touches_only_its_own_month(spark, tmp_path):
 
 def test_totals_restated_in_pieces_and_twice_equal_one_restatement(spark, odd_dir, tmp_path):
     revisions = read_table(spark, odd_dir, "order_revisions")
-    ledger = CategoryLedger(str(tmp_path), read_orders(spark, odd_dir), read_catalog(spark, odd_dir))
+    orders, catalog = read_orders(spark, odd_dir), read_catalog(spark, odd_dir)
+    ledger = CategoryLedger(str(tmp_path), orders, catalog)
     ledger.publish()
     for piece in ("revision_id >= 60", "revision_id < 70", "revision_id < 30"):
         ledger.restate(revisions.where(piece))
