@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.nested import distinct_values, size_or_zero
 from orderloom.operators.flatten import ordered_products
-from orderloom.operators.skew import matching_pairs, skew_join
+from orderloom.operators.skew import skew_join, tiled_join
 from orderloom.workspace import materialize
 
 # A basket made from more lines than this is never held, or paired up, by a single task.
@@ -41,10 +41,11 @@ class Baskets:
 
         is_wide = F.col("wide_lines").isNotNull()
         piece = F.when(is_wide, F.array("alone")).otherwise(F.col("products"))
-        merged = F.sort_array(F.array_distinct(F.flatten(F.collect_set(piece))))
+        merged = F.sort_array(F.array_distinct(F.flatten(F.collect_set("products"))))
         self._pieces = materialize(
             skew_join(rows, wide_sizes, "order_id", "left")
             .withColumn("alone", F.explode_outer(F.when(is_wide, F.col("products"))))
+            .withColumn("products", piece)
             .groupBy("order_id", "wide_lines", "alone")
             .agg(merged.alias("products"))
             .drop("alone")
@@ -107,7 +108,7 @@ class Baskets:
             .where(~F.array_contains("sat_out", F.col("order_id")))
             .select("order_id", "product")
         )
-        wide_meetings = matching_pairs(present, ["order_id"], F.expr("a.product < b.product"))
+        wide_meetings = tiled_join(present, present, ["order_id"], F.expr("a.product < b.product"))
         met = _count_pairs(meetings.union(wide_meetings.select("a.product", "b.product")))
         within_reach = met.where(F.col("pair_count") + self._wide_count >= min_baskets)
         return _add_sat_out_baskets(within_reach, absences, present, min_baskets)
@@ -149,7 +150,7 @@ def _add_sat_out_baskets(
 
     def lookups(absent: str, other: str) -> Column:
         one_sided = F.array_except(f"{absent}.sat_out", f"{other}.sat_out")
-        possible = F.filter(one_sided, lambda _: F.col(f"{other}.in_others"))
+        possible = F.when(F.col(f"{other}.in_others"), one_sided).otherwise(F.array())
         sought = F.col(f"product_{other}").alias("product")
         return F.transform(possible, lambda basket: F.struct(basket.alias("order_id"), sought))
 

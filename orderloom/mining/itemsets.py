@@ -2,15 +2,15 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.mining.baskets import basket_rows
 from orderloom.operators.flatten import ordered_products
-from orderloom.operators.skew import fan_out, shuffle_partitions, skew_join
+from orderloom.operators.skew import fan_out, skew_join
 from orderloom.workspace import materialize
 
 
@@ -31,7 +31,8 @@ BASKET_SUPPORT = Support(count=10, share=Fraction(1, 1000))
 
 def frequent_sets(orders: DataFrame, support: Support = BASKET_SUPPORT) -> DataFrame:
     """Every frequent set of any size, as sorted ``products``, with its ``basket_count``."""
-    return _mine(*_frequent_baskets(orders, support))
+    baskets, threshold = _frequent_baskets(orders, support)
+    return _mine(_distinct(baskets), threshold)
 
 
 def complete_baskets(
@@ -43,8 +44,9 @@ def complete_baskets(
     basket, however many orders share it.
     """
     baskets, threshold = _frequent_baskets(orders, support)
-    rules = materialize(association_rules(materialize(_mine(baskets, threshold)), min_confidence))
-    distinct = fan_out(baskets.select("products").distinct())
+    baskets = materialize(baskets)
+    distinct = _distinct(baskets)
+    rules = materialize(association_rules(materialize(_mine(distinct, threshold)), min_confidence))
     applies = ~F.array_contains("products", F.col("suggested_product")) & F.forall(
         "given", lambda product: F.array_contains("products", product)
     )
@@ -96,14 +98,53 @@ def _frequent_baskets(orders: DataFrame, support: Support) -> tuple[DataFrame, i
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_set("product")).alias("products"))
     )
-    return materialize(baskets), threshold
+    return baskets, threshold
+
+
+def _distinct(baskets: DataFrame) -> DataFrame:
+    """Each list of ``products`` once, with the ``basket_count`` of baskets that have it."""
+    counted = baskets.groupBy("products").agg(F.count("*").alias("basket_count"))
+    return materialize(fan_out(counted))
 
 
-def _mine(baskets: DataFrame, threshold: int) -> DataFrame:
-    # FP-growth takes a share and multiplies it back; half a basket less keeps that exact.
-    share = (threshold - 0.5) / max(baskets.count(), threshold)
-    partitions = shuffle_partitions(baskets.sparkSession)
-    model = FPGrowth(itemsCol="products", minSupport=share, numPartitions=partitions).fit(baskets)
-    return model.freqItemsets.select(
-        F.sort_array("items").alias("products"), F.col("freq").alias("basket_count")
+def _mine(distinct: DataFrame, threshold: int) -> DataFrame:
+    """Grow the frequent sets by one product per pass.
+
+    A *projection* is a frequent ``prefix`` with the later ``products`` of the baskets that hold
+    it. Those that do not extend the prefix to a frequent set are dropped before the next pass, and
+    equal projections are merged, so the table shrinks fast. Only counts are grouped by prefix, so
+    a best-seller's baskets stay spread over all tasks. MLlib's FP-growth would instead build
+    trees as deep as the widest basket, which overflow the stack at several hundred products.
+    """
+    weight = F.sum("basket_count").alias("basket_count")
+
+    def frequent_extensions(projections: DataFrame) -> DataFrame:
+        counts = ordered_products(projections).groupBy("prefix", "product").agg(weight)
+        return counts.where(F.col("basket_count") >= threshold)
+
+    live = distinct.withColumn("prefix", F.array().cast("array<string>"))
+    levels = [frequent_extensions(live)]
+    while not live.isEmpty():
+        grown = _grow(live)
+        levels.append(materialize(frequent_extensions(grown)))
+        extensions = levels[-1].groupBy("prefix").agg(F.collect_list("product").alias("useful"))
+        live = materialize(
+            skew_join(grown, extensions.where(F.size("useful") > 1), "prefix")
+            .withColumn("products", F.sort_array(F.array_intersect("useful", "products")))
+            .where(F.size("products") > 1)
+            .groupBy("prefix", "products")
+            .agg(weight)
+        )
+    products = F.array_append("prefix", F.col("product")).alias("products")
+    return reduce(DataFrame.union, levels).select(products, "basket_count")
+
+
+def _grow(projections: DataFrame) -> DataFrame:
+    """Move each product but the last into the prefix, keeping the products behind it."""
+    size = F.size("products")
+    leading = F.posexplode(F.slice("products", 1, size - 1)).alias("place", "product")
+    return projections.select("*", leading).select(
+        F.array_append("prefix", F.col("product")).alias("prefix"),
+        F.slice("products", F.col("place") + 2, size).alias("products"),
+        "basket_count",
     )

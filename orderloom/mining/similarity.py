@@ -1,15 +1,13 @@
 """Customers who buy largely the same products."""
 
 from fractions import Fraction
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.flatten import ordered_products
 from orderloom.operators.ordered import scan_in_order
-from orderloom.operators.skew import matching_pairs, skew_join
+from orderloom.operators.skew import skew_join, tiled_join
 from orderloom.workspace import materialize
 
 _SIGNATURE_WORDS = 4
@@ -26,15 +24,40 @@ def similar_customers(
 ) -> DataFrame:
     """All pairs of customers whose product sets have a Jaccard similarity of ``min_similarity``.
 
-    With each set sorted from its rarest product on, two similar sets must share one of their first
-    few products, so customers meet only over those and never over a best-seller. Position and a
-    bit signature then rule out most of them, without losing a pair, before products are counted.
+    This is the prefix and position filtering of Xiao et al. (2008), which loses no pair. Sets stay
+    rows throughout, so the guest account's is never gathered.
     """
     bought = purchases(orders)
+    candidates = materialize(_candidates(bought, min_similarity, min_products))
+    of_smaller = skew_join(candidates, bought.toDF("smaller", "product"), "smaller")
+    shared, sizes = F.col("shared_count"), F.col("sizes")
+    return (
+        skew_join(of_smaller, bought.toDF("larger", "product"), ["larger", "product"])
+        .groupBy("smaller", "larger", "sizes")
+        .agg(F.count("*").alias("shared_count"))
+        .where(_reaches(min_similarity, shared, sizes))
+        .select(
+            F.least("smaller", "larger").alias("customer_a"),
+            F.greatest("smaller", "larger").alias("customer_b"),
+            shared,
+            (shared / (sizes - shared)).alias("similarity"),
+        )
+    )
 
-    def similar(shared: Column, sizes: Column) -> Column:
-        return shared * min_similarity.denominator >= (sizes - shared) * min_similarity.numerator
 
+def _reaches(similarity: Fraction, shared: Column, sizes: Column) -> Column:
+    """Whether two sets, whose sizes add up to ``sizes``, are similar if they share ``shared``."""
+    return shared * similarity.denominator >= (sizes - shared) * similarity.numerator
+
+
+def _candidates(bought: DataFrame, similarity: Fraction, min_products: int) -> DataFrame:
+    """The ``smaller`` and ``larger`` customer of each possible pair, and their summed ``sizes``.
+
+    With each set sorted from its rarest product on, two sets share at most the products that
+    remain from their first common one. So customers meet only over their rarest few, and the
+    smaller one offers even fewer. Bit signatures then rule out most of those who meet.
+    """
+    size, remaining = F.col("size"), F.col("remaining")
     rarest_first = scan_in_order(
         skew_join(bought, bought.groupBy("product").count(), "product"),
         keys=["customer_id"],
@@ -46,38 +69,22 @@ def similar_customers(
         F.col("overall_size").alias("size"),
         (F.col("overall_size") - F.col("running_size") + 1).alias("remaining"),
     )
-    size, remaining = F.col("size"), F.col("remaining")
-    prefixes = rarest_first.where((size >= min_products) & similar(remaining, size + remaining))
-    prefixes = materialize(skew_join(prefixes, _signatures(bought), "customer_id"))
+    best_partner = F.greatest(remaining, F.lit(min_products))
+    rare = (size >= min_products) & _reaches(similarity, remaining, size + best_partner)
+    as_larger = materialize(skew_join(rarest_first.where(rare), _signatures(bought), "customer_id"))
+    as_smaller = as_larger.where(_reaches(similarity, remaining, 2 * size))
 
     a, b = F.col("a"), F.col("b")
     sizes = a["size"] + b["size"]
-    unshared = reduce(
-        add,
-        (F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(_SIGNATURE_WORDS)),
+    unshared = sum(
+        F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(_SIGNATURE_WORDS)
     )
     most_shared = F.least(a["remaining"], b["remaining"], F.shiftright(sizes - unshared, 1))
-    may_match = (a["customer_id"] < b["customer_id"]) & similar(most_shared, sizes)
-    candidates = (
-        matching_pairs(prefixes, ["product"], may_match)
-        .select(
-            a["customer_id"].alias("customer_a"),
-            b["customer_id"].alias("customer_b"),
-            sizes.alias("sizes"),
-        )
-        .distinct()
-    )
-
-    shared = F.col("shared_count")
-    of_a = skew_join(candidates, bought.toDF("customer_a", "product"), "customer_a")
-    return (
-        skew_join(of_a, bought.toDF("customer_b", "product"), ["customer_b", "product"])
-        .groupBy("customer_a", "customer_b", "sizes")
-        .agg(F.count("*").alias("shared_count"))
-        .where(similar(shared, F.col("sizes")))
-        .withColumn("similarity", shared / (F.col("sizes") - shared))
-        .drop("sizes")
-    )
+    in_order = F.struct("a.size", "a.customer_id") < F.struct("b.size", "b.customer_id")
+    may_match = _reaches(similarity, most_shared, sizes) & in_order
+    met = tiled_join(as_smaller, as_larger, ["product"], may_match)
+    pairs = met.select("a.customer_id", "b.customer_id", sizes)
+    return pairs.toDF("smaller", "larger", "sizes").distinct()
 
 
 def _signatures(bought: DataFrame) -> DataFrame:

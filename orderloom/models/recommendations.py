@@ -8,7 +8,7 @@ from orderloom.mining.baskets import Baskets, both_ways
 from orderloom.mining.similarity import purchases
 from orderloom.operators.catalog import with_category
 from orderloom.operators.ordered import scan_in_order
-from orderloom.operators.skew import TILE_ROWS, fan_out, matching_pairs, skew_join
+from orderloom.operators.skew import TILE_ROWS, fan_out, skew_join, tiled_join
 from orderloom.workspace import materialize
 
 
@@ -69,12 +69,14 @@ def substitutes(
         "companion", "product", "weight"
     )
     norms = contexts.groupBy("product").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    vectors = skew_join(contexts, with_category(norms, catalog).dropna(), "product").select(
-        "companion", "category", "product", (F.col("weight") / F.col("norm")).alias("weight")
+    vectors = materialize(
+        skew_join(contexts, with_category(norms, catalog).dropna(), "product").select(
+            "companion", "category", "product", (F.col("weight") / F.col("norm")).alias("weight")
+        )
     )
     a, b = F.col("a"), F.col("b")
     alike = (
-        matching_pairs(materialize(vectors), ["companion", "category"], a["product"] < b["product"])
+        tiled_join(vectors, vectors, ["companion", "category"], a["product"] < b["product"])
         .groupBy(a["product"].alias("product_a"), b["product"].alias("product_b"), "category")
         .agg(
             F.count("*").alias("shared_companions"),

@@ -90,7 +90,8 @@ def _first_of_each_product(lines: Column) -> Column:
 
 def _sum_runs(lines: Column) -> Column:
     """Sum the quantities of lines sorted by product, and list the sums by first position."""
-    bounds = F.filter(F.sequence(F.lit(0), F.size(lines)), lambda index: _starts_run(lines, index))
+    places = F.sequence(F.lit(0), F.array_size(lines))
+    bounds = F.filter(places, lambda index: _starts_run(lines, index))
 
     def run(start: Column, end: Column) -> Column:
         total = array_total(F.slice(lines, start + 1, end - start)["quantity"])

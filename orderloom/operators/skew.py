@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.workspace import materialize
+
 TILE_ROWS = 256
 
 
@@ -42,41 +44,41 @@ def skew_join(
     return joined.drop("_key_hash", *twins.values())
 
 
-def matching_pairs(
-    rows: DataFrame, keys: Sequence[str], match: Column, tile_rows: int = TILE_ROWS
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    match: Column,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """The pairs of ``rows`` that share ``keys`` and meet ``match``; rows must be distinct.
+    """An inner join on ``keys`` and ``match`` in which a key may be hot on both sides.
 
-    The result and ``match`` see the two rows as the structs ``a`` and ``b``, beside the keys. A
-    group of more than ``tile_rows`` rows is cut into blocks of about that size, and every two
-    blocks meet in a tile of their own, so no task holds a large group. Callers narrow the groups
-    down beforehand. ``rows`` is read twice.
+    The result and ``match`` see the two rows as the structs ``a`` and ``b``, beside the keys. On
+    each side, a key's rows are salted into blocks of about ``tile_rows``, and every two blocks meet
+    in a tile of their own. Rows must be distinct within a side. Both sides are read several times.
     """
-    large_groups = (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / tile_rows).alias("_blocks"))
-        .where(F.col("_blocks") > 1)
-    )
-    blocks = F.coalesce("_blocks", F.lit(1))
-    values = [column for column in rows.columns if column not in keys]
-    placed = (
-        skew_join(rows, large_groups, keys, "left")
-        .withColumn("_block", F.pmod(F.xxhash64(*values), blocks))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
-    )
-    tile = [*keys, "_low", "_high"]
-    meets_here = (F.col("_low") == F.col("_high")) | (F.col("a._block") != F.col("b._block"))
-    return (
-        fan_out(placed, *tile)
-        .groupBy(*tile)
-        .agg(F.collect_list(F.struct(*values, "_block")).alias("_members"))
-        .withColumn("a", F.explode("_members"))
-        .withColumn("b", F.explode("_members"))
-        .where(meets_here & match)
-        .select(*keys, "a", "b")
+    tagged = left.select(*keys, F.lit("a").alias("_side")).union(right.select(*keys, F.lit("b")))
+    counts = [F.count_if(F.col("_side") == side) for side in "ab"]
+    hot_keys = materialize(
+        tagged.groupBy(*keys)
+        .agg(F.array(*(F.ceil(count / tile_rows) for count in counts)).alias("_blocks"))
+        .where(F.array_max("_blocks") > 1)
     )
 
+    def tiles(rows: DataFrame, own: int) -> DataFrame:
+        blocks, other = F.coalesce("_blocks", F.lit([1, 1])), 1 - own
+        values = [column for column in rows.columns if column not in keys]
+        salted = (
+            skew_join(rows, hot_keys, keys, "left")
+            .where(blocks[other] > 0)
+            .withColumn(f"_block{own}", F.pmod(F.xxhash64(*values), blocks[own]))
+            .withColumn(f"_block{other}", F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
+        )
+        return fan_out(salted.select(*tile, F.struct(*values).alias("ab"[own])), *tile)
+
+    tile = [*keys, "_block0", "_block1"]
+    return tiles(left, 0).join(tiles(right, 1), tile).where(match).select(*keys, "a", "b")
+
 
 def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle ahead of a step that multiplies rows.
@@ -84,7 +86,8 @@ def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     The partition count is fixed because adaptive execution sizes tasks by the bytes they read,
     and would merge partitions that are small now but large afterwards.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -97,8 +100,3 @@ def spread(scan: DataFrame) -> DataFrame:
     if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session is set up to shuffle into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,7 @@ from orderloom.functions.money import sum_or_zero
 from orderloom.functions.nested import nulls_last_struct
 from orderloom.operators.dedup import LINE_KEY
 from orderloom.operators.flatten import order_lines
-from orderloom.operators.skew import matching_pairs, skew_join
+from orderloom.operators.skew import skew_join, tiled_join
 from orderloom.workspace import materialize
 
 
@@ -68,7 +68,7 @@ def double_submissions(orders: DataFrame, within_seconds: int = 600) -> DataFram
     for column in basket:
         match &= a[column].eqNullSafe(b[column])
     return (
-        matching_pairs(suspects, ["cell"], match)
+        tiled_join(suspects, suspects, ["cell"], match)
         .groupBy(a["order_id"].alias("order_id"), b["order_id"].alias("other_order_id"))
         .agg(F.min(gap.cast("bigint")).alias("seconds_apart"))
     )

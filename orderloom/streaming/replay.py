@@ -12,10 +12,11 @@ from orderloom.streaming.jobs import StreamJob
 def replay(job: StreamJob, history: DataFrame, time_column: str, *stops: date) -> DataFrame:
     """Stream all of ``history`` through ``job``, and return the job's table.
 
-    The rows are delivered to the job's ``inbox`` folder period by period. At each of the ``stops``
-    the job shuts down and then resumes from its saved progress, as a scheduled job would.
+    The rows are copied to an inbox period by period. At each of the ``stops`` the job shuts down
+    and then resumes from its saved progress, as a scheduled job would. To stream a table's files
+    as they lie, without a copy, use ``job.catch_up(job.watch(path))``.
     """
-    inbox = f"{job.folder}/inbox"
+    inbox = f"{job.folder}/inbox.parquet"
     moment = F.col(time_column)
     remaining, periods = history, []
     for stop in sorted(stops):
@@ -23,5 +24,5 @@ def replay(job: StreamJob, history: DataFrame, time_column: str, *stops: date) -
         remaining = remaining.where(moment.isNull() | (moment >= start_of(stop)))
     for rows in (*periods, remaining):
         rows.write.mode("append").parquet(inbox)
-        job.catch_up(job.spark.readStream.schema(history.schema).parquet(inbox))
+        job.catch_up(job.watch(inbox))
     return job.read()

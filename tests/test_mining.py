@@ -63,6 +63,14 @@ def test_frequent_sets_of_every_size(spark):
     assert_same(rows(found), [(list(subset), n) for subset, n in counts.items() if n >= 7])
 
 
+def test_one_basket_may_hold_thousands_of_frequent_products(spark):
+    names = [f"P{n:04}" for n in range(2000)]
+    baskets = [names, names[:3], *([name] for name in names[3:])]
+    found = frequent_sets(as_orders(spark, baskets), Support(2, Fraction(0)))
+    sets = [*combinations(names, 1), *combinations(names[:3], 2), names[:3]]
+    assert_same(rows(found), [(list(products), 2) for products in sets])
+
+
 def test_sequences_need_strictly_increasing_dates(spark):
     rng = random.Random(5)
     histories = {

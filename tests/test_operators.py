@@ -6,6 +6,7 @@ from orderloom.operators import flatten
 from orderloom.operators.dedup import surviving_lines
 from orderloom.operators.nesting import merge_repeated_lines, nest_orders
 from orderloom.operators.pricing import with_cost_rule, with_zero_cost_unknown
+from orderloom.quality.validation import with_broken_rules
 from tests.support import assert_same, order, orders_of, rows
 
 
@@ -100,6 +101,16 @@ def test_merged_lines_keep_first_positions_and_add_up_in_64_bits(spark):
     assert merged.price_map == {"z": 2, "a": 1, "m": None, "q": None}
 
 
+@pytest.mark.parametrize("step", [flatten.order_lines, merge_repeated_lines, with_broken_rules])
+def test_results_do_not_depend_on_ansi_mode(spark, edge_orders, step):
+    strict = rows(step(edge_orders))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert rows(step(edge_orders)) == strict
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
 def test_nested_tables_have_the_declared_schema(spark):
     nested = nest_orders(
         spark.createDataFrame([(1, 7, "2024-01-02")], ["order_id", "customer_id", "order_date"]),

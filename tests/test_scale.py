@@ -4,6 +4,7 @@ import random
 import statistics
 import tempfile
 from collections import defaultdict
+from itertools import product
 from unittest.mock import Mock
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.ordered import medians, scan_in_order
-from orderloom.operators.skew import matching_pairs, skew_join
+from orderloom.operators.skew import skew_join, tiled_join
 from orderloom.plans.sales_report import DeduplicatedSalesReport, SalesReport
 from orderloom.registry import named_queries
 from orderloom.tables import read_catalog, read_orders
@@ -127,10 +128,10 @@ def test_medians_are_exact_across_slabs(skewed, like_a_cluster):
 
 @pytest.mark.parametrize("tile_rows", [7, 1000])
 def test_tiling_meets_each_pair_exactly_once(skewed, tile_rows):
-    known = skewed.dropna()
-    pairs = matching_pairs(known, ["key"], F.col("a.value") < F.col("b.value"), tile_rows)
-    values = known.collect()
-    expected = [(a.n, b.n) for a in values for b in values if a.key == b.key and a.value < b.value]
+    left, right = (skewed.where(F.col("key") != absent) for absent in "ab")
+    pairs = tiled_join(left, right, ["key"], F.col("a.value") < F.col("b.value"), tile_rows)
+    every_pair = product(left.collect(), right.collect())
+    expected = [(a.n, b.n) for a, b in every_pair if a.key == b.key and a.value < b.value]
     assert_same(rows(pairs, "a.n", "b.n"), expected)
 
 
