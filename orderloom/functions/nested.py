@@ -46,11 +46,8 @@ def array_total(values: Column) -> Column:
 
 def first_key_wins(mapping: Column) -> Column:
     """Drop the later entries of a repeated key, which Spark's JSON parser lets into a map."""
-    keys = F.map_keys(mapping)
-    firsts = F.filter(
-        F.map_entries(mapping), lambda entry, i: F.array_position(keys, entry["key"]) == i + 1
-    )
-    return F.when(has_repeats(keys), F.map_from_entries(firsts)).otherwise(mapping)
+    firsts = F.map_zip_with(mapping, mapping, lambda _key, first, _same: first)
+    return F.when(has_repeats(F.map_keys(mapping)), firsts).otherwise(mapping)
 
 
 def list_text(values: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Costing lines, by the built-in rules or by a rule written in Python."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Any
 
 import pyarrow as pa
@@ -20,11 +20,18 @@ def with_zero_cost_unknown(lines: DataFrame) -> DataFrame:
     return lines.withColumn("total_cost", cost)
 
 
-def with_cost_rule(
-    lines: DataFrame, column: str, rule: CostRule, result_type: DataType | str = "bigint"
+def with_cost_rules(
+    lines: DataFrame, rules: Mapping[str, CostRule], result_type: DataType | str = "bigint"
 ) -> DataFrame:
-    """Add ``column`` as ``rule(price, quantity)``, for rules that no Spark expression states."""
-    return lines.withColumn(column, cost_function(rule, result_type)("price", "quantity"))
+    """Add a column ``rule(price, quantity)`` per named rule, for what no Spark expression states.
+
+    All rules run in one pass through Python; see ``cost_function``.
+    """
+    # Spark would look prices up only after the call, and so queue each line with its order's whole
+    # map while Python works. Passing the line through a generator makes it finish the line first.
+    finished = lines.select(F.inline(F.array(F.struct("*"))))
+    functions = {name: cost_function(rule, result_type) for name, rule in rules.items()}
+    return finished.withColumns({name: functions[name]("price", "quantity") for name in rules})
 
 
 def cost_function(rule: CostRule, result_type: DataType | str = "bigint") -> Callable[..., Column]:

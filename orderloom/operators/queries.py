@@ -75,8 +75,8 @@ def line_cost_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         return zero_kept(price, quantity) or None
 
     lines = flatten.order_lines(read_orders(spark, data_dir)).select("order_id", *_LINE)
-    lines = pricing.with_cost_rule(lines, "cost_zero_kept", zero_kept, "bigint")
-    return pricing.with_cost_rule(lines, "cost_zero_null", zero_unknown, "bigint")
+    rules = {"cost_zero_kept": zero_kept, "cost_zero_null": zero_unknown}
+    return pricing.with_cost_rules(lines, rules, "bigint")
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from orderloom.functions.dates import strict_date
 from orderloom.operators import flatten
 from orderloom.operators.dedup import surviving_lines
 from orderloom.operators.nesting import merge_repeated_lines, nest_orders
-from orderloom.operators.pricing import with_cost_rule, with_zero_cost_unknown
+from orderloom.operators.pricing import with_cost_rules, with_zero_cost_unknown
 from orderloom.quality.validation import with_broken_rules
 from tests.support import assert_same, order, orders_of, rows
 
@@ -81,14 +81,14 @@ def test_the_first_line_survives_and_the_other_quantity_is_lost(edge_orders):
 
 def test_a_cost_rule_gets_plain_integers_and_nulls(edge_orders):
     lines = flatten.order_lines(edge_orders.where("order_id = 'short'"))
-    ruled = with_cost_rule(lines, "seen", lambda *arguments: repr(arguments), "string")
+    ruled = with_cost_rules(lines, {"seen": lambda *arguments: repr(arguments)}, "string")
     assert rows(ruled, "seen") == [("(5, 1)",), ("(6, None)",)]
 
 
 def test_a_cost_rule_fails_rather_than_wrapping_around(edge_orders):
     lines = flatten.order_lines(edge_orders.where("order_id = 'big'"))
     with pytest.raises(PythonException):
-        with_cost_rule(lines, "cost", lambda price, quantity: price * quantity, "int").collect()
+        with_cost_rules(lines, {"cost": lambda price, quantity: price * quantity}, "int").collect()
 
 
 def test_merged_lines_keep_first_positions_and_add_up_in_64_bits(spark):

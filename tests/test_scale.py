@@ -167,6 +167,12 @@ def test_row_wise_queries_need_neither_a_shuffle_nor_python(spark, small_dir, pl
     assert "Python" not in plan
 
 
+def test_cost_rules_share_one_python_pass_over_finished_lines(spark, small_dir, plan_of):
+    steps = plan_of(QUERIES["line_cost_custom_rules"](spark, small_dir)).splitlines()
+    [python_step] = [step for step in steps if "EvalPython" in step]
+    assert "price_map" not in python_step
+
+
 def test_category_totals_read_only_the_lists_and_the_map(spark, small_dir, plan_of):
     plan = plan_of(QUERIES["flow_category"](spark, small_dir))
     assert not any(column in plan for column in ("order_id", "customer_id", "product_name"))
