@@ -1,8 +1,8 @@
 """Streaming jobs that each keep one stored table under their own folder.
 
 Orders arrive up to weeks late and must still count, so no job uses a watermark. Where versions of
-a row compete, the table picks the winner and the stream needs no state. Only running sums per key
-live in Spark's state store.
+a row compete, the table picks the winner and the stream needs no state. Small totals are added up
+in their table too. Only ``HighValueOrders`` uses Spark's state store.
 """
 
 from abc import ABC, abstractmethod
@@ -98,32 +98,72 @@ class PricedLines(StreamJob):
         return {"lines": lines.writeStream.format("parquet").option("path", self.table_path)}
 
 
-class CategoryTotals(StreamJob):
-    """Keeps the lines and sales of a stream of orders by category, as the sales report counts."""
+class RunningTotals(StreamJob):
+    """Adds each batch's sums to a small table with one row per ``key``.
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
+    A version of the table is labelled with its batch, so a batch that is replayed adds nothing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str):
         super().__init__(spark, folder)
-        self._catalog = catalog
-        self._table = KeyedTable(spark, self.table_path, keys=["category"])
+        self._key = key
+        self._table = KeyedTable(spark, self.table_path, [key])
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    @abstractmethod
+    def _sums(self, orders: DataFrame) -> DataFrame:
+        """One batch as a row per key, in which all other columns can be added up."""
+
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"totals": stream.writeStream.foreachBatch(self._add)}
 
     def _add(self, orders: DataFrame, batch_id: int) -> None:
         if self._table.log.has(str(batch_id)):
             return
-        measures = {"line_count": F.lit(1), "category_total": F.col("total_cost")}
-        lines = order_lines(orders).withColumns(measures)
-        totals = sum_by_listed_category(lines, self._catalog, list(measures))
+        totals = self._sums(orders)
         if self._table.exists():
-            both = totals.unionByName(self._table.read())
-            totals = both.groupBy("category").agg(*(F.sum(name).alias(name) for name in measures))
+            added = [F.sum(name).alias(name) for name in totals.columns if name != self._key]
+            totals = totals.unionByName(self._table.read()).groupBy(self._key).agg(*added)
         self._table.replace(totals, str(batch_id))
 
 
+class CategoryTotals(RunningTotals):
+    """Keeps the lines and sales of a stream of orders by category, as the sales report counts."""
+
+    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
+        super().__init__(spark, folder, "category")
+        self._catalog = catalog
+
+    def _sums(self, orders: DataFrame) -> DataFrame:
+        measures = {"line_count": F.lit(1), "category_total": F.col("total_cost")}
+        lines = order_lines(orders).withColumns(measures)
+        return sum_by_listed_category(lines, self._catalog, list(measures))
+
+
+class DailySales(RunningTotals):
+    """Keeps sales by order date, booking rows that come over ``grace_days`` later separately."""
+
+    def __init__(self, spark: SparkSession, folder: str, grace_days: int = 3):
+        super().__init__(spark, folder, "sales_day")
+        self._grace_days = grace_days
+
+    def _sums(self, orders: DataFrame) -> DataFrame:
+        late = F.datediff(F.col("received_at").cast("date"), "sales_day") > self._grace_days
+        return (
+            dated_orders(orders)
+            .withColumn("cost", order_row_cost())
+            .groupBy("sales_day")
+            .agg(
+                F.count_if(~late).alias("on_time_rows"),
+                sum_or_zero("cost", where=~late).alias("on_time_total"),
+                F.count_if(late).alias("late_rows"),
+                sum_or_zero("cost", where=late).alias("late_total"),
+            )
+        )
+
+
 class FirstLines(StreamJob):
     """Keeps the earliest line per order and product of a stream of orders with resends."""
 
@@ -195,41 +235,16 @@ class HighValueOrders(StreamJob):
                 F.max("received_at").alias("last_received"),
             )
         )
+        # Each batch emits the new totals of the orders it touched, and so does its replay.
+        updates = totals.writeStream.outputMode("update")
         payload = F.col("payload")
         rejects = stream.where(~is_blank(payload) & ~is_readable(payload)).writeStream
         return {
-            "totals": _upsert_updates(totals, self._table),
+            "totals": updates.foreachBatch(lambda rows, _: self._table.upsert(rows)),
             "unreadable": rejects.format("parquet").option("path", self._unreadable_path),
         }
 
 
-class DailySales(StreamJob):
-    """Keeps sales by order date, booking rows that come over ``grace_days`` later separately."""
-
-    def __init__(self, spark: SparkSession, folder: str, grace_days: int = 3):
-        super().__init__(spark, folder)
-        self._grace_days = grace_days
-        self._table = KeyedTable(spark, self.table_path, keys=["sales_day"])
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        late = F.datediff(F.col("received_at").cast("date"), "sales_day") > self._grace_days
-        days = (
-            dated_orders(stream)
-            .withColumn("cost", order_row_cost())
-            .groupBy("sales_day")
-            .agg(
-                F.count_if(~late).alias("on_time_rows"),
-                sum_or_zero("cost", where=~late).alias("on_time_total"),
-                F.count_if(late).alias("late_rows"),
-                sum_or_zero("cost", where=late).alias("late_total"),
-            )
-        )
-        return {"days": _upsert_updates(days, self._table)}
-
-
 class CustomerSessions(StreamJob):
     """Keeps each customer's shopping sessions, which end after ``gap_seconds`` without an order.
 
@@ -312,10 +327,3 @@ class CustomerSessions(StreamJob):
             F.when(start == F.col("opened"), F.col("row_count")).otherwise(0).alias("row_count"),
             "session_total",
         )
-
-
-def _upsert_updates(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Write the groups that each batch changed. A replayed batch writes the same rows again."""
-    return aggregate.writeStream.outputMode("update").foreachBatch(
-        lambda rows, _: table.upsert(rows)
-    )
