@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.mining.baskets import Baskets, both_ways
+from orderloom.operators.components import component_roots
 from orderloom.operators.skew import fan_out, skew_join
-from orderloom.workspace import materialize
+from orderloom.workspace import materialize, release
 
 # The links of a product with more than this many are divided among several tasks.
 HUB_LINKS = 100_000
@@ -43,21 +44,6 @@ def product_groups(
     )
 
 
-def component_roots(links: DataFrame) -> DataFrame:
-    """For a two-column table of links: each ``node`` with its component's least node as ``root``.
-
-    Roots themselves have no row. This alternates the large-star and small-star steps of Kiveris et
-    al. (2014), so a chain of n links takes a few times log n passes rather than n.
-    """
-    ends = links.columns
-    edges = materialize(
-        links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    ).where("node != root")
-    while not _is_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
-
-
 def product_centrality(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The PageRank ``score`` of every linked product, a link weighing its number of baskets."""
     links = both_ways(Baskets(orders).pair_counts(min_baskets))
@@ -103,10 +89,13 @@ def page_rank(
     try:
         # Spark relies on the partitioning of a cache only once that is filled.
         flows.count()
+        stored = state
         for step in range(1, len(weights) + 1):
             state = improve(state)
             if step % _STEPS_PER_TABLE == 0 or step == len(weights):
                 state = materialize(state)
+                release(stored)
+                stored = state
     finally:
         flows.unpersist()
     return state.select("product", "link_count", "score")
@@ -138,28 +127,3 @@ def _chebyshev_weights(damping: float, tolerance: float) -> Iterator[float]:
     for _ in range(1, math.ceil(math.log(tolerance / 2, rate))):
         weight = 1 / (1 - damping**2 * weight / 4)
         yield weight
-
-
-def _least_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move every edge on to the least node that its root points at."""
-    onward = _least_roots(edges).withColumnRenamed("node", "root")
-    moved = skew_join(edges, onward, "root", "left")
-    return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point every node, and all the roots it points at, to the least of those roots."""
-    node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    moved = skew_join(edges, _least_roots(edges), "node")
-    return moved.select(node.alias("node"), F.col("least").alias("root")).distinct()
-
-
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether each node that points at a root is in no other edge."""
-    ends = edges.select(F.posexplode(F.array("node", "root")).alias("end", "id"))
-    uses = ends.groupBy("id").agg(F.count("*").alias("edges"), F.min("end").alias("end"))
-    return uses.where("end = 0 AND edges > 1").isEmpty()

@@ -3,14 +3,23 @@
 Nothing here is kept on an executor, so losing one costs only its running tasks.
 """
 
+import io
 import tempfile
 import uuid
+import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_supplied_contexts: WeakSet = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -38,7 +47,49 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table lets later steps skip columns, and it tells the planner
     its true size: it is broadcast if it turned out small, and never on a wrong guess.
     """
-    return write_new(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+    folder = scratch_folder(rows.sparkSession, "step")
+    table = write_new(rows, f"{folder}/rows")
+    _scratch_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that `materialize` made and nothing reads any more; others are left alone."""
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            file_system, path = _locate(table.sparkSession, folder)
+            file_system.delete(path, True)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this library on executors that do not have it installed."""
+    if spark.sparkContext in _supplied_contexts:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    file = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
+    file_system, path = _locate(spark, file)
+    stream = file_system.create(path, False)
+    stream.write(content.getvalue())
+    stream.close()
+    spark.sparkContext.addPyFile(file)
+    _supplied_contexts.add(spark.sparkContext)
 
 
 def write_new(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -55,6 +106,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, which is a single atomic step on object stores too."""
     file_system, path = _locate(spark, file)
