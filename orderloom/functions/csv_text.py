@@ -1,4 +1,4 @@
-"""Expressions over raw CSV text with one record per line, quoted as in RFC 4180."""
+"""Expressions over raw CSV text, quoted as in RFC 4180."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,13 +8,30 @@ CELL_TYPES = ("int", "bigint", "double", "string")
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
+_CELL = rf"(?:{_QUOTED}(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)"
+_RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def text_lines(text: Column, line_end: str = r"\r?\n") -> Column:
-    """The lines of a text that hold more than spaces and tabs."""
-    return F.filter(F.split(text, line_end), lambda line: F.ltrim(line, F.lit(" \t")) != "")
+def is_filled(line: Column) -> Column:
+    """Whether a line holds more than spaces and tabs."""
+    return F.ltrim(line, F.lit(" \t")) != ""
+
+
+def text_lines(text: Column) -> Column:
+    """The filled lines of a text, which end in LF, CRLF or CR."""
+    return F.filter(F.split(text, r"\r\n|\r|\n"), is_filled)
+
+
+def record_texts(text: Column) -> Column:
+    """The filled records of a CSV text. They end in LF or CRLF, except inside a quoted cell."""
+    return F.filter(F.regexp_extract_all(text, F.lit(_RECORD)), is_filled)
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line ends inside a quoted cell, so that its record goes on in the next."""
+    return line.rlike(rf'\A(?:(?:{_QUOTED}|(?!")[^,]*+),)*+"(?:[^"]++|"")*+\z')
 
 
 def cells(line: Column) -> Column:

@@ -9,12 +9,12 @@ parser is more lenient in two ways, and both are made up for here:
   with such a report is parsed again, with nothing declared but the seal.
 """
 
-from functools import reduce
-
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from orderloom.functions.json_spans import ELEMENT, intact_records, quote_values
 from orderloom.functions.nested import bind
 from orderloom.schemas import ORDER_JSON
 
@@ -22,16 +22,14 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _SEAL_FIELD = "_end_of_text"
 _ERROR_FIELD = "_error"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_DECIMAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][-+]?\d++)?|[eE][-+]?\d++)"
-# A list or object with up to eight levels; Java's patterns cannot recurse.
-_CONTAINER = reduce(
-    lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]', range(8), _STRING
+_TEXT_PATHS = {(".OrderID",), (".CustomerID",), (".OrderDate",), (".Products", ELEMENT)}
+# The start of a value that the parser would spell anew: a container, a decimal or minus zero.
+_RESPELLED = r"(?:[\[{]|-0|-?\d++[.eE])"
+_KEPT_ELEMENTS = r'(?:(?:"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++|true|false|null)\s*+,\s*+)*+'
+_RESPELLED_TEXT_FIELD = (
+    rf'"(?:(?:OrderID|CustomerID|OrderDate)"\s*+:\s*+|Products"\s*+:\s*+\[\s*+{_KEPT_ELEMENTS})'
+    + _RESPELLED
 )
-_DECIMAL_AS_TEXT_FIELD = rf'("(?:OrderID|CustomerID|OrderDate)"\s*:\s*)({_DECIMAL})'
-_OTHER_ELEMENTS = rf"(?:\s*(?:{_STRING}|-?\d++|true|false|null|{_CONTAINER})\s*,)*+"
-_DECIMAL_AS_PRODUCT = rf'((?:"Products"\s*:\s*\[|\G\s*,){_OTHER_ELEMENTS}\s*)({_DECIMAL})'
-_NEXT_OBJECT = rf"(?:\A\s*\[|\G(?!\A)\s*,)\s*(?=\{{)({_CONTAINER})"
 
 
 def is_blank(text: Column) -> Column:
@@ -52,33 +50,49 @@ def read_document(text: Column) -> Column:
     The orders are a list in the declared schema. A field that is missing or does not fit its type
     is null, and the order's other fields stay. ``ill_typed`` tells whether any did not fit.
     """
-    schema = StructType().add("values", ArrayType(ArrayType(ORDER_JSON)))
-    sealed = _sealed(_quote_decimal_ids(text), text, "OrderID")
+    return _parse(_with_text_fields_quoted(text), text, ORDER_JSON, "OrderID")
+
+
+def orders_in(text: Column) -> Column:
+    """The orders of a readable text as a list in the declared schema; null for any other text."""
+    return read_document(text)["orders"]
+
+
+def records_in(text: Column, schema: StructType) -> Column:
+    """Like ``orders_in`` for any schema. A record has one more field at its end, to be ignored."""
+    sealed = StructType([*schema, StructField(_SEAL_FIELD, StringType())])
+    return _parse(text, text, sealed, _SEAL_FIELD)["orders"]
+
+
+def intact_orders(text: Column) -> Column:
+    """The texts of the whole order objects in a damaged text, with a null for each broken one."""
+    fields = ORDER_JSON.names
+
+    @F.arrow_udf("array<string>")
+    def find(texts: pa.Array) -> pa.Array:
+        found = [list(intact_records(one or "", fields)) for one in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
+    return find(text)
+
+
+def _parse(content: Column, text: Column, record: StructType, seal_field: str) -> Column:
+    schema = StructType().add("values", ArrayType(ArrayType(record)))
     parsed = F.from_json(
-        F.concat(F.lit('{"values":'), sealed, F.lit("}")),
+        F.concat(F.lit('{"values":'), _sealed(content, text, seal_field), F.lit("}")),
         schema.add(_ERROR_FIELD, StringType()),
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": _ERROR_FIELD},
     )
 
     def unwrap(result: Column) -> Column:
         values, flawed = result["values"], result[_ERROR_FIELD].isNotNull()
-        readable = F.when(flawed, is_readable(text)).otherwise(_is_intact(values, text, "OrderID"))
+        readable = F.when(flawed, is_readable(text)).otherwise(_is_intact(values, text, seal_field))
         document = F.struct(F.get(values, 0).alias("orders"), flawed.alias("ill_typed"))
         return F.when(readable, document)
 
     return bind(parsed, unwrap)
 
 
-def orders_in(text: Column) -> Column:
-    """The orders of a readable text as a list in the declared schema; null for any other text."""
-    return read_document(text)["orders"]
-
-
-def whole_elements(text: Column) -> Column:
-    """The texts of the objects at the start of a JSON array, as far as their brackets close."""
-    return F.regexp_extract_all(text, F.lit(_NEXT_OBJECT))
-
-
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
@@ -107,9 +121,16 @@ def _is_object(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
-def _quote_decimal_ids(text: Column) -> Column:
-    """Keep an id such as ``10000574.0`` as written; the parser would make it ``1.0000574E7``."""
-    quoted = text
-    for pattern in (_DECIMAL_AS_TEXT_FIELD, _DECIMAL_AS_PRODUCT):
-        quoted = F.regexp_replace(quoted, pattern, '$1"$2"')
-    return F.when(text.rlike(r"\d[.eE]"), quoted).otherwise(text)
+def _with_text_fields_quoted(text: Column) -> Column:
+    """Keep an id such as ``10000574.0`` as written; the parser would make it ``1.0000574E7``.
+
+    Only the rare texts with such a value are handed to Python.
+    """
+
+    @F.arrow_udf("string")
+    def quote(texts: pa.Array) -> pa.Array:
+        quoted = [one and quote_values(one, _TEXT_PATHS) for one in texts.to_pylist()]
+        return pa.array(quoted, pa.string())
+
+    rare = text.rlike(_RESPELLED_TEXT_FIELD) & is_readable(text)
+    return F.coalesce(quote(F.when(rare, text)), text)

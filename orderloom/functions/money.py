@@ -12,13 +12,17 @@ def line_cost(price: Column, quantity: Column, zero_as_null: bool = False) -> Co
     return F.when(cost != 0, cost) if zero_as_null else cost
 
 
-def order_row_cost() -> Column:
-    """The summed line costs of one nested order row, without flattening it; null if none."""
-    prices = F.col("price_map")
-    costs = F.transform(
-        "products", lambda product, pos: line_cost(prices[product], F.get("quantities", pos))
-    )
-    return array_total(costs)
+def order_row_cost(
+    products: Column | str = "products",
+    quantities: Column | str = "quantities",
+    prices: Column | str = "price_map",
+) -> Column:
+    """The summed line costs of one nested order, without flattening it; null if none."""
+
+    def cost(product: Column, pos: Column) -> Column:
+        return line_cost(F.try_element_at(prices, product), F.get(quantities, pos))
+
+    return array_total(F.transform(products, cost))
 
 
 def sum_or_zero(value: Column | str, where: Column | None = None) -> Column:

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import skew_join
+from orderloom.operators.skew import TILE_ROWS, skew_join
+from orderloom.workspace import materialize
 
 
 def listings(catalog: DataFrame) -> DataFrame:
@@ -30,9 +31,36 @@ def with_category(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return skew_join(rows, product_categories(catalog), "product", "left")
 
 
-def with_listings(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``product_name`` and ``category``: a row per listing, or one with nulls if unlisted."""
-    return skew_join(lines, listings(catalog), "product", "left")
+def with_listings(lines: DataFrame, catalog: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Add ``product_name`` and ``category``: a row per listing, or one with nulls if unlisted.
+
+    In a left join Spark splits a product's lines but not its listings. So the listings of a product
+    with more than ``tile_rows`` are dealt into blocks, and its lines go to each of these.
+    """
+    listed = listings(catalog)
+    blocks = F.ceil(F.count("*") / tile_rows).alias("_blocks")
+    crowded = listed.groupBy("product").agg(blocks).where("_blocks > 1")
+    if crowded.isEmpty():
+        return skew_join(lines, listed, "product", "left")
+
+    crowded, blocks = materialize(crowded), F.coalesce("_blocks", F.lit(1))
+    count, first = F.col("count"), F.col("first")
+    runs = (
+        skew_join(listed.groupBy(listed.columns).count(), crowded, "product", "left")
+        .withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(tile_rows))))
+        .select(
+            *listed.columns,
+            F.pmod(F.xxhash64(*listed.columns, first), blocks).alias("_block"),
+            F.least(count - first, F.lit(tile_rows)).alias("_copies"),
+        )
+    )
+    to_each = F.explode(F.sequence(F.lit(0), blocks - 1))
+    dealt = skew_join(lines, crowded, "product", "left").withColumn("_block", to_each)
+    return (
+        skew_join(dealt, runs, ["product", "_block"], "left")
+        .withColumn("_copies", F.explode_outer(F.sequence(F.lit(1), "_copies")))
+        .drop("_blocks", "_block", "_copies")
+    )
 
 
 def sum_by_listed_category(

@@ -14,6 +14,14 @@ from orderloom.functions.money import line_cost
 CostRule = Callable[[int | None, int | None], Any]
 
 
+def volume_discount(price: int | None, quantity: int | None) -> int | None:
+    """A cost rule: a tenth off, rounded down, for five or more units at a price above 0."""
+    if price is None or quantity is None:
+        return None
+    cost = price * quantity
+    return cost * 9 // 10 if quantity >= 5 and price > 0 else cost
+
+
 def with_zero_cost_unknown(lines: DataFrame) -> DataFrame:
     """Make ``total_cost`` null where the price or the quantity is 0, taking 0 for a blank."""
     cost = line_cost(F.col("price"), F.col("quantity"), zero_as_null=True)

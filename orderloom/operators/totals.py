@@ -1,6 +1,6 @@
 """Totals of lines by order, by category and by product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.defaults import HIGH_VALUE_THRESHOLD
@@ -9,6 +9,9 @@ from orderloom.operators.flatten import order_lines
 from orderloom.operators.skew import skew_join
 from orderloom.workspace import materialize
 
+# The totals of hot order ids are broadcast up to this many, and joined by a shuffle beyond.
+BROADCAST_HOT_IDS = 500_000
+
 
 def order_totals(orders: DataFrame) -> DataFrame:
     """Per order id: its lines, those without a cost, its units and its total."""
@@ -42,6 +45,27 @@ def high_value_orders(
     )
 
 
+def with_order_total(lines: DataFrame, hot_totals: DataFrame | None = None) -> DataFrame:
+    """Add the ``order_total`` of each line's order id, null for a null id, in one shuffle.
+
+    A window holds an id's lines in one task. So the lines without an id, and those of the ids that
+    ``hot_totals`` (``order_id, hot_total``) already has a total for, stay spread as they came.
+    """
+    no_id = F.isnull("order_id")
+    if hot_totals is None:
+        lines = lines.withColumns({"_hot": F.lit(False), "hot_total": F.lit(None)})
+    else:
+        hot = hot_totals.withColumn("_hot", F.lit(True))
+        hot = F.broadcast(hot) if hot.count() <= BROADCAST_HOT_IDS else hot
+        lines = skew_join(lines, hot, "order_id", "left")
+    salted = lines.withColumn("_salt", F.when(no_id | F.col("_hot"), F.spark_partition_id()))
+    # With the salt in the hash, Spark cannot settle for an earlier partitioning by the id alone.
+    key = ("order_id", "_salt")
+    summed = F.sum("total_cost").over(Window.partitionBy(F.hash(*key), *key))
+    total = F.when(F.isnull("_salt"), summed).otherwise(F.col("hot_total"))
+    return salted.withColumn("order_total", total).drop("_hot", "hot_total", "_salt")
+
+
 def category_totals(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """The ``category_total`` of each category with lines; unlisted products go under null."""
     totals = sum_by_listed_category(lines, catalog, ["total_cost"])

@@ -1,5 +1,6 @@
 """The load job: a first look at order and catalog files for which no schema is declared."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,20 +8,37 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import sum_or_zero
 from orderloom.sources import csv_files, inference
-from orderloom.sources.uploads import read_uploads
+from orderloom.sources.order_json import read_order_texts
 from orderloom.workspace import materialize
 
 
 class LoadedInputs:
-    """Order JSON and catalog CSV files with inferred schemas."""
+    """Order JSON of any layout and catalog CSV files, with inferred schemas.
 
-    def __init__(self, spark: SparkSession, orders_path: str, products_path: str):
-        self._order_files = read_uploads(spark, orders_path)
-        self._product_files = read_uploads(spark, products_path)
+    Args:
+        whole_files: Take each order file as one document, and none line by line.
+        map_fields: The order fields to read as maps instead of structs.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        orders_path: str | Sequence[str],
+        products_path: str,
+        whole_files: bool = False,
+        map_fields: Sequence[str] = inference.MAP_FIELDS,
+    ):
+        self._order_files = read_order_texts(spark, orders_path, whole_files)
+        self._product_files = csv_files.read_csv_uploads(spark, products_path)
+        self._map_fields = map_fields
 
     def orders(self) -> DataFrame:
         """The orders with every field that occurs, under its name in the files."""
-        return inference.read_inferred(self._order_files)
+        return inference.read_inferred(self._order_files, self._map_fields)
+
+    def order_schema(self) -> DataFrame:
+        """Every field path of the orders, nested ones included, with its type and counts."""
+        return inference.describe_paths(inference.profile_documents(self._order_files))
 
     def products(self) -> DataFrame:
         """The catalog records under their header names, in the narrowest types that fit."""
@@ -34,6 +52,7 @@ class LoadedInputs:
         """Everything that the job delivers, by name."""
         return {
             "description": self.description(),
+            "order_schema": self.order_schema(),
             "orders": self.orders(),
             "products": self.products(),
         }

@@ -1,7 +1,11 @@
 """The end-to-end jobs, run over the tables of a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.operators.pricing import volume_discount
+from orderloom.operators.skew import skew_join
 from orderloom.plans.load import LoadedInputs
 from orderloom.plans.sales_report import DeduplicatedSalesReport, SalesReport
 from orderloom.tables import read_catalog, read_orders, table_path
@@ -9,17 +13,39 @@ from orderloom.tables import read_catalog, read_orders, table_path
 
 def load_and_describe_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of the uploaded order and catalog files, with inferred types and fill."""
-    return LoadedInputs(spark, *_upload_paths(data_dir)).description()
+    return LoadedInputs(spark, *_upload_paths(data_dir), whole_files=True).description()
 
 
 def sales_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales report's lines, straight from the uploaded JSON and CSV files."""
-    return SalesReport.from_files(spark, *_upload_paths(data_dir)).stored().detail()
+    report = SalesReport.from_files(spark, *_upload_paths(data_dir), whole_files=True)
+    return report.stored().detail()
+
+
+def sales_report_mixed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, sales and high-value orders by category, from documents and line-wise JSON alike."""
+    documents, products = _upload_paths(data_dir)
+    orders = [documents, table_path(data_dir, "order_feed")]
+    return SalesReport.from_files(spark, orders, products).stored().category_summary()
+
+
+def sales_report_custom_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and high-value orders by category, as they are and under a volume discount."""
+    plain = SalesReport(*_loaded(spark, data_dir))
+    reports = {"plain": plain, "rule": replace(plain, cost_rule=volume_discount)}
+    summaries = (
+        report.category_summary().toDF("category", "lines", f"{name}_total", f"{name}_high_orders")
+        for name, report in reports.items()
+    )
+    return skew_join(*summaries, "category", nulls_match=True).select(
+        "category", "plain_total", "rule_total", "plain_high_orders", "rule_high_orders"
+    )
 
 
 def dedup_sales_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category totals from the uploaded files, counting each product once per order."""
-    return DeduplicatedSalesReport.from_files(spark, *_upload_paths(data_dir)).category_totals()
+    report = DeduplicatedSalesReport.from_files(spark, *_upload_paths(data_dir), whole_files=True)
+    return report.category_totals()
 
 
 def flow_detail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,22 @@
 """The sales report: priced lines with product details, high-value orders and category totals."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from orderloom.defaults import FLAGGED_PRODUCT, HIGH_VALUE_THRESHOLD
 from orderloom.operators import flatten, totals
 from orderloom.operators.catalog import with_listings
 from orderloom.operators.dedup import lowest_prices, surviving_lines
-from orderloom.operators.pricing import with_zero_cost_unknown
+from orderloom.operators.pricing import CostRule, with_cost_rules, with_zero_cost_unknown
 from orderloom.operators.skew import skew_join
+from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.csv_files import read_products
-from orderloom.sources.order_json import read_order_documents
+from orderloom.sources.order_json import parse_or_reject, read_order_texts, rejected_input
 from orderloom.workspace import materialize
 
 DETAIL_COLUMNS = (
@@ -33,37 +36,61 @@ class SalesReport:
     """The report over every line of ``orders``.
 
     A line counts once for each listing of its product in ``catalog``, and a cost of 0 stays 0.
+
+    Args:
+        cost_rule: Costs a line from its price and quantity, nulls included, as a ``cost_type``.
+            All totals follow it. Without one, a line costs their product and no Python runs.
+        hot_order_rows: An order id with more rows than this is totalled by many tasks.
+        parsed_files: What `from_files` read, for `rejected`.
     """
 
     orders: DataFrame
     catalog: DataFrame
     threshold: int = HIGH_VALUE_THRESHOLD
     flagged_product: str = FLAGGED_PRODUCT
+    cost_rule: CostRule | None = None
+    cost_type: DataType | str = "bigint"
+    hot_order_rows: int = 1000
+    parsed_files: DataFrame | None = None
 
     @classmethod
     def from_files(
-        cls, spark: SparkSession, orders_path: str, products_path: str, **settings
+        cls,
+        spark: SparkSession,
+        orders_path: str | Sequence[str],
+        products_path: str,
+        whole_files: bool = False,
+        **settings,
     ) -> Self:
-        """The report over order JSON documents and catalog CSV files."""
-        orders = read_order_documents(spark, orders_path)
-        return cls(orders, read_products(spark, products_path), **settings)
+        """The report over order JSON of any layout and catalog CSV files.
+
+        With ``whole_files``, a file that is not one document is rejected instead of read by lines.
+        """
+        parsed = parse_or_reject(read_order_texts(spark, orders_path, whole_files), "body")
+        catalog = read_products(spark, products_path)
+        return cls(_accepted(parsed), catalog, parsed_files=parsed, **settings)
 
     def stored(self) -> Self:
         """The same report over stored copies of its inputs, so that files are parsed only once."""
-        return replace(self, orders=materialize(self.orders), catalog=materialize(self.catalog))
+        report = replace(self, catalog=materialize(self.catalog))
+        if self.parsed_files is None:
+            return replace(report, orders=materialize(self.orders))
+        parsed = materialize(self.parsed_files)
+        return replace(report, orders=_accepted(parsed), parsed_files=parsed)
 
     def lines(self) -> DataFrame:
         """The costed lines that the report counts."""
-        return flatten.order_lines(self.orders)
+        lines = self._counted(flatten.order_lines(self.orders))
+        if self.cost_rule is None:
+            return lines
+        return with_cost_rules(lines, {"total_cost": self.cost_rule}, self.cost_type)
 
     def detail(self) -> DataFrame:
-        """The lines with product details, and with ``order_total`` on high-value orders.
-
-        Totals are aggregated and joined back, because a window would put all rows of an order id
-        into one task. They are joined before flattening, while an order is still one compact row.
-        """
-        orders = skew_join(self.orders, self.high_value_orders(), "order_id", "left")
-        return with_listings(flatten.order_lines(orders), self.catalog).select(*DETAIL_COLUMNS)
+        """The lines with product details, and with ``order_total`` on high-value orders."""
+        listed = with_listings(self.lines(), self.catalog)
+        totalled, total = totals.with_order_total(listed, self._hot_totals()), F.col("order_total")
+        shown = totalled.withColumn("order_total", F.when(total > self.threshold, total))
+        return shown.select(*DETAIL_COLUMNS)
 
     def high_value_orders(self) -> DataFrame:
         """The orders above the threshold, with their totals."""
@@ -73,6 +100,22 @@ class SalesReport:
         """Sales by category."""
         return totals.category_totals(self.lines(), self.catalog)
 
+    def category_summary(self) -> DataFrame:
+        """Per category: its lines, its sales, and the high-value orders that have a line in it."""
+        high_value_id = F.when(F.isnotnull("order_total"), F.col("order_id"))
+        by_category = self.detail().groupBy("category")
+        return by_category.agg(
+            F.count("*").alias("line_count"),
+            F.sum("total_cost").alias("category_total"),
+            F.count_distinct(high_value_id).alias("high_value_orders"),
+        )
+
+    def rejected(self) -> DataFrame:
+        """The files and lines that could not be read, each with its file."""
+        if self.parsed_files is None:
+            raise ValueError("This report was not read from files.")
+        return rejected_input(self.parsed_files)
+
     def zipped_lines(self) -> DataFrame:
         """Products and quantities paired by position and priced, surplus quantities included."""
         return flatten.zipped_lines(self.orders)
@@ -88,7 +131,7 @@ class SalesReport:
 
     def tables(self) -> dict[str, DataFrame]:
         """Everything that the report delivers, by name."""
-        return {
+        delivered = {
             "detail": self.detail(),
             "high_value_orders": self.high_value_orders(),
             "category_totals": self.category_totals(),
@@ -96,6 +139,7 @@ class SalesReport:
             "price_list": self.price_list(),
             "order_flags": self.order_flags(),
         }
+        return delivered if self.parsed_files is None else delivered | {"rejected": self.rejected()}
 
     def create_views(self) -> None:
         """Offer ``tables`` to Spark SQL as temporary views, with ``orders, catalog, lines``."""
@@ -103,21 +147,26 @@ class SalesReport:
         for name, table in (inputs | self.tables()).items():
             table.createOrReplaceTempView(name)
 
+    def _counted(self, lines: DataFrame) -> DataFrame:
+        return lines
+
+    def _hot_totals(self) -> DataFrame | None:
+        """The totals of the hot order ids, if any. Finding them reads only the id column."""
+        rows = self.orders.where("order_id IS NOT NULL").groupBy("order_id").count()
+        hot = rows.where(F.col("count") > self.hot_order_rows)
+        if hot.isEmpty():
+            return None
+        orders = skew_join(self.orders, materialize(hot), "order_id", "left_semi")
+        listed = with_listings(replace(self, orders=orders).lines(), self.catalog)
+        return materialize(listed.groupBy("order_id").agg(F.sum("total_cost").alias("hot_total")))
+
 
 class DeduplicatedSalesReport(SalesReport):
     """The report for input with resends: one line per order and product, and 0 as unknown cost."""
 
-    def lines(self) -> DataFrame:
-        """The surviving lines, with a null cost where price or quantity is 0."""
-        return with_zero_cost_unknown(surviving_lines(super().lines()))
+    def _counted(self, lines: DataFrame) -> DataFrame:
+        return with_zero_cost_unknown(surviving_lines(lines))
 
-    def detail(self) -> DataFrame:
-        """The surviving lines with product details, and ``order_total`` on high-value orders.
 
-        Lines and totals come from one shuffle. For that, null ids are joined and then blanked:
-        otherwise Spark would filter them out below the totals only, and deduplicate twice.
-        """
-        totalled = skew_join(
-            self.lines(), self.high_value_orders(), "order_id", "left", nulls_match=True
-        ).withColumn("order_total", F.when(F.isnotnull("order_id"), F.col("order_total")))
-        return with_listings(totalled, self.catalog).select(*DETAIL_COLUMNS)
+def _accepted(parsed_files: DataFrame) -> DataFrame:
+    return parsed_files.where("rejected_text IS NULL").select(*ORDER_COLUMNS)

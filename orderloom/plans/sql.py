@@ -1,10 +1,17 @@
 """What the queries of this package return, stated as DuckDB SQL."""
 
-from orderloom.sources.sql import SCAN_CSV_PRODUCTS, orders_in
+from orderloom.sources.sql import SCAN_CSV_PRODUCTS, objects_in, orders_in
 from orderloom.sql_fragments import LINES, lines_of
 
 _FILE_LINES = lines_of(orders_in("order_files", "body"))
 _FILE_CATALOG = f"({SCAN_CSV_PRODUCTS})"
+_MIXED_TEXTS = rf"""(
+    SELECT unnest(CASE WHEN ({objects_in("body")}) IS NULL
+        THEN regexp_split_to_array(body, '\r\n|\r|\n') ELSE [body] END) AS text FROM order_files
+    UNION ALL SELECT payload FROM order_feed)"""
+_DISCOUNTED_LINES = f"""(
+    SELECT * REPLACE (if(quantity >= 5 AND price > 0, cost::HUGEINT * 9 // 10, cost) AS cost)
+    FROM {LINES})"""
 
 
 def _survivors(lines: str) -> str:
@@ -29,8 +36,24 @@ SELECT category, sum(cost)::BIGINT AS category_total
 FROM {lines} LEFT JOIN {catalog} ON product = product_id GROUP BY ALL"""
 
 
+def _summary(lines: str, catalog: str) -> str:
+    return f"""
+SELECT category, count(*) AS line_count, sum(total_cost)::BIGINT AS category_total,
+    count(DISTINCT order_id) FILTER (order_total IS NOT NULL) AS high_value_orders
+FROM ({_detail(lines, catalog)}) GROUP BY ALL"""
+
+
 SALES_REPORT_FROM_FILES = _detail(_FILE_LINES, _FILE_CATALOG)
 
+SALES_REPORT_MIXED_LAYOUTS = _summary(lines_of(orders_in(_MIXED_TEXTS, "text")), _FILE_CATALOG)
+
+SALES_REPORT_CUSTOM_RULE = f"""
+SELECT plain.category, plain.category_total AS plain_total, ruled.category_total AS rule_total,
+    plain.high_value_orders AS plain_high_orders, ruled.high_value_orders AS rule_high_orders
+FROM ({_summary(LINES, "product_catalog")}) plain
+JOIN ({_summary(_DISCOUNTED_LINES, "product_catalog")}) ruled
+    ON plain.category IS NOT DISTINCT FROM ruled.category"""
+
 DEDUP_SALES_REPORT_FROM_FILES = _by_category(_survivors(_FILE_LINES), _FILE_CATALOG)
 
 FLOW_DETAIL = _detail(LINES, "product_catalog")

@@ -3,26 +3,47 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.csv_text import cell_width, cells, text_lines, type_of_width
+from orderloom.functions import csv_text
+from orderloom.functions.csv_text import cell_width, cells, type_of_width
+from orderloom.operators.dedup import keep_first
 from orderloom.operators.skew import skew_join
 from orderloom.schemas import PRODUCT_FIELDS
-from orderloom.sources.inference import collect_fields
-from orderloom.sources.uploads import is_archive, read_uploads
+from orderloom.sources.inference import MORE_FIELDS, TYPED_FIELDS
+from orderloom.sources.uploads import is_archive, read_uploads, scan_files
 from orderloom.workspace import materialize
 
 
 def read_products(spark: SparkSession, path: str) -> DataFrame:
     """Read catalog CSV files by their header. Every column is text, so ids keep leading zeros.
 
-    Plain files go through Spark's CSV source, which splits large ones over tasks, and must agree
-    on their header.
+    Plain files go through Spark's CSV source and must agree on their header. Large ones are split
+    over tasks, unless a quoted cell holds a line break.
     """
     if is_archive(path):
         return parse_products(read_uploads(spark, path)).drop("file_id")
-    files = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    reader = spark.read.options(recursiveFileLookup=True, multiLine=_has_long_records(spark, path))
+    files = reader.csv(path, header=True, escape='"', enforceSchema=False)
     return files.select(*(F.col(header).alias(name) for header, name in PRODUCT_FIELDS))
 
 
+def read_csv_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files as uploads, for the functions below.
+
+    Plain files with a record per line are split over tasks, whatever their size: each record
+    becomes a row of its own, with the file's id and under the file's header.
+    """
+    if is_archive(path) or _has_long_records(spark, path):
+        return read_uploads(spark, path)
+    place = F.struct("block", F.monotonically_increasing_id())
+    numbered = scan_files(spark, path).withColumn("place", place)
+    lines = materialize(numbered.where(csv_text.is_filled(F.col("body"))))
+    firsts = keep_first(lines, ["file_id"], [F.col("place")])
+    headers = firsts.select("file_id", F.struct("place", "body").alias("header"))
+    record = F.when(F.col("place") != F.col("header.place"), F.col("body"))
+    body = F.concat_ws("\n", "header.body", record).alias("body")
+    return skew_join(lines, headers, "file_id").select("file_id", "file_name", "received_at", body)
+
+
 def parse_products(uploads: DataFrame) -> DataFrame:
     """The catalog records of uploaded CSV files, with their ``file_id``."""
     return _records(uploads).select(
@@ -84,28 +105,42 @@ def type_drift(uploads: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(uploads: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def typed_records(
+    uploads: DataFrame, profile: DataFrame | None = None, typed_fields: int = TYPED_FIELDS
+) -> DataFrame:
     """The records of all files as one table, each named column in its overall type.
 
-    Pass the files' ``profile`` if it is at hand, to save the inference pass.
+    Should there be over ``typed_fields`` names, the least filled are delivered in the map
+    ``_more_fields``. Pass the files' ``profile`` if it is at hand, to save the inference pass.
     """
     types = overall_types(profile_columns(uploads) if profile is None else profile)
-    columns = collect_fields(types.where(F.col("column_name").isNotNull()))
-    columns.sort(key=lambda column: (column.column_pos, column.column_name))
+    named = types.where(F.col("column_name").isNotNull())
+    found = named.orderBy(F.desc("filled_count"), "column_name").take(typed_fields + 1)
+    columns = sorted(found[:typed_fields], key=lambda one: (one.column_pos, one.column_name))
+    more = F.lit(None).cast("map<string, string>")
+    if len(found) > typed_fields:
+        typed = F.lit([column.column_name for column in columns])
+        names = F.array_except(F.array_compact("header"), typed)
+        more = F.map_from_arrays(names, F.transform(names, _cell_under))
     return _records(uploads).select(
         *(
             _cell_under(column.column_name).cast(column.overall_type).alias(column.column_name)
             for column in columns
-        )
+        ),
+        more.alias(MORE_FIELDS),
     )
 
 
+def _has_long_records(spark: SparkSession, path: str) -> bool:
+    return not scan_files(spark, path).where(csv_text.leaves_quote_open(F.col("body"))).isEmpty()
+
+
 def _records(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
     """``header`` and ``cells`` per record; with ``keep_empty``, null cells for a bare header."""
     explode = F.explode_outer if keep_empty else F.explode
     lines = F.col("lines")
     return (
-        uploads.withColumn("lines", text_lines(F.col("body")))
+        uploads.withColumn("lines", csv_text.record_texts(F.col("body")))
         .withColumn("header", cells(F.get(lines, 0)))
         .withColumn("line", explode(F.slice(lines, 2, F.size(lines))))
         .withColumn("cells", cells(F.col("line")))
@@ -113,5 +148,5 @@ def _records(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
-def _cell_under(name: str) -> Column:
+def _cell_under(name: Column | str) -> Column:
     return F.get("cells", (F.array_position("header", name) - 1).cast("int"))

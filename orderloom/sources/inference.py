@@ -1,14 +1,14 @@
 """Schema inference for JSON documents, as a table of field paths instead of one giant struct.
 
 A price map read without a schema turns into a struct with one field per product, so the schema
-itself grows with the data. Here it stays a DataFrame, the *profile*, and only a folded schema of
-checked size is ever collected.
+itself grows with the data. Here it stays a DataFrame, the *profile*. Records are delivered either
+value by value, or in typed columns with the open-ended fields as maps.
 """
 
 import json
 import sys
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -17,21 +17,30 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderloom.functions.json_text import is_readable
+from orderloom.functions.json_spans import ELEMENT, string_value, values_in
+from orderloom.functions.json_text import is_blank, is_readable, records_in
 from orderloom.functions.money import sum_or_zero
 from orderloom.operators.skew import skew_join
 from orderloom.workspace import materialize
 
-# An object with more distinct keys than this is read as a map instead of a struct.
-WIDEST_STRUCT = 256
-# No schema with more fields than this, nested ones included, is built.
-MOST_FIELDS = 10_000
+# The fields whose keys are data, not names. They are read as maps however few keys they have.
+MAP_FIELDS = ("PriceMap",)
+# So many fields, nested ones included, get a column. Any further ones are delivered in this map.
+TYPED_FIELDS = 10_000
+MORE_FIELDS = "_more_fields"
 
-# A path is a list of steps: "." and a key, or one of these two.
-_ELEMENT = "[]"
 _ANY_KEY = "*"
 _KINDS = {type(None): "null", bool: "boolean", str: "string", list: "array", tuple: "struct"}
 _SCALARS = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
+_VALUE = pa.struct(
+    {
+        "record_pos": pa.int32(),
+        "path": pa.list_(pa.string()),
+        "element_pos": pa.int32(),
+        "kind": pa.string(),
+        "text": pa.string(),
+    }
+)
 
 # Tasks get this module's functions with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,10 +51,9 @@ def profile_documents(uploads: DataFrame, top_level_only: bool = False) -> DataF
 
     With ``top_level_only``, just the records' own fields are counted, each once per record.
     """
-    body = F.col("body")
-    bodies = uploads.select(F.when(is_readable(body), body).alias("body"))
     count_values = partial(_count_values, top_level_only=top_level_only)
-    counts = bodies.mapInArrow(count_values, "path array<string>, kind string, count bigint")
+    schema = "path array<string>, kind string, count bigint"
+    counts = uploads.select("body").mapInArrow(count_values, schema)
     return counts.groupBy("path", "kind").agg(F.sum("count").alias("count"))
 
 
@@ -54,7 +62,7 @@ def describe_paths(profile: DataFrame) -> DataFrame:
     is_null = F.col("kind") == "null"
     return (
         profile.where(F.size("path") > 0)
-        .groupBy(F.substr(F.concat_ws("", "path"), F.lit(2)).alias("field_path"))
+        .groupBy(_field_path("path").alias("field_path"))
         .agg(
             _common_type().alias("data_type"),
             sum_or_zero("count", where=~is_null).alias("value_count"),
@@ -63,49 +71,68 @@ def describe_paths(profile: DataFrame) -> DataFrame:
     )
 
 
-def schema_of_profile(profile: DataFrame, widest_struct: int = WIDEST_STRUCT) -> T.StructType:
-    """The schema that fits every record of a profile, with fields in alphabetical order.
+def read_inferred(
+    uploads: DataFrame, map_fields: Sequence[str] = MAP_FIELDS, typed_fields: int = TYPED_FIELDS
+) -> DataFrame:
+    """The records of the readable bodies with their ``file_id`` and every field that occurs.
 
-    A nested object with more than ``widest_struct`` keys becomes a map; should its values be
-    nested themselves, they stay JSON text. ``profile`` is read twice: materialize it.
+    Fields are columns in alphabetical order, in the types that fit all records. Should there be
+    over ``typed_fields``, the rarest top-level ones are delivered as text in ``_more_fields``.
     """
-    children = defaultdict(dict)
-    for field in collect_fields(_fold_wide_objects(profile, widest_struct)):
-        children[tuple(field.path[:-1])][field.path[-1]] = field.data_type
-
-    def build(path: tuple[str, ...], data_type: str | None) -> T.DataType:
-        steps = children[path]
-        if data_type == "array":
-            return T.ArrayType(build((*path, _ELEMENT), steps.get(_ELEMENT)))
-        if data_type != "struct":
-            return _SCALARS.get(data_type, T.StringType())
-        if _ANY_KEY in steps:
-            return T.MapType(T.StringType(), _SCALARS.get(steps[_ANY_KEY], T.StringType()))
-        return T.StructType(
-            [T.StructField(step[1:], build((*path, step), steps[step])) for step in sorted(steps)]
-        )
-
-    return build((), "struct")
-
-
-def read_with_schema(uploads: DataFrame, schema: T.StructType) -> DataFrame:
-    """The records of the readable bodies in ``schema``, under their own field names."""
-    body = F.col("body")
-    records = F.when(is_readable(body), F.from_json(body, T.ArrayType(schema)))
-    return uploads.select(F.inline(records))
+    fields = materialize(_field_types(profile_documents(uploads), map_fields))
+    typed, has_more = _typed_fields(fields, typed_fields)
+    schema, body = _schema_of(typed), F.col("body")
+    untyped = F.from_json(body if has_more else F.lit("[]"), "array<map<string, string>>")
+    both = F.arrays_zip(records_in(body, schema).alias("record"), untyped.alias("untyped"))
+    more = F.map_filter("untyped", lambda name, _: ~name.isin(schema.names)).alias(MORE_FIELDS)
+    records = uploads.select("file_id", F.inline(both)).select("file_id", "record.*", more)
+    return records.drop(records.columns[-2])
+
+
+def typed_values(texts: DataFrame, column: str) -> DataFrame:
+    """Replace the JSON text in ``column`` by its values, one row each, in their inferred types.
+
+    A value has its ``record_pos``, ``field_path`` and ``element_pos``, the ``data_type`` that fits
+    all values of its path, and itself in the column named for that type. A path that holds objects
+    or arrays and nothing else is opened; in a mixed one they are strings, as written. Nulls and
+    later values of a repeated key give no row. An unreadable text is a ``_corrupt_record``.
+    """
+    text, origin = F.col(column), texts.drop(column)
+    corrupt = F.to_json(F.struct(text.alias("_corrupt_record")))
+    readable = F.when(is_blank(text), "[]").when(is_readable(text), text).otherwise(corrupt)
+    found = "record_pos int, path array<string>, element_pos int, kind string, text string"
+    schema = T.StructType([*origin.schema, *T.StructType.fromDDL(found)])
+    documents = texts.select(*origin.columns, readable.alias(column))
+    values = materialize(documents.mapInArrow(_list_values, schema))
+
+    data_type = F.col("data_type")
+    return skew_join(values, materialize(_leaf_types(values)), "path").select(
+        *origin.columns,
+        "record_pos",
+        "field_path",
+        "element_pos",
+        data_type,
+        *(
+            F.when(data_type == name, F.col("text")).cast(name).alias(f"{name}_value")
+            for name in ("string", *_SCALARS)
+        ),
+    )
 
 
-def read_inferred(uploads: DataFrame) -> DataFrame:
-    """The records of the readable bodies with every field that occurs in any of them."""
-    return read_with_schema(uploads, schema_of_profile(materialize(profile_documents(uploads))))
+def _leaf_types(values: DataFrame) -> DataFrame:
+    """The type of each path that is not opened although all paths above it are."""
+    kinds = materialize(values.select("path", "kind").distinct())
+    kinds = kinds.withColumn("field_path", _field_path("path"))
+    types = kinds.groupBy("field_path").agg(_common_type().alias("data_type"))
+    closed = kinds.join(types.where("data_type NOT IN ('struct', 'array')"), "field_path")
+    prefixes = F.transform("path", lambda _, length: F.slice("path", 1, length))
+    ancestors = closed.select("path", F.explode(prefixes).alias("above"))
+    hidden = skew_join(ancestors, closed.select(F.col("path").alias("above")), "above", "left_semi")
+    return closed.join(hidden.select("path"), "path", "left_anti").drop("kind").distinct()
 
 
-def collect_fields(fields: DataFrame) -> list[Row]:
-    """Collect the rows that describe a schema's fields, refusing more than ``MOST_FIELDS``."""
-    rows = fields.take(MOST_FIELDS + 1)
-    if len(rows) > MOST_FIELDS:
-        raise ValueError(f"The files hold over {MOST_FIELDS} fields; declare a schema instead.")
-    return rows
+def _field_path(path: str) -> Column:
+    return F.substr(F.concat_ws("", path), F.lit(2))
 
 
 def _common_type() -> Column:
@@ -116,37 +143,101 @@ def _common_type() -> Column:
     return F.when(uniform, F.min(kind)).when(numeric, "double").otherwise("string")
 
 
-def _fold_wide_objects(profile: DataFrame, widest_struct: int) -> DataFrame:
-    """Type per path, with all members of a wide object folded into one and nothing below them."""
-    depth = F.size("path")
-    fields = profile.where(depth > 0)
-    wide = (
-        fields.where(depth > 1)
-        .groupBy(F.slice("path", 1, depth - 1).alias("ancestor"))
-        .agg(F.count_distinct("path").alias("members"))
-        .where(F.col("members") > widest_struct)
+def _field_types(profile: DataFrame, map_fields: Sequence[str]) -> DataFrame:
+    """Type and count per path, with all members of a map folded into one."""
+    in_map = F.col("path")[0].isin([f".{name}" for name in map_fields])
+    folded = F.transform(
+        "path",
+        lambda step, at: F.when(in_map & (at == 1) & (step != ELEMENT), _ANY_KEY).otherwise(step),
     )
-    ancestors = F.transform(F.sequence(F.lit(0), depth - 1), lambda n: F.slice("path", 1, n))
-    folded = F.array_append(F.slice("path", 1, F.col("wide_at")), _ANY_KEY)
+    data_type = F.col("data_type")
+    is_map = in_map & (F.size("path") == 1) & (data_type == "struct")
     return (
-        skew_join(fields.withColumn("ancestor", F.explode(ancestors)), wide, "ancestor", "left")
-        .groupBy("path", "kind")
-        .agg(F.min(F.when(F.col("members").isNotNull(), F.size("ancestor"))).alias("wide_at"))
-        .where(F.col("wide_at").isNull() | (F.col("wide_at") == depth - 1))
-        .groupBy(F.coalesce(folded, "path").alias("path"))
-        .agg(_common_type().alias("data_type"))
+        profile.where(F.size("path") > 0)
+        .groupBy(folded.alias("path"))
+        .agg(_common_type().alias("data_type"), F.sum("count").alias("uses"))
+        .withColumn("data_type", F.when(is_map, "map").otherwise(data_type))
     )
 
 
+def _typed_fields(fields: DataFrame, limit: int) -> tuple[list[Row], bool]:
+    """Up to ``limit`` paths, of whole top-level fields by their use; and whether there are more."""
+    if len(everything := fields.take(limit + 1)) <= limit:
+        return everything, False
+    top = F.col("path")[0]
+    sizes = fields.groupBy(top.alias("top")).agg(
+        F.count("*").alias("paths"), F.min_by("uses", F.size("path")).alias("uses")
+    )
+    ranked = sizes.where(F.col("paths") <= limit).orderBy(F.desc("uses"), "top")
+    chosen, room = [], limit
+    for step, paths, _ in ranked.take(limit):
+        if paths <= room:
+            chosen.append(step)
+            room -= paths
+    return fields.where(top.isin(chosen)).take(limit), True
+
+
+def _schema_of(fields: list[Row]) -> T.StructType:
+    children = defaultdict(dict)
+    for field in fields:
+        children[tuple(field.path[:-1])][field.path[-1]] = field.data_type
+
+    def build(path: tuple[str, ...], data_type: str | None) -> T.DataType:
+        def inner(step: str) -> T.DataType:
+            return build((*path, step), children[path].get(step))
+
+        if data_type == "array":
+            return T.ArrayType(inner(ELEMENT))
+        if data_type == "map":
+            return T.MapType(T.StringType(), inner(_ANY_KEY))
+        if data_type == "struct":
+            steps = sorted(children[path])
+            return T.StructType([T.StructField(step[1:], inner(step)) for step in steps])
+        return _SCALARS.get(data_type, T.StringType())
+
+    return build((), "struct")
+
+
+def _list_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, a readable text, by its values: one row each."""
+
+    def values(text: str) -> Iterator[tuple]:
+        for record, path, element, kind, start, end, shadowed in values_in(text):
+            if path and kind != "null" and not shadowed:
+                shown = string_value(text[start:end]) if kind == "string" else text[start:end]
+                yield record, path, element, kind, shown
+
+    for batch in batches:
+        for start in range(0, len(batch), 512):
+            *origin, texts = batch.slice(start, 512).columns
+            found = pa.array([list(values(text)) for text in texts.to_pylist()], pa.list_(_VALUE))
+            repeated = [column.take(found.value_parent_indices()) for column in origin]
+            names = [*batch.schema.names[:-1], *(field.name for field in _VALUE)]
+            yield pa.record_batch([*repeated, *found.flatten().flatten()], names)
+
+
+def _records(text: str) -> list[tuple]:
+    """The objects of a readable text as tuples, which keep repeated keys; else none."""
+    try:
+        document = json.loads(text, object_pairs_hook=tuple, parse_constant=_refuse_constant)
+    except (ValueError, RecursionError):
+        return []
+    records = document if type(document) is list else [document]
+    return records if all(type(record) is tuple for record in records) else []
+
+
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON.")
+
+
 def _count_values(
     batches: Iterator[pa.RecordBatch], top_level_only: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Walk each document to any depth. Objects are read as tuples, which keep repeated keys."""
+    """Check each body and walk it to any depth, from one parse."""
     for batch in batches:
         counts = Counter()
         for body in batch.column(0).drop_null():
-            document = json.loads(body.as_py(), object_pairs_hook=tuple)
-            records = [document] if type(document) is tuple else document
+            records = _records(body.as_py())
             if top_level_only:
                 records = [tuple(dict(record).items()) for record in records]
             pending = [((), records)]
@@ -176,7 +267,7 @@ def _members(values: list) -> dict[str, list]:
             for key, member in value:
                 members[f".{key}"].append(member)
         elif type(value) is list:
-            members[_ELEMENT] += value
+            members[ELEMENT] += value
     return members
 
 

@@ -1,18 +1,17 @@
 """Orders from JSON with the declared schema, as whole-file documents or line by line."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.csv_text import text_lines
-from orderloom.functions.json_text import is_blank, is_readable, orders_in, whole_elements
+from orderloom.functions.csv_text import is_filled, text_lines
+from orderloom.functions.json_text import intact_orders, is_blank, is_readable, orders_in
 from orderloom.functions.nested import first_key_wins
+from orderloom.operators.skew import skew_join, spread
 from orderloom.schemas import ORDER_COLUMNS, ORDER_FIELDS, ORDER_JSON
-from orderloom.sources.uploads import read_uploads
-
-# A file above this size is not taken for a single document when its layout is checked.
-LARGEST_DOCUMENT_BYTES = 256 * 1024**2
-
-_ANY_LINE_END = r"\r\n|\r|\n"
+from orderloom.sources.uploads import is_archive, read_uploads, scan_files
 
 
 class LayoutError(ValueError):
@@ -26,16 +25,34 @@ def parse_orders(texts: DataFrame, column: str, keep_repeated_keys: bool = False
     one unreadable row with null order columns. Of a key that a price map repeats, the first entry
     wins unless ``keep_repeated_keys`` is set. Works on streams too.
     """
-    text = F.col(column)
-    placeholder = F.when(~is_blank(text), F.array(F.lit(None).cast(ORDER_JSON)))
-    order = F.col("_order")
+    parsed = parse_or_reject(texts, column, keep_repeated_keys)
+    return parsed.withColumn("unreadable", F.isnotnull("rejected_text")).drop("rejected_text")
+
+
+def parse_or_reject(texts: DataFrame, column: str, keep_repeated_keys: bool = False) -> DataFrame:
+    """Like ``parse_orders``, with the ``rejected_text`` itself in place of the flag."""
+    text, parsed = F.col(column), F.col("_orders")
+    rejected = F.when(parsed.isNull() & ~is_blank(text), text).alias("rejected_text")
+    placeholder = F.when(F.isnotnull("rejected_text"), F.array(F.lit(None).cast(ORDER_JSON)))
+    # The first generator keeps later filters from being pushed below it, and parsing once more.
     return (
-        texts.withColumn("_order", F.explode(F.coalesce(orders_in(text), placeholder)))
-        .select("*", *order_columns(order, keep_repeated_keys), order.isNull().alias("unreadable"))
-        .drop(column, "_order")
+        texts.withColumn("_orders", F.explode(F.array(orders_in(text))))
+        .select("*", rejected)
+        .drop(column)
+        .withColumn("_order", F.explode(F.coalesce(parsed, placeholder)))
+        .select("*", *order_columns(F.col("_order"), keep_repeated_keys))
+        .drop("_orders", "_order")
     )
 
 
+def rejected_input(parsed: DataFrame) -> DataFrame:
+    """What ``parse_or_reject`` rejected, with its file; ``whole_file`` if that gave no order."""
+    is_order = F.isnull("rejected_text")
+    files = parsed.groupBy("file_id").agg((~F.bool_or(is_order)).alias("whole_file"))
+    rejected = parsed.where(~is_order).select("file_id", "file_name", "rejected_text")
+    return skew_join(rejected, files, "file_id")
+
+
 def order_columns(order: Column, keep_repeated_keys: bool = False) -> list[Column]:
     """The fields of a parsed JSON order, under this library's column names."""
     fields = {name: order[json_name] for json_name, name, _ in ORDER_FIELDS}
@@ -52,15 +69,51 @@ def readable_orders(texts: DataFrame, column: str) -> DataFrame:
 def salvaged_orders(uploads: DataFrame) -> DataFrame:
     """The intact orders of unreadable uploads, with their ``order_no`` in the file, from 0.
 
-    A file that was cut off in transfer gives the orders before the cut. Readable files give none,
-    so the result can be added to theirs.
+    A file that was cut off gives the orders before the cut, and one with damage inside those on
+    both sides of it. Readable files give none, so the result can be added to theirs.
     """
     body = F.col("body")
-    elements = F.posexplode(F.when(~is_readable(body), whole_elements(body)))
+    elements = F.posexplode(intact_orders(F.when(~is_readable(body), body)))
     pieces = uploads.select("*", elements.alias("order_no", "element")).drop("body")
     return readable_orders(pieces, "element")
 
 
+def read_order_texts(
+    spark: SparkSession, paths: str | Sequence[str], whole_files: bool = False
+) -> DataFrame:
+    """Order JSON of any layout, as uploads in which each ``body`` is a document or a line.
+
+    A file that is exactly one object or array of objects is one text. Any other is taken line by
+    line, unless ``whole_files`` is set. A path names plain files, an archive of uploads, or a
+    Parquet table of feed lines, which counts as one line-wise file.
+    """
+    paths = [paths] if isinstance(paths, str) else paths
+    return reduce(DataFrame.unionByName, (_texts(spark, path, whole_files) for path in paths))
+
+
+def documents_or_lines(uploads: DataFrame) -> DataFrame:
+    """Replace each ``body`` that is not readable as a whole by its non-blank lines."""
+    body = F.col("body")
+    texts = F.when(is_readable(body), F.array(body)).otherwise(text_lines(body))
+    return uploads.withColumn("body", F.explode(texts))
+
+
+def indented_files(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``file_bytes`` of the files in a line scan that look like one document.
+
+    No document of several lines is missed: its first and last line are unreadable alone, and so is
+    one of any two lines in a row.
+    """
+    line = F.trim("body", F.lit(" \t"))
+    judged = lines.where(is_filled(line)).withColumn("bad", _is_bad_line(line))
+    bad = F.col("bad")
+    mostly_bad = 2 * F.count_if(bad) > F.greatest(F.count("*"), F.lit(2))
+    opens = F.bool_or(bad & F.left(line, F.lit(1)).isin("[", "{"))
+    closes = F.bool_or(bad & F.right(line, F.lit(1)).isin("]", "}"))
+    files = judged.groupBy("file_name", "file_bytes").agg((mostly_bad & opens & closes).alias("is"))
+    return files.where(F.col("is")).drop("is")
+
+
 def read_order_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read the orders of files that each hold one JSON document, indented or on one line."""
     return readable_orders(read_uploads(spark, path), "body").select(*ORDER_COLUMNS)
@@ -75,11 +128,10 @@ def read_order_lines(spark: SparkSession, path: str, check_layout: bool = True)
     Raises:
         LayoutError: If a file is an indented document, each line of which would be unreadable.
     """
+    lines = scan_files(spark, path)
     if check_layout:
-        files = spark.read.text(path, wholetext=True)
-        documents = files.where(F.col("_metadata.file_size") <= LARGEST_DOCUMENT_BYTES)
-        require_line_wise(documents.select("_metadata.file_name", F.col("value").alias("body")))
-    return parse_orders(spark.read.text(path), "value")
+        _refuse(indented_files(lines))
+    return parse_orders(lines.select("body"), "body")
 
 
 def with_layout(uploads: DataFrame) -> DataFrame:
@@ -98,20 +150,45 @@ def with_layout(uploads: DataFrame) -> DataFrame:
         .when(is_readable(F.col("body")), "multi_line")
         .otherwise("broken")
     )
-    split = uploads.withColumn("_lines", text_lines(F.col("body"), _ANY_LINE_END))
+    split = uploads.withColumn("_lines", text_lines(F.col("body")))
     return split.withColumns(counts).withColumn("layout", layout).drop("_lines")
 
 
 def require_line_wise(uploads: DataFrame) -> None:
     """Raise ``LayoutError`` if one of the files can only be read as a whole document."""
-    offender = with_layout(uploads).where("layout = 'multi_line'").select("file_name").first()
-    if offender:
+    _refuse(with_layout(uploads).where("layout = 'multi_line'"))
+
+
+def _refuse(documents: DataFrame) -> None:
+    if offender := documents.select("file_name").first():
         raise LayoutError(
             f"{offender.file_name} is one JSON document spread over several lines, so a line-wise "
             "read would lose its orders. Read it with read_order_documents instead."
         )
 
 
+def _texts(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
+    if whole_files:
+        return read_uploads(spark, path)
+    if not is_archive(path):
+        return _texts_of_plain_files(spark, path)
+    table = spark.read.parquet(path)
+    if "payload" not in table.columns:
+        return documents_or_lines(read_uploads(spark, path))
+    name = F.lit(path.rstrip("/").rpartition("/")[2]).alias("file_name")
+    origin = [F.xxhash64(F.lit(path)).alias("file_id"), name, "received_at"]
+    return spread(table).select(*origin, F.col("payload").alias("body"))
+
+
+def _texts_of_plain_files(spark: SparkSession, path: str) -> DataFrame:
+    """No task holds more text than the largest document has; without any, no file is held whole."""
+    lines, size = scan_files(spark, path), F.col("file_bytes")
+    largest = indented_files(lines).agg(F.max(size)).first()[0] or 0
+    whole = documents_or_lines(scan_files(spark, path, whole=True).where(size <= largest))
+    split = lines.where((size > largest) & is_filled(F.col("body")))
+    return spread(whole.unionByName(split).drop("file_bytes", "block"))
+
+
 def _is_bad_line(line: Column) -> Column:
     # Most lines of an indented file fail the cheap test, which saves a parser error for each.
     ends = F.trim(line, F.lit(" \t"))

@@ -27,9 +27,14 @@ def scan_json_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_json_multiline_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each uploaded order read in the inferred schema, undeclared fields included, as JSON."""
-    orders = inference.read_inferred(read_texts(spark, data_dir, "order_files"))
-    return orders.select(F.to_json(F.struct("*")).alias("record"))
+    """Each uploaded order in typed columns of the inferred schema, undeclared fields included."""
+    return inference.read_inferred(read_texts(spark, data_dir, "order_files"))
+
+
+def scan_json_lines_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value on the lines of the feed, in the type inferred for its field from all lines."""
+    feed = read_texts(spark, data_dir, "order_feed")
+    return inference.typed_values(feed.select("line_id", "payload"), "payload")
 
 
 def salvage_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,19 @@ Uploads come in two forms, and every job that takes a path accepts both: plain f
 cluster from listing and opening millions of small files.
 """
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from orderloom.operators.skew import spread
 from orderloom.schemas import UPLOAD
+from orderloom.workspace import path_depth
 
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "﻿"
+# By default Spark skips a file dated a week before the newest, as a moved or copied backlog is.
+_ANY_AGE = "365000d"
 
 
 def is_archive(path: str) -> bool:
@@ -21,22 +26,53 @@ def is_archive(path: str) -> bool:
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """Read an archive, or a file, folder or glob of text files, with one row per file."""
+    """Read an archive, or a file, folder or glob of text files, with one row per file.
+
+    A plain file is named by its path below the folder that was given.
+    """
     return spread(_uploads(spark.read, path))
 
 
+def scan_files(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
+    """Plain files with their ``file_bytes`` and a row per line, or else per ``whole`` file.
+
+    A scan by lines splits a file of any size over tasks; ``block`` is where a row's split starts.
+    """
+    return _plain_files(spark.read, path, whole)
+
+
+def watch_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every file that arrives, whatever its date.
+
+    For that it remembers every name. Keep the list short by delivering archives of uploads, and
+    Parquet files of many rows.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+
+
 def watch_uploads(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """Like ``read_uploads``, as a stream of what arrives in ``folder``."""
-    return _uploads(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+    return _uploads(watch_files(spark, files_per_batch), folder)
 
 
 def _uploads(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     if is_archive(path):
         return reader.schema(UPLOAD).parquet(path)
+    return _plain_files(reader, path, whole=True).drop("file_bytes", "block")
+
+
+def _plain_files(reader: DataFrameReader | DataStreamReader, path: str, whole: bool) -> DataFrame:
+    texts = reader.text(path, wholetext=whole, recursiveFileLookup=True)
+    root = re.sub(r"[^/]*[*?\[{].*", "", path) or "."
+    below_root = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{path_depth(texts.sparkSession, root)}}}/(.+)"
     file = F.col("_metadata")
-    return reader.text(path, wholetext=True).select(
+    name = F.regexp_extract(file["file_path"], below_root, 1)
+    name = F.when(name != "", name).otherwise(F.substring_index(file["file_path"], "/", -1))
+    return texts.select(
         F.xxhash64(file["file_path"], file["file_modification_time"]).alias("file_id"),
-        file["file_name"].alias("file_name"),
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         file["file_modification_time"].cast("timestamp_ntz").alias("received_at"),
         F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("body"),
+        file["file_size"].alias("file_bytes"),
+        file["file_block_start"].alias("block"),
     )

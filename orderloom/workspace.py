@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cache
 from pathlib import Path
 from weakref import WeakKeyDictionary, WeakSet
@@ -84,10 +84,7 @@ def ship_library(spark: SparkSession) -> None:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     file = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
-    file_system, path = _locate(spark, file)
-    stream = file_system.create(path, False)
-    stream.write(content.getvalue())
-    stream.close()
+    create_file(spark, file, content.getvalue())
     spark.sparkContext.addPyFile(file)
     _supplied_contexts.add(spark.sparkContext)
 
@@ -112,6 +109,32 @@ def stored_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def path_depth(spark: SparkSession, location: str) -> int:
+    """How many names lead from the root of its file system to a location."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).depth()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def read_file(spark: SparkSession, file: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def create_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, which is a single atomic step on object stores too."""
     file_system, path = _locate(spark, file)

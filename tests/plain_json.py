@@ -15,9 +15,7 @@ def _refuse(constant):
 def objects_in(text):
     """The objects of a readable text, each a tuple of its members; None for any other text."""
     try:
-        value = json.loads(
-            text or "", object_pairs_hook=tuple, parse_float=Decimal, parse_constant=_refuse
-        )
+        value = _DECODER.decode(text or "")
     except ValueError:
         return None
     objects = value if type(value) is list else [value]
@@ -25,16 +23,27 @@ def objects_in(text):
 
 
 def as_text(value):
-    """A scalar as written; a list or object as compact JSON."""
+    """Any value as it was written."""
+    if type(value) in (tuple, list):
+        return _WRITTEN[id(value)][1]
+    return value if value is None or isinstance(value, str) else json.dumps(value)
 
-    def plain(part):
-        if type(part) is tuple:
-            return "{" + ",".join(f"{plain(key)}:{plain(member)}" for key, member in part) + "}"
-        if type(part) is list:
-            return "[" + ",".join(map(plain, part)) + "]"
-        return json.dumps(float(part) if type(part) is Decimal else part, ensure_ascii=False)
 
-    return value if value is None or isinstance(value, str) else plain(value)
+def _remembering(parse):
+    def parse_and_remember(place, *arguments):
+        (text, start), (value, end) = place, parse(place, *arguments)
+        _WRITTEN[id(value)] = value, text[start - 1 : end]
+        return value, end
+
+    return parse_and_remember
+
+
+# The standard decoder in its pure Python form, noting the text of each list and object.
+_WRITTEN = {}
+_DECODER = json.JSONDecoder(object_pairs_hook=tuple, parse_float=Decimal, parse_constant=_refuse)
+_DECODER.parse_object = _remembering(_DECODER.parse_object)
+_DECODER.parse_array = _remembering(_DECODER.parse_array)
+_DECODER.scan_once = json.scanner.py_make_scanner(_DECODER)
 
 
 def typed_order(members):
@@ -75,12 +84,12 @@ def field_paths(texts):
             for key, member in members:
                 visit(key, member)
     return [
-        (path, _type_of(values), len(values) - values.count(None), values.count(None))
+        (path, type_of(values), len(values) - values.count(None), values.count(None))
         for path, values in found.items()
     ]
 
 
-def _type_of(values):
+def type_of(values):
     known = [value for value in values if value is not None]
     types = {type(value) for value in known}
     if types == {int} and all(-(2**63) <= value < 2**63 for value in known):

@@ -2,7 +2,13 @@ import csv
 import io
 import random
 
-from orderloom.sources.csv_files import parse_products, read_products, type_drift, typed_records
+from orderloom.sources.csv_files import (
+    parse_products,
+    read_csv_uploads,
+    read_products,
+    type_drift,
+    typed_records,
+)
 from tests.odd_shop import ODD_PRODUCT_FILES, ODD_SHOPPER_FILES
 from tests.support import assert_same, rows, uploads_of
 
@@ -10,7 +16,7 @@ from tests.support import assert_same, rows, uploads_of
 def test_records_written_by_python_read_back_unchanged(spark):
     rng = random.Random(2)
     written = [
-        ["".join(rng.choices('ab ,"\\é0', k=rng.randrange(5))) for _ in range(3)]
+        ["".join(rng.choices('ab ,"\\é0\r\n', k=rng.randrange(5))) for _ in range(3)]
         for _ in range(500)
     ]
     for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
@@ -46,6 +52,28 @@ def test_each_file_gets_the_narrowest_type_that_fits(spark):
 
 def test_records_are_delivered_in_the_overall_types(spark):
     uploads = uploads_of(spark, "id,name,zip\n001,Ann,\n", "id,name,zip\n4294967296,7,1.5")
-    typed = typed_records(uploads)
+    typed = typed_records(uploads).drop("_more_fields")
     assert typed.dtypes == [("id", "bigint"), ("name", "string"), ("zip", "double")]
     assert rows(typed) == [(1, "Ann", None), (4294967296, "7", 1.5)]
+
+
+def test_columns_beyond_the_typed_ones_are_delivered_in_a_map(spark):
+    typed = typed_records(uploads_of(spark, "a,b,c\n1,2,\n3,,x"), typed_fields=1)
+    assert rows(typed) == [(1, {"b": "2", "c": None}), (3, {"b": None, "c": "x"})]
+
+
+def test_a_quoted_line_break_stays_inside_its_cell(spark, tmp_path):
+    body = 'ProductID,ProductName,Category\nP1,"Desk,\n\noak",Office\nP2,24" screen,Office\n'
+    (tmp_path / "a.csv").write_text(body)
+    expected = [("P1", "Desk,\n\noak", "Office"), ("P2", '24" screen', "Office")]
+    assert rows(read_products(spark, str(tmp_path))) == expected
+    assert rows(parse_products(read_csv_uploads(spark, str(tmp_path))).drop("file_id")) == expected
+
+
+def test_plain_files_are_profiled_line_by_line_like_whole_uploads(spark, tmp_path):
+    for number, body in enumerate(ODD_SHOPPER_FILES):
+        (tmp_path / f"{number}.csv").write_bytes(body.encode())
+    pieces = read_csv_uploads(spark, str(tmp_path))
+    assert pieces.count() == 13
+    whole = type_drift(uploads_of(spark, *ODD_SHOPPER_FILES))
+    assert rows(type_drift(pieces).drop("file_id")) == rows(whole.drop("file_id"))

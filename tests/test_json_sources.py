@@ -1,7 +1,10 @@
 import json
 import random
+import re
+from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.quality.validation import with_verdict
 from orderloom.schemas import ORDER_COLUMNS
@@ -12,6 +15,8 @@ from orderloom.sources.order_json import (
     parse_orders,
     read_order_documents,
     read_order_lines,
+    read_order_texts,
+    readable_orders,
     salvaged_orders,
 )
 from orderloom.sources.queries import (
@@ -97,6 +102,13 @@ def test_numeric_ids_stay_as_written(spark):
     assert rows(parsed, "customer_id", "products") == [("10000574.0", products)]
 
 
+@pytest.mark.parametrize("written", ["-0", '{"a": 1.50}', '{"OrderID":1.5}', "[" * 50 + "]" * 50])
+def test_any_value_in_a_text_field_stays_as_written(spark, written):
+    text = f'{{"Box": {{"OrderID": 1.0}}, "OrderID": {written}, "Products": ["a", {written}, 1.0]}}'
+    parsed = parse_orders(feed_of(spark, [text]), "payload")
+    assert rows(parsed, "order_id", "products") == [(written, ["a", written, "1.0"])]
+
+
 def test_a_file_cut_off_anywhere_gives_the_orders_before_the_cut(spark):
     # A made-up document whose strings hold brackets and quotes, cut short at every place.
     members = ['{"OrderID": "A}", "Box": {"a": [1, {}]}}', '{"OrderID": "\\"],B"}', "{}"]
@@ -114,10 +126,21 @@ def test_a_file_cut_off_anywhere_gives_the_orders_before_the_cut(spark):
 
 
 def test_a_damaged_order_does_not_take_the_others_with_it(spark):
-    # Deliberately damaged texts, made up for the test.
-    damaged = '[{"OrderID": "A"}, {"OrderID" "B"}, {"OrderID": "C"}]'
-    salvaged = salvaged_orders(uploads_of(spark, damaged, ', {"OrderID": "D"}'))
-    assert rows(salvaged, "order_no", "order_id") == [(0, "A"), (2, "C")]
+    a, b, c = (json.dumps({"OrderID": name, "PriceMap": {"a": 1}}) for name in "ABC")
+    deep = '{"OrderID": "deep", "Box": ' + '[{"a": ' * 25 + "1" + "}]" * 25 + "}"
+    # Deliberately damaged texts, made up for the test, and the orders that each should give.
+    damaged = {
+        f'[{a}, {{"OrderID" "B", "Box": {{"OrderID": "inner"}}}}, {c}]': [(0, "A"), (2, "C")],
+        f'[{a}, {{"OrderID": B, "Box": [{{"OrderID": "inner"}}]}}, {c}]': [(0, "A"), (2, "C")],
+        f"[{a} {b}, {c}]": [(0, "A"), (1, "B"), (2, "C")],
+        f"[{a[:-1]}, {b}, {c}]": [(1, "B"), (2, "C")],
+        f"{a}\n{b}\nnoise\n{c}": [(0, "A"), (1, "B"), (2, "C")],
+        f"[{a}, {deep}, {c}, {b[:9]}": [(0, "A"), (1, "deep"), (2, "C")],
+        f"{a[5:]}, {b}]": [(0, "B")],
+    }
+    salvaged = salvaged_orders(uploads_of(spark, *damaged))
+    expected = [(n, *found) for n, orders in enumerate(damaged.values()) for found in orders]
+    assert rows(salvaged, "file_id", "order_no", "order_id") == expected
 
 
 def test_salvaging_the_uploaded_files_equals_closing_their_arrays(spark, medium_dir):
@@ -150,10 +173,10 @@ def test_a_narrow_inferred_schema_is_the_one_spark_infers(spark, tmp_path):
         '{\n"Tip": 1.5, "PriceMap": {"P1": 4},\n"Box": [{"ok": true}]}'
     )
     uploads = read_uploads(spark, str(tmp_path))
-    schema = inference.schema_of_profile(inference.profile_documents(uploads))
+    ours = inference.read_inferred(uploads, map_fields=()).drop("file_id", inference.MORE_FIELDS)
     native = spark.read.json(str(tmp_path), multiLine=True)
-    assert schema == native.schema
-    assert rows(inference.read_with_schema(uploads, schema)) == rows(native)
+    assert ours.schema == native.schema
+    assert rows(ours) == rows(native)
 
 
 def test_the_inferred_scan_keeps_every_filled_field(spark, small_dir):
@@ -165,24 +188,97 @@ def test_the_inferred_scan_keeps_every_filled_field(spark, small_dir):
     documents = [json.loads(body) for body in bodies if plain_json.objects_in(body)]
     written = [one for many in documents for one in (many if type(many) is list else [many])]
     scanned = scan_json_multiline_inferred(spark, small_dir)
-    read = [json.loads(record) for (record,) in rows(scanned)]
+    assert dict(scanned.dtypes)["Products"] == "array<string>"
+    read = [row.asDict() for row in scanned.drop("file_id").collect()]
     assert_same(map(outline, read), map(outline, written))
 
 
-def test_a_wide_object_is_inferred_as_a_map(spark):
-    uploads = uploads_of(
-        spark, *(json.dumps({"PriceMap": {f"P{n}": n}, "Box": {f"B{n}": [n]}}) for n in range(4))
-    )
-    schema = inference.schema_of_profile(inference.profile_documents(uploads), widest_struct=3)
-    assert schema.simpleString() == "struct<Box:map<string,string>,PriceMap:map<string,bigint>>"
-    assert ({"B2": "[2]"}, {"P2": 2}) in rows(inference.read_with_schema(uploads, schema))
-
-
-def test_a_schema_with_too_many_fields_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(inference, "MOST_FIELDS", 2)
-    profile = inference.profile_documents(uploads_of(spark, '{"a": 1, "b": 2, "c": 3}'))
-    with pytest.raises(ValueError, match="declare a schema"):
-        inference.schema_of_profile(profile)
+@pytest.mark.parametrize("products", [3, 20_000])
+def test_the_price_map_has_one_type_for_any_number_of_products(spark, products):
+    prices = {f"P{n}": n for n in range(products)}
+    orders = inference.read_inferred(uploads_of(spark, json.dumps({"PriceMap": prices})))
+    assert dict(orders.dtypes)["PriceMap"] == "map<string,bigint>"
+    assert rows(orders) == [(0, prices, None)]
+
+
+def test_the_values_of_a_map_keep_their_nested_types(spark):
+    uploads = uploads_of(spark, '{"Box": {"a": [1]}}', '{"Box": {"b": [2.5]}}')
+    assert rows(inference.read_inferred(uploads, ["Box"]), "Box") == [({"a": [1]},), ({"b": [2.5]},)]
+
+
+def test_fields_beyond_the_typed_ones_are_delivered_in_a_map(spark):
+    wide = {f"k{n}": n for n in range(12_000)}
+    uploads = uploads_of(spark, json.dumps([{"Id": 1, "Wide": wide}, {"Id": 2, "Tip": 3}]))
+    first, second = inference.read_inferred(uploads).orderBy("Id").collect()
+    assert (first.Id, json.loads(first._more_fields["Wide"])) == (1, wide)
+    assert second == (0, 2, 3, {})
+    narrow = inference.read_inferred(uploads, typed_fields=1).where("Id = 2")
+    assert rows(narrow) == [(0, 2, {"Tip": "3"})]
+
+
+def test_a_folder_of_mixed_layouts_is_read_without_being_told(spark, tmp_path):
+    (tmp_path / "day 1").mkdir()
+    log = "".join(f'{{"OrderID": "L{n}"}}\n' for n in range(50))
+    # The first and last line are damaged on purpose.
+    (tmp_path / "day 1" / "log+.json").write_text(f"{{oops\n{log}oops}}")
+    assert rows(read_order_texts(spark, str(tmp_path)).groupBy("file_name").count()) == [
+        ("day 1/log+.json", 52)
+    ]
+    (tmp_path / "indented.json").write_text('[\n{"OrderID": "A"},\n{"OrderID": "B"}\n]')
+    (tmp_path / "short.json").write_text('{"OrderID": "C"}\n[{"OrderID": "D"}]')
+    orders = readable_orders(read_order_texts(spark, str(tmp_path)), "body")
+    expected = [*"ABCD", *(f"L{n}" for n in range(50))]
+    assert sorted(order_id for (order_id,) in rows(orders, "order_id")) == sorted(expected)
+
+
+def test_a_line_wise_file_is_split_over_tasks(spark, tmp_path):
+    (tmp_path / "log.json").write_text('{"OrderID": "A"}\n' * 5000)
+    (tmp_path / "indented.json").write_text("{\n}")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        texts = read_order_texts(spark, str(tmp_path))
+        sizes = texts.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sizes.sum() == 5001
+    assert sizes.max() < 150
+
+
+def test_typed_values_agree_with_plain_python(spark, fuzzed):
+    found = []
+
+    def visit(origin, above, path, element, value):
+        if value is not None:
+            found.append((origin, above, path, element, value, plain_json.as_text(value)))
+        if type(value) is tuple:
+            for key, member in dict(reversed(value)).items():
+                visit(origin, [*above, path], f"{path}.{key}", element, member)
+        for position, member in enumerate(value) if type(value) is list else ():
+            visit(origin, [*above, path], f"{path}[]", position, member)
+
+    def expected(texts):
+        found.clear()
+        for line, text in enumerate(texts):
+            objects = plain_json.objects_in(text)
+            if objects is None and text.strip():
+                objects = [(("_corrupt_record", text),)]
+            for number, members in enumerate(objects or []):
+                for key, member in dict(reversed(members)).items():
+                    visit((line, number), [], key, None, member)
+        by_path = groupby(sorted(found, key=lambda one: one[2]), lambda one: one[2])
+        types = {path: plain_json.type_of([one[4] for one in same]) for path, same in by_path}
+        opened = {path for path, name in types.items() if name in ("struct", "array")}
+        for origin, above, path, element, value, text in found:
+            if opened.issuperset(above) and path not in opened:
+                shown = {"string": text, "bigint": value, "double": value, "boolean": value}
+                shown = {name: one if name == types[path] else None for name, one in shown.items()}
+                shown["double"] = shown["double"] and float(shown["double"])
+                yield *origin, path, element, types[path], *shown.values()
+
+    only_lists = [text for text in fuzzed if re.search(r'"Products": \[', text) and text[0] == "{"]
+    for texts in (fuzzed, only_lists):
+        values = inference.typed_values(feed_of(spark, texts).drop("received_at"), "payload")
+        assert_same(rows(values), list(expected(texts)))
 
 
 def test_line_wise_files_keep_their_good_lines(spark, tmp_path):

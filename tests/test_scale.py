@@ -4,6 +4,7 @@ import random
 import statistics
 import tempfile
 from collections import defaultdict
+from dataclasses import replace
 from itertools import product
 from unittest.mock import Mock
 
@@ -11,43 +12,29 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.catalog import with_listings
+from orderloom.operators.components import component_roots
+from orderloom.operators.flatten import order_lines
 from orderloom.operators.ordered import medians, scan_in_order
 from orderloom.operators.skew import skew_join, tiled_join
 from orderloom.plans.sales_report import DeduplicatedSalesReport, SalesReport
 from orderloom.registry import named_queries
 from orderloom.tables import read_catalog, read_orders
-from orderloom.workspace import CHECKPOINT_SETTING, materialize, scratch_folder, shared_folder
-from tests.support import assert_same, rows
+from orderloom.workspace import (
+    CHECKPOINT_SETTING,
+    exists,
+    list_names,
+    materialize,
+    release,
+    scratch_folder,
+    shared_folder,
+    write_new,
+)
+from tests.support import assert_same, catalog_of, order, orders_of, rows
 
 QUERIES = named_queries()
 
 
-@pytest.fixture
-def like_a_cluster(spark):
-    """Make small test data behave as large: no broadcasts, no merged partitions, visible skew."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame):
-        frame.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
-
-    return explain
-
-
 @pytest.fixture(scope="module")
 def skewed(spark):
     rng = random.Random(3)
@@ -71,19 +58,35 @@ def test_a_join_between_aggregates_is_split_where_a_plain_one_is_not(
     assert not is_split(lambda left, *arguments: left.join(*arguments))
 
 
+def largest_task_share(frame):
+    sizes = frame.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    return sizes.max() / sizes.sum()
+
+
+@pytest.mark.parametrize("hot_id", ["hot", None])
 @pytest.mark.parametrize("kind", [SalesReport, DeduplicatedSalesReport])
-def test_the_report_splits_a_hot_order_id(spark, medium_dir, like_a_cluster, plan_of, kind):
+def test_the_report_splits_a_hot_order_id(spark, medium_dir, like_a_cluster, kind, hot_id):
     hot = F.hash("received_at") % 3 == 0
     orders = read_orders(spark, medium_dir).withColumns(
         {
-            "order_id": F.when(hot, "hot").otherwise(F.col("order_id")),
+            "order_id": F.when(hot, F.lit(hot_id)).otherwise(F.col("order_id")),
             "products": F.array_append("products", F.md5("order_id")),
         }
     )
-    detail = kind(materialize(orders.repartition(8)), read_catalog(spark, medium_dir)).detail()
-    detail.collect()
-    steps = plan_of(detail).splitlines()
-    assert any("Join(skew=true)" in step and "order_id" in step for step in steps)
+    report = kind(materialize(orders.repartition(8)), read_catalog(spark, medium_dir))
+    detail = materialize(report.detail().withColumn("task", F.spark_partition_id()))
+    of_hot_id = detail.where(F.col("order_id").eqNullSafe(hot_id))
+    assert of_hot_id.select("task").distinct().count() >= 4
+    assert rows(detail.drop("task")) == rows(replace(report, hot_order_rows=10**9).detail())
+
+
+def test_a_much_listed_product_is_split_too(spark, like_a_cluster):
+    listings = [("a", f"name{n}", "X") for n in range(300)] + [("a", "same", None)] * 305
+    catalog = catalog_of(spark, *listings, *[("b", "Ball", "Toys")] * 2)
+    lines = order_lines(orders_of(spark, order("A", ["a", "b", "c", None])))
+    tiled = with_listings(lines, catalog, tile_rows=10)
+    assert rows(tiled) == rows(with_listings(lines, catalog, tile_rows=10**6))
+    assert largest_task_share(tiled) < 0.35
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -178,10 +181,34 @@ def test_category_totals_read_only_the_lists_and_the_map(spark, small_dir, plan_
     assert not any(column in plan for column in ("order_id", "customer_id", "product_name"))
 
 
-def test_the_deduplicated_report_shuffles_its_lines_once(spark, small_dir, plan_of):
-    detail = QUERIES["flow_dedup_detail"](spark, small_dir)
+@pytest.mark.parametrize(("name", "shuffles"), [("flow_detail", 2), ("flow_dedup_detail", 3)])
+def test_lines_are_made_once_and_shuffled_once_per_step(
+    spark, small_dir, like_a_cluster, plan_of, name, shuffles
+):
+    detail = QUERIES[name](spark, small_dir)
     detail.collect()
-    assert plan_of(detail).count("Generate posexplode") == 1
+    plan, catalog_shuffles = plan_of(detail), 1
+    assert plan.count("Generate posexplode") == 1
+    assert plan.count("Exchange") == shuffles + catalog_shuffles
+
+
+def test_the_rollup_does_not_multiply_its_lines(spark, small_dir, plan_of):
+    assert "Expand" not in plan_of(QUERIES["category_month_rollup"](spark, small_dir))
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    scratch, own = materialize(spark.range(3)), write_new(spark.range(3), f"{tmp_path}/own")
+    [file, *_] = scratch.inputFiles()
+    release(scratch, own, scratch.where("id > 0"))
+    assert not exists(spark, file)
+    assert own.count() == 3
+
+
+def test_an_iteration_keeps_only_its_last_table(spark):
+    before = set(list_names(spark, shared_folder(spark)))
+    roots = component_roots(spark.range(40).selectExpr("id", "id + 1 AS next"))
+    assert rows(roots.groupBy("root").count()) == [(0, 40)]
+    assert len(set(list_names(spark, shared_folder(spark))) - before) == 1
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
