@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,13 @@ _ARGUMENTS = {
     "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
     "job_name": {"choices": STREAM_JOBS},
     "statement": {"help": "a SELECT statement"},
-    "orders": {"help": "order JSON: a file, folder or glob, or a .parquet archive of uploads"},
+    "orders": {
+        "nargs": "+",
+        "help": "order JSON of any layout: files, folders, globs, .parquet archives or feeds",
+    },
+    "whole_files": {"action": "store_true", "help": "reject a file that is not one JSON document"},
+    "map_fields": {"nargs": "*", "help": "order fields to read as maps, not as structs"},
+    "cost_rule": {"type": pkgutil.resolve_name, "help": "module:function of price and quantity"},
     "products": {"help": "catalog CSV: a file, folder or glob, or a .parquet archive of uploads"},
     "data_dir": {"help": "folder that holds each table as <name>.parquet"},
     "order_table": {"help": "Parquet table of nested orders"},

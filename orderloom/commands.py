@@ -3,17 +3,22 @@
 A command's keyword arguments are its options; ``cli`` explains them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.defaults import FLAGGED_PRODUCT, HIGH_VALUE_THRESHOLD
+from orderloom.operators.pricing import CostRule
 from orderloom.plans.load import LoadedInputs
 from orderloom.plans.sales_report import DeduplicatedSalesReport, SalesReport
 from orderloom.quality.repair import repaired_orders
 from orderloom.quality.validation import split_feed, split_orders
 from orderloom.registry import named_queries
 from orderloom.sources.export import write_orders_json
-from orderloom.sources.uploads import read_uploads
+from orderloom.sources.inference import MAP_FIELDS
+from orderloom.sources.order_json import read_order_texts
 from orderloom.streaming import jobs
+from orderloom.warehouse.channels import ConsolidatedOrders, shop_channels
 from orderloom.warehouse.file_load import OrderFileTable
 from orderloom.warehouse.monthly_lines import MonthlyLineTable
 from orderloom.warehouse.order_revisions import CategoryLedger, OrderTable
@@ -31,35 +36,41 @@ STREAM_JOBS = {
     "customer-sessions": jobs.CustomerSessions,
 }
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class UsageError(ValueError):
     """A command lacks an option that it needs in this situation."""
 
 
-def load(spark: SparkSession, *, orders: str, products: str) -> Tables:
+def load(
+    spark: SparkSession,
+    *,
+    orders: Sequence[str],
+    products: str,
+    whole_files: bool = False,
+    map_fields: Sequence[str] = MAP_FIELDS,
+) -> Tables:
     """Load order and catalog files, inferring their schemas."""
-    return LoadedInputs(spark, orders, products).tables()
+    return LoadedInputs(spark, orders, products, whole_files, map_fields).tables()
 
 
 def report(
     spark: SparkSession,
     *,
-    orders: str,
+    orders: Sequence[str],
     products: str,
+    whole_files: bool = False,
     deduplicate: bool = False,
     threshold: int = HIGH_VALUE_THRESHOLD,
     flagged_product: str = FLAGGED_PRODUCT,
+    cost_rule: CostRule | None = None,
 ) -> Tables:
     """Build the sales report from order and catalog files."""
     kind = DeduplicatedSalesReport if deduplicate else SalesReport
-    settings = {"threshold": threshold, "flagged_product": flagged_product}
-    return kind.from_files(spark, orders, products, **settings).stored().tables()
+    settings = {"threshold": threshold, "flagged_product": flagged_product, "cost_rule": cost_rule}
+    return kind.from_files(spark, orders, products, whole_files, **settings).stored().tables()
 
 
-def sql(spark: SparkSession, statement: str, *, orders: str, products: str) -> Tables:
+def sql(spark: SparkSession, statement: str, *, orders: Sequence[str], products: str) -> Tables:
     """Run Spark SQL over the views orders, catalog and lines, and the report's tables."""
     SalesReport.from_files(spark, orders, products).create_views()
     return {"result": spark.sql(statement)}
@@ -92,13 +103,22 @@ def export(
     return {}
 
 
-def ingest(spark: SparkSession, *, orders: str, folder: str) -> Tables:
+def ingest(
+    spark: SparkSession, *, orders: Sequence[str], folder: str, whole_files: bool = False
+) -> Tables:
     """Add the order files that no earlier run has handled to a stored table."""
     table = OrderFileTable(spark, folder)
-    table.load(read_uploads(spark, orders))
+    table.load(read_order_texts(spark, orders, whole_files))
     return {"status": table.status(), "orders": table.orders()}
 
 
+def consolidate(spark: SparkSession, *, data_dir: str, folder: str) -> Tables:
+    """Store one version of each order from the loaded orders, the uploaded files and the feed."""
+    table = ConsolidatedOrders(spark, folder)
+    table.build(shop_channels(spark, data_dir))
+    return {"orders": table.orders(), "set_aside": table.set_aside()}
+
+
 def append_lines(spark: SparkSession, *, order_table: str, folder: str, load_id: str) -> Tables:
     """Add the lines of a batch of orders to a table with one folder per month."""
     MonthlyLineTable(spark, folder).load(spark.read.parquet(order_table), load_id)
@@ -157,12 +177,8 @@ def stream(
     else:
         raise UsageError(f"{job_name} needs --catalog-table")
 
-    # State that never expires outgrows the heap, so it goes to disk unless the cluster chose.
-    if not spark.sparkContext.getConf().contains(_STATE_STORE_SETTING):
-        spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
     if every:
-        job.start(job.watch(inbox), processingTime=every)
-        spark.streams.awaitAnyTermination()
+        job.start(job.watch(inbox), processingTime=every).awaitTermination()
     else:
         job.catch_up(job.watch(inbox))
     return {job_name.replace("-", "_"): job.read()} if job.has_table() else {}
@@ -177,6 +193,7 @@ COMMANDS = (
     screen_feed,
     export,
     ingest,
+    consolidate,
     append_lines,
     merge_orders,
     merge_catalog,

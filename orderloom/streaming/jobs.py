@@ -1,30 +1,31 @@
 """Streaming jobs that each keep one stored table under their own folder.
 
 Orders arrive up to weeks late and must still count, so no job uses a watermark. Where versions of
-a row compete, the table picks the winner and the stream needs no state. Small totals are added up
-in their table too. Only ``HighValueOrders`` uses Spark's state store.
+a row compete, the table picks the winner. Totals are added up in their table too, so no job keeps
+state in the memory of executors.
 """
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.defaults import HIGH_VALUE_THRESHOLD
 from orderloom.functions.dates import time_slot
-from orderloom.functions.json_text import is_blank, is_readable
+from orderloom.functions.json_text import is_blank, orders_in
 from orderloom.functions.money import order_row_cost, sum_or_zero
 from orderloom.operators.catalog import sum_by_listed_category, with_listings
 from orderloom.operators.dedup import LINE_KEY, keep_first, least
 from orderloom.operators.flatten import dated_orders, order_lines
 from orderloom.operators.pricing import with_zero_cost_unknown
+from orderloom.operators.skew import skew_join
 from orderloom.schemas import SHOP_TABLES
 from orderloom.sources.order_json import readable_orders
-from orderloom.sources.uploads import watch_uploads
+from orderloom.sources.uploads import watch_files, watch_uploads
 from orderloom.warehouse.order_revisions import OrderTable
 from orderloom.warehouse.store import KeyedTable
-from orderloom.workspace import list_names
+from orderloom.workspace import list_names, materialize, release
 
 
 class StreamJob(ABC):
@@ -42,27 +43,20 @@ class StreamJob(ABC):
 
     def watch(self, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
         """The job's input, as a stream of the Parquet files that arrive in ``inbox``."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return reader.schema(self.input_schema).parquet(inbox)
+        return watch_files(self.spark, files_per_batch).schema(self.input_schema).parquet(inbox)
 
-    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start processing ``stream``, with a trigger such as ``processingTime="1 minute"``."""
-        return [
-            (writer.trigger(**trigger) if trigger else writer)
-            .option("checkpointLocation", f"{self.folder}/progress/{name}")
-            .start()
-            for name, writer in self._writers(stream).items()
-        ]
+        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived so far, and stop."""
-        queries = self.start(stream, availableNow=True)
+        query = self.start(stream, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
     def has_table(self) -> bool:
         """Whether any input has reached the job yet."""
@@ -73,8 +67,8 @@ class StreamJob(ABC):
         """The job's table as of its last finished batch."""
 
     @abstractmethod
-    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's sinks, by the name under which each saves its progress."""
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's sink."""
 
 
 class PricedLines(StreamJob):
@@ -91,11 +85,11 @@ class PricedLines(StreamJob):
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.table_path)
 
-    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         lines = with_listings(order_lines(readable_orders(stream, "body")), self._catalog).select(
             "file_id", "order_id", "pos", "product", "category", "quantity", "price", "total_cost"
         )
-        return {"lines": lines.writeStream.format("parquet").option("path", self.table_path)}
+        return lines.writeStream.format("parquet").option("path", self.table_path)
 
 
 class RunningTotals(StreamJob):
@@ -107,7 +101,7 @@ class RunningTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, key: str):
         super().__init__(spark, folder)
         self._key = key
-        self._table = KeyedTable(spark, self.table_path, [key])
+        self._table = KeyedTable(spark, self.table_path, [key], partitions=1)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -116,8 +110,8 @@ class RunningTotals(StreamJob):
     def _sums(self, orders: DataFrame) -> DataFrame:
         """One batch as a row per key, in which all other columns can be added up."""
 
-    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"totals": stream.writeStream.foreachBatch(self._add)}
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._add)
 
     def _add(self, orders: DataFrame, batch_id: int) -> None:
         if self._table.log.has(str(batch_id)):
@@ -175,11 +169,11 @@ class FirstLines(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read().drop("pos")
 
-    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         lines = with_zero_cost_unknown(order_lines(stream)).select(
             *LINE_KEY, "received_at", "pos", "quantity", "price", "total_cost"
         )
-        return {"lines": lines.writeStream.foreachBatch(self._merge)}
+        return lines.writeStream.foreachBatch(self._merge)
 
     def _merge(self, lines: DataFrame, _batch_id: int) -> None:
         self._table.upsert(keep_first(lines, LINE_KEY, self._earliest))
@@ -197,52 +191,76 @@ class CurrentOrders(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"orders": stream.writeStream.foreachBatch(lambda rows, _: self._table.merge(rows))}
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(lambda rows, _: self._table.merge(rows))
 
 
 class HighValueOrders(StreamJob):
     """Keeps the orders above a threshold from the raw feed, in which a line counts once.
 
-    An order leaves the list when a return takes it back under the threshold. Unreadable lines go
-    to ``folder/unreadable``. The state holds an entry per line and per order, so run this job with
-    the RocksDB state store, as the command line does.
+    An order leaves the list when a return takes it back under the threshold. The table in
+    ``folder/lines`` has every line seen so far, with what it adds to each order or else with its
+    unreadable payload. A batch looks at those of its own range of line ids, and parses new ones.
     """
 
     input_schema = SHOP_TABLES["order_feed"]
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int = HIGH_VALUE_THRESHOLD):
         super().__init__(spark, folder)
-        self._unreadable_path = f"{folder}/unreadable"
-        self._table = KeyedTable(
-            spark, self.table_path, keys=["order_id"], present=F.col("order_total") > threshold
-        )
+        self._threshold = threshold
+        self._lines = KeyedTable(spark, f"{folder}/lines", keys=["line_id"])
+        self._totals = KeyedTable(spark, self.table_path, keys=["order_id"])
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._totals.read().where(F.col("order_total") > self._threshold)
 
     def unreadable(self) -> DataFrame:
         """The feed lines that were set aside."""
-        return self.spark.read.parquet(self._unreadable_path).distinct()
+        lines = self._lines.read().where(F.col("payload").isNotNull())
+        return lines.select("line_id", "received_at", "payload")
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._add)
+
+    def _add(self, feed: DataFrame, batch_id: int) -> None:
+        """Record the new lines, then book them; a replay skips whichever step has finished."""
+        label = str(batch_id)
+        in_range = _range_of(feed, "line_id")
+        if not self._lines.log.has(label):
+            fresh = keep_first(feed, ["line_id"], least("received_at"))
+            if self._lines.exists():
+                fresh = fresh.join(self._lines.read().where(in_range), "line_id", "left_anti")
+            self._lines.upsert(self._parsed(fresh).withColumn("batch", F.lit(label)), label)
+        if not self._totals.log.has(label):
+            self._book(self._lines.read().where(in_range & (F.col("batch") == label)), label)
+
+    @staticmethod
+    def _parsed(feed: DataFrame) -> DataFrame:
+        payload, orders = F.col("payload"), F.col("orders")
+
+        def amount(order: Column) -> Column:
+            cost = order_row_cost(order["Products"], order["Quantities"], order["PriceMap"])
+            return F.struct(order["OrderID"].alias("order_id"), cost.alias("order_total"))
+
+        return feed.withColumn("orders", orders_in(payload)).select(
+            "line_id",
+            "received_at",
+            F.transform(orders, amount).alias("amounts"),
+            F.when(orders.isNull() & ~is_blank(payload), payload).alias("payload"),
+        )
 
-    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        totals = (
-            readable_orders(stream.dropDuplicates(["line_id"]), "payload")
-            .where(F.col("order_id").isNotNull())
-            .groupBy("order_id")
-            .agg(
-                F.sum(order_row_cost()).alias("order_total"),
-                F.max("received_at").alias("last_received"),
-            )
+    def _book(self, lines: DataFrame, label: str) -> None:
+        amounts = lines.select(F.inline("amounts"), F.col("received_at").alias("last_received"))
+        summands = added = materialize(amounts.where(F.col("order_id").isNotNull()))
+        if self._totals.exists():
+            stored = self._totals.read().where(_range_of(added, "order_id"))
+            touched = added.select("order_id").distinct()
+            summands = added.unionByName(skew_join(stored, touched, "order_id", "left_semi"))
+        totals = summands.groupBy("order_id").agg(
+            F.sum("order_total").alias("order_total"), F.max("last_received").alias("last_received")
         )
-        # Each batch emits the new totals of the orders it touched, and so does its replay.
-        updates = totals.writeStream.outputMode("update")
-        payload = F.col("payload")
-        rejects = stream.where(~is_blank(payload) & ~is_readable(payload)).writeStream
-        return {
-            "totals": updates.foreachBatch(lambda rows, _: self._table.upsert(rows)),
-            "unreadable": rejects.format("parquet").option("path", self._unreadable_path),
-        }
+        self._totals.upsert(totals, label)
+        release(added)
 
 
 class CustomerSessions(StreamJob):
@@ -266,9 +284,9 @@ class CustomerSessions(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         known = stream.where(F.col("customer_id").isNotNull())
-        return {"sessions": known.writeStream.foreachBatch(self._add)}
+        return known.writeStream.foreachBatch(self._add)
 
     def _add(self, orders: DataFrame, batch_id: int) -> None:
         if self._table.log.has(str(batch_id)):
@@ -327,3 +345,8 @@ class CustomerSessions(StreamJob):
             F.when(start == F.col("opened"), F.col("row_count")).otherwise(0).alias("row_count"),
             "session_total",
         )
+
+
+def _range_of(rows: DataFrame, column: str) -> Column:
+    """The span of a batch's ids as a filter. Ids mostly rise, so scans can skip older files."""
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())

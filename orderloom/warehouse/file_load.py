@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from orderloom.functions.json_text import orders_in
 from orderloom.operators.dedup import keep_first
 from orderloom.operators.skew import skew_join
+from orderloom.schemas import ORDER, UPLOAD
 from orderloom.sources.order_json import order_columns
-from orderloom.warehouse.store import CommitLog
-from orderloom.workspace import materialize
+from orderloom.warehouse.commits import CommitLog
+from orderloom.workspace import materialize, release
+
+_PARTS = {
+    "orders": f"file_id bigint, file_name string, {ORDER}",
+    "ledger": "file_id bigint, file_name string, received_at timestamp_ntz, readable boolean",
+    "unreadable": UPLOAD,
+}
 
 
 class OrderFileTable:
@@ -23,26 +30,31 @@ class OrderFileTable:
         self._log = CommitLog(spark, path)
 
     def load(self, uploads: DataFrame) -> bool:
-        """Load the uploads that no earlier run has handled, and tell whether there were any."""
-        if self._log.commits():
+        """Load the uploads that no earlier run has handled, and tell whether there were any.
+
+        An upload may come as one row, or as a row per line from ``read_order_texts``. It is then
+        readable if most of its lines are, and only its other lines are set aside.
+        """
+        if self._log.latest():
             uploads = self._unhandled(uploads)
             if uploads is None:
                 return False
         readable = F.isnotnull("orders")
-        parsed = materialize(
-            uploads.withColumn("orders", orders_in(F.col("body"))).withColumns(
-                {"readable": readable, "body": F.when(~readable, F.col("body"))}
-            )
-        )
+        parsed = uploads.withColumn("orders", orders_in(F.col("body")))
+        parsed = materialize(parsed.withColumn("body", F.when(~readable, F.col("body"))))
         orders = parsed.withColumn("order", F.explode("orders"))
         parts = {
             "orders": orders.select("file_id", "file_name", *order_columns(F.col("order"))),
-            "ledger": parsed.drop("orders", "body"),
-            "unreadable": parsed.where("NOT readable").drop("orders", "readable"),
+            "ledger": parsed.groupBy("file_id", "file_name").agg(
+                F.max("received_at").alias("received_at"),
+                (2 * F.count_if(readable) > F.count("*")).alias("readable"),
+            ),
+            "unreadable": parsed.where(~readable).drop("orders"),
         }
-        with self._log.commit("load") as name:
+        with self._log.commit() as commit:
             for part, rows in parts.items():
-                rows.write.parquet(f"{self._log.path}/{part}/{name}")
+                rows.write.parquet(f"{self._log.path}/{part}/commit={commit.name}")
+        release(parsed)
         return True
 
     def orders(self) -> DataFrame:
@@ -56,7 +68,7 @@ class OrderFileTable:
         return self._read("ledger")
 
     def unreadable(self) -> DataFrame:
-        """The uploads that were set aside, with their bodies."""
+        """The uploads and lines that were set aside, with their texts."""
         return self._read("unreadable")
 
     def status(self) -> DataFrame:
@@ -80,5 +92,4 @@ class OrderFileTable:
         return uploads.where(F.col("file_id") >= least_id).join(ids, "file_id", "left_semi")
 
     def _read(self, part: str) -> DataFrame:
-        folders = [f"{self._log.path}/{part}/{commit.name}" for commit in self._log.commits()]
-        return self._log.spark.read.parquet(*folders)
+        return self._log.read_appended(f"{self._log.path}/{part}", _PARTS[part])

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_text, strict_date
 from orderloom.operators.flatten import order_lines
-from orderloom.warehouse.store import CommitLog
+from orderloom.warehouse.commits import CommitLog
 
 UNKNOWN_MONTH = "unknown"
 
 _STORED_LINE = (
     "order_id string, customer_id string, order_date string, received_at timestamp_ntz, pos int, "
     "product string, quantity int, price int, total_cost bigint, load_id string, "
-    "order_month string, commit string"
+    "order_month string"
 )
 
 
@@ -36,15 +36,13 @@ class MonthlyLineTable:
         month = F.coalesce(month_text(strict_date("order_date")), F.lit(UNKNOWN_MONTH))
         # Rebalancing gathers a month into few files, yet splits a busy month over many tasks.
         by_month = orders.withColumn("order_month", month).hint("rebalance", "order_month")
-        with self._log.commit("load", load_id) as name:
+        with self._log.commit(load_id) as commit:
             lines = order_lines(by_month).withColumns(
-                {"load_id": F.lit(load_id), "commit": F.lit(name)}
+                {"load_id": F.lit(load_id), "commit": F.lit(commit.name)}
             )
             lines.write.partitionBy("order_month", "commit").mode("append").parquet(self._log.path)
         return True
 
     def read(self) -> DataFrame:
         """The lines of all finished loads. A filter on ``order_month`` skips other folders."""
-        finished = [commit.name for commit in self._log.commits()]
-        lines = self._log.spark.read.schema(_STORED_LINE).parquet(self._log.path)
-        return lines.where(F.col("commit").isin(finished)).drop("commit")
+        return self._log.read_appended(self._log.path, _STORED_LINE)

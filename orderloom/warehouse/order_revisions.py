@@ -41,7 +41,7 @@ class CategoryLedger:
     def __init__(self, path: str, orders: DataFrame, catalog: DataFrame):
         self._orders = orders
         self._catalog = catalog
-        self._totals = KeyedTable(orders.sparkSession, f"{path}/totals", keys=["category"])
+        self._totals = KeyedTable(orders.sparkSession, f"{path}/totals", ["category"], partitions=1)
         self._revised = OrderTable(orders.sparkSession, f"{path}/revised_orders")
 
     def publish(self) -> None:

@@ -9,6 +9,7 @@ from orderloom.functions.dates import start_of
 from orderloom.functions.money import order_row_cost
 from orderloom.functions.nested import size_or_zero
 from orderloom.tables import read_catalog, read_orders, read_table, read_texts
+from orderloom.warehouse.channels import ConsolidatedOrders, shop_channels
 from orderloom.warehouse.file_load import OrderFileTable
 from orderloom.warehouse.monthly_lines import MonthlyLineTable
 from orderloom.warehouse.order_revisions import CategoryLedger, OrderTable, line_changes
@@ -62,6 +63,14 @@ def upsert_order_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consolidate_order_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of each order's last version among loaded orders, files and the feed."""
+    table = ConsolidatedOrders(spark, scratch_folder(spark, "all-orders"))
+    table.build(shop_channels(spark, data_dir))
+    header = ("order_id", "channel", "received_at", "customer_id", "order_date")
+    return table.orders().select(*header, "line_count", "order_total", "version_count")
+
+
 def restate_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published category totals corrected for revised orders, with both sides of the change."""
     folder = scratch_folder(spark, "category-ledger")

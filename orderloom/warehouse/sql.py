@@ -1,6 +1,6 @@
 """What the queries of this package return, stated as DuckDB SQL."""
 
-from orderloom.sources.sql import objects_in
+from orderloom.sources.sql import objects_in, orders_in
 from orderloom.sql_fragments import (
     CATEGORIZED_LINES,
     LINES,
@@ -99,3 +99,21 @@ ASOF LEFT JOIN {_COUNTED_REVISIONS} past
     ON product = past.product_id AND received_at >= past.revised_at
 LEFT JOIN {_LATEST_PRODUCTS} latest ON product = latest.product_id
 GROUP BY ALL"""
+
+_CHANNELS = {
+    "loaded": "nested_orders",
+    "file": orders_in("order_files", "body"),
+    "feed": orders_in("order_feed", "payload"),
+}
+_VERSIONS = " UNION ALL ".join(
+    f"""
+    SELECT order_id, '{channel}' AS channel, received_at, customer_id, order_date,
+        coalesce(len(products), 0) AS line_count, {ROW_COST} AS order_total FROM {orders}"""
+    for channel, orders in _CHANNELS.items()
+)
+
+CONSOLIDATE_ORDER_CHANNELS = f"""
+SELECT *, count(*) OVER (PARTITION BY order_id) AS version_count
+FROM ({_VERSIONS}) WHERE order_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC, order_total DESC,
+    line_count DESC, customer_id DESC, order_date DESC, channel DESC) = 1"""

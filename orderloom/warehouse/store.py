@@ -1,76 +1,65 @@
-"""All-or-nothing writes to plain Parquet folders.
+"""A Parquet table that takes upserts at a cost in proportion to their rows, not to its own."""
 
-A write goes to a folder of its own and counts only once an empty marker file names it. Nothing is
-renamed, overwritten or deleted, so a stopped job leaves the table as it was, on object stores too.
-A table takes one writer at a time.
-"""
-
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.operators.dedup import keep_first
 from orderloom.operators.skew import skew_join
-from orderloom.workspace import create_marker, list_names
-
+from orderloom.warehouse.commits import CommitLog
 
-class Commit(NamedTuple):
-    """One finished write. Names sort in the order of writing."""
+# A partition is rewritten once it has this many changed rows for each row of its snapshot.
+_CHANGED_SHARE = 0.25
+# An upsert rewrites one such partition, and further ones up to this many times its own rows.
+_REWRITE_FACTOR = 10
 
-    name: str
-    kind: str
-    label: str
+_Kind = Literal["initial", "merged", "changes"]
 
-    @property
-    def number(self) -> int:
-        """The write's place in the log, from 0."""
-        return int(self.name.split("-")[0])
 
+@dataclass
+class _Folder:
+    """Rows written together, with the number of those that still count in each partition."""
 
-class CommitLog:
-    """The markers of the finished writes under ``path``."""
+    path: str
+    kind: _Kind
+    rows: dict[str, int]
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
 
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        markers = list_names(self.spark, f"{self.path}/_commits")
-        return [Commit(*map(unquote, marker.split(".", 2))) for marker in markers]
+@dataclass
+class _State:
+    """What a table consists of. ``folded`` has the write that last rewrote each partition."""
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished, so that repeating it can be skipped."""
-        return any(commit.label == label for commit in self.commits())
+    schema: dict
+    folded: list[int]
+    folders: list[_Folder]
 
-    @contextmanager
-    def commit(self, kind: str, label: str = "") -> Iterator[str]:
-        """Yield a fresh name to write under, and mark it as finished unless the block fails."""
-        number = max((commit.number + 1 for commit in self.commits()), default=0)
-        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        yield name
-        create_marker(self.spark, self.marker_of(Commit(name, kind, label)))
+    def of_kind(self, *kinds: _Kind) -> list[_Folder]:
+        return [folder for folder in self.folders if folder.kind in kinds]
 
-    def marker_of(self, commit: Commit) -> str:
-        """The path of the file that marks ``commit`` as finished."""
-        return f"{self.path}/_commits/{commit.name}.{commit.kind}.{quote(commit.label, safe='')}"
+    def rows_by_partition(self, *kinds: _Kind) -> Counter:
+        rows = Counter()
+        for folder in self.of_kind(*kinds):
+            rows.update(folder.rows)
+        return rows
 
 
 class KeyedTable:
     """A stored table whose rows are replaced by key: a snapshot, and the changes made since.
 
-    An upsert writes only its own rows, and reading applies them to the snapshot. After
-    ``most_changes`` upserts both are folded into a new snapshot.
+    An upsert writes only its own rows, and reading applies them to the snapshot. The snapshot is
+    partitioned by the hash of the key, and a partition is rewritten only when its changes have
+    grown large beside it. Beyond ``most_changes`` folders of changes, the small ones are combined.
 
     Args:
         keys: The columns that identify a row; nulls count as equal.
-        precedence: Which version of a key wins. If it is empty or tied, the later write does.
+        precedence: Which upserted version of a key wins. If empty or tied, the later write does.
         present: Winning rows that fail this condition count as removed.
+        partitions: How many a new table gets; by default, as many as a shuffle has.
     """
 
     def __init__(
@@ -80,6 +69,7 @@ class KeyedTable:
         keys: Sequence[str],
         precedence: Sequence[Column] = (),
         present: Column | None = None,
+        partitions: int | None = None,
         most_changes: int = 32,
     ):
         self.spark = spark
@@ -88,68 +78,154 @@ class KeyedTable:
         self._keys = keys
         self._precedence = precedence
         self._present = F.lit(True) if present is None else present
+        self._partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._most_changes = most_changes
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.log.commits())
+        return self.log.latest() is not None
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the whole table. A key may repeat here, until an upsert replaces it."""
-        self._write(rows, "snapshot", label)
+        """Make ``rows`` the whole table. A key may repeat here, until any upsert replaces it."""
+        self._create(rows, "initial", label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Merge ``rows``, which hold each key once, into the table; create it if need be."""
-        self._write(rows, "changes" if self.exists() else "snapshot", label)
-        if len(self.live_folders()) > self._most_changes:
-            self.compact()
+        if not self.exists():
+            self._create(rows, "merged", label)
+            return
+        state = self._state()
+        with self.log.commit(label) as commit:
+            stamped = self._stamped(rows, "merged", len(state.folded), commit.number)
+            changes = self._write_changes(stamped, f"{commit.name}/changes")
+            state.folders.append(changes)
+            commit.state = asdict(state)
+        due = _due_partitions(state, _REWRITE_FACTOR * sum(changes.rows.values()))
+        if due or len(state.of_kind("changes")) > self._most_changes:
+            self._tidy(state, due, label)
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, which is faster to read."""
-        # The last label is handed on, so a repeated batch is still known once its marker expires.
-        self.replace(self.read(), self.log.commits()[-1].label)
+        """Fold all changes into their partitions, which is faster to read."""
+        state = self._state()
+        self._tidy(state, state.rows_by_partition("changes"), self.log.current().label)
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not alter the DataFrame."""
-        snapshot_folder, *change_folders = self.live_folders()
-        reader = self.spark.read.option("basePath", self.path)
-        rows = reader.parquet(snapshot_folder)
-        if change_folders:
-            rows = self._apply(rows, reader.schema(rows.schema).parquet(*change_folders))
-        return rows.where(self._present).drop("commit")
+        current = self._current(self._state()).where(self._present)
+        return current.drop("_kind", "_partition", "_commit")
 
     def live_folders(self) -> list[str]:
-        """The folders of the latest snapshot and of the changes since."""
-        _, live = self._expired_and_live()
-        return [self._folder(commit.name) for commit in live]
+        """The folders that the table consists of now."""
+        return [f"{self.path}/{folder.path}" for folder in self._state().folders]
 
     def expired_paths(self) -> list[str]:
-        """The folders and markers that a retention job may remove once their readers are done."""
-        expired, _ = self._expired_and_live()
-        folders = [self._folder(commit.name) for commit in expired]
-        return folders + [self.log.marker_of(commit) for commit in expired]
-
-    def _expired_and_live(self) -> tuple[list[Commit], list[Commit]]:
-        commits = self.log.commits()
-        if not commits:
-            raise FileNotFoundError(f"No table has been written at {self.path}.")
-        start = max(i for i, commit in enumerate(commits) if commit.kind == "snapshot")
-        return commits[:start], commits[start:]
-
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/commit={name}"
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        with self.log.commit(kind, label) as name:
-            rows.write.parquet(self._folder(name))
-
-    def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        changed_keys = changes.select(*self._keys)
-
-        def snapshot_rows(how: str) -> DataFrame:
-            return skew_join(snapshot, changed_keys, self._keys, how, nulls_match=True)
-
+        """The folders and log files that a retention job may remove once their readers are done."""
+        _, *earlier = self.log.history()
+        used = {f"{self.path}/{one['path']}" for past in earlier for one in past.state["folders"]}
+        log_files = [file for past in earlier for file in self.log.files_of(past)]
+        return sorted(used - set(self.live_folders())) + log_files
+
+    def _state(self) -> _State:
+        state = self.log.current().state
+        folders = [_Folder(**folder) for folder in state["folders"]]
+        return _State(state["schema"], state["folded"], folders)
+
+    def _current(self, state: _State) -> DataFrame:
+        """Each file of the snapshot is scanned once: it either yields to changes or competes."""
+        if not state.of_kind("changes"):
+            return self._scan(state, state.folders)
+        changes = self._unfolded(state, state.of_kind("changes"))
+        yielding, rivals = state.of_kind("initial", "merged"), changes
         if self._precedence:
-            changes = changes.unionByName(snapshot_rows("left_semi"))
-        winners = keep_first(changes, self._keys, [*self._precedence, F.desc("commit")])
-        return snapshot_rows("left_anti").unionByName(winners)
+            yielding = state.of_kind("initial")
+            rivals = changes.unionByName(self._scan(state, state.of_kind("merged")))
+        winners = keep_first(rivals, self._keys, [*self._precedence, F.desc("_commit")])
+        snapshot, changed = self._scan(state, yielding), changes.select(*self._keys)
+        kept = skew_join(snapshot, changed, self._keys, "left_anti", nulls_match=True)
+        return kept.unionByName(winners)
+
+    def _unfolded(self, state: _State, changes: list[_Folder]) -> DataFrame:
+        folded = F.from_json(F.lit(str(state.folded)), "array<bigint>")[F.col("_partition")]
+        return self._scan(state, changes).where(F.col("_commit") > folded)
+
+    def _scan(self, state: _State, folders: list[_Folder]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(state.schema))
+        rows = reader.parquet(*(f"{self.path}/{folder.path}" for folder in folders))
+        return rows if folders else rows.limit(0)
+
+    def _stamped(self, rows: DataFrame, kind: _Kind, partitions: int, number: int) -> DataFrame:
+        partition = F.pmod(F.xxhash64(*self._keys), partitions).cast("int")
+        return rows.withColumns(
+            {"_kind": F.lit(kind), "_partition": partition, "_commit": F.lit(number).cast("bigint")}
+        )
+
+    def _create(self, rows: DataFrame, kind: _Kind, label: str) -> None:
+        with self.log.commit(label) as commit:
+            stamped = self._stamped(rows, kind, self._partitions, commit.number)
+            folders = self._write_snapshot(stamped, commit.name)
+            folded = [commit.number] * self._partitions
+            commit.state = asdict(_State(stamped.schema.jsonValue(), folded, folders))
+
+    def _tidy(self, state: _State, partitions: Collection[str], last_label: str) -> None:
+        # The last label is handed on, so a repeated batch is still known once its marker expires.
+        with self.log.commit(last_label) as commit:
+            self._rewrite(state, partitions, commit.name, commit.number)
+            if len(state.of_kind("changes")) > self._most_changes:
+                self._combine_changes(state, f"{commit.name}/changes")
+            commit.state = asdict(state)
+
+    def _rewrite(self, state: _State, partitions: Collection[str], name: str, number: int) -> None:
+        """Fold the changes of some partitions into new snapshots of these."""
+        touched = [one for one in state.folders if not one.rows.keys().isdisjoint(partitions)]
+        if touched:
+            rows = self._current(_State(state.schema, state.folded, touched))
+            rows = rows.where(F.col("_partition").isin([*map(int, partitions)]))
+            # Where versions compete, a removal must stay to beat an older one that comes late.
+            rows = rows if self._precedence else rows.where(self._present)
+            state.folders += self._write_snapshot(rows, name)
+        for partition in partitions:
+            state.folded[int(partition)] = number
+        for folder in touched:
+            folder.rows = {part: n for part, n in folder.rows.items() if part not in partitions}
+        state.folders = [folder for folder in state.folders if folder.rows]
+
+    def _combine_changes(self, state: _State, path: str) -> None:
+        """Combine the newest changes, back to a folder that is larger than all after it."""
+        small, rows = [], 0
+        for folder in reversed(state.of_kind("changes")):
+            if len(small) >= 2 and sum(folder.rows.values()) > rows:
+                break
+            small.append(folder)
+            rows += sum(folder.rows.values())
+        combined = self._write_changes(self._unfolded(state, small), path)
+        state.folders = [*(folder for folder in state.folders if folder not in small), combined]
+
+    def _write_changes(self, rows: DataFrame, path: str) -> _Folder:
+        rows.write.parquet(f"{self.path}/{path}")
+        return _Folder(path, "changes", {str(part): n for part, _, n in self._count_rows(path)})
+
+    def _write_snapshot(self, rows: DataFrame, name: str) -> list[_Folder]:
+        path, part = f"{name}/snapshot", F.concat_ws("-", "_partition", "_kind")
+        dealt = rows.withColumn("table_part", part).hint("rebalance", "table_part")
+        dealt.write.parquet(f"{self.path}/{path}", partitionBy="table_part")
+        return [
+            _Folder(f"{path}/table_part={partition}-{kind}", kind, {str(partition): count})
+            for partition, kind, count in self._count_rows(path)
+        ]
+
+    def _count_rows(self, path: str) -> list[tuple[int, _Kind, int]]:
+        """At most two rows for each of the table's partitions."""
+        rows = self.spark.read.schema("_partition int, _kind string").parquet(f"{self.path}/{path}")
+        return sorted(rows.groupBy("_partition", "_kind").count().collect())
+
+
+def _due_partitions(state: _State, row_budget: int) -> set[str]:
+    """The partitions with the greatest share of changes, as far as the budget goes."""
+    stored = state.rows_by_partition("initial", "merged")
+    changed, due = state.rows_by_partition("changes"), set()
+    for partition in sorted(changed, key=lambda part: stored[part] / changed[part]):
+        row_budget -= stored[partition] + changed[partition]
+        if changed[partition] < _CHANGED_SHARE * stored[partition] or due and row_budget < 0:
+            break
+        due.add(partition)
+    return due

@@ -92,6 +92,6 @@ def stopped_at_commit(after=False):
             create_marker(spark, file)
         raise RuntimeError("stopped for the test")
 
-    with patch("orderloom.warehouse.store.create_marker", die):
+    with patch("orderloom.warehouse.commits.create_marker", die):
         with pytest.raises(Exception, match="stopped for the test"):
             yield

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from orderloom.cli import main
+from orderloom.operators.flatten import order_lines
 from orderloom.sources.export import read_orders_json
 from orderloom.streaming.sql import STREAM_CATEGORY_TOTALS, STREAM_HIGH_VALUE_ORDERS
 from orderloom.tables import read_orders, read_table, table_path
@@ -26,14 +27,13 @@ def run(spark, odd_dir, tmp_path, tmp_path_factory):
         main([*words, *options, f"--folder={tmp_path}/job", f"--output={output}"])
         return {table.name: spark.read.parquet(str(table)) for table in output.iterdir()}
 
-    yield run_command
-    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    return run_command
 
 
 @pytest.mark.parametrize(
     ("command", "tables", "delivered", "statement"),
     [
-        ("ingest", {"orders": "order_files"}, "status", sql.INCREMENTAL_FILE_LOAD),
+        ("ingest --whole-files", {"orders": "order_files"}, "status", sql.INCREMENTAL_FILE_LOAD),
         (
             "merge-orders",
             {"order_table": "nested_orders", "revision_table": "order_revisions"},
@@ -62,7 +62,7 @@ def run(spark, odd_dir, tmp_path, tmp_path_factory):
 def test_a_second_run_changes_nothing(run, odd_dir, command, tables, delivered, statement):
     expected = run_sql(odd_dir, statement)
     for _ in range(2):
-        stored = run(command, **tables)[delivered]
+        stored = run(*command.split(), **tables)[delivered]
         assert_same(rows(stored, *expected.schema.names), records(expected))
 
 
@@ -126,3 +126,32 @@ def test_ingesting_plain_files_replaces_a_rewritten_one(run, tmp_path):
         stored = run("ingest", f"--orders={inbox}")
     assert rows(stored["orders"], "order_id") == [("kept",), ("new",)]
     assert rows(stored["status"], "upload_count") == [(1,), (2,)]
+
+
+def test_ingesting_tells_folders_apart_and_reads_line_wise_files(run, tmp_path):
+    # The second file has a damaged line, made up for the test.
+    for day, text in (("day1", '{\n"OrderID": "A"}'), ("day2", '{"OrderID": "B"}\n{"Or\n[{}]')):
+        (tmp_path / "inbox" / day).mkdir(parents=True)
+        (tmp_path / "inbox" / day / "orders.json").write_text(text)
+        stored = run("ingest", f"--orders={tmp_path}/inbox/*/orders.json")
+    assert rows(stored["orders"], "file_name", "order_id") == [
+        ("day1/orders.json", "A"),
+        ("day2/orders.json", "B"),
+        ("day2/orders.json", None),
+    ]
+
+
+def test_consolidating_twice_doubles_nothing(run, odd_dir):
+    expected = run_sql(odd_dir, sql.CONSOLIDATE_ORDER_CHANNELS)
+    first, second = (run("consolidate", f"--data-dir={odd_dir}") for _ in range(2))
+    assert_same(rows(second["orders"], *expected.schema.names), records(expected))
+    assert rows(first["set_aside"]) == rows(second["set_aside"])
+    assert rows(second["set_aside"].select("channel", "reason").distinct()) == [
+        ("feed", "no_order_id"),
+        ("feed", "unreadable"),
+        ("file", "no_order_id"),
+        ("file", "unreadable"),
+        ("loaded", "no_order_id"),
+    ]
+    lines = order_lines(second["orders"]).count()
+    assert lines == sum(expected["line_count"].to_pylist())

@@ -1,6 +1,7 @@
 """The load job and the two sales reports, from plain files as a user runs them."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,7 +12,8 @@ from orderloom.plans.load import LoadedInputs
 from orderloom.plans.queries import load_and_describe_inputs
 from orderloom.plans.sales_report import DeduplicatedSalesReport, SalesReport
 from orderloom.schemas import ORDER_JSON
-from orderloom.tables import read_table
+from orderloom.sources.export import LAYOUTS
+from orderloom.tables import read_catalog, read_orders, read_table
 from tests import plain_json
 from tests.support import assert_same, catalog_of, order, orders_of, rows
 
@@ -118,13 +120,80 @@ def test_a_cost_rule_can_be_called_from_sql(spark, sample_paths):
 
 def test_the_load_job_delivers_what_spark_would_infer(spark, sample_paths):
     orders_path, products_path = sample_paths
-    loaded = LoadedInputs(spark, orders_path, products_path)
+    loaded = LoadedInputs(spark, orders_path, products_path, map_fields=())
     for ours, native in (
         (loaded.orders(), spark.read.json(orders_path, multiLine=True)),
         (loaded.products(), spark.read.options(header=True, inferSchema=True).csv(products_path)),
     ):
-        assert ours.dtypes == native.dtypes
-        assert rows(ours) == rows(native)
+        assert ours.drop("file_id", "_more_fields").dtypes == native.dtypes
+        assert rows(ours, *native.columns) == rows(native)
+
+
+def test_the_load_job_infers_a_schema_from_every_line(spark, sample_paths, tmp_path):
+    (tmp_path / "log.json").write_text('{"Tip": 1}\n[{"Tip": 2.5}, {"PriceMap": {"a": 3}}]\n')
+    orders = LoadedInputs(spark, str(tmp_path), sample_paths[1]).orders()
+    assert_same(rows(orders, "PriceMap", "Tip"), [(None, 1.0), (None, 2.5), ({"a": 3}, None)])
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_report_on_an_export_equals_the_report_on_its_table(spark, odd_dir, tmp_path, layout):
+    orders, products, output = (f"{tmp_path}/{name}" for name in ("orders", "products", "output"))
+    source = f"--order-table={odd_dir}/nested_orders.parquet"
+    main(["export", source, f"--layout={layout}", f"--folder={orders}"])
+    # CSV cannot tell an empty text from a null, so this catalog has none.
+    catalog = read_catalog(spark, odd_dir).replace("", "blank")
+    catalog.toDF("ProductID", "ProductName", "Category").write.csv(
+        products, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    main(["report", f"--orders={orders}", f"--products={products}", f"--output={output}"])
+    expected = SalesReport(read_orders(spark, odd_dir), catalog).category_totals()
+    assert rows(spark.read.parquet(f"{output}/category_totals")) == rows(expected)
+    assert spark.read.parquet(f"{output}/rejected").isEmpty()
+
+
+def test_the_report_accounts_for_what_it_cannot_read(spark, sample_paths, tmp_path):
+    # Damaged files, made up for the test.
+    (tmp_path / "log.json").write_text('{"OrderID": "A"}\n{"Order\n\n')
+    (tmp_path / "cut.json").write_text('[\n{"OrderID": "B",')
+
+    def rejected(whole_files):
+        report = SalesReport.from_files(spark, str(tmp_path), sample_paths[1], whole_files)
+        return rows(report.stored().rejected(), "file_name", "rejected_text", "whole_file")
+
+    assert rejected(False) == [
+        ("cut.json", "[", True),
+        ("cut.json", '{"OrderID": "B",', True),
+        ("log.json", '{"Order', False),
+    ]
+    assert [(name, whole) for name, _, whole in rejected(True)] == [
+        ("cut.json", True),
+        ("log.json", True),
+    ]
+
+
+@pytest.mark.parametrize("kind", [SalesReport, DeduplicatedSalesReport])
+def test_a_cost_rule_drives_all_totals(spark, plan_of, kind):
+    orders = orders_of(spark, order("A", ["a", "b"], [2, None]), order("B", ["a"], [1]))
+    plain = kind(orders, catalog_of(spark, ("a", "Awl", "Tools")), threshold=15)
+    assert "Python" not in plan_of(plain.stored().detail())
+
+    def half_or_flat_fee(price, quantity):
+        return 7.5 if quantity is None else price * quantity / 2
+
+    report = replace(plain, cost_rule=half_or_flat_fee, cost_type="double")
+    assert_same(
+        rows(report.detail(), "order_id", "category", "total_cost", "order_total"),
+        [("A", "Tools", 10.0, 17.5), ("A", None, 7.5, 17.5), ("B", "Tools", 5.0, None)],
+    )
+    assert rows(report.high_value_orders()) == [("A", 17.5)]
+    assert rows(report.category_totals()) == [("Tools", 15.0), (None, 7.5)]
+
+
+def test_the_command_line_takes_a_cost_rule_by_name(spark, sample_paths, tmp_path):
+    files = ["--orders", sample_paths[0], "--products", sample_paths[1]]
+    main(["report", *files, "--cost-rule=operator:add", f"--output={tmp_path}"])
+    totals = rows(spark.read.parquet(f"{tmp_path}/category_totals"))
+    assert totals == [("Electronics", 1104), ("Office Supplies", 3706)]
 
 
 def test_the_load_job_describes_odd_files(spark, odd_dir):
@@ -152,7 +221,7 @@ def test_the_command_line_writes_the_report_but_never_over_it(spark, sample_path
     files = ["--orders", sample_paths[0], "--products", sample_paths[1]]
     command = ["report", *files, "--threshold", "5000", "--output", str(tmp_path)]
     main(command)
-    assert len(list(tmp_path.iterdir())) == 6
+    assert len(list(tmp_path.iterdir())) == 7
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         main(command)
     assert rows(spark.read.parquet(f"{tmp_path}/high_value_orders")) == [("O001", 5800)]
@@ -165,5 +234,5 @@ def test_the_command_line_shows_results(spark, sample_paths, odd_dir, capsys):
     main(["sql", "SELECT -max(order_total) FROM high_value_orders", *files])
     main(["query", "flow_category", "--data-dir", odd_dir])
     shown = capsys.readouterr().out
-    for text in ("cohort_retention", "P004: long", "|-5800", "category_total"):
+    for text in ("cohort_retention", "PriceMap.P004", "|-5800", "category_total"):
         assert text in shown

@@ -1,13 +1,18 @@
 """Streaming jobs under the worst delivery: out of time order, with a crash and a repeated batch."""
 
 import json
+import os
+import shutil
+import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.sources.uploads import watch_uploads
 from orderloom.streaming import jobs, queries, sql
+from orderloom.tables import read_catalog, read_table
 from tests.support import (
     NOON,
     assert_same,
@@ -22,9 +27,14 @@ from tests.support import (
 
 
 def deliver(job, batch):
-    inbox = f"{job.folder}/inbox"
-    batch.write.mode("append").parquet(inbox)
-    job.catch_up(job.spark.readStream.schema(batch.schema).parquet(inbox))
+    """Add a batch to the inbox and restart the job. Each is dated 45 days before the last."""
+    inbox = Path(job.folder, "inbox.parquet")
+    earlier = set(inbox.glob("part-*"))
+    batch.write.mode("append").parquet(str(inbox))
+    dated = min((file.stat().st_mtime for file in earlier), default=time.time()) - 45 * 86400
+    for file in set(inbox.glob("part-*")) - earlier:
+        os.utime(file, (dated, dated))
+    job.catch_up(job.watch(str(inbox)))
 
 
 def rough_replay(job, history, *_):
@@ -54,6 +64,24 @@ def test_delivery_does_not_change_the_result(spark, odd_dir, monkeypatch, name):
     assert_same(actual, sql_rows(odd_dir, getattr(sql, name.upper())))
 
 
+def test_priced_lines_are_stored_once_although_a_batch_is_repeated(spark, odd_dir, tmp_path):
+    uploads, catalog = read_table(spark, odd_dir, "order_files"), read_catalog(spark, odd_dir)
+    job = jobs.PricedLines(spark, f"{tmp_path}/first", catalog)
+    for hand in range(2):
+        deliver(job, uploads.where(F.col("file_id") % 3 == hand))
+
+    # The progress of a job that died after writing its second batch but before noting that.
+    def unfinished(folder, names):
+        return {"1", ".1.crc"} if folder.endswith("commits") else set()
+
+    shutil.copytree(f"{job.folder}/progress", f"{tmp_path}/second/progress", ignore=unfinished)
+    resumed = jobs.PricedLines(spark, f"{tmp_path}/second", catalog)
+    resumed.table_path, inbox = job.table_path, f"{job.folder}/inbox.parquet"
+    uploads.where(F.col("file_id") % 3 == 2).write.mode("append").parquet(inbox)
+    resumed.catch_up(resumed.watch(inbox))
+    assert_same(rows(resumed.read()), sql_rows(odd_dir, sql.STREAM_PRICED_LINES))
+
+
 def test_a_watched_folder_of_json_files_is_loaded_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -83,6 +111,7 @@ def test_an_order_that_falls_back_leaves_the_list(spark, tmp_path):
     deliver(job, table(spark, "order_feed", [line(1, 3), (2, NOON, "not json"), line(3, -1)]))
     assert rows(job.read()) == []
     assert rows(job.unreadable(), "line_id", "payload") == [(2, "not json")]
+    assert not (tmp_path / "progress" / "state").exists()
 
 
 def test_a_late_order_bridges_two_sessions(spark, tmp_path):

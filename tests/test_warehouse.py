@@ -1,3 +1,4 @@
+import random
 import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -7,12 +8,14 @@ from pyspark.sql import functions as F
 
 from orderloom.quality.validation import split_feed, split_orders
 from orderloom.tables import read_catalog, read_orders, read_table
+from orderloom.warehouse import commits
 from orderloom.warehouse.file_load import OrderFileTable
 from orderloom.warehouse.monthly_lines import MonthlyLineTable
 from orderloom.warehouse.order_revisions import CategoryLedger, OrderTable
 from orderloom.warehouse.product_revisions import CatalogTable
 from orderloom.warehouse.sql import RESTATE_CATEGORY_TOTALS, UPSERT_PRODUCT_CATALOG
 from orderloom.warehouse.store import KeyedTable
+from orderloom.workspace import list_names
 from tests.support import (
     NOON,
     assert_same,
@@ -41,19 +44,82 @@ def test_upserts_replace_remove_and_compact(spark, tmp_path):
     stored.upsert(frame(("a", 3), (None, 2), ("gone", 0)))
     stored.upsert(frame(("a", 4)))
     expected = [("a", 4), ("b", 1), ("b", 1), (None, 2)]
-    assert (rows(stored.read()), len(stored.live_folders())) == (expected, 3)
+    assert rows(stored.read()) == expected
     stored.upsert(frame())
-    assert (rows(stored.read()), len(stored.live_folders())) == (expected, 1)
+    stored.compact()
+    assert rows(stored.read()) == expected
+    assert all("snapshot" in folder for folder in stored.live_folders())
     assert before.count() == 6
 
 
+@pytest.mark.parametrize("competing", [False, True])
+def test_a_table_follows_a_dictionary_through_many_upserts(spark, tmp_path, competing):
+    rng, expected = random.Random(4), {}
+    precedence = [F.desc("version")] if competing else []
+    stored = KeyedTable(spark, str(tmp_path), ["key"], precedence, F.col("value") > 0, 3, 2)
+    for size in (200, 5, 3, 4, 40, 2, 2, 2, 30):
+        keys = rng.sample(range(220), size)
+        batch = [(key, rng.randrange(3), rng.randrange(4)) for key in keys]
+        stored.upsert(spark.createDataFrame(batch, "key int, version int, value int").coalesce(1))
+        for row in batch:
+            if not competing or row[1] >= expected.get(row[0], row)[1]:
+                expected[row[0]] = row
+        assert_same(rows(stored.read()), [row for row in expected.values() if row[2] > 0])
+        assert sum("changes" in folder for folder in stored.live_folders()) <= 2
+
+
+def test_only_a_partition_with_many_changes_is_rewritten(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["id"], partitions=4, most_changes=2)
+    stored.replace(spark.range(4000))
+    snapshot = set(stored.live_folders())
+    for key in range(4):
+        stored.upsert(spark.range(key, key + 1))
+    assert snapshot < set(stored.live_folders())
+    stored.upsert(spark.range(2000).where(F.pmod(F.xxhash64("id"), 4) == 1))
+    [rewritten] = snapshot - set(stored.live_folders())
+    assert rewritten.endswith("table_part=1-initial")
+    assert stored.read().count() == 4000
+
+
+def test_a_read_scans_the_snapshot_once(spark, small_dir, tmp_path, plan_of):
+    stored = OrderTable(spark, str(tmp_path))
+    stored.create(read_orders(spark, small_dir))
+    stored.merge(table(spark, "order_revisions", [revision(1, NOON, "A", [])]))
+    scans = [step for step in plan_of(stored.read()).splitlines() if "FileScan" in step]
+    assert sum("(8 paths)" in scan for scan in scans) == 1
+    assert all("(8 paths)" in scan or "(1 paths)" in scan for scan in scans)
+
+
+def test_a_commit_does_not_list_all_earlier_ones(spark, tmp_path, monkeypatch):
+    log = commits.CommitLog(spark, str(tmp_path))
+    for number in range(103):
+        with log.commit(str(number)):
+            pass
+    listed = []
+
+    def noting(*arguments):
+        listed.extend(names := list_names(*arguments))
+        return names
+
+    monkeypatch.setattr(commits, "list_names", noting)
+    assert log.has("7") and not log.has("103")
+    with log.commit("103") as commit:
+        assert commit.number == 103
+    assert len(listed) < 12
+
+
 def test_a_table_carries_on_without_its_expired_paths(spark, tmp_path):
-    stored = KeyedTable(spark, f"{tmp_path}/full", ["id"], most_changes=2)
+    stored = KeyedTable(spark, f"{tmp_path}/full", ["id"], partitions=1)
     for batch in range(3):
         stored.upsert(spark.range(batch, batch + 1), label=str(batch))
-    expired = {Path(path).name for path in stored.expired_paths()}
-    assert len(expired) == 6
-    shutil.copytree(stored.path, tmp_path / "trimmed", ignore=lambda *_: expired)
+    expired = set(map(Path, stored.expired_paths()))
+    assert all(path.exists() for path in expired)
+
+    def left_out(folder, names):
+        return [name for name in names if Path(folder, name) in expired]
+
+    shutil.copytree(stored.path, tmp_path / "trimmed", ignore=left_out)
+    assert len(list((tmp_path / "trimmed").rglob("*.parquet"))) == 1
 
     trimmed = KeyedTable(spark, f"{tmp_path}/trimmed", ["id"])
     assert trimmed.log.has("2")
