@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.defaults import FLAGGED_PRODUCT
@@ -15,6 +15,9 @@ from orderloom.operators.ordered import scan_in_order
 from orderloom.operators.skew import skew_join
 from orderloom.operators.totals import order_totals
 from orderloom.schemas import ORDER_COLUMNS
+from orderloom.workspace import materialize
+
+_COUNTED_IDS = {"order_id": "order_count", "customer_id": "customer_count"}
 
 
 def daily_sales(orders: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -39,32 +42,38 @@ def monthly_rollup(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     ``grain`` tells a subtotal's null from an unknown category or month.
     """
     dated = orders.withColumn("order_month", month_text(strict_date("order_date")))
-    # Lines are summed per order first, because the cube copies each row once per grain and count.
-    parts = (
-        with_category(order_lines(dated), catalog)
-        .groupBy("category", "order_month", "order_id", "customer_id")
+    cell = F.struct("category", "order_month")
+    lines = with_category(order_lines(dated), catalog)
+    lines = materialize(lines.select("category", "order_month", *_COUNTED_IDS, "total_cost"))
+    sums = (
+        lines.groupBy("category", "order_month")
         .agg(F.count("*").alias("line_count"), F.sum("total_cost").alias("total_cost"))
+        .select(F.inline(_groups_of(cell)), "line_count", "total_cost")
     )
-    grains = F.lit(["category_month", "category", "month", "total"])
-    return (
-        parts.cube("category", "order_month")
-        .agg(
-            grains[F.grouping_id()].alias("grain"),
-            F.sum("line_count").alias("line_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            sum_or_zero("total_cost").alias("total_cost"),
-        )
-        .select(
-            "grain",
-            "category",
-            "order_month",
-            "line_count",
-            "order_count",
-            "customer_count",
-            "total_cost",
-        )
-    )
+
+    def once_per_group(key: str, count: str) -> DataFrame:
+        # However many lines an id has, its cells are bounded by the categories and the calendar.
+        ids = lines.where(F.isnotnull(key)).groupBy(key).agg(F.collect_set(cell).alias("cells"))
+        groups = F.array_distinct(F.flatten(F.transform("cells", _groups_of)))
+        return ids.select(F.inline(groups), F.lit(1).alias(count))
+
+    for key, count in _COUNTED_IDS.items():
+        sums = sums.unionByName(once_per_group(key, count), allowMissingColumns=True)
+    measures = ("line_count", *_COUNTED_IDS.values(), "total_cost")
+    by_group = sums.groupBy("grain", "category", "order_month")
+    return by_group.agg(*(sum_or_zero(name).alias(name) for name in measures))
+
+
+def _groups_of(cell: Column) -> Column:
+    """The four groups, one of each grain, that a category and month count in."""
+
+    def group(grain: str, *kept: str) -> Column:
+        keys = (F.when(F.lit(key in kept), cell[key]).alias(key) for key in both)
+        return F.struct(F.lit(grain).alias("grain"), *keys)
+
+    both = ("category", "order_month")
+    finer = [group("category_month", *both), group("category", "category")]
+    return F.array(*finer, group("month", "order_month"), group("total"))
 
 
 def sales_by_channel(channels: Mapping[str, DataFrame]) -> DataFrame:

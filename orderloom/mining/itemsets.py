@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.mining.baskets import basket_rows
 from orderloom.operators.flatten import ordered_products
 from orderloom.operators.skew import fan_out, skew_join
-from orderloom.workspace import materialize
+from orderloom.workspace import materialize, release
 
 
 @dataclass(frozen=True)
@@ -125,7 +125,7 @@ def _mine(distinct: DataFrame, threshold: int) -> DataFrame:
     live = distinct.withColumn("prefix", F.array().cast("array<string>"))
     levels = [frequent_extensions(live)]
     while not live.isEmpty():
-        grown = _grow(live)
+        earlier, grown = live, _grow(live)
         levels.append(materialize(frequent_extensions(grown)))
         extensions = levels[-1].groupBy("prefix").agg(F.collect_list("product").alias("useful"))
         live = materialize(
@@ -135,6 +135,8 @@ def _mine(distinct: DataFrame, threshold: int) -> DataFrame:
             .groupBy("prefix", "products")
             .agg(weight)
         )
+        release(earlier)
+    release(live)
     products = F.array_append("prefix", F.col("product")).alias("products")
     return reduce(DataFrame.union, levels).select(products, "basket_count")
 

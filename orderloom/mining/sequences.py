@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from orderloom.mining.itemsets import Support
 from orderloom.operators.flatten import dated_orders, ordered_products
 from orderloom.operators.skew import fan_out, skew_join
-from orderloom.workspace import materialize
+from orderloom.workspace import materialize, release
 
 CUSTOMER_SUPPORT = Support(count=20, share=Fraction(1, 100))
 
+# A history is paired up in slices of this many first products, each in a task of its own.
+SLICE_PRODUCTS = 32
+
 _PAIR = ["first_product", "second_product"]
 
 
@@ -25,27 +28,14 @@ def frequent_sequences(orders: DataFrame, support: Support = CUSTOMER_SUPPORT) -
     enough = F.col("customer_count") >= threshold
     customer_count = F.count("*").alias("customer_count")
 
-    # Taking the earliest possible day for the second product leaves most room for the third.
-    second_day = F.array_min(F.filter("b.days", lambda day: day > F.col("a.first_day")))
-    steps = (
-        histories.withColumn("a", F.explode("history"))
-        .withColumn("b", F.explode("history"))
-        .where(F.col("a.first_day") < F.col("b.last_day"))
-        .select(
-            "customer_id",
-            F.col("a.product").alias("first_product"),
-            F.col("b.product").alias("second_product"),
-            second_day.alias("second_day"),
-        )
-    )
+    steps = materialize(_steps(histories))
     pairs = materialize(steps.groupBy(*_PAIR).agg(customer_count).where(enough))
 
-    # Spark takes an explode to add no rows; outer joins keep it from broadcasting the steps.
+    extensible = skew_join(steps, materialize(_possible_thirds(pairs)), _PAIR)
     last_days = F.arrays_zip("history.product", "history.last_day").alias("last_days")
-    extensible = skew_join(steps, _possible_thirds(pairs), _PAIR, "left")
     later = F.filter("last_days", lambda bought: bought["last_day"] > F.col("second_day"))
     triples = (
-        skew_join(extensible, histories.select("customer_id", last_days), "customer_id", "left")
+        skew_join(extensible, histories.select("customer_id", last_days), "customer_id")
         .withColumn("third_product", F.explode(F.array_intersect("thirds", later["product"])))
         .groupBy(*_PAIR, "third_product")
         .agg(customer_count)
@@ -54,6 +44,27 @@ def frequent_sequences(orders: DataFrame, support: Support = CUSTOMER_SUPPORT) -
     return triples.unionByName(pairs, allowMissingColumns=True)
 
 
+def _steps(histories: DataFrame) -> DataFrame:
+    """Each customer's pairs of a product and a later one, with the earliest ``second_day``.
+
+    Taking the earliest possible day for the second product leaves most room for a third.
+    """
+    starts = F.explode(F.sequence(F.lit(1), F.size("history"), F.lit(SLICE_PRODUCTS)))
+    slices = fan_out(histories.withColumn("start", starts), "customer_id", "start")
+    second_day = F.array_min(F.filter("b.days", lambda day: day > F.col("a.first_day")))
+    return (
+        slices.withColumn("a", F.explode(F.slice("history", F.col("start"), SLICE_PRODUCTS)))
+        .withColumn("b", F.explode("history"))
+        .where(F.col("a.first_day") < F.col("b.last_day"))
+        .select(
+            "customer_id",
+            F.col("a.product").alias("first_product"),
+            F.col("b.product").alias("second_product"),
+            second_day.alias("second_day"),
+        )
+    )
+
+
 def _histories(orders: DataFrame, support: Support) -> tuple[DataFrame, int]:
     """Each customer's days of purchase per frequent product, and the count that is frequent.
 
@@ -73,12 +84,13 @@ def _histories(orders: DataFrame, support: Support) -> tuple[DataFrame, int]:
         F.array_min("days").alias("first_day"),
         F.array_max("days").alias("last_day"),
     )
-    histories = (
+    histories = materialize(
         fan_out(skew_join(purchases, frequent, "product", "left_semi"), "customer_id")
         .groupBy("customer_id")
         .agg(F.collect_list(bought).alias("history"))
     )
-    return materialize(histories), threshold
+    release(purchases, frequent)
+    return histories, threshold
 
 
 def _possible_thirds(pairs: DataFrame) -> DataFrame:

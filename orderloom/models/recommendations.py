@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import sum_or_zero
 from orderloom.mining.baskets import Baskets, both_ways
 from orderloom.mining.similarity import purchases
-from orderloom.operators.catalog import with_category
+from orderloom.operators.catalog import product_categories, with_category
+from orderloom.operators.flatten import ordered_products
 from orderloom.operators.ordered import scan_in_order
 from orderloom.operators.skew import TILE_ROWS, fan_out, skew_join, tiled_join
 from orderloom.workspace import materialize
@@ -62,7 +63,9 @@ def substitutes(
     weighs the confidence with which it leads to the product. So a best-seller, which leads nowhere
     in particular, makes no two products alike. ``bought_together`` is the greater of the two
     confidences between the products themselves, and ``score`` the similarity discounted by it.
-    Products without a category or without a shared companion get no row.
+
+    A product without such a stand-in is offered the best-sellers of its category, with a score of
+    0; ``basis`` tells the two apart. So only products without any peer in a category get no row.
     """
     rules = materialize(companions(orders))
     contexts = rules.where(F.col("confidence") >= min_confidence).toDF(
@@ -93,11 +96,17 @@ def substitutes(
         .withColumn("score", F.col("context_similarity") * (1 - F.col("bought_together")))
         .where("score > 0")
     )
-    return _best(both_ways(scored), "product", F.col("partner"), per_product).select(
+    learned = materialize(_best(both_ways(scored), "product", F.col("partner"), per_product))
+    fallback = _best_sellers_instead(orders, catalog, learned, per_product).withColumns(
+        {"basis": F.lit("best_seller"), "shared_companions": F.lit(0), "score": F.lit(0.0)}
+    )
+    learned = learned.withColumn("basis", F.lit("companions"))
+    return learned.unionByName(fallback, allowMissingColumns=True).select(
         "product",
         "rank_no",
         F.col("partner").alias("substitute"),
         "category",
+        "basis",
         "shared_companions",
         "context_similarity",
         "bought_together",
@@ -105,6 +114,27 @@ def substitutes(
     )
 
 
+def _best_sellers_instead(
+    orders: DataFrame, catalog: DataFrame, answered: DataFrame, count: int
+) -> DataFrame:
+    """For each listed product not yet ``answered``: the most ordered others of its category."""
+    listed = product_categories(catalog).dropna()
+    sales = listed.join(ordered_products(orders).groupBy("product").count(), "product", "left")
+    by_sales = Window.partitionBy("category").orderBy(F.desc("count"), "product")
+    charts = (
+        sales.withColumn("rank_no", F.row_number().over(by_sales))
+        .where(F.col("rank_no") <= count + 1)
+        .groupBy("category")
+        .agg(F.sort_array(F.collect_list(F.struct("rank_no", "product")))["product"].alias("chart"))
+    )
+    others = F.slice(F.array_remove("chart", F.col("product")), 1, count)
+    return (
+        skew_join(listed.join(answered, "product", "left_anti"), charts, "category")
+        .select("product", "category", F.posexplode(others).alias("rank_no", "partner"))
+        .withColumn("rank_no", F.col("rank_no") + 1)
+    )
+
+
 def _popularity(bought: DataFrame, customer_count: int) -> DataFrame:
     """Each product's share of all customers, and its ``place`` by that from 1."""
     buyers = F.col("count")

@@ -83,6 +83,17 @@ def test_substitutes_share_companions_but_not_baskets(spark):
     assert not any("knife" in pair for pair in pairs)
 
 
+def test_a_product_without_companions_gets_the_best_sellers_of_its_category(spark):
+    orders = orders_of(spark, order("A", ["c"]), order("B", ["c"]), order("C", ["b"]))
+    listed = [(name, name, "Food") for name in "abc"] + [("alone", "x", "Tools"), ("d", "x", None)]
+    found = substitutes(orders, catalog_of(spark, *listed), per_product=1)
+    assert rows(found, "product", "rank_no", "substitute", "basis") == [
+        ("a", 1, "c", "best_seller"),
+        ("b", 1, "c", "best_seller"),
+        ("c", 1, "b", "best_seller"),
+    ]
+
+
 def test_segments_are_tight_clusters(spark, medium_dir):
     found = queries.customer_segments(spark, medium_dir).toPandas()
     logs = np.log(found[list(TRAITS)].to_numpy(float))
