@@ -48,12 +48,12 @@ class Decontaminator:
         block_chars: About how much of the benchmark is indexed and broadcast as one block.
     """
 
-    window: int = 64
-    stride: int = 16
+    window: int = 50
+    stride: int = 5
     edit_rate: float = 0.08
-    q: int = 9
+    q: int = 8
     min_chars: int = 24
-    block_chars: int = 1_000_000
+    block_chars: int = 500_000
 
     def __post_init__(self):
         if not (self.q <= self.min_chars <= self.window and 0 < self.stride <= self.window):

@@ -3,11 +3,11 @@
 Running text has many characters per tag and few of them in links. Every node gets a density that
 says so, and the sum of its children's densities. The node with the greatest sum is content. The
 least density on the way from it up to the body is the threshold that other parts must reach to be
-content too.
+content too. A title right beside it, which is never dense, is kept as well.
 
 Density alone takes a long notice or comment for content, so nodes whose markup declares them to be
-such furniture are left out first. For the same reason an ``article`` around the densest node is
-taken whole, with its title and its shortest paragraphs, and nothing beside it is.
+such furniture are left out first. For the same reason an ``article`` or ``main`` around the
+densest node is taken whole, with its title and its shortest paragraphs, and nothing beside it is.
 """
 
 import math
@@ -96,6 +96,7 @@ class _Node:
     def __init__(self, tag: str, parent: "_Node | None", furniture: bool = False):
         self.tag, self.parent, self.furniture = tag, parent, furniture
         self.article = parent and parent.article or (self if tag == "article" else None)
+        self.main = parent and parent.main or (self if tag == "main" else None)
         self.text, self.own_links, self.own_link_chars = "", 0, 0
         self.chars = self.tags = self.links = self.link_chars = 0
         self.holds_main = self.holds_title = False
@@ -105,10 +106,10 @@ class _Node:
     def rate(self, page_link_share: float) -> None:
         """Work out the density, once that of all children is known, and report it upwards."""
         if self.chars:
-            tags, links = max(self.tags, 1), max(self.links, 1)
-            linked = self.chars * self.link_chars / max(self.chars - self.link_chars, 1)
+            tags, links, link_chars = max(self.tags, 1), max(self.links, 1), max(self.link_chars, 1)
+            linked = self.chars * link_chars / max(self.chars - self.link_chars, 1)
             base = math.log(linked + page_link_share * self.chars + math.e)
-            unlinked = self.chars / max(self.link_chars, 1) * tags / links
+            unlinked = self.chars / link_chars * tags / links
             self.density = self.chars / tags * math.log(unlinked, base)
         if self.densest is None or self.density_sum >= self.densest.density_sum:
             self.densest = self
@@ -152,8 +153,8 @@ def _without_furniture(nodes: list[_Node]) -> list[_Node]:
 
 def _content_roots(nodes: list[_Node]) -> Iterator[_Node]:
     best = nodes[0].densest
-    if best.article:
-        yield best.article
+    if declared := best.article or best.main:
+        yield declared
         return
     threshold, node = best.density, best
     while node := node.parent:
@@ -163,6 +164,8 @@ def _content_roots(nodes: list[_Node]) -> Iterator[_Node]:
         if node.parent in dense and node.density >= threshold:
             dense.add(node)
             yield node.densest
+        elif node.tag == "h1" and node.parent is best.parent:
+            yield node
 
 
 class _PageParser(HTMLParser):

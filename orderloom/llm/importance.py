@@ -25,6 +25,9 @@ _CELLS = 1 << _CELL_BITS
 _DITTO = np.uint64(0)
 # The target model is smoothed towards the raw one as if by this many n-grams in each cell.
 _SMOOTHING = 10
+# A long text weighs as much as an average passage of it with this many n-grams. Otherwise a slight
+# tilt of the target, such as against one language, would add up to more than real junk does.
+_PASSAGE_NGRAMS = 64
 
 
 @dataclass(frozen=True)
@@ -45,8 +48,10 @@ class ImportanceModel:
         return cls(np.log((counts[1] + _SMOOTHING) / (expected + _SMOOTHING)))
 
     def log_weights(self, texts: pa.Array) -> pa.Array:
+        """The log importance weight of each text, from all its n-grams."""
         cells, owners = _hashed_ngrams(texts)
-        return pa.array(np.bincount(owners, self.log_ratios[cells], len(texts)), pa.float64())
+        passages = np.maximum(np.bincount(owners, minlength=len(texts)) / _PASSAGE_NGRAMS, 1)
+        return pa.array(np.bincount(owners, self.log_ratios[cells], len(texts)) / passages)
 
 
 class Resampling:

@@ -217,8 +217,9 @@ class _SourceBlock:
 def _round_lots(batches: Batches) -> Batches:
     """Round each rate down or up at random, so that the lot still takes the words that it owes.
 
-    Long documents come first, and the chances of the later ones make up for their luck. Chance is
-    overruled where one choice would leave the lot further from its words than the other.
+    Long documents come first, and each one's chance includes the rounding error so far, so every
+    length gets its words too. Chance is overruled where one choice would leave the lot further
+    from its words than the other.
     """
     rows_left = owed = expected = room = 0
 
@@ -230,10 +231,10 @@ def _round_lots(batches: Batches) -> Batches:
         fraction, whole = math.modf(rate)
         if fraction == 0:
             return int(whole)
-        room -= size
+        room, expected = room - size, expected - fraction * size
         excess, shortfall = max(size - owed, 0), max(owed - room, 0)
-        up = draw * expected < fraction * owed if excess == shortfall else excess < shortfall
-        owed, expected = owed - up * size, expected - fraction * size
+        up = draw * size < owed - expected if excess == shortfall else excess < shortfall
+        owed -= up * size
         return int(whole) + up
 
     for batch in batches:

@@ -25,7 +25,8 @@ from orderloom.llm.words import BARE_WORDS, Spans, cells_of
 _STEM_BYTES = (None, 4, 5, 6, 7)
 _CELL_BITS = 21
 _CELLS = 1 << _CELL_BITS
-_BATCH = 512
+_PASSAGE_WORDS = 300
+_BATCH = 2048
 
 
 @dataclass(frozen=True)
@@ -50,14 +51,54 @@ class SparseRows:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Weights for the ascending hash ``cells``, then for the text's length, then the intercept."""
+class Lexicon:
+    """The ascending hash ``cells`` that are features, and which of them are ``proven``.
+
+    A proven word counts in a text of any length. Any other may be there by chance, and a long text
+    has many of those, so it counts by its rate.
+    """
 
     cells: np.ndarray
+    proven: np.ndarray
+
+    @classmethod
+    def choose(
+        cls, in_confirmed: np.ndarray, in_all: np.ndarray, prior: float, limit: int
+    ) -> "Lexicon":
+        """The cells that confirmed texts have most clearly too often, by their likelihood ratio."""
+        share = in_confirmed[-1] / in_all[-1]
+        toxic_share = prior * in_confirmed[:-1] / np.maximum(share * in_all[:-1], 1e-9)
+        cells = np.flatnonzero((in_confirmed[:-1] >= 2) & (toxic_share >= (1 + 3 * prior) / 4))
+        hits, texts = in_confirmed[cells], in_all[cells]
+        evidence = hits * np.log(hits / (share * texts))
+        evidence += (texts - hits) * np.log((texts - hits + 1e-9) / ((1 - share) * texts + 1e-9))
+        best = np.sort(np.argsort(-evidence, kind="stable")[:limit])
+        return cls(cells[best], evidence[best] >= np.log(np.count_nonzero(in_all)))
+
+    def features(self, texts: pa.Array) -> SparseRows:
+        """A column for each cell, then one for the text's length, then one that is always 1."""
+        cells, owners, word_counts = _hashed_words(texts)
+        known, width = np.isin(cells, self.cells, kind="table"), len(self.cells) + 2
+        keys = owners[known] * width + np.searchsorted(self.cells, cells[known])
+        ends = np.arange(1, len(texts) + 1) * width
+        keys, counts = np.unique(np.r_[keys, ends - 2, ends - 1], return_counts=True)
+        rows, columns = np.divmod(keys, width)
+        passages = np.maximum(word_counts / _PASSAGE_WORDS, 1)[rows]
+        in_full = np.r_[self.proven, True, True][columns]
+        values = np.log2(1 + np.where(in_full, counts, counts / passages))
+        values[columns == width - 2] = np.log10(word_counts / _PASSAGE_WORDS + 1 / 3)
+        return SparseRows(np.bincount(rows, minlength=len(texts)), columns, values)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A weight for each of the lexicon's features."""
+
+    lexicon: Lexicon
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(_features(texts, self.cells).dot(self.weights)))
+        return pa.array(sigmoid(self.lexicon.features(texts).dot(self.weights)))
 
 
 def train_toxicity_model(
@@ -67,11 +108,12 @@ def train_toxicity_model(
     max_confirmed: int = 10_000,
     max_unlabelled: int = 60_000,
 ) -> ToxicityModel:
-    """Learn from ``text`` and the flag ``confirmed``; no text is taken to be harmless.
+    """Learn from ``doc_id``, ``text`` and the flag ``confirmed``; no text is taken to be harmless.
 
     ``prior`` is the share of toxic texts among all rows, and the confirmed ones are taken as a fair
     sample of these. Counts over all rows choose the ``max_features``. Their weights are fitted on
-    at most ``max_confirmed`` confirmed rows and ``max_unlabelled`` drawn from all rows.
+    at most ``max_confirmed`` confirmed rows and ``max_unlabelled`` drawn from all rows; the id
+    serves only to draw them.
 
     A null flag is no confirmation and a null text is empty. Without any confirmed row, or with a
     prior of 0, the model calls nothing toxic.
@@ -80,11 +122,11 @@ def train_toxicity_model(
     frequencies = sum_vectors(rows, _count_texts, 2 * (_CELLS + 1)).reshape(2, -1)
     in_confirmed, in_all = frequencies[1], frequencies.sum(axis=0)
     if not in_confirmed[-1] or prior <= 0:
-        return ToxicityModel(np.zeros(0, np.int64), np.array([0.0, -20.0]))
-    cells = _telling_cells(in_confirmed, in_all, prior, max_features)
-    confirmed = _sample(rows.where("confirmed"), cells, int(in_confirmed[-1]), max_confirmed)
-    unlabelled = _sample(rows, cells, int(in_all[-1]), max_unlabelled)
-    return ToxicityModel(cells, minimise_risk(confirmed, unlabelled, prior, len(cells)))
+        return ToxicityModel(Lexicon(np.zeros(0, int), np.zeros(0, bool)), np.array([0.0, -20.0]))
+    lexicon = Lexicon.choose(in_confirmed, in_all, prior, max_features)
+    confirmed = _sample(rows.where("confirmed"), lexicon, int(in_confirmed[-1]), max_confirmed)
+    unlabelled = _sample(rows, lexicon, int(in_all[-1]), max_unlabelled)
+    return ToxicityModel(lexicon, minimise_risk(confirmed, unlabelled, prior, lexicon.proven))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -102,21 +144,21 @@ def minimise_risk(
     confirmed: SparseRows,
     unlabelled: SparseRows,
     prior: float,
-    words: int,
+    proven: np.ndarray,
     steps: int = 600,
     sparsity: float = 0.002,
 ) -> np.ndarray:
     """Weights that minimise the non-negative risk under the sigmoid loss.
 
-    The first ``words`` weights are kept from being negative, so that friendly words can't excuse
-    an insult, and are pulled towards zero by ``sparsity``.
+    Words never weigh below zero, so that friendly ones can't excuse an insult, and length never
+    above. Words that are not ``proven`` are pulled towards zero by ``sparsity``.
     """
-    random, weights = np.random.default_rng(0), np.zeros(words + 2)
+    random, weights = np.random.default_rng(0), np.r_[proven, 0.0, 0.0]
     optimizer = Adam([weights])
 
     def mean_score_and_slope(rows: SparseRows) -> tuple[float, np.ndarray]:
-        if len(rows.lengths) > 4 * _BATCH:
-            rows = rows.take(random.integers(len(rows.lengths), size=4 * _BATCH))
+        if len(rows.lengths) > _BATCH:
+            rows = rows.take(random.integers(len(rows.lengths), size=_BATCH))
         scores = sigmoid(rows.dot(weights))
         return scores.mean(), rows.weighted_sum(scores * (1 - scores) / len(scores), len(weights))
 
@@ -128,9 +170,9 @@ def minimise_risk(
             slope = false_alarm_slope - prior * hit_slope
         else:
             slope = -false_alarm_slope
-        slope[:words] += sparsity * prior
+        slope[:-2] += sparsity * prior * ~proven
         optimizer.step([slope], 0.2 * (1 - step / steps))
-        np.maximum(weights[:words], 0, out=weights[:words])
+        weights[:-2], weights[-2] = np.maximum(weights[:-2], 0), min(weights[-2], 0)
     return weights
 
 
@@ -155,32 +197,9 @@ def _count_texts(batch: pa.RecordBatch, frequencies: np.ndarray) -> None:
         np.add.at(frequencies, np.r_[base[owners] + cells, base + _CELLS], 1)
 
 
-def _telling_cells(
-    in_confirmed: np.ndarray, in_all: np.ndarray, prior: float, limit: int
-) -> np.ndarray:
-    """The cells that confirmed texts have most clearly more often than chance would have it."""
-    seen, expected = in_confirmed[:-1], in_all[:-1] * (in_confirmed[-1] / in_all[-1])
-    surprise = (seen - expected) / np.sqrt(expected + 1)
-    toxic_share = prior * seen / np.maximum(expected, 1e-9)
-    cells = np.flatnonzero((seen >= 2) & (toxic_share >= (1 + 3 * prior) / 4))
-    return np.sort(cells[np.argsort(-surprise[cells], kind="stable")[:limit]])
-
-
-def _features(texts: pa.Array, known_cells: np.ndarray) -> SparseRows:
-    cells, owners, word_counts = _hashed_words(texts)
-    known, width = np.isin(cells, known_cells, kind="table"), len(known_cells) + 2
-    keys = owners[known] * width + np.searchsorted(known_cells, cells[known])
-    ends = np.arange(1, len(texts) + 1) * width
-    keys, counts = np.unique(np.r_[keys, ends - 2, ends - 1], return_counts=True)
-    rows, columns = np.divmod(keys, width)
-    values = np.log2(1 + counts)
-    values[columns == width - 2] = np.log10((word_counts + 100) / 300)
-    return SparseRows(np.bincount(rows, minlength=len(texts)), columns, values)
-
-
-def _sample(rows: DataFrame, cells: np.ndarray, count: int, limit: int) -> SparseRows:
+def _sample(rows: DataFrame, lexicon: Lexicon, count: int, limit: int) -> SparseRows:
     def entries(texts: pa.Array) -> pa.Array:
-        matrix = _features(texts, cells)
+        matrix = lexicon.features(texts)
         pairs = [matrix.columns.astype(np.int32), matrix.values.astype(np.float32)]
         return lists(matrix.lengths, pa.StructArray.from_arrays(pairs, ["column", "value"]))
 

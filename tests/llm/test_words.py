@@ -1,0 +1,47 @@
+import re
+
+import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from orderloom.llm.batches import sum_vectors, text_slices
+from orderloom.llm.words import SPACED_WORDS, WORDS_AND_MARKS, Spans
+from tests.llm.texts import words
+
+PIECES = ["a", "b", "abcdefgh", "\x00", "é", "!", " ", "\n", " "]
+TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=6)
+
+
+def assert_hashes_stand_for(tokens, expected):
+    assert tokens.counts.tolist() == [len(items) for items in expected]
+    items, hashes = [item for items in expected for item in items], tokens.hashes.tolist()
+    assert len(set(items)) == len(set(hashes)) == len(set(zip(items, hashes)))
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(TEXTS, st.integers(1, 4))
+def test_hashes_are_equal_exactly_where_ngrams_are(texts, n):
+    sliced = pa.array(["left out", *texts], pa.string())[1:]
+    runs = [
+        [tuple(found[at : at + n]) for at in range(max(len(found) - n + 1, bool(found)))]
+        for found in map(words, texts)
+    ]
+    assert_hashes_stand_for(Spans(sliced, SPACED_WORDS).hashed().ngrams(n), runs)
+    marks_apart = [re.findall("[a-hé ]+|[\x00!]+", text) for text in texts]
+    assert_hashes_stand_for(Spans(sliced, WORDS_AND_MARKS).hashed(), marks_apart)
+
+
+def test_slices_cover_a_batch_in_bounded_pieces():
+    texts = ["x" * size for size in (3, 500, 0, 40, 40, 40, 40, 7)] + [None]
+    parts = [texts[part] for part in text_slices(pa.array(texts), limit=100)]
+    assert sum(parts, []) == texts
+    assert all(sum(len(text or "") for text in part[1:]) <= 100 for part in parts)
+
+
+def test_vectors_are_summed_over_all_tasks(spark):
+    def add(batch, vector):
+        np.add.at(vector, batch["id"].to_numpy() * 7 % len(vector), 1)
+
+    expected = np.bincount(np.arange(60_000) * 7 % 40_001)
+    assert np.array_equal(sum_vectors(spark.range(0, 60_000, 1, 5), add, 40_001), expected)
