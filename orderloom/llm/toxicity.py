@@ -153,7 +153,7 @@ def minimise_risk(
     Words never weigh below zero, so that friendly ones can't excuse an insult, and length never
     above. Words that are not ``proven`` are pulled towards zero by ``sparsity``.
     """
-    random, weights = np.random.default_rng(0), np.r_[proven, 0.0, 0.0]
+    random, weights = np.random.default_rng(0), np.zeros(len(proven) + 2)
     optimizer = Adam([weights])
 
     def mean_score_and_slope(rows: SparseRows) -> tuple[float, np.ndarray]:
@@ -177,15 +177,14 @@ def minimise_risk(
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The cell and the text of every word and stem, and the number of words in each text."""
+    """The cell and the text of every word and stem, and the number of words in each text.
+
+    A short word is its own stem, in a cell for each size, so it weighs no less than a long one.
+    """
     spans = Spans(pc.utf8_lower(texts), BARE_WORDS)
     owners = np.repeat(np.arange(len(texts)), spans.counts)
-    cells, texts_of_cells = [], []
-    for size in _STEM_BYTES:
-        longer = spans.lengths > (size or 0)
-        cells.append(cells_of(spans.hashed(size).hashes[longer], _CELL_BITS))
-        texts_of_cells.append(owners[longer])
-    return np.concatenate(cells), np.concatenate(texts_of_cells), spans.counts
+    cells = [cells_of(spans.hashed(size).hashes, _CELL_BITS) ^ (size or 0) for size in _STEM_BYTES]
+    return np.concatenate(cells), np.tile(owners, len(cells)), spans.counts
 
 
 def _count_texts(batch: pa.RecordBatch, frequencies: np.ndarray) -> None:
