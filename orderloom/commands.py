@@ -16,7 +16,6 @@ from orderloom.quality.validation import split_feed, split_orders
 from orderloom.registry import named_queries
 from orderloom.sources.export import write_orders_json
 from orderloom.sources.inference import MAP_FIELDS
-from orderloom.sources.order_json import read_order_texts
 from orderloom.streaming import jobs
 from orderloom.warehouse.channels import ConsolidatedOrders, shop_channels
 from orderloom.warehouse.file_load import OrderFileTable
@@ -108,7 +107,7 @@ def ingest(
 ) -> Tables:
     """Add the order files that no earlier run has handled to a stored table."""
     table = OrderFileTable(spark, folder)
-    table.load(read_order_texts(spark, orders, whole_files))
+    table.load_files(orders, whole_files)
     return {"status": table.status(), "orders": table.orders()}
 
 

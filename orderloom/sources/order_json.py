@@ -1,6 +1,6 @@
 """Orders from JSON with the declared schema, as whole-file documents or line by line."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,9 @@ from orderloom.functions.nested import first_key_wins
 from orderloom.operators.skew import skew_join, spread
 from orderloom.schemas import ORDER_COLUMNS, ORDER_FIELDS, ORDER_JSON
 from orderloom.sources.uploads import is_archive, read_uploads, scan_files
+from orderloom.workspace import stored_bytes
+
+FileChoice = Callable[[DataFrame], DataFrame]
 
 
 class LayoutError(ValueError):
@@ -47,10 +50,9 @@ def parse_or_reject(texts: DataFrame, column: str, keep_repeated_keys: bool = Fa
 
 def rejected_input(parsed: DataFrame) -> DataFrame:
     """What ``parse_or_reject`` rejected, with its file; ``whole_file`` if that gave no order."""
-    is_order = F.isnull("rejected_text")
-    files = parsed.groupBy("file_id").agg((~F.bool_or(is_order)).alias("whole_file"))
-    rejected = parsed.where(~is_order).select("file_id", "file_name", "rejected_text")
-    return skew_join(rejected, files, "file_id")
+    is_order, file = F.isnull("rejected_text"), ["file_id", "file_name"]
+    files = parsed.groupBy(file).agg((~F.bool_or(is_order)).alias("whole_file"))
+    return skew_join(parsed.where(~is_order).select(*file, "rejected_text"), files, file)
 
 
 def order_columns(order: Column, keep_repeated_keys: bool = False) -> list[Column]:
@@ -79,16 +81,21 @@ def salvaged_orders(uploads: DataFrame) -> DataFrame:
 
 
 def read_order_texts(
-    spark: SparkSession, paths: str | Sequence[str], whole_files: bool = False
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    whole_files: bool = False,
+    choose: FileChoice = lambda files: files,
 ) -> DataFrame:
     """Order JSON of any layout, as uploads in which each ``body`` is a document or a line.
 
     A file that is exactly one object or array of objects is one text. Any other is taken line by
     line, unless ``whole_files`` is set. A path names plain files, an archive of uploads, or a
-    Parquet table of feed lines, which counts as one line-wise file.
+    Parquet table of feed lines, which counts as one line-wise file. ``choose`` may leave out
+    files by their ``file_id`` before any is parsed.
     """
     paths = [paths] if isinstance(paths, str) else paths
-    return reduce(DataFrame.unionByName, (_texts(spark, path, whole_files) for path in paths))
+    texts = (_texts(spark, path, whole_files, choose) for path in paths)
+    return reduce(DataFrame.unionByName, texts)
 
 
 def documents_or_lines(uploads: DataFrame) -> DataFrame:
@@ -129,8 +136,11 @@ def read_order_lines(spark: SparkSession, path: str, check_layout: bool = True)
         LayoutError: If a file is an indented document, each line of which would be unreadable.
     """
     lines = scan_files(spark, path)
-    if check_layout:
-        _refuse(indented_files(lines))
+    if check_layout and (offender := indented_files(lines).first()):
+        raise LayoutError(
+            f"{offender.file_name} is one JSON document spread over several lines, so a line-wise "
+            "read would lose its orders. Read it with read_order_documents instead."
+        )
     return parse_orders(lines.select("body"), "body")
 
 
@@ -154,39 +164,27 @@ def with_layout(uploads: DataFrame) -> DataFrame:
     return split.withColumns(counts).withColumn("layout", layout).drop("_lines")
 
 
-def require_line_wise(uploads: DataFrame) -> None:
-    """Raise ``LayoutError`` if one of the files can only be read as a whole document."""
-    _refuse(with_layout(uploads).where("layout = 'multi_line'"))
-
-
-def _refuse(documents: DataFrame) -> None:
-    if offender := documents.select("file_name").first():
-        raise LayoutError(
-            f"{offender.file_name} is one JSON document spread over several lines, so a line-wise "
-            "read would lose its orders. Read it with read_order_documents instead."
-        )
-
-
-def _texts(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
+def _texts(spark: SparkSession, path: str, whole_files: bool, choose: FileChoice) -> DataFrame:
     if whole_files:
-        return read_uploads(spark, path)
+        return choose(read_uploads(spark, path))
     if not is_archive(path):
-        return _texts_of_plain_files(spark, path)
-    table = spark.read.parquet(path)
-    if "payload" not in table.columns:
-        return documents_or_lines(read_uploads(spark, path))
-    name = F.lit(path.rstrip("/").rpartition("/")[2]).alias("file_name")
-    origin = [F.xxhash64(F.lit(path)).alias("file_id"), name, "received_at"]
-    return spread(table).select(*origin, F.col("payload").alias("body"))
+        return _texts_of_plain_files(spark, path, choose)
+    if "payload" in (table := spark.read.parquet(path)).columns:
+        # A feed that has grown counts as a new upload of the same name.
+        file_id = F.xxhash64(F.lit(path), F.lit(stored_bytes(spark, path))).alias("file_id")
+        name = F.lit(path.rstrip("/").rpartition("/")[2]).alias("file_name")
+        body = F.col("payload").alias("body")
+        return choose(spread(table).select(file_id, name, "received_at", body))
+    return documents_or_lines(choose(read_uploads(spark, path)))
 
 
-def _texts_of_plain_files(spark: SparkSession, path: str) -> DataFrame:
+def _texts_of_plain_files(spark: SparkSession, path: str, choose: FileChoice) -> DataFrame:
     """No task holds more text than the largest document has; without any, no file is held whole."""
-    lines, size = scan_files(spark, path), F.col("file_bytes")
+    lines, size = choose(spread(scan_files(spark, path))), F.col("file_bytes")
     largest = indented_files(lines).agg(F.max(size)).first()[0] or 0
-    whole = documents_or_lines(scan_files(spark, path, whole=True).where(size <= largest))
+    whole = documents_or_lines(choose(scan_files(spark, path, whole=True).where(size <= largest)))
     split = lines.where((size > largest) & is_filled(F.col("body")))
-    return spread(whole.unionByName(split).drop("file_bytes", "block"))
+    return whole.unionByName(split).drop("file_bytes", "block")
 
 
 def _is_bad_line(line: Column) -> Column:

@@ -1,5 +1,7 @@
 """Incremental loading of uploaded order files, where a new upload of a name replaces the old."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from orderloom.functions.json_text import orders_in
 from orderloom.operators.dedup import keep_first
 from orderloom.operators.skew import skew_join
 from orderloom.schemas import ORDER, UPLOAD
-from orderloom.sources.order_json import order_columns
+from orderloom.sources.order_json import order_columns, read_order_texts
 from orderloom.warehouse.commits import CommitLog
 from orderloom.workspace import materialize, release
 
@@ -30,32 +32,15 @@ class OrderFileTable:
         self._log = CommitLog(spark, path)
 
     def load(self, uploads: DataFrame) -> bool:
-        """Load the uploads that no earlier run has handled, and tell whether there were any.
+        """Load the documents that no earlier run has handled, and tell whether there were any."""
+        return self._store(self._unhandled(uploads))
+
+    def load_files(self, paths: str | Sequence[str], whole_files: bool = False) -> bool:
+        """Like `load`, for files of any layout; see ``read_order_texts``.
 
-        An upload may come as one row, or as a row per line from ``read_order_texts``. It is then
-        readable if most of its lines are, and only its other lines are set aside.
+        A line-wise file is readable if most of its lines are. Its other lines are set aside.
         """
-        if self._log.latest():
-            uploads = self._unhandled(uploads)
-            if uploads is None:
-                return False
-        readable = F.isnotnull("orders")
-        parsed = uploads.withColumn("orders", orders_in(F.col("body")))
-        parsed = materialize(parsed.withColumn("body", F.when(~readable, F.col("body"))))
-        orders = parsed.withColumn("order", F.explode("orders"))
-        parts = {
-            "orders": orders.select("file_id", "file_name", *order_columns(F.col("order"))),
-            "ledger": parsed.groupBy("file_id", "file_name").agg(
-                F.max("received_at").alias("received_at"),
-                (2 * F.count_if(readable) > F.count("*")).alias("readable"),
-            ),
-            "unreadable": parsed.where(~readable).drop("orders"),
-        }
-        with self._log.commit() as commit:
-            for part, rows in parts.items():
-                rows.write.parquet(f"{self._log.path}/{part}/commit={commit.name}")
-        release(parsed)
-        return True
+        return self._store(read_order_texts(self._log.spark, paths, whole_files, self._unhandled))
 
     def orders(self) -> DataFrame:
         """The current orders, in the declared schema and with ``file_id`` and ``file_name``."""
@@ -82,14 +67,37 @@ class OrderFileTable:
         stored = self.orders().groupBy("file_name").agg(F.count("*").alias("order_count"))
         return uploads.join(stored, "file_name", "left").fillna({"order_count": 0})
 
-    def _unhandled(self, uploads: DataFrame) -> DataFrame | None:
-        """The uploads that the ledger lacks, if any. They are found without reading a body."""
-        ids = materialize(uploads.select("file_id").join(self.ledger(), "file_id", "left_anti"))
+    def _store(self, texts: DataFrame) -> bool:
+        readable = F.isnotnull("orders")
+        parsed = texts.withColumn("orders", orders_in(F.col("body")))
+        parsed = materialize(parsed.withColumn("body", F.when(~readable, F.col("body"))))
+        if self._log.latest() and parsed.isEmpty():
+            release(parsed)
+            return False
+        orders = parsed.withColumn("order", F.explode("orders"))
+        parts = {
+            "orders": orders.select("file_id", "file_name", *order_columns(F.col("order"))),
+            "ledger": parsed.groupBy("file_id", "file_name").agg(
+                F.max("received_at").alias("received_at"),
+                (2 * F.count_if(readable) > F.count("*")).alias("readable"),
+            ),
+            "unreadable": parsed.where(~readable).drop("orders"),
+        }
+        with self._log.commit() as commit:
+            for part, rows in parts.items():
+                rows.write.parquet(f"{self._log.path}/{part}/commit={commit.name}")
+        release(parsed)
+        return True
+
+    def _unhandled(self, uploads: DataFrame) -> DataFrame:
+        """The rows of the uploads that the ledger lacks. They are found without parsing a body."""
+        if not self._log.latest():
+            return uploads
+        offered = uploads.select("file_id").distinct()
+        ids = materialize(offered.join(self.ledger(), "file_id", "left_anti"))
         (least_id,) = ids.agg(F.min("file_id")).first()
-        if least_id is None:
-            return None
         # Upload numbers mostly rise, so this lets the scan of an archive skip its older parts.
-        return uploads.where(F.col("file_id") >= least_id).join(ids, "file_id", "left_semi")
+        return skew_join(uploads.where(F.col("file_id") >= least_id), ids, "file_id", "left_semi")
 
     def _read(self, part: str) -> DataFrame:
         return self._log.read_appended(f"{self._log.path}/{part}", _PARTS[part])

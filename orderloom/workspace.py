@@ -7,8 +7,7 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 from functools import cache
 from pathlib import Path
 from weakref import WeakKeyDictionary, WeakSet
@@ -61,20 +60,6 @@ def release(*tables: DataFrame) -> None:
             file_system.delete(path, True)
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a session setting another value for the length of a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 def ship_library(spark: SparkSession) -> None:
     """Let Python tasks import this library on executors that do not have it installed."""
     if spark.sparkContext in _supplied_contexts:
@@ -137,8 +122,7 @@ def create_file(spark: SparkSession, file: str, content: bytes) -> None:
 
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, which is a single atomic step on object stores too."""
-    file_system, path = _locate(spark, file)
-    file_system.create(path, False).close()
+    create_file(spark, file, b"")
 
 
 @cache

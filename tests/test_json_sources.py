@@ -203,7 +203,8 @@ def test_the_price_map_has_one_type_for_any_number_of_products(spark, products):
 
 def test_the_values_of_a_map_keep_their_nested_types(spark):
     uploads = uploads_of(spark, '{"Box": {"a": [1]}}', '{"Box": {"b": [2.5]}}')
-    assert rows(inference.read_inferred(uploads, ["Box"]), "Box") == [({"a": [1]},), ({"b": [2.5]},)]
+    records = inference.read_inferred(uploads, map_fields=["Box"])
+    assert rows(records, "Box") == [({"a": [1]},), ({"b": [2.5]},)]
 
 
 def test_fields_beyond_the_typed_ones_are_delivered_in_a_map(spark):

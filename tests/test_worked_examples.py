@@ -1,7 +1,7 @@
 """Queries on a few made-up rows at the edges of their rules, with results worked out by hand."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -9,7 +9,13 @@ from orderloom.registry import named_queries
 from tests.odd_shop import SCHEMAS, write_tables
 from tests.support import NOON, assert_same, order, records, revision
 
-CATALOG = [("a", "Awl", "Tools"), ("a", "Awl", "Wood"), ("b", "Ball", "Toys"), ("c", "Cog", "Tools")]
+CATALOG = [
+    ("a", "Awl", "Tools"),
+    ("a", "Awl", "Wood"),
+    ("b", "Ball", "Toys"),
+    ("c", "Cog", "Tools"),
+]
+HEADER = "ProductID,ProductName,Category"
 EXAMPLES = {}
 
 
@@ -258,7 +264,7 @@ example(
         ("e", "only_in_catalog", None, None, None, None),
     ],
     product_catalog=[*CATALOG, ("e", None, None)],
-    product_files=files("ProductID,ProductName,Category\na,Awl,Tools\nb,Bat,Toys\nc,Cog\nd,Die,Toys"),
+    product_files=files(f"{HEADER}\na,Awl,Tools\nb,Bat,Toys\nc,Cog\nd,Die,Toys"),
 )
 example(
     "arrival_delays",
@@ -342,7 +348,7 @@ example(
 example(
     "sales_report_custom_rule",
     [("Toys", 1105, 994, 1, 0), (None, 1999, 1999, 1, 1)],
-    [sale("A", "b", 221, 5), sale("B", "x", 501, 4), sale("C", "x", -1, 5), sale("D", "x", None, 9)],
+    [sale("A", "b", 221, 5), sale("B", "x", 501, 4), sale("C", "x", -1, 5), sale("D", "x", None)],
 )
 SOLD = '{"OrderID": "A", "Products": ["a"], "Quantities": [1], "PriceMap": {"a": 300}}'
 example(
@@ -350,7 +356,7 @@ example(
     [("Tools", 4, 1200, 1)],
     order_files=files(f"[\n{SOLD}\n]", f"{SOLD}\nnot json\r\n[{SOLD}]"),
     order_feed=[(1, NOON, SOLD), (2, NOON, None), (3, NOON, "]")],
-    product_files=files("ProductID,ProductName,Category\na,Awl,Tools"),
+    product_files=files(f"{HEADER}\na,Awl,Tools"),
 )
 example(
     "consolidate_order_channels",
