@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.workspace import materialize
 
 TILE_ROWS = 256
+BROADCAST_ROWS = 1_000_000
 
 
 def skew_join(
@@ -44,6 +45,23 @@ def skew_join(
     return joined.drop("_key_hash", *twins.values())
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Join wide ``rows`` to a stored table of ids and numbers, without moving them if possible.
+
+    ``lookup`` is counted, and broadcast if it has at most ``broadcast_rows``. Otherwise this is a
+    `skew_join`. Spark's own threshold ignores how much the other side would cost to shuffle.
+    """
+    if lookup.count() <= broadcast_rows:
+        return rows.join(F.broadcast(lookup), on, how)
+    return skew_join(rows, lookup, on, how)
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

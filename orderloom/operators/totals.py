@@ -6,12 +6,9 @@ from pyspark.sql import functions as F
 from orderloom.defaults import HIGH_VALUE_THRESHOLD
 from orderloom.operators.catalog import listings, sum_by_listed_category
 from orderloom.operators.flatten import order_lines
-from orderloom.operators.skew import skew_join
+from orderloom.operators.skew import lookup_join, skew_join
 from orderloom.workspace import materialize
 
-# The totals of hot order ids are broadcast up to this many, and joined by a shuffle beyond.
-BROADCAST_HOT_IDS = 500_000
-
 
 def order_totals(orders: DataFrame) -> DataFrame:
     """Per order id: its lines, those without a cost, its units and its total."""
@@ -55,9 +52,7 @@ def with_order_total(lines: DataFrame, hot_totals: DataFrame | None = None) -> D
     if hot_totals is None:
         lines = lines.withColumns({"_hot": F.lit(False), "hot_total": F.lit(None)})
     else:
-        hot = hot_totals.withColumn("_hot", F.lit(True))
-        hot = F.broadcast(hot) if hot.count() <= BROADCAST_HOT_IDS else hot
-        lines = skew_join(lines, hot, "order_id", "left")
+        lines = lookup_join(lines, hot_totals.withColumn("_hot", F.lit(True)), "order_id", "left")
     salted = lines.withColumn("_salt", F.when(no_id | F.col("_hot"), F.spark_partition_id()))
     # With the salt in the hash, Spark cannot settle for an earlier partitioning by the id alone.
     key = ("order_id", "_salt")

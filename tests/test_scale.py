@@ -16,7 +16,7 @@ from orderloom.operators.catalog import with_listings
 from orderloom.operators.components import component_roots
 from orderloom.operators.flatten import order_lines
 from orderloom.operators.ordered import medians, scan_in_order
-from orderloom.operators.skew import skew_join, tiled_join
+from orderloom.operators.skew import lookup_join, skew_join, tiled_join
 from orderloom.plans.sales_report import DeduplicatedSalesReport, SalesReport
 from orderloom.registry import named_queries
 from orderloom.tables import read_catalog, read_orders
@@ -98,6 +98,13 @@ def test_a_skew_join_matches_the_same_rows_as_a_plain_one(spark, skewed, how, nu
     assert rows(joined) == rows(skewed.join(names, condition, how).drop("twin"))
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(5, True), (4, False)])
+def test_a_lookup_is_broadcast_up_to_its_limit(spark, like_a_cluster, plan_of, limit, broadcast):
+    joined = lookup_join(spark.range(3, 100), spark.range(5), "id", broadcast_rows=limit)
+    assert rows(joined) == [(3,), (4,)]
+    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+
+
 def test_join_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="same type"):
         skew_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), "id")
