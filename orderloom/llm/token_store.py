@@ -8,6 +8,7 @@ ids. It is written last, so a store without it is unfinished.
 """
 
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -26,9 +27,13 @@ from orderloom.workspace import ship_library
 # The list of shards is broadcast up to this many rows of two numbers, and shuffled beyond.
 BROADCAST_SHARDS = 2_000_000
 
+_SLICE_BYTES = 4 << 20
 _REMEMBERED_BYTES = 24 << 20
 _IDS = pa.list_(pa.int32())
-_PROBE = " It's  a\ttest,\r\nof 42 Straßen ."
+_PLAIN_WORD = r"^(?P<stem>[A-Z]?[a-zß-öø-ÿ]+)(?P<mark>[.,]?)$"
+_PROBE = " It's  a\ttest,\r\nof 42 Straßen. Über Été, ß."
+
+Encoder = Callable[[pa.Array], pa.ListArray]
 
 
 @dataclass(frozen=True)
@@ -84,16 +89,15 @@ class TokenStore:
         """
         spark = docs.sparkSession
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        probe = pa.array([_PROBE])
-        if word_wise and _WordEncoder(definition)(probe) != _TextEncoder(definition)(probe):
-            raise ValueError(f"{tokenizer_file} encodes white space, so it can't work word-wise.")
+        # An unfit tokenizer should fail here, before any task has run.
+        _encoder(definition, word_wise)
         shared = spark.sparkContext.broadcast(definition)
 
         def encode(batches: Batches) -> Batches:
             written = 0
             for batch in batches:
                 encoder = _encoder(shared.value, word_wise)
-                for part in text_slices(batch["text"], encoder.slice_bytes):
+                for part in text_slices(batch["text"], _SLICE_BYTES):
                     ids = encoder(batch["text"][part].fill_null(""))
                     sizes = np.diff(ids.offsets).astype(np.int64) + 1
                     ended = lists(sizes, np.insert(ids.values, ids.offsets[1:], end_id))
@@ -171,30 +175,39 @@ def ids_checksum(spark: SparkSession, ids: Column | str) -> Column:
     return F.arrow_udf(checksums, "long")(ids)
 
 
-class _TextEncoder:
-    """Hands whole texts to the tokenizer."""
+@lru_cache(maxsize=1)
+def _encoder(definition: str, word_wise: bool) -> Encoder:
+    """One encoder per Python worker, so that its memory of words outlasts a task."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-    slice_bytes = 1 << 17
+    def encode(texts: pa.Array) -> pa.ListArray:
+        ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        return pa.array(ids, _IDS, size=len(texts))
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    if not word_wise:
+        return encode
+    probe, by_word = pa.array([_PROBE]), _WordMemory(encode)
+    for candidate in (_WordMemory(lambda words: by_word(_plain_forms(words))), by_word):
+        if candidate(probe) == encode(probe):
+            return candidate
+    raise ValueError("This tokenizer encodes white space, so it can't work word-wise.")
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        encode = self.tokenizer.encode
-        ids = (encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
-        return pa.array(ids, _IDS, size=len(texts))
 
+def _plain_forms(words: pa.Array) -> pa.Array:
+    """Write 'Word,' as 'word ,'. Uncased tokenizers see no difference, and new words get fewer."""
+    stems, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+    return pc.coalesce(pc.binary_join_element_wise(pc.ascii_lower(stems), marks, " "), words)
 
-class _WordEncoder(_TextEncoder):
-    """Hands only new words to the tokenizer, and remembers their ids within a fixed space."""
 
-    slice_bytes = 4 << 20
+class _WordMemory:
+    """Encodes texts by handing only new words to ``encode``. It forgets the least used."""
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
+    def __init__(self, encode: Encoder):
+        self.encode = encode
         self.words, self.ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self.uses = np.zeros(0, np.float32)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -203,21 +216,16 @@ class _WordEncoder(_TextEncoder):
         return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        # Frequent words are met early, so it is the later half that is forgotten.
         while self.words.nbytes + self.ids.nbytes > _REMEMBERED_BYTES:
-            half = len(self.words) // 2
-            self.words, self.ids = self.words[:half], self.ids[:half]
+            kept = np.argsort(-self.uses)[: len(self.uses) // 2]
+            self.words, self.ids = self.words.take(kept), self.ids.take(kept)
+            self.uses = self.uses[kept] * 0.75
         wanted = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = distinct.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
-        ids = pa.concat_arrays([self.ids, super().__call__(new)])
-        self.words, self.ids = pa.concat_arrays([self.words, new]), ids
-        return ids.take(places)
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str, word_wise: bool) -> _TextEncoder:
-    """One encoder per Python worker, so that its memory of words outlasts a task."""
-    return _WordEncoder(definition) if word_wise else _TextEncoder(definition)
+        self.ids = pa.concat_arrays([self.ids, self.encode(new)])
+        self.words = pa.concat_arrays([self.words, new])
+        self.uses = np.r_[self.uses + (wanted >= 0), np.ones(len(new), np.float32)]
+        return self.ids.take(places)

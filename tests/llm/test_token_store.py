@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from itertools import accumulate
 
@@ -83,10 +84,12 @@ def test_a_range_of_positions_is_read_across_documents_and_files(spark, tmp_path
         assert sum((piece.ids for piece in pieces), []) == stream[start:stop]
 
 
-def test_forgetting_words_does_not_change_their_ids(monkeypatch):
+def test_remembering_and_forgetting_words_does_not_change_their_ids(monkeypatch):
     monkeypatch.setattr(token_store, "_REMEMBERED_BYTES", 2000)
-    encoder = token_store._WordEncoder(Tokenizer.from_file(tokenizer_file()).to_str())
+    encoder = token_store._encoder(Tokenizer.from_file(tokenizer_file()).to_str(), True)
+    rng, pieces = random.Random(3), [*"aJéÉß.,'s1  \n\u030c\xa0", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = [prose(seed, 150) for seed in range(6)]
+    texts += ["".join(rng.choices(pieces, k=400)) for _ in range(60)]
     ids = [[*encoder(pa.array([text]))[0].as_py(), 1] for text in texts]
     assert ids == encoded(texts, tokenizer_file())
 
