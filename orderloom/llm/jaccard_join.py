@@ -1,9 +1,10 @@
 """An exact self-join on the Jaccard similarity of word shingles, and the groups that it forms.
 
 1. Documents with the same shingle set become one *node*.
-2. Similar sets share a shingle among the rarest few of each (Chaudhuri et al. 2006). The least
-   node with such a shingle *leads* all that have it, so similar nodes have a leader in common.
-3. A leader's nodes are split into overlapping size bands, and a large band into tiles.
+2. Similar sets are in one size band and share many shingles among the rarest few of each, their
+   *prefixes* (Chaudhuri et al. 2006; Wang et al. 2012). Nodes that share too few drop out.
+3. In a size band, the least node with such a shingle *leads* all that have it, so similar nodes have
+   a leader in common. A leader's nodes are its *band*, and a large band is cut into tiles.
 4. In a tile, bit counts of hashed bitmaps bound each pair's overlap from above (Sandes et al.
    2020). Only the nodes that pass are given their sorted shingle arrays, which are intersected.
 5. The result is groups, so a pair that is already connected is not compared. A large band is
@@ -37,7 +38,7 @@ from orderloom.llm.batches import (
 )
 from orderloom.llm.words import SPACED_WORDS, Spans, cells_of
 from orderloom.operators.components import component_roots
-from orderloom.operators.skew import fan_out, skew_join
+from orderloom.operators.skew import fan_out, lookup_join, skew_join
 from orderloom.workspace import materialize, release
 
 _COUNTER_BITS = 22
@@ -54,6 +55,8 @@ class JaccardJoin:
     An empty table gives empty results.
 
     Args:
+        prefix_margin: Prefixes are longer than need be by this share of a set. That shuffles more
+            shingles, and lets more nodes drop out that share some only by chance.
         tile_nodes: About how many nodes a task compares with each other at a time.
         common_nodes: A shingle that may be in this many more documents than the average counter
             explains finds its leader by aggregation instead of in one task.
@@ -61,6 +64,7 @@ class JaccardJoin:
 
     threshold: Fraction = Fraction(3, 4)
     shingle_words: int = 5
+    prefix_margin: Fraction = Fraction(1, 20)
     tile_nodes: int = 512
     common_nodes: int = 256
 
@@ -94,13 +98,13 @@ class JaccardJoin:
             sketches.where("size > 0")
             .groupBy("digest")
             .agg(
-                F.min(F.struct("node", "size", "bitmap", "row")).alias("first"),
+                F.min(F.struct("node", "size", "bitmap", "row", "common")).alias("first"),
                 F.min("row.doc_id").alias("least_id"),
             )
             .select("digest", "least_id", "first.*")
         )
         rows = materialize(sketches.select("row", "digest", F.col("size").alias("n_shingles")))
-        members = self._bands(_followers(sketches), nodes)
+        members = self._bands(self._followers(sketches, nodes), nodes)
         release(sketches)
 
         roots = self._connect(members, nodes, texts)
@@ -133,13 +137,13 @@ class JaccardJoin:
         counters = sum_vectors(texts.select("text"), count, 1 << _COUNTER_BITS)
         common_from = 2 * counters.mean() + self.common_nodes
         shared = texts.sparkSession.sparkContext.broadcast(counters.astype(np.float32))
-        above, below = self.threshold.as_integer_ratio()
+        above, below = (1 - self.threshold + self.prefix_margin).as_integer_ratio()
 
         def sketch(batch: pa.Array) -> pa.Array:
             sets, rare, common = [*self._shingle_sets(batch)], [], []
             for shingles in sets:
                 counts = shared.value[cells_of(shingles, _COUNTER_BITS)]
-                prefix = counts.argsort(kind="stable")[: len(counts) * (below - above) // below + 1]
+                prefix = counts.argsort(kind="stable")[: len(counts) * above // below + 1]
                 split = counts[prefix].searchsorted(common_from)
                 rare.append(shingles[prefix[:split]])
                 common.append(shingles[prefix[split:]])
@@ -156,16 +160,43 @@ class JaccardJoin:
         numbered = texts.select(F.monotonically_increasing_id().alias("node"), "row", sketched)
         return numbered.select("node", "row", "sketch.*")
 
+    def _followers(self, sketches: DataFrame, nodes: DataFrame) -> DataFrame:
+        """For each ``node`` and size band, the ``count`` of its shingles that a ``leader`` leads.
+
+        A size band is two steps wide and starts a ``step`` after the one before. A step is a little
+        more than the greatest ratio of two similar sizes, so any two such sizes share a band. Near
+        copies share many shingles but, among these, only a few leaders.
+        """
+        step = F.floor(F.log(float(1.01 / self.threshold), "size")).alias("step")
+        both_bands = F.explode(F.array("step", F.col("step") + 1))
+        in_band, sharers = Window.partitionBy("shingle", "step"), F.count("*")
+        rare = (
+            sketches.select("node", step, F.explode("rare").alias("shingle"))
+            .withColumn("sharers", sharers.over(Window.partitionBy("shingle")))
+            .where("sharers > 1")
+            .withColumn("step", both_bands)
+            .withColumns({"leader": F.min("node").over(in_band), "sharers": sharers.over(in_band)})
+        )
+        common = nodes.select("node", step, F.explode("common").alias("shingle"))
+        leaders = common.groupBy("shingle").agg(F.min("node"), sharers)
+        common = skew_join(common, leaders.toDF("shingle", "leader", "sharers"), "shingle")
+
+        def counted(postings: DataFrame) -> DataFrame:
+            return postings.where("sharers > 1").groupBy("node", "step", "leader").count()
+
+        return counted(rare).unionByName(counted(common).withColumn("step", both_bands))
+
     def _bands(self, followers: DataFrame, nodes: DataFrame) -> DataFrame:
-        """``band, node, blocks``: the size bands of each leader that hold at least two nodes.
+        """``band, node, blocks`` for the bands with two or more nodes that share enough shingles.
 
-        A band is two steps wide and starts a step after the one before. A step is a little more
-        than the greatest ratio of two similar sizes, so any two such sizes share a band.
+        The prefixes of similar sets have more in common than the margin of the smaller set.
         """
-        step = F.floor(F.log(float(1.01 / self.threshold), "size"))
+        above, below = (self.threshold * self.prefix_margin).as_integer_ratio()
+        shared = F.sum("count").over(Window.partitionBy("node", "step"))
         banded = materialize(
-            followers.join(nodes.select("node", step.alias("step")), "node")
-            .select("leader", "node", F.explode(F.array("step", F.col("step") + 1)).alias("step"))
+            followers.join(nodes.select("node", "size"), "node")
+            .withColumn("shared", shared)
+            .where(F.col("shared") * below > F.col("size") * above)
             .select(F.xxhash64("leader", "step").alias("band"), "node")
         )
         sizes = banded.groupBy("band").count().where("count > 1")
@@ -176,28 +207,31 @@ class JaccardJoin:
 
     def _connect(self, members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         """``node, root`` for the nodes that links connect with a lesser one."""
-        bitmaps = nodes.select("node", "size", "bitmap")
         own_tile = F.xxhash64("band", _block("blocks")).alias("tile")
         alone = members.select(own_tile, "node", F.col("node").alias("group"))
-        suspects = materialize(self._screen(alone, bitmaps))
-        crowded = members.where("blocks > 1")
-
-        def arrays(batch: pa.Array) -> pa.Array:
-            return pa.array([hashes.tobytes() for hashes in self._shingle_sets(batch)], pa.binary())
-
-        wanted = suspects.select("node").union(crowded.select("node")).distinct()
-        wanted = materialize(nodes.join(wanted, "node").select("row", *bitmaps.columns))
-        shingles = text_function(texts.sparkSession, arrays, "binary")("text").alias("shingles")
-        found = skew_join(texts, wanted, "row").dropDuplicates(["node"])
-        sets = materialize(found.select(*bitmaps.columns, shingles))
+        suspects, crowded = self._screen(alone, nodes), members.where("blocks > 1")
+        wanted = suspects.select("node").union(crowded.select("node"))
+        wanted = materialize(nodes.select("node", "row").join(wanted.distinct(), "node"))
+        sets = self._sets(lookup_join(texts, wanted, "row").dropDuplicates(["node"]))
 
         roots = component_roots(self._verify(suspects, sets))
         if not crowded.isEmpty():
-            tiles = self._stray_tiles(materialize(_with_group(crowded, roots)))
-            roots = component_roots(roots.union(self._verify(self._screen(tiles, bitmaps), sets)))
+            strays = self._screen(self._stray_tiles(materialize(_with_group(crowded, roots))), sets)
+            roots = component_roots(roots.union(self._verify(strays, sets)))
         release(suspects, wanted, sets)
         return roots
 
+    def _sets(self, texts: DataFrame) -> DataFrame:
+        """Each ``node`` with its ``size``, its ``bitmap`` and its sorted ``shingles``."""
+
+        def whole(batch: pa.Array) -> pa.Array:
+            sets = [(len(one), _bitmap(one), one.tobytes()) for one in self._shingle_sets(batch)]
+            return pa.StructArray.from_arrays(list(zip(*sets)), ["size", "bitmap", "shingles"])
+
+        schema = "size long, bitmap binary, shingles binary"
+        shingle = text_function(texts.sparkSession, whole, schema)
+        return materialize(texts.withColumn("set", shingle("text")).select("node", "set.*"))
+
     def _stray_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles in which each node outside its band's largest group meets all nodes of the band."""
         size = F.col("count")
@@ -220,9 +254,10 @@ class JaccardJoin:
         as_stray = tiles("blocks", lambda block: [_block("stray_blocks"), block])
         places = F.when(F.col("group") == F.col("largest"), as_member)
         places = F.explode(places.otherwise(F.array_union(as_member, as_stray)))
-        return skew_join(members, bands, "band").select(places.alias("tile"), "node", "group")
+        placed = skew_join(members, bands, "band").select(places.alias("tile"), "node", "group")
+        return materialize(placed)
 
-    def _screen(self, tiles: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    def _screen(self, tiles: DataFrame, sketches: DataFrame) -> DataFrame:
         """Shrink tiles to the clusters of nodes that the bitmap bound can't tell apart.
 
         A cluster is named after its nodes, so one that several tiles find is verified once.
@@ -235,7 +270,8 @@ class JaccardJoin:
                 yield from ((name, nodes[at], groups[at]) for at in cluster)
 
         schema = "tile binary, node long, group long"
-        return _per_tile(tiles, bitmaps, clusters, schema).distinct()
+        details = sketches.select("node", "size", "bitmap")
+        return materialize(_per_tile(tiles, details, clusters, schema).distinct())
 
     def _verify(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
         """As few pairs of groups as connect everything that the true links in each tile connect."""
@@ -299,20 +335,6 @@ class _Tile:
         return overlap * self.below >= union * self.above
 
 
-def _followers(sketches: DataFrame) -> DataFrame:
-    """``leader, node``. Near copies share many shingles but, among these, only a few leaders."""
-    rare = sketches.select("node", F.explode("rare").alias("shingle"))
-    shared = (
-        rare.repartition("shingle")
-        .withColumn("leader", F.min("node").over(Window.partitionBy("shingle")))
-        .where("leader != node")
-    )
-    common = sketches.select("node", F.explode("common").alias("shingle"))
-    leaders = common.groupBy("shingle").agg(F.min("node").alias("leader"))
-    led = shared.unionByName(skew_join(common, leaders, "shingle"))
-    return led.select("leader", F.explode(F.array("leader", "node")).alias("node")).distinct()
-
-
 def _per_tile(tiles: DataFrame, details: DataFrame, work: Callable, schema: str) -> DataFrame:
     """Call ``work`` with the columns of each tile: node, group, then those of ``details``."""
 
@@ -322,7 +344,7 @@ def _per_tile(tiles: DataFrame, details: DataFrame, work: Callable, schema: str)
             yield from work(*columns)
 
     columns = ["tile", "node", "group", *details.drop("node").columns]
-    rows = fan_out(skew_join(tiles, details, "node").select(columns), "tile")
+    rows = fan_out(lookup_join(details, tiles, "node").select(columns), "tile")
     return map_batches(rows.sortWithinPartitions("tile", "node"), row_batches(run, schema), schema)
 
 
