@@ -86,9 +86,10 @@ class JaccardJoin:
         """
         row = F.col("row")
         group = F.struct("group", F.when(F.col("group").isNull(), row))
-        first = F.min_by(row, F.struct(row["doc_id"].isNull(), row)).alias("row")
+        # As text the key has one type on both sides, so one shuffle serves both last steps.
+        first = F.min_by(row, F.struct(row["doc_id"].isNull(), row)).cast("string").alias("row")
         keepers = materialize(self._grouped(docs).groupBy(group).agg(first).select("row"))
-        packed = docs.select(_row_key().alias("row"), F.struct("*").alias("columns"))
+        packed = docs.select(_row_key().cast("string").alias("row"), F.struct("*").alias("columns"))
         return packed.dropDuplicates(["row"]).join(keepers, "row").select("columns.*")
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
