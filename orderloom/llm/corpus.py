@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.importance import ImportanceModel, Resampling
 from orderloom.llm.token_store import TokenStore
-from orderloom.operators.skew import skew_join
+from orderloom.operators.skew import lookup_join
 from orderloom.tables import read_table, table_path
 from orderloom.workspace import materialize, scratch_folder, stored_bytes
 
@@ -16,8 +16,6 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 PLAUSIBLE_LOG_WEIGHT = -10.0
-# Up to this many marked ids are sent to the texts; beyond that, the texts are shuffled to them.
-BROADCAST_LABELS = 1_000_000
 
 _SMALL_SCAN_BYTES = 2 << 20
 
@@ -33,10 +31,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def with_label_flag(docs: DataFrame, labels: DataFrame, holds: Column, name: str) -> DataFrame:
     """``doc_id``, ``text``, and a flag that is true where a label row ``holds`` and else null."""
     marked = labels.where(holds).select("doc_id").distinct().withColumn(name, F.lit(True))
-    marked = materialize(marked)
-    if marked.count() <= BROADCAST_LABELS:
-        return docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id", "left")
-    return skew_join(docs.select("doc_id", "text"), marked, "doc_id", "left")
+    return lookup_join(docs.select("doc_id", "text"), materialize(marked), "doc_id", "left")
 
 
 def resample_by_quality(docs: DataFrame, labels: DataFrame) -> Resampling:

@@ -54,6 +54,8 @@ _FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# A class such as "has-sidebar" or "tag-social" describes the content instead.
+_DESCRIBING_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -177,6 +179,7 @@ class _PageParser(HTMLParser):
         self.open = [("", self.nodes[0], False, False)]
         self.open_tags = Counter()
         self.pieces, self.link_pieces, self.links = [], [], 0
+        # The parser raises an error at an unknown marked section, which HTML takes for a comment.
         self.feed(html.replace("<![", "<!-["))
         self.close()
         self._end_text()
@@ -240,7 +243,7 @@ def _is_unseen(tag: str, attributes: dict[str, str]) -> bool:
 
 def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    signs = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-    signs |= _FURNITURE_TAGS & {tag}
-    # An article's own header holds its title.
-    return bool(signs - {"header"} if in_article else signs)
+    words = _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names))
+    signs = _FURNITURE_WORDS.intersection(map(str.lower, words)) | _FURNITURE_TAGS & {tag}
+    # An article's own header holds its title, and an article inside it is a reader's comment.
+    return bool(signs - {"header"} or tag == "article" if in_article else signs)

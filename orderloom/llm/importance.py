@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import sum_vectors, text_function, text_slices
+from orderloom.llm.hashing import WORDS_AND_MARKS, Spans, Tokens, cells_of
 from orderloom.llm.sampling import uniform
-from orderloom.llm.words import WORDS_AND_MARKS, Spans, Tokens, cells_of
 from orderloom.operators.ordered import scan_in_order
 from orderloom.workspace import materialize, release
 

@@ -3,11 +3,11 @@
 1. Documents with the same shingle set become one *node*.
 2. Similar sets are in one size band and share many shingles among the rarest few of each, their
    *prefixes* (Chaudhuri et al. 2006; Wang et al. 2012). Nodes that share too few drop out.
-3. In a size band, the least node with such a shingle *leads* all that have it, so similar nodes have
-   a leader in common. A leader's nodes are its *band*, and a large band is cut into tiles.
+3. In a size band, the least node with such a shingle *leads* all that have it, so similar nodes
+   have a leader in common. A leader's nodes are its *band*, and a large band is cut into tiles.
 4. In a tile, bit counts of hashed bitmaps bound each pair's overlap from above (Sandes et al.
    2020). Only the nodes that pass are given their sorted shingle arrays, which are intersected.
-5. The result is groups, so a pair that is already connected is not compared. A large band is
+5. Where only groups are wanted, a pair that is already connected is not compared. A large band is
    joined tile by tile first; after that only nodes outside its largest group must meet all others.
 
 Nothing is capped or sampled. Shingles are compared as 64-bit hashes and sets as 128-bit hashes.
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from orderloom.llm.batches import (
     text_function,
     text_slices,
 )
-from orderloom.llm.words import SPACED_WORDS, Spans, cells_of
+from orderloom.llm.hashing import SPACED_WORDS, Spans, cells_of
 from orderloom.operators.components import component_roots
 from orderloom.operators.skew import fan_out, lookup_join, skew_join
 from orderloom.workspace import materialize, release
@@ -45,6 +46,17 @@ _COUNTER_BITS = 22
 _SKETCH = "digest binary, size long, bitmap binary, rare array<long>, common array<long>"
 
 
+class Links(NamedTuple):
+    """A join's result. Rows with the same set share a ``set_id``, the least of their ids.
+
+    ``pairs`` has ``set_id, other_set_id, jaccard``, and ``copies`` has ``doc_id, set_id`` for every
+    row; a row without words has a null set.
+    """
+
+    pairs: DataFrame
+    copies: DataFrame
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
@@ -58,6 +70,7 @@ class JaccardJoin:
         prefix_margin: Prefixes are longer than need be by this share of a set. That shuffles more
             shingles, and lets more nodes drop out that share some only by chance.
         tile_nodes: About how many nodes a task compares with each other at a time.
+        tile_shingles: About how many shingles they may have in all, which limits large sets.
         common_nodes: A shingle that may be in this many more documents than the average counter
             explains finds its leader by aggregation instead of in one task.
     """
@@ -66,6 +79,7 @@ class JaccardJoin:
     shingle_words: int = 5
     prefix_margin: Fraction = Fraction(1, 20)
     tile_nodes: int = 512
+    tile_shingles: int = 4_000_000
     common_nodes: int = 256
 
     def __post_init__(self):
@@ -92,9 +106,42 @@ class JaccardJoin:
         packed = docs.select(_row_key().cast("string").alias("row"), F.struct("*").alias("columns"))
         return packed.dropDuplicates(["row"]).join(keepers, "row").select("columns.*")
 
+    def links(self, docs: DataFrame) -> Links:
+        """Every link between different sets. Prefer `components` if groups may be very large."""
+        rows, nodes, members = self._index(docs)
+        own = _block("blocks")
+        corners = _tiles("blocks", lambda other: [F.least(own, other), F.greatest(own, other)])
+        suspects = self._screen(_ungrouped(members, F.explode(corners)), nodes)
+        sets = self._sets(docs, nodes, suspects)
+
+        def similar(nodes, _, sizes, bitmaps, shingles) -> Iterator[tuple]:
+            found = _Tile(sizes, bitmaps, self.threshold).links(np.array(nodes), shingles)
+            return ((nodes[a], nodes[b], n / (sizes[a] + sizes[b] - n)) for a, b, n in found)
+
+        pairs = _per_tile(suspects, sets, similar, "a long, b long, jaccard double").distinct()
+        for end in "ab":
+            pairs = skew_join(pairs, nodes.select("node", "least_id").toDF(end, f"{end}_id"), end)
+        ids = F.sort_array(F.array("a_id", "b_id"))
+        copies = skew_join(rows, nodes.select("digest", "least_id"), "digest", "left")
+        return Links(
+            pairs.select(ids[0].alias("set_id"), ids[1].alias("other_set_id"), "jaccard"),
+            copies.select("row.doc_id", F.col("least_id").alias("set_id")),
+        )
+
     def _grouped(self, docs: DataFrame) -> DataFrame:
-        texts = docs.select(_row_key().alias("row"), "text")
-        sketches = materialize(self._sketches(texts))
+        rows, nodes, members = self._index(docs)
+        roots = self._connect(docs, nodes, members)
+        grouped = materialize(_with_group(nodes.select("node", "digest", "least_id"), roots))
+        release(members, nodes, roots)
+        names = grouped.groupBy("group").agg(F.min("least_id").alias("component_id"))
+        named = skew_join(grouped.select("digest", "group"), names, "group")
+        return skew_join(rows, named, "digest", "left").withColumn(
+            "component_id", F.coalesce("component_id", "row.doc_id")
+        )
+
+    def _index(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Three stored tables: each row's digest, a node for each digest, and the bands' nodes."""
+        sketches = materialize(self._sketches(_keyed_texts(docs)))
         nodes = materialize(
             sketches.where("size > 0")
             .groupBy("digest")
@@ -107,15 +154,7 @@ class JaccardJoin:
         rows = materialize(sketches.select("row", "digest", F.col("size").alias("n_shingles")))
         members = self._bands(self._followers(sketches, nodes), nodes)
         release(sketches)
-
-        roots = self._connect(members, nodes, texts)
-        grouped = materialize(_with_group(nodes.select("node", "digest", "least_id"), roots))
-        release(members, nodes)
-        names = grouped.groupBy("group").agg(F.min("least_id").alias("component_id"))
-        named = skew_join(grouped.select("digest", "group"), names, "group")
-        return skew_join(rows, named, "digest", "left").withColumn(
-            "component_id", F.coalesce("component_id", "row.doc_id")
-        )
+        return rows, nodes, members
 
     def _shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         shingles = Spans(pc.ascii_lower(texts), SPACED_WORDS).hashed().ngrams(self.shingle_words)
@@ -198,61 +237,51 @@ class JaccardJoin:
             followers.join(nodes.select("node", "size"), "node")
             .withColumn("shared", shared)
             .where(F.col("shared") * below > F.col("size") * above)
-            .select(F.xxhash64("leader", "step").alias("band"), "node")
+            .select(F.xxhash64("leader", "step").alias("band"), "node", "size")
         )
-        sizes = banded.groupBy("band").count().where("count > 1")
-        blocks = F.ceil(F.col("count") / self.tile_nodes).alias("blocks")
-        members = materialize(skew_join(banded, sizes.select("band", blocks), "band"))
+        load = F.greatest(F.count("*") / self.tile_nodes, F.sum("size") / self.tile_shingles)
+        bands = banded.groupBy("band").agg(F.when(F.count("*") > 1, F.ceil(load)).alias("blocks"))
+        members = materialize(skew_join(banded.drop("size"), bands.dropna(), "band"))
         release(banded)
         return members
 
-    def _connect(self, members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    def _connect(self, docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
         """``node, root`` for the nodes that links connect with a lesser one."""
-        own_tile = F.xxhash64("band", _block("blocks")).alias("tile")
-        alone = members.select(own_tile, "node", F.col("node").alias("group"))
-        suspects, crowded = self._screen(alone, nodes), members.where("blocks > 1")
-        wanted = suspects.select("node").union(crowded.select("node"))
-        wanted = materialize(nodes.select("node", "row").join(wanted.distinct(), "node"))
-        sets = self._sets(lookup_join(texts, wanted, "row").dropDuplicates(["node"]))
+        suspects = self._screen(_ungrouped(members, F.xxhash64("band", _block("blocks"))), nodes)
+        crowded = members.where("blocks > 1")
+        sets = self._sets(docs, nodes, suspects.select("node").union(crowded.select("node")))
 
         roots = component_roots(self._verify(suspects, sets))
         if not crowded.isEmpty():
             strays = self._screen(self._stray_tiles(materialize(_with_group(crowded, roots))), sets)
             roots = component_roots(roots.union(self._verify(strays, sets)))
-        release(suspects, wanted, sets)
+        release(suspects, sets)
         return roots
 
-    def _sets(self, texts: DataFrame) -> DataFrame:
-        """Each ``node`` with its ``size``, its ``bitmap`` and its sorted ``shingles``."""
+    def _sets(self, docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Each wanted ``node`` with its ``size``, its ``bitmap`` and its sorted ``shingles``."""
 
         def whole(batch: pa.Array) -> pa.Array:
             sets = [(len(one), _bitmap(one), one.tobytes()) for one in self._shingle_sets(batch)]
             return pa.StructArray.from_arrays(list(zip(*sets)), ["size", "bitmap", "shingles"])
 
         schema = "size long, bitmap binary, shingles binary"
-        shingle = text_function(texts.sparkSession, whole, schema)
-        return materialize(texts.withColumn("set", shingle("text")).select("node", "set.*"))
+        shingle = text_function(docs.sparkSession, whole, schema)
+        keys = materialize(skew_join(nodes.select("node", "row"), wanted, "node", "left_semi"))
+        texts = lookup_join(_keyed_texts(docs), keys, "row").dropDuplicates(["node"])
+        sets = materialize(texts.withColumn("set", shingle("text")).select("node", "set.*"))
+        release(keys)
+        return sets
 
     def _stray_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles in which each node outside its band's largest group meets all nodes of the band."""
-        size = F.col("count")
-        bands = materialize(
-            members.groupBy("band", "group")
-            .count()
-            .groupBy("band")
-            .agg(
-                F.max_by("group", size).alias("largest"),
-                F.ceil((F.sum(size) - F.max(size)) / self.tile_nodes).alias("stray_blocks"),
-            )
-            .where("stray_blocks > 0")
-        )
-
-        def tiles(blocks: str, corner: Callable[[Column], list[Column]]) -> Column:
-            every = F.sequence(F.lit(0), F.col(blocks) - 1)
-            return F.transform(every, lambda block: F.xxhash64("band", *corner(block)))
-
-        as_member = tiles("stray_blocks", lambda block: [block, _block("blocks")])
-        as_stray = tiles("blocks", lambda block: [_block("stray_blocks"), block])
+        size, largest = F.col("count"), F.max_by("group", "count").alias("largest")
+        stray_blocks = F.ceil(F.max("blocks") * (F.sum(size) - F.max(size)) / F.sum(size))
+        groups = members.groupBy("band", "blocks", "group").count()
+        bands = groups.groupBy("band").agg(largest, stray_blocks.alias("stray_blocks"))
+        bands = materialize(bands.where("stray_blocks > 0"))
+        as_member = _tiles("stray_blocks", lambda block: [block, _block("blocks")])
+        as_stray = _tiles("blocks", lambda block: [_block("stray_blocks"), block])
         places = F.when(F.col("group") == F.col("largest"), as_member)
         places = F.explode(places.otherwise(F.array_union(as_member, as_stray)))
         placed = skew_join(members, bands, "band").select(places.alias("tile"), "node", "group")
@@ -278,8 +307,10 @@ class JaccardJoin:
         """As few pairs of groups as connect everything that the true links in each tile connect."""
 
         def links(_, groups, sizes, bitmaps, shingles) -> set[tuple]:
-            arrays = [np.frombuffer(hashes, np.uint64) for hashes in shingles]
-            merged = _Tile(sizes, bitmaps, self.threshold).merge(np.array(groups), arrays)
+            merged = np.array(groups)
+            for a, b, _ in _Tile(sizes, bitmaps, self.threshold).links(merged, shingles):
+                low, high = sorted(merged[[a, b]])
+                merged[merged == high] = low
             return {(old, new) for old, new in zip(groups, merged.tolist()) if old != new}
 
         return _per_tile(tiles, sets, links, "node long, root long")
@@ -308,18 +339,17 @@ class _Tile:
                 if len(cluster) > 1:
                     yield sorted(cluster)
 
-    def merge(self, groups: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
-        """Each row's least group once all groups with a true link between them are merged."""
+    def links(self, groups: np.ndarray, shingles: tuple[bytes]) -> Iterator[tuple[int, int, int]]:
+        """The similar rows of different groups, with their overlap. Groups may merge meanwhile."""
+        sets = [np.frombuffer(hashes, np.uint64) for hashes in shingles]
         later = np.ones(len(groups), bool)
         for row, own in enumerate(sets[:-1]):
             later[row] = False
             for other in self._possible(row, later & (groups != groups[row])):
                 if groups[other] != groups[row]:
                     found = own.take(own.searchsorted(sets[other]), mode="clip")
-                    if self._enough(np.count_nonzero(found == sets[other]), row, other):
-                        low, high = sorted((groups[row], groups[other]))
-                        groups[groups == high] = low
-        return groups
+                    if self._enough(overlap := np.count_nonzero(found == sets[other]), row, other):
+                        yield row, other, overlap
 
     def _possible(self, row: int, among: np.ndarray) -> np.ndarray:
         """A bit in which two bitmaps differ proves a shingle that only one of the sets has."""
@@ -354,6 +384,14 @@ def _with_group(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("group", F.coalesce("root", "node")).drop("root")
 
 
+def _ungrouped(members: DataFrame, tile: Column) -> DataFrame:
+    return members.select(tile.alias("tile"), "node", F.col("node").alias("group"))
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(_row_key().alias("row"), "text")
+
+
 def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
@@ -362,6 +400,12 @@ def _block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("band", "node"), F.col(blocks))
 
 
+def _tiles(blocks: str, corner: Callable[[Column], list[Column]]) -> Column:
+    """A tile for each of a band's blocks, named after the two blocks that ``corner`` gives."""
+    every = F.sequence(F.lit(0), F.col(blocks) - 1)
+    return F.transform(every, lambda block: F.xxhash64("band", *corner(block)))
+
+
 def _bitmap(shingles: np.ndarray) -> bytes:
     """Two to four bits per shingle, a power of two in all; every shingle flips one of them."""
     width = max(64, 2 << len(shingles).bit_length())

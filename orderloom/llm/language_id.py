@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import ranks_within, text_function
+from orderloom.llm.hashing import text_bytes
 from orderloom.llm.learning import Adam, softmax
 from orderloom.llm.sampling import uniform
-from orderloom.llm.words import text_bytes
 from orderloom.operators.skew import skew_join
 from orderloom.workspace import materialize, release
 

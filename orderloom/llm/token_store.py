@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderloom.llm.batches import Batches, lists, map_batches, text_slices
+from orderloom.operators.skew import lookup_join
 from orderloom.workspace import ship_library
 
-# The list of shards is broadcast up to this many rows of two numbers, and shuffled beyond.
-BROADCAST_SHARDS = 2_000_000
-
 _SLICE_BYTES = 4 << 20
 _REMEMBERED_BYTES = 24 << 20
 _IDS = pa.list_(pa.int32())
@@ -158,10 +156,8 @@ class TokenStore:
 
     def _placed(self, tokens: DataFrame) -> DataFrame:
         shards = self._shards().select("shard", "shard_start")
-        if shards.count() <= BROADCAST_SHARDS:
-            shards = F.broadcast(shards)
         start = (F.col("shard_start") + F.col("offset")).alias("start")
-        return tokens.join(shards, "shard").select("doc_id", start, "n_tokens", "ids")
+        return lookup_join(tokens, shards, "shard").select("doc_id", start, "n_tokens", "ids")
 
 
 def ids_checksum(spark: SparkSession, ids: Column | str) -> Column:

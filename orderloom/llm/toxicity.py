@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import lists, ranks_within, sum_vectors, text_function, text_slices
+from orderloom.llm.hashing import BARE_WORDS, Spans, cells_of
 from orderloom.llm.learning import Adam, sigmoid
 from orderloom.llm.sampling import bounded_sample, uniform
-from orderloom.llm.words import BARE_WORDS, Spans, cells_of
 
 # Whole words, and their beginnings of so many bytes, which the inflected forms of a word share.
 _STEM_BYTES = (None, 4, 5, 6, 7)

@@ -31,13 +31,14 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _DATA_MAGIC = struct.pack("<I", DATA_FRAME)
 _BLANK_LINE = b"\r\n\r\n"
+_DATE = r"^\d{4}(-\d\d){0,2}(T[\d:.]{5,}(Z|[+-][\d:]{5}))?$"
 _READ_BYTES = 1 << 20
 _FEED_BYTES = 1 << 13
 _FRAMES = """archive string, offset long, length long, version string, headers map<string, string>,
-    block_bytes long, http_head string, payload binary, payload_digest string, problem string"""
+    block_bytes long, http_head string, payload binary, digest string, problem string"""
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, streamed: bool = True) -> DataFrame:
     """A row for every record of the ``*.warc.zst`` files at a path, folder or pattern.
 
     ``archive``, ``offset`` and ``length`` locate its frame. ``headers`` has lower-case names.
@@ -47,18 +48,20 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     Nothing is dropped silently: ``problem`` is null for a sound record and otherwise names its
     first fault. Bytes that are no frame give a row with only their place and a problem, and reading
     resumes at the next frame. An empty file or folder gives no rows.
+
+    Turn ``streamed`` off for a store that only Spark can open. A task then holds a whole archive.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(path)
 
     def read(batches: Batches) -> Iterator[tuple]:
-        for (archive,) in batch_rows(batches):
-            file_system, location = _file_system(archive)
-            with file_system.open_input_file(location) as stream:
+        for archive, *content in batch_rows(batches, step=1):
+            with _open(archive) if streamed else pa.BufferReader(*content) as stream:
                 for offset, length, record, problem in _Frames(stream):
                     fields = (*[None] * 6, problem) if problem else _parse(record)
                     yield archive, offset, length, *fields
 
-    frames = map_batches(files.select("path"), row_batches(read, _FRAMES, step=64), _FRAMES)
+    files = files.select("path") if streamed else files.select("path", "content")
+    frames = map_batches(files, row_batches(read, _FRAMES, step=64), _FRAMES)
     headers = F.col("headers")
     is_revisit = headers["warc-type"] == "revisit"
     stated_digest = F.upper(_match(headers["warc-payload-digest"], r"(?i)^sha1:(\w{32})$"))
@@ -74,7 +77,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         "http_head",
         F.when(is_revisit, None).otherwise(F.col("payload")).alias("payload"),
         F.when(is_revisit, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
-        F.when(is_revisit, stated_digest).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        F.when(is_revisit, stated_digest).otherwise(F.col("digest")).alias("payload_digest"),
         F.coalesce("problem", _header_problem(stated_digest)).alias("problem"),
     )
 
@@ -139,14 +142,14 @@ def _header_problem(stated_digest: Column) -> Column:
         "unknown version": F.col("version").isin("WARC/1.0", "WARC/1.1"),
         "no record type": kind != "",
         "bad record id": headers["warc-record-id"].rlike(r"^<\S+>$"),
-        "bad date": headers["warc-date"].rlike(r"^\d{4}(-\d\d){0,2}(T[\d:.]{5,}(Z|[+-][\d:]{5}))?$"),
+        "bad date": headers["warc-date"].rlike(_DATE),
         "wrong content length": headers["content-length"].try_cast("long") == F.col("block_bytes"),
         "no target uri": ~needs_target | (headers["warc-target-uri"] != ""),
         "no revisit profile": (kind != "revisit") | (headers["warc-profile"] != ""),
         "wrong payload digest": ~kind.isin("response", "resource")
         | headers["warc-truncated"].isNotNull()
         | stated_digest.isNull()
-        | (stated_digest == F.col("payload_digest")),
+        | (stated_digest == F.col("digest")),
     }
     return F.coalesce(*(F.when(sound, None).otherwise(fault) for fault, sound in holds.items()))
 
@@ -292,6 +295,11 @@ def _escaped(value) -> str | None:
     return re.sub(r"[\x00-\x20\x7F]", lambda match: f"%{ord(match[0]):02X}", str(value))
 
 
+def _open(archive: str) -> pa.NativeFile:
+    file_system, location = _file_system(archive)
+    return file_system.open_input_file(location)
+
+
 def _file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system for a location as Hadoop spells it."""
     if local := re.fullmatch(r"file:/*(/.*)|((?!\w+://).*)", location):

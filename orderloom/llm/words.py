@@ -1,105 +1,11 @@
-"""What a word is, and 64-bit hashes of the words and word n-grams in a slice of texts."""
+"""What a word is, as a built-in expression."""
 
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import ranks_within
-
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
-_ALPHANUMERIC = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
-
-# Ways to cut a text, as a class for each byte: a token is a run of one class other than 0.
-SPACED_WORDS = (~_SPACE).astype(np.uint8)
-BARE_WORDS = _ALPHANUMERIC.astype(np.uint8)
-WORDS_AND_MARKS = SPACED_WORDS + BARE_WORDS
-
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN, _FIRST, _SECOND = np.array(
-    [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64
-)
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-
 
 def words_of(text: Column | str) -> Column:
     """The runs of characters between ASCII white space; none in a null text."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
-
-
-class Tokens(NamedTuple):
-    """The hashed tokens of several texts, one text after the other, and how many each has."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-
-    def owners(self) -> np.ndarray:
-        """For each token, the number of its text."""
-        return np.repeat(np.arange(len(self.counts)), self.counts)
-
-    def ngrams(self, n: int) -> "Tokens":
-        """All runs of ``n`` tokens. A text with fewer, but some, has them all as its only run."""
-        counts = np.where(self.counts > 0, np.maximum(self.counts - n + 1, 1), 0)
-        spaced = np.zeros(len(self.hashes) + (n - 1) * (len(counts) + 1), np.uint64)
-        spaced[np.arange(len(self.hashes)) + (n - 1) * self.owners()] = self.hashes
-        runs = np.zeros(len(spaced) - n + 1, np.uint64)
-        for shift in range(n):
-            runs *= _GOLDEN
-            runs += spaced[shift : shift + len(runs)]
-        firsts = np.cumsum(self.counts + n - 1) - (self.counts + n - 1)
-        return Tokens(scramble(runs[np.repeat(firsts, counts) + ranks_within(counts)]), counts)
-
-
-class Spans:
-    """Where the tokens lie in a slice of non-null texts."""
-
-    def __init__(self, texts: pa.Array, byte_classes: np.ndarray):
-        data, offsets = text_bytes(texts)
-        data = np.concatenate([data, np.full(8, ord(" "), np.uint8)])
-        classes = byte_classes.take(data)
-        changes = np.r_[True, classes[1:] != classes[:-1]]
-        changes[offsets] = True
-        edges = np.flatnonzero(changes)
-        tokens = np.flatnonzero(classes[edges])
-        self.starts = edges[tokens]
-        self.lengths = edges[tokens + 1] - self.starts
-        self.counts = np.diff(np.searchsorted(self.starts, offsets))
-        self._eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-
-    def hashed(self, first_bytes: int | None = None) -> Tokens:
-        """The hashes of the whole tokens, or of their stems of ``first_bytes``."""
-        lengths = self.lengths if first_bytes is None else np.minimum(self.lengths, first_bytes)
-        hashes = self._pieces(self.starts, lengths)
-        long = np.flatnonzero(lengths > 8)
-        more = (lengths[long] - 1) // 8
-        token, skip = np.repeat(long, more), 8 * (ranks_within(more) + 1)
-        np.add.at(hashes, token, self._pieces(self.starts[token] + skip, lengths[token] - skip))
-        return Tokens(hashes, self.counts)
-
-    def _pieces(self, starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        piece = self._eight_bytes_at[starts] & _LOW_BYTES.take(remaining, mode="clip")
-        return scramble(scramble(piece) + remaining.astype(np.uint64) * _GOLDEN)
-
-
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of non-null texts in one array, and the offsets between which each lies."""
-    texts = texts.cast(pa.large_binary())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mapping of 64-bit values after which every bit depends on all bits."""
-    values = (values ^ (values >> 30)) * _FIRST
-    values = (values ^ (values >> 27)) * _SECOND
-    return values ^ (values >> 31)
-
-
-def cells_of(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Each hash's place in a table of ``2 ** bits`` cells."""
-    return (hashes >> (64 - bits)).view(np.int64)

@@ -53,8 +53,8 @@ def test_the_filter_loses_no_match(monkeypatch, settings, hits_at_once):
 
     def edited(text):
         for _ in range(rng.randrange(len(text) // 6 + 1)):
-            at = rng.randrange(len(text))
-            text = text[:at] + letters(rng.choice([0, 1, 1, 3])) + text[at + rng.choice([0, 1, 3]) :]
+            at, new = rng.randrange(len(text)), letters(rng.choice([0, 1, 1, 3]))
+            text = text[:at] + new + text[at + rng.choice([0, 1, 3]) :]
         return text
 
     items = list(enumerate(letters(length) for length in (4, 9, 20, 34, 50, 90, 130)))

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderloom.llm.batches import sum_vectors, text_slices
-from orderloom.llm.words import SPACED_WORDS, WORDS_AND_MARKS, Spans
+from orderloom.llm.hashing import SPACED_WORDS, WORDS_AND_MARKS, Spans
 from tests.llm.texts import words
 
 PIECES = ["a", "b", "abcdefgh", "\x00", "é", "!", " ", "\n", " "]

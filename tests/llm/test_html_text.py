@@ -15,7 +15,7 @@ from orderloom.tables import read_table
 from tests.llm.texts import LONG_TEXT, prose, with_clashing_columns
 from tests.support import assert_same, rows
 
-A, B, C, LONG_COMMENT = (" ".join(prose(n, size).split()) for n, size in enumerate((60, 90, 40, 900)))
+A, B, C, LONG_COMMENT = (prose(*size).replace("\n", " ") for size in enumerate((60, 90, 40, 900)))
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8))
 STORY = f"<h1>Title</h1><p>{A}</p><p>Yes.</p><p>{B}</p>"
 EXPECTED = f"Title\n\n{A}\n\nYes.\n\n{B}"
@@ -38,6 +38,7 @@ EXPECTED = f"Title\n\n{A}\n\nYes.\n\n{B}"
         f"<!-- <p>{C}</p> -->{STORY}<p hidden>{C}<p style='display: none'>{C}",
         f"<div>Log in</div><div><h1>Title</h1><div><p>{A}<p>Yes.<p>{B}</div></div><div>Top</div>",
         f"<div>Log in</div><main><h1>Title</h1><div><p>{A}</div><p>Yes.<div><p>{B}</div></main>",
+        f'<article class="post has-comments tag-social">{STORY}<article>{LONG_COMMENT}</article>',
     ],
     ids=[
         "semantic",
@@ -49,6 +50,7 @@ EXPECTED = f"Title\n\n{A}\n\nYes.\n\n{B}"
         "unseen",
         "title-apart",
         "main",
+        "described",
     ],
 )
 def test_only_the_story_is_left(page):
@@ -86,7 +88,7 @@ def test_text_is_decoded_and_cut_into_blocks(page, text):
     assert main_text(page) == text
 
 
-PIECES = "<p> </p> <div> </div> <a href=x> </a> <li> <td> <h1> <nav> <script> <!-- <![ < > &# & ab".split()
+PIECES = "<p> </p> <div> </div> <a </a> <li> <td> <h1> <nav> <script> <!-- <![ < > &# & ab".split()
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)

@@ -22,7 +22,7 @@ def test_weights_are_the_likelihood_ratio_of_two_ngram_models(spark):
     def ngrams(text):
         return [*text.split(), *zip(text.split(), text.split()[1:])]
 
-    target, raw = (Counter(gram for text in some for gram in ngrams(text)) for some in (texts[:75], texts))
+    target, raw = (Counter(sum(map(ngrams, some), [])) for some in (texts[:75], texts))
     scale = target.total() / raw.total()
     expected = [
         sum(math.log((target[gram] + 10) / (raw[gram] * scale + 10)) for gram in ngrams(text))
@@ -72,7 +72,7 @@ def test_decisions_match_labels_that_were_held_out(spark, medium_dir, tmp_path):
     labels = read_table(spark, medium_dir, "labels")
     labels.where("doc_id % 2 = 0").write.parquet(f"{tmp_path}/labels.parquet")
     read_table(spark, medium_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
-    held_out = importance_sample(spark, str(tmp_path)).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = held_out.toPandas().groupby("quality")["kept"].mean()
+    held_out = importance_sample(spark, str(tmp_path)).where("doc_id % 2 = 1")
+    kept = held_out.join(labels, "doc_id").toPandas().groupby("quality")["kept"].mean()
     assert kept[1] >= 0.97
     assert kept[0] <= 0.1

@@ -13,12 +13,14 @@ from tests.llm.texts import ODD_ROWS, VOCABULARY, documents
 from tests.support import assert_same, rows
 
 
+def shingles(text, n=5):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words)))}
+
+
 def all_pairs(docs, threshold=Fraction(3, 4), n=5):
     """``(doc_id, n_shingles, component_id)`` from comparing every two rows."""
-    sets = []
-    for _, text, *_ in docs:
-        words = (text or "").encode().lower().split()
-        sets.append({(*words[at : at + n],) for at in range(max(len(words) - n + 1, bool(words)))})
+    sets = [shingles(text, n) for _, text, *_ in docs]
     group = list(range(len(docs)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if (both := len(a & b)) and both >= threshold * (len(a) + len(b) - both):
@@ -45,7 +47,7 @@ def family(rng, size, length, edits):
     [
         JaccardJoin(),
         JaccardJoin(tile_nodes=4, common_nodes=3),
-        JaccardJoin(Fraction(1, 2), shingle_words=2, tile_nodes=16),
+        JaccardJoin(Fraction(1, 2), shingle_words=2, tile_shingles=1000),
         JaccardJoin(Fraction(1), shingle_words=1),
     ],
     ids=["default", "tiny-tiles", "loose", "equal"],
@@ -61,11 +63,23 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, join):
     assert_same(rows(join.components(documents(spark, texts))), expected)
 
 
+def test_no_link_between_different_texts_is_lost(spark):
+    texts = [*family(random.Random(9), 80, 70, 3), None]
+    sets = [shingles(text) for text in texts]
+    links = JaccardJoin(tile_nodes=6).links(documents(spark, texts))
+    set_ids = [sets.index(own) if own else None for own in sets]
+    assert_same(rows(links.copies), enumerate(set_ids))
+    pairs = combinations(sorted(set(set_ids) - {None}), 2)
+    measured = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    assert_same(rows(links.pairs), [pair for pair in measured if pair[2] >= 0.75])
+
+
 def test_the_threshold_itself_links_and_only_ascii_case_is_ignored(spark):
     a, b = VOCABULARY[:104], VOCABULARY[200:304]
     texts = [a, a[:79], b, b[:78], ["Abc", "É"], ["aBC", "É"], ["abc", "é"], ["abc"]]
     found = JaccardJoin().components(documents(spark, ["\t".join(words) for words in texts]))
-    assert rows(found) == list(zip(range(8), [100, 75, 100, 74, 1, 1, 1, 1], [0, 0, 2, 3, 4, 4, 6, 7]))
+    sizes, components = [100, 75, 100, 74, 1, 1, 1, 1], [0, 0, 2, 3, 4, 4, 6, 7]
+    assert rows(found) == list(zip(range(8), sizes, components))
 
 
 def test_odd_rows_link_by_their_texts(odd_docs, like_a_cluster):

@@ -68,7 +68,8 @@ def test_gradients_match_finite_differences():
 
 
 def test_held_out_documents_are_right_and_their_labels_unused(spark, medium_dir, tmp_path):
-    docs, predicted = read_table(spark, medium_dir, "documents"), predicted_languages(spark, medium_dir)
+    docs = read_table(spark, medium_dir, "documents")
+    predicted = predicted_languages(spark, medium_dir)
     found = predicted.join(docs, "doc_id").toPandas()
     assert list(found["held_out"]) == [zlib.crc32(b"%d" % key) % 4 == 2 for key in found["doc_id"]]
     assert (found["lang"] == found["lang_pred"])[found["held_out"]].mean() >= 0.98

@@ -32,7 +32,8 @@ def assert_meets_targets(plan, docs, tolerance):
         sizes[source] += len(words(text))
     targets = targets_by_hand(sizes)
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(row.copies - row.rate) < 1 and 0 <= row.copies <= 3
         taken[row.source] += row.copies * row.size
     assert len(plan) == len(docs)
@@ -74,7 +75,8 @@ def test_rates_are_tilted_to_keep_the_mix_of_lengths(spark):
 def test_a_source_without_a_weight_is_left_out(spark):
     docs = documents(spark, ["a b", "c d e f g h i j"], sources=[None, "other"])
     weights = spark.createDataFrame([(None, 1.0)], "source string, weight double")
-    assert rows(Mixture(docs, weights).plan(), "doc_id", "target", "copies") == [(0, 6, 3), (1, 0, 0)]
+    plan = Mixture(docs, weights).plan()
+    assert rows(plan, "doc_id", "target", "copies") == [(0, 6, 3), (1, 0, 0)]
 
 
 def test_odd_rows_are_repeated_whole_as_planned(odd_docs):

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from orderloom.llm.token_store import TokenStore
 from orderloom.tables import read_table
 from orderloom.workspace import materialize
 from tests.llm.texts import documents, junk, prose, words
@@ -12,7 +13,8 @@ QUESTION = prose("benchmark", 30)
 
 
 def data_folder(spark, folder, labels, items):
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, quality int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -70,10 +72,14 @@ def test_without_labels_the_quality_stage_keeps_everything(spark, odd_docs, tmp_
     assert ids_of(kept) == ids_of(odd_docs)
 
 
-def test_a_whole_run_gives_an_unbroken_stream_of_good_documents(spark, small_dir):
+def test_a_whole_run_gives_an_unbroken_stream_of_good_documents(spark, small_dir, tmp_path):
     tokens = corpus_pipeline.run(spark, small_dir).orderBy("start").toPandas()
     assert list(tokens["start"] + tokens["n_tokens"]) == list(tokens["ids"].map(len).cumsum())
     assert tokens["doc_id"].is_monotonic_increasing
     bad = ids_of(read_table(spark, small_dir, "labels").where("quality = 0"))
     assert len(tokens) > 100
     assert tokens["doc_id"].isin(list(bad)).mean() < 0.02
+
+    corpus_pipeline.main([small_dir, str(tmp_path)])
+    kept = TokenStore(spark, str(tmp_path)).read().orderBy("start").toPandas()
+    assert kept[["doc_id", "start"]].equals(tokens[["doc_id", "start"]])

@@ -44,19 +44,19 @@ def record(payload=b"hello", end=b"\r\n\r\n", version="WARC/1.0", **changed):
 
 def read_bytes(spark, folder, content, *columns):
     (folder / "made up.warc.zst").write_bytes(content)
-    found = read_warc(spark, str(folder)).orderBy("offset").select(*columns)
-    return [tuple(row) for row in found.collect()]
+    found, held_whole = (read_warc(spark, str(folder), streamed) for streamed in (True, False))
+    assert rows(found) == rows(held_whole)
+    return [tuple(row) for row in found.orderBy("offset").select(*columns).collect()]
 
 
 def test_odd_pages_survive_the_round_trip(spark, tmp_path, like_a_cluster):
     pages = with_clashing_columns(spark.createDataFrame(ODD_PAGES, PAGE))
     pages.write.parquet(f"{tmp_path}/pages.parquet")
     originals = [0, None, None, 0, None, 4, None, None, None]
-    expected = [
-        (page_id, len(payload), digest(payload), kind, original, None)
-        for (page_id, _, html), original in zip(ODD_PAGES, originals)
-        for payload, kind in [((html or "").encode(), "response" if original is None else "revisit")]
-    ]
+    expected = []
+    for (page_id, _, html), original in zip(ODD_PAGES, originals):
+        payload, kind = (html or "").encode(), "response" if original is None else "revisit"
+        expected.append((page_id, len(payload), digest(payload), kind, original, None))
     assert_same(rows(warc_round_trip(spark, str(tmp_path))), expected)
 
 
@@ -91,7 +91,8 @@ def test_an_archive_is_a_dictionary_and_a_frame_per_page(spark, medium_dir, tmp_
 def test_a_plain_dictionary_is_loaded_and_other_skippable_frames_are_skipped(spark, tmp_path):
     texts = [prose(seed).encode() for seed in range(100)]
     dictionary = zstandard.train_dictionary(2000, [*map(record, texts)])
-    first, second = (zstandard.ZstdCompressor(dict_data=dictionary).compress(record(t)) for t in texts[:2])
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary)
+    first, second = (compressor.compress(record(text)) for text in texts[:2])
     content = struct.pack("<II", 0x184D2A5D, len(dictionary)) + dictionary.as_bytes()
     content += first + struct.pack("<II", 0x184D2A50, 3) + b"abc" + second
     found = read_bytes(spark, tmp_path, content, "url", "payload", "problem")
