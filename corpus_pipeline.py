@@ -5,6 +5,9 @@ A stage takes the session, the documents that the stage before it kept, and the
 included. Nulls, repeated rows and empty tables pass through as each operator's docstring says.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.llm import corpus
@@ -53,8 +56,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages on ``documents``. Each result is written as Parquet and read again."""
+    return _run_stages(spark, sf_dir, STAGES)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, with the token store in a folder that outlasts the application."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the token store")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    corpus.store_tokens(_run_stages(spark, arguments.data_dir, STAGES[:-1]), arguments.output)
+
+
+def _run_stages(spark: SparkSession, sf_dir: str, stages: Sequence[tuple]) -> DataFrame:
     docs = corpus.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+if __name__ == "__main__":
+    main()
