@@ -7,13 +7,13 @@ keeps n + 1 - q(k + 1) of its q-grams, and these lie on k + 1 neighbouring diago
 q-grams are counted in overlapping bands of diagonals (Rasmussen et al. 2006), and only the bands
 that reach the bound are aligned. The filter loses no match.
 
-The corpus is scanned once for each block of the benchmark and is never shuffled.
+The corpus is scanned once for each block of the benchmark, so a task holds only one block.
 """
 
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import lists, ranks_within, text_function
+from orderloom.operators.skew import lookup_join, skew_join
+from orderloom.workspace import materialize
 
-LEAKS = "array<struct<item_id long, start long, stop long, edits long>>"
-
+_LEAKS = "array<struct<item_id long, start long, stop long, edits long>>"
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 1 << 20
@@ -62,30 +63,40 @@ class Decontaminator:
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``contaminated``, ``n_items`` found, and their ``leaks``.
 
-        A leak has the ``item_id``, the ``start`` and ``stop`` of the passage in code points of the
-        original text, to within the edit budget, and the ``edits`` in its best window.
+        ``benchmark`` has an integer ``item_id`` and a ``text``. A leak has that id, the ``start``
+        and ``stop`` of the passage in code points of the document, to within the edit budget, and
+        the ``edits`` in its best window.
         """
-        found = docs.select("doc_id", self.leaks(benchmark).alias("leaks"))
-        items = F.size(F.array_distinct("leaks.item_id")).cast("long")
+        merged = F.sort_array(F.flatten(F.collect_set("leaks"))).alias("leaks")
+        by_text = self._search(docs, benchmark).groupBy("digest").agg(merged)
+        found = skew_join(docs.select("doc_id", _text_digest()), by_text, "digest", "left")
+        leaks = F.coalesce("leaks", F.array())
+        items = F.size(F.array_distinct(leaks["item_id"])).cast("long")
         verdict = [(items > 0).alias("contaminated"), items.alias("n_items")]
-        return found.select("doc_id", *verdict, "leaks")
+        return found.select("doc_id", *verdict, leaks.alias("leaks"))
 
     def clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows without any leak, with all their columns."""
-        return docs.where(F.size(self.leaks(benchmark)) == 0)
+        leaking = self._search(docs, benchmark).select("digest").distinct()
+        packed = docs.select(_text_digest(), F.struct("*").alias("columns"))
+        return lookup_join(packed, leaking, "digest", "left_anti").select("columns.*")
 
-    def leaks(self, benchmark: DataFrame, text: Column | str = "text") -> Column:
-        """A column with the leaks of ``benchmark`` (``item_id``, ``text``) in each whole text."""
-        spark = benchmark.sparkSession
+    def _search(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        """The ``digest`` and ``leaks`` of the texts that have any, for each block of the items."""
+        spark = docs.sparkSession
         items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
         blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // self.block_chars + 1
 
-        def search(block: int) -> Column:
+        def scan(block: int) -> DataFrame:
             rows = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).collect()
             index = spark.sparkContext.broadcast(BenchmarkIndex(rows, self))
-            return text_function(spark, lambda texts: index.value.search(texts), LEAKS)(text)
+            search = text_function(spark, lambda texts: index.value.search(texts), _LEAKS)
+            searched = docs.select(_text_digest(), search("text").alias("leaks"))
+            found = materialize(searched.where(F.size("leaks") > 0))
+            index.unpersist()
+            return found
 
-        return F.sort_array(F.concat(*map(search, range(blocks))))
+        return reduce(DataFrame.union, map(scan, range(blocks)))
 
     def edit_budget(self, length):
         """The edits allowed in a window of this length."""
@@ -216,6 +227,10 @@ class _Folded:
         return [owners, *np.clip(bounds, 0, self.lengths[owners])]
 
 
+def _text_digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
+
+
 @cache
 def _folding_table() -> np.ndarray:
     """For each code point, its lower-case form if it is a letter or digit, else a space."""
