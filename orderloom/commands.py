@@ -71,7 +71,7 @@ def report(
 
 def sql(spark: SparkSession, statement: str, *, orders: Sequence[str], products: str) -> Tables:
     """Run Spark SQL over the views orders, catalog and lines, and the report's tables."""
-    SalesReport.from_files(spark, orders, products).create_views()
+    SalesReport.from_files(spark, orders, products).stored().create_views()
     return {"result": spark.sql(statement)}
 
 

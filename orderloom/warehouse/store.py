@@ -17,6 +17,8 @@ from orderloom.warehouse.commits import CommitLog
 _CHANGED_SHARE = 0.25
 # An upsert rewrites one such partition, and further ones up to this many times its own rows.
 _REWRITE_FACTOR = 10
+# The note of every write lists the partitions, so by default there are no more than this.
+_DEFAULT_PARTITIONS = 1024
 
 _Kind = Literal["initial", "merged", "changes"]
 
@@ -78,7 +80,8 @@ class KeyedTable:
         self._keys = keys
         self._precedence = precedence
         self._present = F.lit(True) if present is None else present
-        self._partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._partitions = partitions or min(shuffle_partitions, _DEFAULT_PARTITIONS)
         self._most_changes = most_changes
 
     def exists(self) -> bool:
@@ -130,11 +133,11 @@ class KeyedTable:
         folders = [_Folder(**folder) for folder in state["folders"]]
         return _State(state["schema"], state["folded"], folders)
 
-    def _current(self, state: _State) -> DataFrame:
+    def _current(self, state: _State, wanted_changes: Column | str = "true") -> DataFrame:
         """Each file of the snapshot is scanned once: it either yields to changes or competes."""
         if not state.of_kind("changes"):
             return self._scan(state, state.folders)
-        changes = self._unfolded(state, state.of_kind("changes"))
+        changes = self._unfolded(state, state.of_kind("changes")).where(wanted_changes)
         yielding, rivals = state.of_kind("initial", "merged"), changes
         if self._precedence:
             yielding = state.of_kind("initial")
@@ -178,8 +181,8 @@ class KeyedTable:
         """Fold the changes of some partitions into new snapshots of these."""
         touched = [one for one in state.folders if not one.rows.keys().isdisjoint(partitions)]
         if touched:
-            rows = self._current(_State(state.schema, state.folded, touched))
-            rows = rows.where(F.col("_partition").isin([*map(int, partitions)]))
+            in_partitions = F.col("_partition").isin([*map(int, partitions)])
+            rows = self._current(_State(state.schema, state.folded, touched), in_partitions)
             # Where versions compete, a removal must stay to beat an older one that comes late.
             rows = rows if self._precedence else rows.where(self._present)
             state.folders += self._write_snapshot(rows, name)
@@ -201,13 +204,15 @@ class KeyedTable:
         state.folders = [*(folder for folder in state.folders if folder not in small), combined]
 
     def _write_changes(self, rows: DataFrame, path: str) -> _Folder:
-        rows.write.parquet(f"{self.path}/{path}")
+        rows.sortWithinPartitions("_partition").write.parquet(f"{self.path}/{path}")
         return _Folder(path, "changes", {str(part): n for part, _, n in self._count_rows(path)})
 
     def _write_snapshot(self, rows: DataFrame, name: str) -> list[_Folder]:
         path, part = f"{name}/snapshot", F.concat_ws("-", "_partition", "_kind")
         dealt = rows.withColumn("table_part", part).hint("rebalance", "table_part")
-        dealt.write.parquet(f"{self.path}/{path}", partitionBy="table_part")
+        # In key order, so that a filter on a range of keys skips most of each file.
+        ordered = dealt.sortWithinPartitions("table_part", *self._keys)
+        ordered.write.parquet(f"{self.path}/{path}", partitionBy="table_part")
         return [
             _Folder(f"{path}/table_part={partition}-{kind}", kind, {str(partition): count})
             for partition, kind, count in self._count_rows(path)
