@@ -14,7 +14,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +22,22 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.batches import text_function
 
+# A tag, a comment or a declaration. Each may run to the end of the page, so none is scanned twice.
+_MARKUP = re.compile(
+    r"""<(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*+)
+        (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    |<!--(?:-?>|.*?(?:--!?>|\Z))
+    |<[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
+# Elements whose content is not markup, with the pattern of their end.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+
 # HTML elements that start a new block of text, and those that have no end tag.
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
@@ -170,34 +186,46 @@ def _content_roots(nodes: list[_Node]) -> Iterator[_Node]:
             yield node
 
 
-class _PageParser(HTMLParser):
+class _PageParser:
     """Builds the block structure of a page, as a list of nodes in page order under one body."""
 
-    def parse(self, html: str) -> list[_Node]:
+    def __init__(self):
         self.nodes = [_Node("body", None)]
         # For each open element: its tag, its block, whether it is unseen, whether it is a link.
         self.open = [("", self.nodes[0], False, False)]
         self.open_tags = Counter()
         self.pieces, self.link_pieces, self.links = [], [], 0
-        # The parser raises an error at an unknown marked section, which HTML takes for a comment.
-        self.feed(html.replace("<![", "<!-["))
-        self.close()
+
+    def parse(self, html: str) -> list[_Node]:
+        html, position = _ENDLESS_NUMBER.sub("\ufffd", html), 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            tag, position = (markup["tag"] or "").lower(), markup.end()
+            if markup["slash"]:
+                self._close(tag)
+            elif tag:
+                self._start(tag, markup["attributes"])
+                if tag in _UNSEEN_TAGS and markup["attributes"].endswith("/"):
+                    self._close(tag)
+                elif tag in _RAW_TEXT_ENDS:
+                    position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+        self._add_text(html[position:])
         self._end_text()
         return self.nodes
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end_text()
             while (block := self.open[-1][1].tag) == "p" or block in _ENDS.get(tag, ()):
                 self._close(block)
         elif tag == "br":
-            self.handle_data(" ")
+            self._add_text(" ")
         elif tag == "a":
             self._close(tag)
         if tag in _VOID_TAGS or tag in ("html", "head", "body"):
             return
         _, node, unseen, in_link = self.open[-1]
-        values = {name: value or "" for name, value in attrs}
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         is_link = tag == "a" and "href" in values
         furniture = _is_furniture(tag, values, node.article is not None)
         if tag in _BLOCK_TAGS:
@@ -208,15 +236,12 @@ class _PageParser(HTMLParser):
         self.open.append((tag, node, unseen, in_link or is_link))
         self.open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        self._close(tag)
-
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, written: str) -> None:
         _, _, unseen, in_link = self.open[-1]
-        if not unseen:
-            self.pieces.append(data)
+        if written and not unseen:
+            self.pieces.append(unescape(written))
             if in_link:
-                self.link_pieces.append(data)
+                self.link_pieces.append(self.pieces[-1])
 
     def _close(self, tag: str) -> None:
         """End the innermost open element of this name, if any, and all that are open inside it."""

@@ -81,8 +81,11 @@ def test_density_follows_the_formula():
         ("</div></p><![if old]><p>kept<![endif]>", "kept"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<nav>{LINKS}</nav><footer>only furniture</footer>", ""),
+        ("<P title='a>b' CLASS=x>a<svg/>b<SCRIPT>1</p></script >c<!--><p CLASS = 'ad'>d", "abc"),
+        ("<p>a &#" + "9" * 5000 + "; &#xD800;", "a \ufffd \ufffd"),
+        ("<p>a" + "<a " * 200_000, "a"),
     ],
-    ids=["inline", "unclosed", "runs", "plain", "stray", "deep", "none"],
+    ids="inline unclosed runs plain stray deep none syntax no-character endless-tag".split(),
 )
 def test_text_is_decoded_and_cut_into_blocks(page, text):
     assert main_text(page) == text
