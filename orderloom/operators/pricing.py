@@ -1,9 +1,11 @@
 """Costing lines, by the built-in rules or by a rule written in Python."""
 
+import sys
 from collections.abc import Callable, Mapping
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -13,6 +15,9 @@ from orderloom.functions.money import line_cost
 
 CostRule = Callable[[int | None, int | None], Any]
 
+# Tasks get this module's rules with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def volume_discount(price: int | None, quantity: int | None) -> int | None:
     """A cost rule: a tenth off, rounded down, for five or more units at a price above 0."""

@@ -1,11 +1,15 @@
 """The building blocks that keep large and skewed inputs parallel, and the plans they lead to."""
 
+import os
 import random
 import statistics
+import subprocess
+import sys
 import tempfile
 from collections import defaultdict
 from dataclasses import replace
 from itertools import product
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -234,3 +238,16 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session)
     session.sparkContext.master = "local[2]"
     assert shared_folder(session).startswith(tempfile.gettempdir())
+
+
+def test_python_steps_run_on_executors_that_lack_the_library(small_dir, tmp_path):
+    names = ["sales_report_custom_rule", "salvage_damaged_files", "scan_json_lines_inferred"]
+    program = f"""
+import sys
+sys.path.append({str(Path(__file__).parent.parent)!r})
+from orderloom.cli import main
+for name in {names}:
+    main(["query", name, "--data-dir", {small_dir!r}])
+"""
+    environment = os.environ | {"PYTHONPATH": ""}
+    subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=environment, check=True)
