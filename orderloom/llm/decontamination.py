@@ -140,7 +140,10 @@ class BenchmarkIndex:
         """The leaks in each text."""
         folded = _Folded(texts.to_pylist(), self.window + 2 * self.band)
         matches = [np.zeros((4, 0), np.int64)]
-        for windows, diagonals in self._filter(self._cells(folded.chars), 0):
+        cells = self._cells(folded.chars)
+        # A gap's q-grams may share a cell with a real one, and would put bands off the array.
+        positions = np.flatnonzero(self.occupied.take(cells) & (folded.chars[: len(cells)] != 0))
+        for windows, diagonals in self._filter(positions, cells[positions]):
             for at in range(0, len(windows), _ALIGNMENTS_AT_ONCE):
                 part = slice(at, at + _ALIGNMENTS_AT_ONCE)
                 matches.append(_merged(self._align(folded.chars, windows[part], diagonals[part])))
@@ -159,23 +162,21 @@ class BenchmarkIndex:
             hashes *= _MULTIPLIER
         return hashes >> (32 - self.cell_bits)
 
-    def _filter(self, cells: np.ndarray, base: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _filter(self, positions: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The windows, and the first diagonals of their bands, that share enough q-grams.
 
         Diagonals are counted in bins wider than the edit budget, and a band is two bins. Text with
         too many hits to hold at once is halved, with an overlap that any match fits into.
         """
-        positions = np.flatnonzero(self.occupied.take(cells))
-        found = cells[positions]
-        firsts = self.first_entry.take(found)
-        counts = self.first_entry.take(found + 1) - firsts
+        firsts = self.first_entry.take(cells)
+        counts = self.first_entry.take(cells + 1) - firsts
         middle, overlap = len(cells) // 2, self.window + self.slack
         if counts.sum() > _HITS_AT_ONCE and middle > 2 * overlap:
-            yield from self._filter(cells[: middle + overlap], base)
-            yield from self._filter(cells[middle:], base + middle)
+            for half in (slice(middle + overlap), slice(middle, None)):
+                yield from self._filter(positions[half], cells[half])
             return
         hits = self.entries.take(np.repeat(firsts, counts) + ranks_within(counts))
-        hits += np.repeat(positions + base, counts)
+        hits += np.repeat(positions, counts)
         bins, shared = np.unique(hits >> self.bin_bits, return_counts=True)
         shared[:-1] += shared[1:] * (np.diff(bins) == 1)
         bands = bins[shared >= self.bounds.take(bins >> (32 - self.bin_bits))] << self.bin_bits

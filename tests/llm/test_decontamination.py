@@ -70,6 +70,14 @@ def test_the_filter_loses_no_match(monkeypatch, settings, hits_at_once):
         assert {leak["item_id"]: leak["edits"] for leak in worst_first} == wanted
 
 
+def test_a_q_gram_that_hashes_like_the_gap_between_texts_matches_nothing():
+    indexes = (BenchmarkIndex([(1, prose(seed, 30))], Decontaminator()) for seed in range(300))
+    colliding = [index for index in indexes if index.occupied[0]]
+    assert colliding
+    for index in colliding:
+        assert index.search(pa.array(["a clean text", ""])).to_pylist() == [[], []]
+
+
 @pytest.mark.parametrize("block_chars", [10**6, 300])
 def test_reformatted_edited_and_partial_copies_are_located(spark, block_chars):
     first, second, before = prose("first", 40)[:-1], prose("second", 40)[:-1], "🌿 — intro:  "
