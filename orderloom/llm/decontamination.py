@@ -28,7 +28,8 @@ from orderloom.workspace import materialize
 _LEAKS = "array<struct<item_id long, start long, stop long, edits long>>"
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_HITS_AT_ONCE = 1 << 20
+_LOW_HALF = (1 << 32) - 1
+_HITS_AT_ONCE = 1 << 18
 _ALIGNMENTS_AT_ONCE = 1 << 12
 
 
@@ -54,7 +55,7 @@ class Decontaminator:
     edit_rate: float = 0.08
     q: int = 8
     min_chars: int = 24
-    block_chars: int = 500_000
+    block_chars: int = 4_000_000
 
     def __post_init__(self):
         if not (self.q <= self.min_chars <= self.window and 0 < self.stride <= self.window):
@@ -84,8 +85,9 @@ class Decontaminator:
     def _search(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The ``digest`` and ``leaks`` of the texts that have any, for each block of the items."""
         spark = docs.sparkSession
-        items = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
-        blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // self.block_chars + 1
+        length = F.length("text")
+        items = benchmark.select("item_id", "text").where(length >= self.min_chars).distinct()
+        blocks = (items.agg(F.sum(length + self.window)).first()[0] or 0) // self.block_chars + 1
 
         def scan(block: int) -> DataFrame:
             rows = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).collect()
@@ -104,7 +106,10 @@ class Decontaminator:
 
 
 class BenchmarkIndex:
-    """The windows of some benchmark items, and for each hashed q-gram its places in them."""
+    """The windows of some benchmark items, and for each hashed q-gram its places in the items.
+
+    A place is indexed once, however many windows overlap there.
+    """
 
     def __init__(self, items: Sequence[tuple[int | None, str]], settings: Decontaminator):
         self.q, self.window = settings.q, settings.window
@@ -114,27 +119,24 @@ class BenchmarkIndex:
         self.item_ids = pa.array([item_id for item_id, _ in items], pa.int64())
 
         folded = _Folded([text for _, text in items], self.window)
-        windows = [
-            (item, at, min(self.window, stop - start))
-            for item, (start, stop) in enumerate(folded.trimmed_bounds())
-            if stop - start >= settings.min_chars
-            for last in [max(start, stop - self.window)]
-            for at in [*range(start, last, settings.stride), last]
-        ]
         self.chars = folded.chars
-        self.items, self.starts, self.lengths = np.array(windows, np.int64).reshape(-1, 3).T
-        self.budgets = settings.edit_budget(self.lengths)
-        self.bounds = self.lengths + 1 - self.q * (self.budgets + 1)
+        self.items, self.starts, self.lengths = _windows(*folded.trimmed_bounds(), settings)
+        self.last_grams = self.starts + self.lengths - self.q
+        self.budgets = settings.edit_budget(self.lengths).astype(np.int32)
+
+        unshared_from = np.maximum(self.starts, np.r_[0, self.last_grams[:-1] + 1])
+        grams = self.last_grams + 1 - unshared_from
+        places = np.repeat(unshared_from, grams) + ranks_within(grams)
+        # The windows of an item have one length, so a place has one bound.
+        self.bounds = np.zeros(len(self.chars), np.int16)
+        self.bounds[places] = np.repeat(self.lengths + 1 - self.q * (self.budgets + 1), grams)
 
-        grams = self.lengths - self.q + 1
-        owners, offsets = np.repeat(np.arange(len(grams)), grams), ranks_within(grams)
         self.cell_bits = min(len(self.chars).bit_length() + 5, 23)
-        cells = self._cells(self.chars)[self.starts[owners] + offsets]
+        cells = self._cells(self.chars)[places]
         counts = np.bincount(cells, minlength=1 << self.cell_bits)
         self.occupied = counts > 0
-        self.first_entry = np.r_[0, np.cumsum(counts)].astype(np.int32)
-        # Adding a position in a document gives the window in the high half, the diagonal below.
-        self.entries = ((owners << 32) - offsets)[np.argsort(cells, kind="stable")]
+        self.first_entry = np.insert(np.cumsum(counts, dtype=np.int32), 0, 0)
+        self.entries = places[np.argsort(cells, kind="stable")].astype(np.int32)
 
     def search(self, texts: pa.Array) -> pa.ListArray:
         """The leaks in each text."""
@@ -175,12 +177,28 @@ class BenchmarkIndex:
             for half in (slice(middle + overlap), slice(middle, None)):
                 yield from self._filter(positions[half], cells[half])
             return
-        hits = self.entries.take(np.repeat(firsts, counts) + ranks_within(counts))
-        hits += np.repeat(positions, counts)
-        bins, shared = np.unique(hits >> self.bin_bits, return_counts=True)
-        shared[:-1] += shared[1:] * (np.diff(bins) == 1)
-        bands = bins[shared >= self.bounds.take(bins >> (32 - self.bin_bits))] << self.bin_bits
-        yield bands >> 32, (bands & 0xFFFFFFFF) - self.slack
+        places = self.entries.take(np.repeat(firsts, counts) + ranks_within(counts))
+        bins = (np.repeat(positions, counts) - places) >> self.bin_bits
+        hits = np.r_[(bins << 32) + places, ((bins - 1) << 32) + places]
+        hits.sort()
+        regions = self._reaching_bound(hits)
+        windows = regions & _LOW_HALF
+        yield windows, (regions >> 32 << self.bin_bits) + self.starts[windows] - self.slack
+
+    def _reaching_bound(self, hits: np.ndarray) -> np.ndarray:
+        """Each band and window in which as many hits lie as the lemma asks for.
+
+        The sorted hits have a band in their high half and a place below; results have a window.
+        """
+        closing = np.arange(len(hits)) + self.bounds.take(hits & _LOW_HALF) - 1
+        is_dense = hits.take(closing, mode="clip") - hits <= self.window - self.q
+        opening = np.flatnonzero(is_dense & (closing < len(hits)))
+        bands = hits[opening] & ~_LOW_HALF
+        firsts = bands + self.last_grams.searchsorted(np.int32(hits[closing[opening]] - bands))
+        stops = bands + self.starts.searchsorted(np.int32(hits[opening] - bands), "right")
+        firsts[1:] = np.maximum(firsts[1:], stops[:-1])
+        counts = np.maximum(stops - firsts, 0)
+        return np.repeat(firsts, counts) + ranks_within(counts)
 
     def _align(self, chars: np.ndarray, windows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Item, start, stop and edit distance of the windows that align within their bands."""
@@ -215,11 +233,11 @@ class _Folded:
         self.origins = np.flatnonzero(np.r_[True, ~(spaces[1:] & spaces[:-1])])
         self.chars = chars.take(self.origins)
 
-    def trimmed_bounds(self) -> Iterator[tuple[int, int]]:
-        """Where each text lies in ``chars``, without a space at either end."""
+    def trimmed_bounds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the texts start and stop in ``chars``, without a space at either end."""
         starts, stops = np.searchsorted(self.origins, [self.starts, self.starts + self.lengths])
         spaces = self.chars == _SPACE
-        return zip((starts + spaces[starts]).tolist(), (stops - spaces[stops - 1]).tolist())
+        return starts + spaces[starts], stops - spaces[stops - 1]
 
     def original_spans(self, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
         """For spans of ``chars``: the number of their text, and their bounds in it."""
@@ -228,6 +246,16 @@ class _Folded:
         return [owners, *np.clip(bounds, 0, self.lengths[owners])]
 
 
+def _windows(starts: np.ndarray, stops: np.ndarray, settings: Decontaminator) -> np.ndarray:
+    """Item, start and length of the windows between these bounds; an item's last ends with it."""
+    lengths = np.minimum(stops - starts, settings.window)
+    lasts = stops - lengths
+    counts = np.where(lengths >= settings.min_chars, 1 - (starts - lasts) // settings.stride, 0)
+    items = np.repeat(np.arange(len(starts)), counts)
+    places = np.minimum(starts[items] + settings.stride * ranks_within(counts), lasts[items])
+    return np.stack([items, places, lengths[items]]).astype(np.int32)
+
+
 def _text_digest() -> Column:
     return F.unhex(F.sha2("text", 256)).alias("digest")
 
