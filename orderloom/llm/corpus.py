@@ -6,6 +6,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm.copy_weights import Weigher, copy_weights, weight_column
 from orderloom.llm.importance import ImportanceModel, Resampling
 from orderloom.llm.token_store import TokenStore
 from orderloom.operators.skew import lookup_join
@@ -34,17 +35,26 @@ def with_label_flag(docs: DataFrame, labels: DataFrame, holds: Column, name: str
     return lookup_join(docs.select("doc_id", "text"), materialize(marked), "doc_id", "left")
 
 
+def labelled_share(docs: DataFrame, labels: DataFrame, holds: Column, weigh: Weigher) -> float:
+    """The share, by weight, of the labelled documents whose label ``holds``; 0 without any."""
+    verdicts = labels.select("doc_id", holds.cast("int").alias("holds")).dropna()
+    labelled = lookup_join(docs.select("doc_id", "text"), verdicts, "doc_id")
+    weighed = labelled.select("holds", weight_column(docs.sparkSession, weigh).alias("weight"))
+    return weighed.selectExpr("sum(holds * weight) / sum(weight)").first()[0] or 0.0
+
+
 def resample_by_quality(docs: DataFrame, labels: DataFrame) -> Resampling:
     """Sample towards the documents labelled with ``quality`` 1.
 
     The sample is as large as the number of documents that the models don't clearly speak against,
     and no smaller than the share that the labels show to be good. Without good labels all stay.
+    In the models a group of copies counts as one text, so being copied makes no text look bad.
     """
     is_good = F.col("quality") == 1
-    model = ImportanceModel.fit(with_label_flag(docs, labels, is_good, "is_target"))
+    examples = with_label_flag(docs, labels, is_good, "is_target")
+    model = ImportanceModel.fit(examples, copy_weights(docs))
     good, labelled = labels.agg(F.count_if(is_good), F.count("quality")).first()
-    surely_good = (good - 3 * math.sqrt(good * (1 - good / labelled))) / labelled if good else 0.0
-    return Resampling(docs, model, surely_good, PLAUSIBLE_LOG_WEIGHT)
+    return Resampling(docs, model, _least_share(good, labelled), PLAUSIBLE_LOG_WEIGHT)
 
 
 def store_tokens(
@@ -54,3 +64,10 @@ def store_tokens(
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     folder = folder or scratch_folder(docs.sparkSession, "tokens")
     return TokenStore.write(docs, folder, tokenizer_file, END_ID, word_wise=True)
+
+
+def _least_share(good: int, labelled: int) -> float:
+    """Three standard errors below the good share. Labels of only one kind show no share at all."""
+    if good in (0, labelled):
+        return 0.0
+    return (good - 3 * math.sqrt(good * (1 - good / labelled))) / labelled

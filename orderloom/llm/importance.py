@@ -7,6 +7,7 @@ to the log weights and taking the top k draws k documents without replacement, b
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import sum_vectors, text_function, text_slices
+from orderloom.llm.copy_weights import Weigher, equal_weights
 from orderloom.llm.hashing import WORDS_AND_MARKS, Spans, Tokens, cells_of
 from orderloom.llm.sampling import uniform
 from orderloom.operators.ordered import scan_in_order
@@ -37,13 +39,14 @@ class ImportanceModel:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "ImportanceModel":
+    def fit(cls, examples: DataFrame, weigh: Weigher = equal_weights) -> "ImportanceModel":
         """Count all of ``text``; rows whose ``is_target`` is true count in both models.
 
-        Without target text the two models are the same, and all weights are 1.
+        Each text counts as much as ``weigh`` says. Without target text the two models are the
+        same, and all importance weights are 1.
         """
         rows = examples.select("text", "is_target").fillna({"is_target": False})
-        counts = sum_vectors(rows, _count_ngrams, 2 * _CELLS).reshape(2, -1)
+        counts = sum_vectors(rows, partial(_count_ngrams, weigh), 2 * _CELLS, float).reshape(2, -1)
         expected = counts.sum(axis=0) * (counts[1].sum() / max(counts.sum(), 1))
         return cls(np.log((counts[1] + _SMOOTHING) / (expected + _SMOOTHING)))
 
@@ -118,8 +121,9 @@ def _hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return cells_of(np.r_[hashes, bigrams.hashes], _CELL_BITS), np.r_[owners, bigrams.owners()]
 
 
-def _count_ngrams(batch: pa.RecordBatch, counts: np.ndarray) -> None:
+def _count_ngrams(weigh: Weigher, batch: pa.RecordBatch, counts: np.ndarray) -> None:
     for part in text_slices(batch["text"]):
-        cells, owners = _hashed_ngrams(batch["text"][part].fill_null(""))
+        texts = batch["text"][part].fill_null("")
+        cells, owners = _hashed_ngrams(texts)
         is_target = batch["is_target"][part].to_numpy(zero_copy_only=False)
-        counts += np.bincount(is_target[owners] * _CELLS + cells, minlength=len(counts))
+        counts += np.bincount(is_target[owners] * _CELLS + cells, weigh(texts)[owners], len(counts))

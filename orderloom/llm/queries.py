@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import corpus
+from orderloom.llm.copy_weights import copy_weights
 from orderloom.llm.decontamination import Decontaminator
 from orderloom.llm.html_text import with_main_text
 from orderloom.llm.jaccard_join import JaccardJoin
@@ -55,13 +56,16 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from the confirmed cases in four fifths of them.
 
-    Labels of 0 serve only to estimate the share of toxic documents.
+    Labels of 0 serve only to estimate the share of toxic documents. A group of copies teaches as
+    much as one text.
     """
     docs, held_out = _documents(spark, data_dir), fold_of("doc_id", 5) == 0
     labels, is_toxic = read_table(spark, data_dir, "labels").where(~held_out), F.col("toxic") == 1
-    prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
-    examples = corpus.with_label_flag(docs.where(~held_out), labels, is_toxic, "confirmed")
-    scored = with_toxicity(docs, train_toxicity_model(examples, prior))
+    training = docs.where(~held_out)
+    weigh = copy_weights(training)
+    prior = corpus.labelled_share(training, labels, is_toxic, weigh)
+    examples = corpus.with_label_flag(training, labels, is_toxic, "confirmed")
+    scored = with_toxicity(docs, train_toxicity_model(examples, prior, weigh=weigh))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -9,6 +9,7 @@ The model is linear in the logarithms of the counts of hashed words and word ste
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import lists, ranks_within, sum_vectors, text_function, text_slices
+from orderloom.llm.copy_weights import Weigher, equal_weights, weight_column
 from orderloom.llm.hashing import BARE_WORDS, Spans, cells_of
 from orderloom.llm.learning import Adam, sigmoid
 from orderloom.llm.sampling import bounded_sample, uniform
@@ -97,6 +99,11 @@ class ToxicityModel:
     lexicon: Lexicon
     weights: np.ndarray
 
+    @classmethod
+    def untrained(cls) -> "ToxicityModel":
+        """The model that calls nothing toxic."""
+        return cls(Lexicon(np.zeros(0, int), np.zeros(0, bool)), np.array([0.0, -20.0]))
+
     def scores(self, texts: pa.Array) -> pa.Array:
         return pa.array(sigmoid(self.lexicon.features(texts).dot(self.weights)))
 
@@ -107,25 +114,32 @@ def train_toxicity_model(
     max_features: int = 2048,
     max_confirmed: int = 10_000,
     max_unlabelled: int = 60_000,
+    weigh: Weigher = equal_weights,
 ) -> ToxicityModel:
     """Learn from ``doc_id``, ``text`` and the flag ``confirmed``; no text is taken to be harmless.
 
     ``prior`` is the share of toxic texts among all rows, and the confirmed ones are taken as a fair
     sample of these. Counts over all rows choose the ``max_features``. Their weights are fitted on
     at most ``max_confirmed`` confirmed rows and ``max_unlabelled`` drawn from all rows; the id
-    serves only to draw them.
+    serves only to draw them. A row counts, and is drawn, by the weight of at most 1 that ``weigh``
+    gives it; ``prior`` is then a share by that weight.
 
     A null flag is no confirmation and a null text is empty. Without any confirmed row, or with a
     prior of 0, the model calls nothing toxic.
     """
     rows = examples.select("doc_id", "text", "confirmed").fillna({"confirmed": False})
-    frequencies = sum_vectors(rows, _count_texts, 2 * (_CELLS + 1)).reshape(2, -1)
+    count = partial(_count_texts, weigh)
+    frequencies = sum_vectors(rows, count, 2 * (_CELLS + 1), float).reshape(2, -1)
     in_confirmed, in_all = frequencies[1], frequencies.sum(axis=0)
     if not in_confirmed[-1] or prior <= 0:
-        return ToxicityModel(Lexicon(np.zeros(0, int), np.zeros(0, bool)), np.array([0.0, -20.0]))
+        return ToxicityModel.untrained()
     lexicon = Lexicon.choose(in_confirmed, in_all, prior, max_features)
-    confirmed = _sample(rows.where("confirmed"), lexicon, int(in_confirmed[-1]), max_confirmed)
-    unlabelled = _sample(rows, lexicon, int(in_all[-1]), max_unlabelled)
+    drawn = uniform("doc_id", "text", seed=1) < weight_column(rows.sparkSession, weigh)
+    confirmed_rows = rows.where("confirmed").where(drawn)
+    confirmed = _sample(confirmed_rows, lexicon, int(in_confirmed[-1]), max_confirmed)
+    unlabelled = _sample(rows.where(drawn), lexicon, int(in_all[-1]), max_unlabelled)
+    if not confirmed.lengths.size or not unlabelled.lengths.size:
+        return ToxicityModel.untrained()
     return ToxicityModel(lexicon, minimise_risk(confirmed, unlabelled, prior, lexicon.proven))
 
 
@@ -187,13 +201,16 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(cells), np.tile(owners, len(cells)), spans.counts
 
 
-def _count_texts(batch: pa.RecordBatch, frequencies: np.ndarray) -> None:
+def _count_texts(weigh: Weigher, batch: pa.RecordBatch, frequencies: np.ndarray) -> None:
     """Count the texts that have each cell, then all texts: first unconfirmed, then confirmed."""
     for part in text_slices(batch["text"]):
         base = batch["confirmed"][part].to_numpy(zero_copy_only=False) * (_CELLS + 1)
-        cells, owners, _ = _hashed_words(batch["text"][part].fill_null(""))
+        texts = batch["text"][part].fill_null("")
+        cells, owners, _ = _hashed_words(texts)
         owners, cells = np.divmod(np.unique_counts(owners * _CELLS + cells).values, _CELLS)
-        np.add.at(frequencies, np.r_[base[owners] + cells, base + _CELLS], 1)
+        weights = weigh(texts)
+        np.add.at(frequencies, base[owners] + cells, weights[owners])
+        np.add.at(frequencies, base + _CELLS, weights)
 
 
 def _sample(rows: DataFrame, lexicon: Lexicon, count: int, limit: int) -> SparseRows:
