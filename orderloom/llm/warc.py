@@ -1,8 +1,9 @@
 """Web archives compressed with Zstandard (``.warc.zst``).
 
 An archive may begin with a skippable frame that holds a dictionary, plain or itself compressed.
-After it every record is one frame. Archives are streamed, a frame at a time and one archive per
-task, through Arrow's file systems: local or mounted folders, HDFS, S3, GCS and Azure.
+After it every record is one frame. Archives are streamed, a frame at a time, through Arrow's file
+systems: local or mounted folders, HDFS, S3, GCS and Azure. A large archive is cut between frames,
+which are found from their headers without decoding them, and is then read by many tasks.
 """
 
 import base64
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import Batches, batch_rows, map_batches, row_batches
-from orderloom.operators.skew import skew_join
+from orderloom.operators.skew import fan_out, skew_join
 from orderloom.workspace import create_marker, list_names, materialize, release
 
 # Magic numbers of a data frame, of the first skippable frame type, and of the dictionary's frame.
@@ -34,11 +35,15 @@ _BLANK_LINE = b"\r\n\r\n"
 _DATE = r"^\d{4}(-\d\d){0,2}(T[\d:.]{5,}(Z|[+-][\d:]{5}))?$"
 _READ_BYTES = 1 << 20
 _FEED_BYTES = 1 << 13
+_PIECES = "path string, start long, stop long, dictionary_at long"
+_WHOLE_FILE = ("path", "0L AS start", "length AS stop", "bigint(NULL) AS dictionary_at")
 _FRAMES = """archive string, offset long, length long, version string, headers map<string, string>,
     block_bytes long, http_head string, payload binary, digest string, problem string"""
 
 
-def read_warc(spark: SparkSession, path: str, streamed: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, streamed: bool = True, split_bytes: int = 128 << 20
+) -> DataFrame:
     """A row for every record of the ``*.warc.zst`` files at a path, folder or pattern.
 
     ``archive``, ``offset`` and ``length`` locate its frame. ``headers`` has lower-case names.
@@ -49,19 +54,21 @@ def read_warc(spark: SparkSession, path: str, streamed: bool = True) -> DataFram
     first fault. Bytes that are no frame give a row with only their place and a problem, and reading
     resumes at the next frame. An empty file or folder gives no rows.
 
-    Turn ``streamed`` off for a store that only Spark can open. A task then holds a whole archive.
+    An archive is read in pieces of about ``split_bytes``. Turn ``streamed`` off for a store that
+    only Spark can open; a task then holds a whole archive.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(path)
 
     def read(batches: Batches) -> Iterator[tuple]:
-        for archive, *content in batch_rows(batches, step=1):
+        for archive, start, stop, dictionary_at, *content in batch_rows(batches, step=1):
             with _open(archive) if streamed else pa.BufferReader(*content) as stream:
-                for offset, length, record, problem in _Frames(stream):
+                piece = _Frames(stream).between(start, stop, dictionary_at)
+                for offset, length, record, problem in piece:
                     fields = (*[None] * 6, problem) if problem else _parse(record)
                     yield archive, offset, length, *fields
 
-    files = files.select("path") if streamed else files.select("path", "content")
-    frames = map_batches(files, row_batches(read, _FRAMES, step=64), _FRAMES)
+    pieces = _pieces(files, split_bytes) if streamed else files.selectExpr(*_WHOLE_FILE, "content")
+    frames = map_batches(pieces, row_batches(read, _FRAMES, step=64), _FRAMES)
     headers = F.col("headers")
     is_revisit = headers["warc-type"] == "revisit"
     stated_digest = F.upper(_match(headers["warc-payload-digest"], r"(?i)^sha1:(\w{32})$"))
@@ -130,6 +137,22 @@ def write_warc(
     return count
 
 
+def _pieces(files: DataFrame, split_bytes: int) -> DataFrame:
+    """The byte ranges to read, each with the place of the dictionary in force at its start."""
+
+    def cut(batches: Batches) -> Iterator[tuple]:
+        for (archive,) in batch_rows(batches):
+            with _open(archive) as stream:
+                yield from ((archive, *piece) for piece in _Frames(stream).pieces(split_bytes))
+
+    is_large = F.col("length") > split_bytes
+    small, large = files.where(~is_large).selectExpr(*_WHOLE_FILE), files.where(is_large)
+    if large.isEmpty():
+        return small
+    pieces = map_batches(large.select("path"), row_batches(cut, _PIECES), _PIECES)
+    return small.union(fan_out(pieces))
+
+
 def _match(text: Column | str, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
@@ -162,19 +185,49 @@ class _Frames:
         self.buffer, self.buffer_start = b"", 0
         self.decompressor = zstandard.ZstdDecompressor()
 
-    def __iter__(self) -> Iterator[tuple[int, int, bytes | None, str | None]]:
-        start = 0
-        while start < self.size:
-            try:
-                end, record = self._frame(start)
-                if record is not None:
-                    yield start, end - start, record, None
-            except (zstandard.ZstdError, EOFError) as error:
-                end = self._next_frame(start + 1)
-                problem = "cut-off frame" if isinstance(error, EOFError) else "damaged frame"
-                yield start, end - start, None, problem
+    def between(self, start: int, stop: int, dictionary_at: int | None) -> Iterator[tuple]:
+        """The frames that begin from ``start`` up to ``stop``, except for sound skippable ones."""
+        if dictionary_at is not None:
+            self._step(dictionary_at)
+        while start < stop:
+            end, record, problem = self._step(start)
+            if problem or record is not None:
+                yield start, end - start, record, problem
             start = end
 
+    def pieces(self, split_bytes: int) -> Iterator[tuple[int, int, int | None]]:
+        """Arguments for `between` that cover the archive. Only frames in doubt are decoded."""
+        at, latest_dictionary = 0, None
+        while at < self.size:
+            start, dictionary_at = at, latest_dictionary
+            while at < self.size and at - start <= split_bytes:
+                if int.from_bytes(self._read(at, 4), "little") == DICTIONARY_FRAME:
+                    latest_dictionary = at
+                at = self._stated_end(at) or self._step(at)[0]
+            yield start, at, dictionary_at
+
+    def _stated_end(self, start: int) -> int | None:
+        """Where a data frame ends by its block headers (RFC 8878), if another one begins there."""
+        head = self._read(start, 8)
+        if len(head) < 8 or not head.startswith(_DATA_MAGIC):
+            return None
+        end, is_last = start + zstandard.frame_header_size(head), False
+        while not is_last and end < self.size:
+            block = int.from_bytes(self._read(end, 3), "little")
+            is_last, repeats_one_byte = block & 1, block >> 1 & 3 == 1
+            end += 3 + (1 if repeats_one_byte else block >> 3)
+        has_checksum = head[4] >> 2 & 1
+        end += 4 * has_checksum
+        return end if end < self.size and self._read(end, 4) == _DATA_MAGIC else None
+
+    def _step(self, start: int) -> tuple[int, bytes | None, str | None]:
+        """Like `_frame`, with a problem; after a bad frame the end is the start of the next."""
+        try:
+            return *self._frame(start), None
+        except (zstandard.ZstdError, EOFError) as error:
+            problem = "cut-off frame" if isinstance(error, EOFError) else "damaged frame"
+            return self._next_frame(start + 1), None, problem
+
     def _frame(self, start: int) -> tuple[int, bytes | None]:
         """Where the frame ends, and its content unless it is skippable."""
         magic, length = struct.unpack("<II", self._read(start, 8).ljust(8))

@@ -1,9 +1,11 @@
 import base64
 import hashlib
+import random
 import struct
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from orderloom.llm.queries import warc_round_trip
 from orderloom.llm.warc import read_warc, write_warc
@@ -45,7 +47,7 @@ def record(payload=b"hello", end=b"\r\n\r\n", version="WARC/1.0", **changed):
 def read_bytes(spark, folder, content, *columns):
     (folder / "made up.warc.zst").write_bytes(content)
     found, held_whole = (read_warc(spark, str(folder), streamed) for streamed in (True, False))
-    assert rows(found) == rows(held_whole)
+    assert rows(found) == rows(held_whole) == rows(read_warc(spark, str(folder), split_bytes=1))
     return [tuple(row) for row in found.orderBy("offset").select(*columns).collect()]
 
 
@@ -121,6 +123,25 @@ def test_faults_are_named_and_reading_goes_on(spark, tmp_path):
     assert found == [(problem,) for problem in (*faults, *after)]
 
 
+def test_a_large_archive_is_read_by_many_tasks(spark, tmp_path):
+    noise = random.Random(0).randbytes(150_000)
+    # A frame inside a payload that does not compress must not be taken for a record.
+    payloads = [noise + zstandard.compress(record(noise[:900])) + noise[::-1], bytes(400_000)]
+    payloads += [prose(seed).encode() for seed in range(200)]
+    content = b""
+    for part, checksum in ((payloads[:100], True), (payloads[100:], False)):
+        dictionary = zstandard.train_dictionary(2000, [*map(record, part[2:])])
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=checksum)
+        content += struct.pack("<II", 0x184D2A5D, len(dictionary)) + dictionary.as_bytes()
+        content += b"".join(compressor.compress(record(payload)) for payload in part)
+    (tmp_path / "joined.warc.zst").write_bytes(content)
+    found = read_warc(spark, str(tmp_path), split_bytes=2000)
+    found = found.withColumn("task", F.spark_partition_id()).collect()
+    found.sort(key=lambda row: row.offset)
+    assert [(row.payload, row.problem) for row in found] == [(one, None) for one in payloads]
+    assert len({row.task for row in found}) == 8
+
+
 def test_no_pages_and_an_empty_file_give_no_records(spark, tmp_path):
     assert write_warc(spark.createDataFrame([], PAGE), f"{tmp_path}/new") == 0
     assert read_warc(spark, f"{tmp_path}/new").isEmpty()
