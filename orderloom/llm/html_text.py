@@ -7,7 +7,8 @@ content too. A title right beside it, which is never dense, is kept as well.
 
 Density alone takes a long notice or comment for content, so nodes whose markup declares them to be
 such furniture are left out first. For the same reason an ``article`` or ``main`` around the
-densest node is taken whole, with its title and its shortest paragraphs, and nothing beside it is.
+densest node bounds the content: nothing beside it is taken, and its title and shortest paragraphs
+stay. Within the content, the threshold removes the boxes that are mostly link text.
 """
 
 import math
@@ -101,9 +102,11 @@ def main_text(html: str) -> str:
     _add_up(nodes)
     for node in reversed(nodes):
         node.rate(page_link_share)
-    content = set(_content_roots(nodes))
+    threshold = _least_density_up_from(nodes[0].densest)
+    content = set(_content_roots(nodes, threshold))
     for node in nodes:
-        if node.parent in content:
+        is_link_box = node.tag in ("div", "section") and 2 * node.link_chars > node.chars
+        if node.parent in content and (node.density >= threshold or not is_link_box):
             content.add(node)
     return "\n\n".join(node.text for node in nodes if node.text and node in content)
 
@@ -169,14 +172,18 @@ def _without_furniture(nodes: list[_Node]) -> list[_Node]:
     return list(kept)
 
 
-def _content_roots(nodes: list[_Node]) -> Iterator[_Node]:
+def _least_density_up_from(node: _Node) -> float:
+    least = node.density
+    while node := node.parent:
+        least = min(least, node.density)
+    return least
+
+
+def _content_roots(nodes: list[_Node], threshold: float) -> Iterator[_Node]:
     best = nodes[0].densest
     if declared := best.article or best.main:
         yield declared
         return
-    threshold, node = best.density, best
-    while node := node.parent:
-        threshold = min(threshold, node.density)
     dense = {None}
     for node in nodes:
         if node.parent in dense and node.density >= threshold:
@@ -227,7 +234,9 @@ class _PageParser:
         _, node, unseen, in_link = self.open[-1]
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         is_link = tag == "a" and "href" in values
-        furniture = _is_furniture(tag, values, node.article is not None)
+        # In a code listing, a class such as "comment" only colours the syntax.
+        in_code = tag not in _BLOCK_TAGS and (self.open_tags["pre"] or self.open_tags["code"])
+        furniture = not in_code and _is_furniture(tag, values, node.article is not None)
         if tag in _BLOCK_TAGS:
             node = _Node(tag, node, furniture)
             self.nodes.append(node)
@@ -267,8 +276,12 @@ def _is_unseen(tag: str, attributes: dict[str, str]) -> bool:
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    # The id of a heading is made from its own words, so it declares nothing.
+    telling = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = " ".join(attributes.get(name, "") for name in telling)
     words = _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names))
     signs = _FURNITURE_WORDS.intersection(map(str.lower, words)) | _FURNITURE_TAGS & {tag}
+    if tag in ("th", "thead", "tr"):
+        signs -= {"header"}
     # An article's own header holds its title, and an article inside it is a reader's comment.
     return bool(signs - {"header"} or tag == "article" if in_article else signs)

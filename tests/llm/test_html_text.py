@@ -63,6 +63,25 @@ def test_a_second_dense_part_reaches_the_threshold():
     assert main_text(page) == "\n\n".join([A, B, C, A])
 
 
+def test_the_threshold_removes_undeclared_teasers_from_an_article():
+    teaser = '<div><h3>Read next</h3><a href="/next">Another story that you may like</a></div>'
+    page = f"<article><h1>Title</h1><p>{A}</p>{teaser}<div>Yes.</div><p>{B}</p></article>"
+    assert main_text(page) == EXPECTED
+
+
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ('<pre><code>x = 1 <span class="comment"># why</span></code></pre>', "x = 1 # why"),
+        ('<table><tr class="header"><th>Year<tr><td>2024</table>', "Year\n\n2024"),
+    ],
+    ids=["heading", "listing", "table"],
+)
+def test_content_with_a_name_like_furniture_stays(part, text):
+    assert main_text(f"<div>{STORY}{part}<p>{C}</div>") == f"{EXPECTED}\n\n{text}\n\n{C}"
+
+
 def test_density_follows_the_formula():
     node = html_text._Node("div", None)
     node.chars, node.tags, node.link_chars, node.links = 200, 5, 40, 2
