@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from orderloom.commands import COMMANDS, STREAM_JOBS, UsageError
+from orderloom.commands import APPENDED_TABLES, COMMANDS, STREAM_JOBS, UsageError
 from orderloom.registry import named_queries
 from orderloom.sources.export import LAYOUTS
 
@@ -15,6 +15,8 @@ from orderloom.sources.export import LAYOUTS
 _ARGUMENTS = {
     "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
     "job_name": {"choices": STREAM_JOBS},
+    "table_kind": {"choices": APPENDED_TABLES, "help": "a table of ingest, or of append-lines"},
+    "most_folders": {"type": int, "help": "merge only where there are more folders than this"},
     "statement": {"help": "a SELECT statement"},
     "orders": {
         "nargs": "+",

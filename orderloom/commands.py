@@ -34,6 +34,7 @@ STREAM_JOBS = {
     "current-orders": jobs.CurrentOrders,
     "customer-sessions": jobs.CustomerSessions,
 }
+APPENDED_TABLES = {"uploads": OrderFileTable, "lines": MonthlyLineTable}
 
 
 class UsageError(ValueError):
@@ -124,6 +125,14 @@ def append_lines(spark: SparkSession, *, order_table: str, folder: str, load_id:
     return {}
 
 
+def compact(spark: SparkSession, table_kind: str, *, folder: str, most_folders: int = 16) -> Tables:
+    """Merge the many folders that ingest or append-lines has left, and list the expired ones."""
+    table = APPENDED_TABLES[table_kind](spark, folder)
+    table.compact(most_folders)
+    expired = [(path,) for path in table.expired_paths()]
+    return {"expired_paths": spark.createDataFrame(expired, "path string")}
+
+
 def merge_orders(
     spark: SparkSession, *, order_table: str, revision_table: str, folder: str
 ) -> Tables:
@@ -194,6 +203,7 @@ COMMANDS = (
     ingest,
     consolidate,
     append_lines,
+    compact,
     merge_orders,
     merge_catalog,
     restate,

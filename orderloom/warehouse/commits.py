@@ -10,12 +10,13 @@ and the note of the latest write says all that a reader needs.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.workspace import create_file, create_marker, exists, list_names, read_file
@@ -28,12 +29,14 @@ class Commit:
     """The note on one write. Names sort in the order of writing.
 
     ``abandoned`` names the earlier writes that never finished; ``state`` is the table's own.
+    ``merged`` has, for a subfolder that is appended to, the write that holds all its earlier rows.
     """
 
     name: str
     label: str
     abandoned: list[str]
     state: dict = field(default_factory=dict)
+    merged: dict[str, str] = field(default_factory=dict)
 
     @property
     def number(self) -> int:
@@ -76,19 +79,42 @@ class CommitLog:
         attempts = f"{self.path}/_attempts/{number}"
         abandoned = [*(latest.abandoned if latest else ()), *list_names(self.spark, attempts)]
         commit = Commit(f"{number}-{uuid.uuid4().hex[:12]}", label, abandoned)
+        commit.merged.update(latest.merged if latest else {})
         for pointer in self._pointers(commit):
             create_file(self.spark, pointer, b"")
         yield commit
         create_file(self.spark, self._note(commit.name), json.dumps(asdict(commit)).encode())
         create_marker(self.spark, self._marker(commit.name))
 
-    def read_appended(self, folder: str, schema: str) -> DataFrame:
-        """The rows that finished writes have put into subfolders named ``commit=<name>``."""
+    def read_appended(self, folder: str, schema: str, part: Column | None = None) -> DataFrame:
+        """The rows that finished writes have put into subfolders named ``commit=<name>``.
+
+        A table that merges its writes gives each row's ``part``: its key in `Commit.merged`.
+        """
         latest = self.current()
         rows = self.spark.read.schema(f"{schema}, commit string").parquet(folder)
         name = F.col("commit")
+        if latest.merged:
+            merged = F.create_map(*map(F.lit, chain(*latest.merged.items())))
+            rows = rows.where(name >= F.coalesce(merged[part], F.lit("")))
         return rows.where((name <= latest.name) & ~name.isin(latest.abandoned)).drop("commit")
 
+    def appended_folders(self, part: str) -> dict[str, bool]:
+        """The folders that past writes have made in a subfolder, and whether each still counts."""
+        latest, folder = self.current(), f"{self.path}/{part}"
+        first = latest.merged.get(part, "")
+        names = [name.removeprefix("commit=") for name in list_names(self.spark, folder)]
+        return {
+            f"{folder}/commit={name}": name >= first and name not in latest.abandoned
+            for name in names
+            if name[0].isdigit() and (name <= latest.name or name in latest.abandoned)
+        }
+
+    def expired_folders(self, parts: Iterable[str]) -> list[str]:
+        """The folders in these subfolders that were merged into later ones or never finished."""
+        folders = chain.from_iterable(self.appended_folders(part).items() for part in parts)
+        return [folder for folder, counts in folders if not counts]
+
     def files_of(self, commit: Commit) -> list[str]:
         """The log's own files for one write."""
         return [self._marker(commit.name), self._note(commit.name), *self._pointers(commit)]

@@ -67,6 +67,20 @@ class OrderFileTable:
         stored = self.orders().groupBy("file_name").agg(F.count("*").alias("order_count"))
         return uploads.join(stored, "file_name", "left").fillna({"order_count": 0})
 
+    def compact(self, most_folders: int = 1) -> None:
+        """Merge the folders of all runs, if they are more than this, without replaced orders."""
+        if sum(self._log.appended_folders("ledger").values()) <= most_folders:
+            return
+        parts = {"orders": self.orders(), "ledger": self.ledger(), "unreadable": self.unreadable()}
+        with self._log.commit() as commit:
+            for part, rows in parts.items():
+                rows.write.parquet(f"{self._log.path}/{part}/commit={commit.name}")
+                commit.merged[part] = commit.name
+
+    def expired_paths(self) -> list[str]:
+        """The folders that a retention job may remove once their readers are done."""
+        return self._log.expired_folders(_PARTS)
+
     def _store(self, texts: DataFrame) -> bool:
         readable = F.isnotnull("orders")
         parsed = texts.withColumn("orders", orders_in(F.col("body")))
@@ -100,4 +114,4 @@ class OrderFileTable:
         return skew_join(uploads.where(F.col("file_id") >= least_id), ids, "file_id", "left_semi")
 
     def _read(self, part: str) -> DataFrame:
-        return self._log.read_appended(f"{self._log.path}/{part}", _PARTS[part])
+        return self._log.read_appended(f"{self._log.path}/{part}", _PARTS[part], F.lit(part))

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import month_text, strict_date
 from orderloom.operators.flatten import order_lines
 from orderloom.warehouse.commits import CommitLog
+from orderloom.workspace import list_names
 
 UNKNOWN_MONTH = "unknown"
 
+_MONTH_FOLDER = "order_month="
 _STORED_LINE = (
     "order_id string, customer_id string, order_date string, received_at timestamp_ntz, pos int, "
     "product string, quantity int, price int, total_cost bigint, load_id string, "
@@ -20,7 +22,7 @@ class MonthlyLineTable:
     """Lines under ``order_month=<yyyy-MM>/commit=<name>``.
 
     A load only adds a subfolder to the months it has lines for, so a late order never causes
-    an older month to be rewritten.
+    an older month to be rewritten. `compact` merges the subfolders of months that have many.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,12 +39,36 @@ class MonthlyLineTable:
         # Rebalancing gathers a month into few files, yet splits a busy month over many tasks.
         by_month = orders.withColumn("order_month", month).hint("rebalance", "order_month")
         with self._log.commit(load_id) as commit:
-            lines = order_lines(by_month).withColumns(
-                {"load_id": F.lit(load_id), "commit": F.lit(commit.name)}
-            )
-            lines.write.partitionBy("order_month", "commit").mode("append").parquet(self._log.path)
+            self._append(order_lines(by_month).withColumn("load_id", F.lit(load_id)), commit.name)
         return True
 
     def read(self) -> DataFrame:
         """The lines of all finished loads. A filter on ``order_month`` skips other folders."""
-        return self._log.read_appended(self._log.path, _STORED_LINE)
+        folder = F.concat(F.lit(_MONTH_FOLDER), "order_month")
+        return self._log.read_appended(self._log.path, _STORED_LINE, folder)
+
+    def compact(self, most_folders: int = 1) -> None:
+        """Rewrite each month that has more subfolders than this as one; the others stay as is."""
+        due = [
+            folder
+            for folder in self._month_folders()
+            if sum(self._log.appended_folders(folder).values()) > most_folders
+        ]
+        if not due:
+            return
+        is_due = F.col("order_month").isin([name.removeprefix(_MONTH_FOLDER) for name in due])
+        with self._log.commit() as commit:
+            self._append(self.read().where(is_due).hint("rebalance", "order_month"), commit.name)
+            commit.merged.update(dict.fromkeys(due, commit.name))
+
+    def expired_paths(self) -> list[str]:
+        """The folders that a retention job may remove once their readers are done."""
+        return self._log.expired_folders(self._month_folders())
+
+    def _append(self, lines: DataFrame, commit_name: str) -> None:
+        writer = lines.withColumn("commit", F.lit(commit_name)).write
+        writer.partitionBy("order_month", "commit").mode("append").parquet(self._log.path)
+
+    def _month_folders(self) -> list[str]:
+        names = list_names(self._log.spark, self._log.path)
+        return [name for name in names if name.startswith(_MONTH_FOLDER)]

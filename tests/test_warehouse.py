@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.cli import main
 from orderloom.quality.validation import split_feed, split_orders
 from orderloom.tables import read_catalog, read_orders, read_table
 from orderloom.warehouse import commits
@@ -189,6 +190,48 @@ def test_a_late_order_touches_only_its_own_month(spark, tmp_path):
     assert files_of("2024-02") == february
 
 
+def test_only_months_with_many_folders_are_merged(spark, tmp_path):
+    def folders_read():
+        return {file.rsplit("/", 1)[0] for (file,) in rows(stored.read(), F.input_file_name())}
+
+    stored = MonthlyLineTable(spark, f"{tmp_path}/lines")
+    for day in ("2024-01-01", "2024-01-02", "2024-02-01"):
+        stored.load(orders_of(spark, order(day, ["a", "a"], day=day)), day)
+    lines, folders = rows(stored.read()), folders_read()
+    with stopped_at_commit():
+        stored.compact()
+    assert folders_read() == folders
+
+    options = ["--folder", f"{tmp_path}/lines", "--output", f"{tmp_path}/out"]
+    main(["compact", "lines", "--most-folders", "1", *options])
+    assert rows(stored.read()) == lines
+    [untouched] = folders_read() & folders
+    assert "order_month=2024-02" in untouched and len(folders_read()) == 2
+    expired = rows(spark.read.parquet(f"{tmp_path}/out/expired_paths"))
+    assert ["order_month=2024-01" in path for (path,) in expired] == [True] * 3
+
+    late = orders_of(spark, order("late", ["a"], day="2024-01-03"))
+    assert not stored.load(late, "2024-01-01")
+    assert stored.load(late, "late")
+    assert stored.read().count() == len(lines) + 1
+
+
+def test_merged_file_loads_keep_their_ledger_and_lose_replaced_orders(spark, tmp_path):
+    # The last upload is cut off, made up for the test.
+    bodies = ['{"OrderID": "old"}', '{"OrderID": "new"}', '{"OrderID": "cut']
+    uploads = table(spark, "order_files", [(n, "a", NOON, body) for n, body in enumerate(bodies)])
+    stored = OrderFileTable(spark, str(tmp_path))
+    stored.load(uploads.where("file_id = 0"))
+    stored.load(uploads)
+    views = (stored.orders, stored.ledger, stored.unreadable)
+    before = [rows(view()) for view in views]
+    stored.compact()
+    assert [rows(view()) for view in views] == before
+    assert not stored.load(uploads)
+    [live] = set(map(str, (tmp_path / "orders").iterdir())) - set(stored.expired_paths())
+    assert rows(spark.read.parquet(live), "order_id") == [("new",)]
+
+
 def test_totals_restated_in_pieces_and_twice_equal_one_restatement(spark, odd_dir, tmp_path):
     revisions = read_table(spark, odd_dir, "order_revisions")
     orders, catalog = read_orders(spark, odd_dir), read_catalog(spark, odd_dir)
