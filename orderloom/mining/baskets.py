@@ -3,13 +3,19 @@
 A basket is the set of non-null products over all rows of one non-null order id.
 """
 
-from functools import cached_property
+import sys
+from collections.abc import Iterator
+from functools import cached_property, partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.nested import distinct_values, size_or_zero
 from orderloom.operators.flatten import ordered_products
+from orderloom.operators.sizing import measure_load
 from orderloom.operators.skew import skew_join, tiled_join
 from orderloom.workspace import materialize
 
@@ -17,6 +23,10 @@ from orderloom.workspace import materialize
 WIDE_BASKET = 1024
 
 _PAIR = ("product_a", "product_b")
+_TASK_PAIRS = 2_000_000
+
+# Tasks get this module's functions with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def basket_rows(orders: DataFrame) -> DataFrame:
@@ -70,16 +80,14 @@ class Baskets:
         out are then added for the pairs found. The counts are exact, and a giant basket yields
         no pairs at all.
         """
-        later = F.slice("products", F.col("place") + 2, F.size("products"))
-        meetings = (
-            self._pieces.where(F.col("wide_lines").isNull())
-            .select("products", F.posexplode("products").alias("place", "product_a"))
-            .select("product_a", F.explode(later).alias("product_b"))
-        )
+        ordinary = self._pieces.where(F.col("wide_lines").isNull() & (F.size("products") > 1))
+        counts = _frequent_pairs(ordinary.drop("wide_lines"), min_baskets)
         if self._wide_count:
-            counts = self._count_with_wide_baskets(meetings, min_baskets)
-        else:
-            counts = _count_pairs(meetings)
+            counts = (
+                counts.unionByName(self._count_with_wide_baskets(ordinary, min_baskets))
+                .groupBy(*_PAIR)
+                .agg(F.max("pair_count").alias("pair_count"))
+            )
         return materialize(counts.where(F.col("pair_count") >= min_baskets))
 
     def links(self, min_baskets: int = 3) -> DataFrame:
@@ -90,7 +98,8 @@ class Baskets:
             pairs = skew_join(pairs, counts, f"product_{side}")
         return pairs.select(*_PAIR, "pair_count", "count_a", "count_b")
 
-    def _count_with_wide_baskets(self, meetings: DataFrame, min_baskets: int) -> DataFrame:
+    def _count_with_wide_baskets(self, ordinary: DataFrame, min_baskets: int) -> DataFrame:
+        """The counts over all baskets, for the pairs whose products both occur in wide ones."""
         items = ordered_products(self._pieces.where(F.col("wide_lines").isNotNull()))
         widest_first = Window.partitionBy("product").orderBy(F.desc("wide_lines"), "order_id")
         place = F.col("place")
@@ -108,6 +117,9 @@ class Baskets:
             .where(~F.array_contains("sat_out", F.col("order_id")))
             .select("order_id", "product")
         )
+        product_a, product_b = (absences.select(F.col("product").alias(name)) for name in _PAIR)
+        lists = skew_join(_partner_lists(ordinary), product_a, "product_a", "left_semi")
+        meetings = skew_join(_meetings(lists), product_b, "product_b", "left_semi").select(*_PAIR)
         wide_meetings = tiled_join(present, present, ["order_id"], F.expr("a.product < b.product"))
         met = _count_pairs(meetings.union(wide_meetings.select("a.product", "b.product")))
         within_reach = met.where(F.col("pair_count") + self._wide_count >= min_baskets)
@@ -132,6 +144,53 @@ def pair_affinity(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
     )
 
 
+def _partner_lists(baskets: DataFrame) -> DataFrame:
+    """Each ``product_a`` of a basket that others follow, with these ``later`` ones."""
+    size = F.size("products")
+    leading = F.posexplode(F.slice("products", 1, size - 1)).alias("place", "product_a")
+    return baskets.select("products", leading).select(
+        "product_a",
+        F.slice("products", F.col("place") + 2, size).alias("later"),
+        (size - F.col("place") - 1).alias("pairs"),
+    )
+
+
+def _meetings(lists: DataFrame) -> DataFrame:
+    return lists.select("product_a", F.explode("later").alias("product_b"))
+
+
+def _frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs that ``min_baskets`` of some ordinary baskets hold.
+
+    Partners travel as lists to the task of their ``product_a``, so a rare pair never becomes a
+    row. Only the pairs of a product that would crowd its task are shuffled one by one.
+    """
+    load = measure_load(_partner_lists(baskets), "product_a", F.col("pairs"), _TASK_PAIRS)
+    lists = _partner_lists(baskets.repartition(load.tasks, "order_id")).drop("pairs")
+    counts = load.deal(lists.where(~load.is_hot)).mapInArrow(
+        partial(_count_partners, min_baskets=min_baskets), _count_pairs(_meetings(lists)).schema
+    )
+    crowded = _count_pairs(_meetings(lists.where(load.is_hot)))
+    return counts.unionByName(crowded.where(F.col("pair_count") >= min_baskets))
+
+
+def _count_partners(
+    batches: Iterator[pa.RecordBatch], min_baskets: int
+) -> Iterator[pa.RecordBatch]:
+    if not (batches := list(batches)):
+        return
+    products, later = pa.Table.from_batches(batches).columns
+    products, later = products.combine_chunks().dictionary_encode(), later.combine_chunks()
+    partners = later.flatten().dictionary_encode()
+    width = len(partners.dictionary)
+    firsts = np.repeat(products.indices.to_numpy(), later.value_lengths()).astype(np.int64)
+    pairs, counts = np.unique(firsts * width + partners.indices.to_numpy(), return_counts=True)
+    frequent = counts >= min_baskets
+    a, b = np.divmod(pairs[frequent], width)
+    columns = [products.dictionary.take(a), partners.dictionary.take(b), counts[frequent]]
+    yield pa.record_batch(columns, [*_PAIR, "pair_count"])
+
+
 def _count_pairs(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy(*_PAIR).agg(F.count("*").alias("pair_count"))
 

@@ -1,24 +1,47 @@
 """What to offer: new products for a customer, and stand-ins for a product."""
 
+import sys
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import sum_or_zero
+from orderloom.functions.nested import size_or_zero
+from orderloom.functions.packed import pack_numbers, places_in_runs, unpack_numbers
 from orderloom.mining.baskets import Baskets, both_ways
 from orderloom.mining.similarity import purchases
 from orderloom.operators.catalog import product_categories, with_category
 from orderloom.operators.flatten import ordered_products
 from orderloom.operators.ordered import scan_in_order
+from orderloom.operators.sizing import even_join, task_count
 from orderloom.operators.skew import TILE_ROWS, fan_out, skew_join, tiled_join
 from orderloom.workspace import materialize
 
+# A customer who bought more products than this is never scored by a single task.
+LONG_HISTORY = 4096
+
+_TASK_OFFERS = 1_000_000
+
+# Tasks get this module's functions with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
-def companions(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
-    """``confidence``: the share of a ``product``'s baskets that also hold its ``partner``."""
+def companions(orders: DataFrame, min_baskets: int = 3, with_counts: bool = False) -> DataFrame:
+    """``confidence``: the share of a ``product``'s baskets that also hold its ``partner``.
+
+    ``with_counts`` adds the two sides of that fraction, ``pair_count`` and ``basket_count``.
+    """
     baskets = Baskets(orders)
     links = both_ways(baskets.pair_counts(min_baskets))
+    confidence = (F.col("pair_count") / F.col("basket_count")).alias("confidence")
+    counts = ["pair_count", "basket_count"] if with_counts else []
     return skew_join(links, baskets.product_counts, "product").select(
-        "product", "partner", (F.col("pair_count") / F.col("basket_count")).alias("confidence")
+        "product", "partner", confidence, *counts
     )
 
 
@@ -29,29 +52,43 @@ def recommend(orders: DataFrame, per_customer: int = 10, min_confidence: float =
     purchases, plus the share of all customers who bought it. A product has at most the mean size
     of its baskets over ``min_confidence`` rules. Of the products that no rule reaches only the most
     popular can make the list, so the ranking is exact without scoring the whole catalog.
+
+    A purchase travels to its customer's task as one row with all its rules, and only the best
+    products leave that task. Just the longest histories are spread out as a row per rule.
     """
     bought = purchases(orders)
-    customers = bought.groupBy("customer_id").count()
-    charts = materialize(_popularity(bought, max(customers.count(), 1)))
-    confident = companions(orders).where(F.col("confidence") >= min_confidence)
-    rules = materialize(skew_join(confident.toDF("given", "product", "pull"), charts, "product"))
+    customers = materialize(bought.groupBy("customer_id").count())
+    customer_count = max(customers.count(), 1)
+    charts = materialize(_popularity(bought, customer_count))
+    confident = companions(orders, with_counts=True).where(F.col("confidence") >= min_confidence)
+    confident = confident.toDF("given", "product", "pull", "pair_count", "basket_count")
+    rules = materialize(skew_join(confident, charts.drop("place"), "product"))
 
-    offer = ("customer_id", "product", "popularity")
-    by_rule = skew_join(bought.toDF("customer_id", "given"), rules, "given").select(*offer, "pull")
-    by_popularity = skew_join(_chart_places(customers, per_customer), charts, "place")
-    # The purchases ride along without a popularity, which marks their group as already bought.
-    scored = (
-        by_rule.unionByName(by_popularity.select(*offer), allowMissingColumns=True)
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy("customer_id", "product")
-        .agg(
-            (sum_or_zero("pull") + F.max("popularity")).alias("score"),
-            F.bool_and(F.isnotnull("popularity")).alias("new"),
-        )
-        .where("new")
+    lists = materialize(_rule_lists(rules, charts))
+    offers, longest = lists.agg(sum_or_zero(F.col("size") * F.col("buyers")), F.max("size")).first()
+    limit = min(LONG_HISTORY, _TASK_OFFERS // (longest or 1))
+    heavy = customers.where(F.col("count") > limit)
+    ranked = []
+    if not heavy.isEmpty():
+        heavy = materialize(heavy)
+        of_heavy = skew_join(bought, heavy, "customer_id", "left_semi")
+        ranked.append(_rank_by_rows(of_heavy, heavy, rules, charts, per_customer))
+        bought = skew_join(bought, heavy, "customer_id", "left_anti")
+
+    top = charts.where(F.col("place") <= limit + per_customer).select("place", "number", "buyers")
+    top = np.array(sorted(top.collect()), np.int64).reshape(-1, 3)[:, 1:]
+    rank = partial(_rank_offers, chart=top, customer_count=customer_count, wanted=per_customer)
+    tasks = task_count(bought, offers + customer_count * per_customer, _TASK_OFFERS)
+    customer_type = bought.schema["customer_id"].dataType.simpleString()
+    best = (
+        even_join(bought, lists.select("product", "rules"), "product")
+        .select("customer_id", "rules")
+        .repartition(tasks, "customer_id")
+        .mapInArrow(rank, f"customer_id {customer_type}, rank_no int, number long, score double")
     )
-    best = _best(scored, "customer_id", F.col("product"), per_customer)
-    return best.select("customer_id", "rank_no", "product", "score")
+    named = even_join(materialize(best), charts.select("number", "product"), "number")
+    ranked.append(named.select("customer_id", "rank_no", "product", "score"))
+    return reduce(DataFrame.unionByName, ranked)
 
 
 def substitutes(
@@ -136,13 +173,97 @@ def _best_sellers_instead(
 
 
 def _popularity(bought: DataFrame, customer_count: int) -> DataFrame:
-    """Each product's share of all customers, and its ``place`` by that from 1."""
-    buyers = F.col("count")
-    ranked = scan_in_order(
-        bought.groupBy("product").count(), [], [-buyers, "product"], sums={"place": F.lit(1)}
-    )
+    """Each product's ``buyers`` and their share, its ``place`` by that, and ``number`` by name."""
+    buyers, one = F.col("buyers"), F.lit(1)
+    products = bought.groupBy("product").agg(F.count("*").alias("buyers"))
+    numbered = scan_in_order(products, [], ["product"], sums={"number": one})
+    numbered = numbered.select("product", "buyers", F.col("running_number").alias("number"))
+    ranked = scan_in_order(numbered, [], [-buyers, "product"], sums={"place": one})
     popularity = (buyers / customer_count).alias("popularity")
-    return ranked.select("product", F.col("running_place").alias("place"), popularity)
+    return ranked.select(*numbered.columns, F.col("running_place").alias("place"), popularity)
+
+
+def _rule_lists(rules: DataFrame, charts: DataFrame) -> DataFrame:
+    """Each product with its ``rules``, packed as ``size`` triples of integers.
+
+    The first triple is the product's own number, its baskets and 0. Each of the others is the bits
+    in which a partner's number differs from that, their shared baskets and the partner's buyers.
+    """
+    partners = rules.groupBy(F.col("given").alias("product")).agg(
+        F.max("basket_count").alias("basket_count"),
+        F.collect_list(F.array("number", "pair_count", "buyers")).alias("partners"),
+    )
+    own = F.array("number", F.coalesce("basket_count", F.lit(1)), F.lit(0))
+    others = F.transform(
+        "partners", lambda rule: F.array(rule[0].bitwiseXOR(F.col("number")), rule[1], rule[2])
+    )
+    triples = F.coalesce(F.concat(own, F.flatten(others)), own)
+    return charts.join(partners, "product", "left").select(
+        "product",
+        "buyers",
+        (size_or_zero("partners") + 1).alias("size"),
+        F.arrow_udf(pack_numbers, "binary")(triples).alias("rules"),
+    )
+
+
+def _rank_offers(
+    batches: Iterator[pa.RecordBatch], chart: np.ndarray, customer_count: int, wanted: int
+) -> Iterator[pa.RecordBatch]:
+    """The best new products for a task's customers. ``chart`` has the top numbers and buyers."""
+    if not (batches := list(batches)):
+        return
+    customers, rules = pa.Table.from_batches(batches).columns
+    customers = customers.combine_chunks().dictionary_encode()
+    buyer = customers.indices.to_numpy()
+    bits, baskets, buyers = unpack_numbers(rules).reshape(-1, 3).T
+    own = buyers == 0
+    purchase = np.cumsum(own) - 1
+    reach = np.clip(np.bincount(buyer) + wanted, 0, len(chart))
+    popular = chart[places_in_runs(reach)]
+
+    customer = np.r_[buyer[purchase], np.repeat(np.arange(len(reach)), reach)]
+    number = np.r_[np.where(own, bits, bits ^ bits[own][purchase]), popular[:, 0]]
+    popularity = np.r_[buyers, popular[:, 1]] / customer_count
+    # No sum of confidences makes up for the pull that marks a product as already bought.
+    pull = np.r_[np.where(own, -np.inf, baskets / baskets[own][purchase]), np.zeros(len(popular))]
+    _, first, offer = np.unique(
+        customer * (number.max() + 1) + number, return_index=True, return_inverse=True
+    )
+    score = np.floor((np.bincount(offer, pull) + popularity[first]) * 1e9 + 0.5) / 1e9
+    first, score = first[np.isfinite(score)], score[np.isfinite(score)]
+
+    rank_no = places_in_runs(np.bincount(customer[first])) + 1
+    best = np.lexsort((-score, customer[first]))[rank_no <= wanted]
+    yield pa.record_batch(
+        {
+            "customer_id": customers.dictionary.take(customer[first[best]]),
+            "rank_no": rank_no[rank_no <= wanted].astype(np.int32),
+            "number": number[first[best]],
+            "score": score[best],
+        }
+    )
+
+
+def _rank_by_rows(
+    bought: DataFrame, customers: DataFrame, rules: DataFrame, charts: DataFrame, wanted: int
+) -> DataFrame:
+    """The best new products for ``customers`` with histories of any length."""
+    offer = ("customer_id", "product", "popularity")
+    by_rule = skew_join(bought.toDF("customer_id", "given"), rules, "given").select(*offer, "pull")
+    by_popularity = skew_join(_chart_places(customers, wanted), charts, "place")
+    # The purchases ride along without a popularity, which marks their group as already bought.
+    scored = (
+        by_rule.unionByName(by_popularity.select(*offer), allowMissingColumns=True)
+        .unionByName(bought, allowMissingColumns=True)
+        .groupBy("customer_id", "product")
+        .agg(
+            (sum_or_zero("pull") + F.max("popularity")).alias("score"),
+            F.bool_and(F.isnotnull("popularity")).alias("new"),
+        )
+        .where("new")
+    )
+    best = _best(scored, "customer_id", F.col("product"), wanted)
+    return best.select("customer_id", "rank_no", "product", "score")
 
 
 def _chart_places(customers: DataFrame, wanted: int) -> DataFrame:
