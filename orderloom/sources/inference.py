@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from orderloom.functions.json_spans import ELEMENT, string_value, values_in
 from orderloom.functions.json_text import is_blank, is_readable, records_in
 from orderloom.functions.money import sum_or_zero
+from orderloom.operators.sizing import even_join
 from orderloom.operators.skew import skew_join
 from orderloom.workspace import materialize
 
@@ -106,7 +107,7 @@ def typed_values(texts: DataFrame, column: str) -> DataFrame:
     values = materialize(documents.mapInArrow(_list_values, schema))
 
     data_type = F.col("data_type")
-    return skew_join(values, materialize(_leaf_types(values)), "path").select(
+    return even_join(values, materialize(_leaf_types(values)), "path").select(
         *origin.columns,
         "record_pos",
         "field_path",
@@ -125,10 +126,16 @@ def _leaf_types(values: DataFrame) -> DataFrame:
     kinds = kinds.withColumn("field_path", _field_path("path"))
     types = kinds.groupBy("field_path").agg(_common_type().alias("data_type"))
     closed = kinds.join(types.where("data_type NOT IN ('struct', 'array')"), "field_path")
+    closed = materialize(
+        closed.groupBy("path", "field_path", "data_type").agg(
+            F.bool_or(F.col("kind").isin("struct", "array")).alias("has_members")
+        )
+    )
+    covers = materialize(closed.where("has_members").select(F.col("path").alias("above")))
     prefixes = F.transform("path", lambda _, length: F.slice("path", 1, length))
-    ancestors = closed.select("path", F.explode(prefixes).alias("above"))
-    hidden = skew_join(ancestors, closed.select(F.col("path").alias("above")), "above", "left_semi")
-    return closed.join(hidden.select("path"), "path", "left_anti").drop("kind").distinct()
+    ancestors = closed.select("path", F.explode(prefixes).alias("above")).where("size(above) > 0")
+    hidden = materialize(skew_join(ancestors, covers, "above", "left_semi").select("path"))
+    return closed.join(hidden, "path", "left_anti").drop("has_members")
 
 
 def _field_path(path: str) -> Column:
