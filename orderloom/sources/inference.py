@@ -8,7 +8,7 @@ value by value, or in typed columns with the open-ended fields as maps.
 import json
 import sys
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -31,6 +31,8 @@ TYPED_FIELDS = 10_000
 MORE_FIELDS = "_more_fields"
 
 _ANY_KEY = "*"
+# A task hands on its counts whenever a document has brought them to this many.
+_HELD_COUNTS = 20_000
 _KINDS = {type(None): "null", bool: "boolean", str: "string", list: "array", tuple: "struct"}
 _SCALARS = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
 _VALUE = pa.struct(
@@ -47,12 +49,16 @@ _VALUE = pa.struct(
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def profile_documents(uploads: DataFrame, top_level_only: bool = False) -> DataFrame:
+def profile_documents(
+    uploads: DataFrame, top_level_only: bool = False, map_fields: Sequence[str] = ()
+) -> DataFrame:
     """Count the values in readable bodies by ``path`` and ``kind``; a record has the empty path.
 
     With ``top_level_only``, just the records' own fields are counted, each once per record.
+    The members of ``map_fields`` are counted together, whatever their keys.
     """
-    count_values = partial(_count_values, top_level_only=top_level_only)
+    maps = {(f".{name}",) for name in map_fields}
+    count_values = partial(_count_values, top_level_only=top_level_only, maps=maps)
     schema = "path array<string>, kind string, count bigint"
     counts = uploads.select("body").mapInArrow(count_values, schema)
     return counts.groupBy("path", "kind").agg(F.sum("count").alias("count"))
@@ -80,7 +86,8 @@ def read_inferred(
     Fields are columns in alphabetical order, in the types that fit all records. Should there be
     over ``typed_fields``, the rarest top-level ones are delivered as text in ``_more_fields``.
     """
-    fields = materialize(_field_types(profile_documents(uploads), map_fields))
+    profile = profile_documents(uploads, map_fields=map_fields)
+    fields = materialize(_field_types(profile, map_fields))
     typed, has_more = _typed_fields(fields, typed_fields)
     schema, body = _schema_of(typed), F.col("body")
     untyped = F.from_json(body if has_more else F.lit("[]"), "array<map<string, string>>")
@@ -238,13 +245,13 @@ def _refuse_constant(name: str) -> None:
 
 
 def _count_values(
-    batches: Iterator[pa.RecordBatch], top_level_only: bool
+    batches: Iterator[pa.RecordBatch], top_level_only: bool, maps: Collection[tuple[str, ...]] = ()
 ) -> Iterator[pa.RecordBatch]:
     """Check each body and walk it to any depth, from one parse."""
+    counts = Counter()
     for batch in batches:
-        counts = Counter()
-        for body in batch.column(0).drop_null():
-            records = _records(body.as_py())
+        for body in batch.column(0):
+            records = _records(body.as_py() or "")
             if top_level_only:
                 records = [tuple(dict(record).items()) for record in records]
             pending = [((), records)]
@@ -253,26 +260,34 @@ def _count_values(
                 for kind, count in Counter(map(_kind_of, values)).items():
                     counts[path, kind] += count
                 if not (path and top_level_only):
-                    pending += [((*path, step), inner) for step, inner in _members(values).items()]
-        if counts:
-            # A JSON key may hold half a surrogate pair, which UTF-8 cannot.
-            paths = [[step.encode(errors="replace") for step in path] for path, _ in counts]
-            yield pa.record_batch(
-                {
-                    "path": pa.array(paths, pa.list_(pa.string())),
-                    "kind": [kind for _, kind in counts],
-                    "count": list(counts.values()),
-                }
-            )
-
-
-def _members(values: list) -> dict[str, list]:
+                    members = _members(values, is_map=path in maps)
+                    pending += [((*path, step), inner) for step, inner in members.items()]
+            if len(counts) >= _HELD_COUNTS:
+                yield _count_batch(counts)
+                counts.clear()
+    if counts:
+        yield _count_batch(counts)
+
+
+def _count_batch(counts: Counter) -> pa.RecordBatch:
+    # A JSON key may hold half a surrogate pair, which UTF-8 cannot.
+    paths = [[step.encode(errors="replace") for step in path] for path, _ in counts]
+    return pa.record_batch(
+        {
+            "path": pa.array(paths, pa.list_(pa.string())),
+            "kind": [kind for _, kind in counts],
+            "count": list(counts.values()),
+        }
+    )
+
+
+def _members(values: list, is_map: bool) -> dict[str, list]:
     """What the objects and arrays among ``values`` hold, by the step that leads to it."""
     members = defaultdict(list)
     for value in values:
         if type(value) is tuple:
             for key, member in value:
-                members[f".{key}"].append(member)
+                members[_ANY_KEY if is_map else f".{key}"].append(member)
         elif type(value) is list:
             members[ELEMENT] += value
     return members
