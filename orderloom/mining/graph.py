@@ -1,22 +1,40 @@
 """The graph whose links join products that are bought together."""
 
 import math
+import sys
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.mining.baskets import Baskets, both_ways
 from orderloom.operators.components import component_roots
-from orderloom.operators.skew import fan_out, skew_join
+from orderloom.operators.ordered import scan_in_order
+from orderloom.operators.skew import skew_join
 from orderloom.workspace import materialize, release
 
 # The links of a product with more than this many are divided among several tasks.
 HUB_LINKS = 100_000
 
+_HUBS_PER_BLOCK = 5
 _STEPS_PER_TABLE = 8
 
+_SCORES = pa.list_(pa.float64())
+_STATE = pa.schema(
+    {"block": pa.int64(), "parts": pa.list_(pa.int64()), "score": _SCORES, "earlier": _SCORES}
+)
+_INFLOW = pa.schema([*_STATE, ("slots", pa.binary()), ("flows", pa.binary())])
+_TILE = "block long, part long, sources binary, shares binary, starts binary, targets binary"
+
+# Tasks get this module's functions with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def product_groups(
     orders: DataFrame, min_baskets: int = 3, min_overlap: Fraction = Fraction(1, 10)
@@ -55,69 +73,129 @@ def page_rank(
 ) -> DataFrame:
     """Weighted PageRank over ``product, partner, weight`` rows that list each link both ways.
 
-    The links are partitioned once and stay in place; a step shuffles only scores. On an undirected
-    graph Chebyshev's weights shrink the error to ``tolerance`` in a number of steps that is known
-    beforehand: 37 by default, where plain power iteration may need 128.
+    The products are cut into blocks with about equally many links. These are packed once into
+    tiles that stay in place; a step multiplies each tile by its block's scores and shuffles only
+    the sums. On an undirected graph Chebyshev's weights shrink the error to ``tolerance`` in a
+    number of steps that is known beforehand: 37 by default, where power iteration may need 128.
     """
-    nodes = materialize(
-        links.groupBy("product").agg(F.count("*").alias("link_count"), F.sum("weight").alias("sum"))
-    )
-    node_count, hubs = nodes.agg(F.count("*"), F.count_if(F.col("link_count") > hub_links)).first()
-    even = 1 / max(node_count, 1)
-    parts = F.ceil(F.col("link_count") / hub_links)
-    # Without hubs a score is summed up right where its links lie, which saves a shuffle per step.
-    place = ["product", "part"] if hubs else ["product"]
-    # A link to itself without a share hands a node its earlier scores, saving a join per step.
-    flows = (
-        skew_join(links, nodes, "product")
-        .unionByName(nodes.withColumn("partner", F.col("product")), allowMissingColumns=True)
-        .withColumn("part", F.pmod(F.hash("partner"), parts))
-        .select(*place, "partner", (F.col("weight") / F.col("sum")).alias("share"))
-    )
-    flows = fan_out(flows, *place).persist()
-
-    weights = list(_chebyshev_weights(damping, tolerance))
-    next_state = _next_state(damping, even, weights)
-
-    def improve(state: DataFrame) -> DataFrame:
-        if hubs:
-            state = state.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        inflows = flows.join(state.hint("shuffle_hash"), place)
-        return inflows.groupBy(F.col("partner").alias("product")).agg(*next_state)
-
-    state = nodes.withColumns({"score": F.lit(even), "earlier": F.lit(even), "step": F.lit(0)})
+    width = _HUBS_PER_BLOCK * hub_links
+    nodes = materialize(_placed_nodes(links, width))
+    parts = F.ceil(F.max("link_count") / hub_links)
+    blocks = nodes.groupBy("block").agg(F.count("*").cast("int").alias("size"), parts.alias("most"))
+    block_count, tile_count = blocks.agg(F.count("*"), F.sum("most")).first()
+    if not block_count:
+        return nodes.select("product", "link_count", F.lit(0.0).alias("score"))
+
+    even, place = 1 / nodes.count(), ["block", "part"]
+    flows = _flows(links, nodes, width, hub_links).repartition(tile_count, *place)
+    tiles = flows.groupBy(place).applyInArrow(_pack_tile, _TILE)
+    tiles = tiles.repartition(tile_count, *place).persist()
+
+    def improve(state: DataFrame, weight: float) -> DataFrame:
+        scores = state.withColumn("part", F.explode("parts")).repartition(tile_count, *place)
+        return (
+            tiles.join(scores.hint("shuffle_hash"), place)
+            .mapInArrow(partial(_send_scores, width=width), from_arrow_schema(_INFLOW))
+            .repartition(block_count, "block")
+            .groupBy("block")
+            .applyInArrow(
+                lambda inflows: _next_state(inflows, damping, even, weight),
+                from_arrow_schema(_STATE),
+            )
+        )
+
+    start = F.array_repeat(F.lit(even), F.col("size"))
     try:
-        # Spark relies on the partitioning of a cache only once that is filled.
-        flows.count()
-        stored = state
-        for step in range(1, len(weights) + 1):
-            state = improve(state)
+        # This also fills the cache; Spark relies on its partitioning only from then on.
+        filled = tiles.groupBy("block").agg(F.collect_list("part").alias("parts"))
+        filled = filled.join(blocks, "block")
+        state = stored = materialize(
+            filled.select("block", "parts", start.alias("score"), start.alias("earlier"))
+        )
+        weights = list(_chebyshev_weights(damping, tolerance))
+        for step, weight in enumerate(weights, 1):
+            state = improve(state, weight)
             if step % _STEPS_PER_TABLE == 0 or step == len(weights):
                 state = materialize(state)
                 release(stored)
                 stored = state
     finally:
-        flows.unpersist()
-    return state.select("product", "link_count", "score")
-
-
-def _next_state(damping: float, even: float, weights: list[float]) -> list[Column]:
-    """The aggregates that turn a node's inflows into its next state.
+        tiles.unpersist()
+    scores = state.select("block", F.posexplode("score").alias("slot", "score"))
+    return nodes.join(scores, ["block", "slot"]).select("product", "link_count", "score")
 
-    The step's number travels with the rows, so that all steps run the same generated code.
-    """
 
-    def own(column: str) -> Column:
-        return F.max(F.when(F.col("share").isNull(), F.col(column)))
-
-    proposal = (1 - damping) * even + damping * F.sum(F.col("score") * F.col("share"))
-    weight = F.lit(weights)[own("step")]
-    return [
-        own("link_count").alias("link_count"),
-        (own("earlier") + weight * (proposal - own("earlier"))).alias("score"),
-        own("score").alias("earlier"),
-        (own("step") + 1).alias("step"),
-    ]
+def _placed_nodes(links: DataFrame, width: int) -> DataFrame:
+    """Each product's ``slot`` in a ``block``, which has under ``width`` links before its last."""
+    nodes = links.groupBy("product").agg(
+        F.count("*").alias("link_count"), F.sum("weight").alias("sum")
+    )
+    counted = scan_in_order(nodes, [], ["product"], sums={"links": F.col("link_count")})
+    block = F.floor((F.col("running_links") - F.col("link_count")) / width)
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("product")) - 1
+    return counted.select(*nodes.columns, block.alias("block")).withColumn("slot", slot)
+
+
+def _flows(links: DataFrame, nodes: DataFrame, width: int, hub_links: int) -> DataFrame:
+    """Each link as the ``share`` of a slot's score that goes to a ``target`` block and slot."""
+    target = F.col("block") * width + F.col("slot")
+    targets = nodes.select(F.col("product").alias("partner"), target.alias("target"))
+    part = F.pmod(F.hash("partner"), F.ceil(F.col("link_count") / hub_links))
+    share = F.col("weight").cast("double") / F.col("sum")
+    flows = skew_join(links, nodes.hint("shuffle_hash"), "product").select(
+        "block", part.alias("part"), "slot", "partner", share.alias("share")
+    )
+    return skew_join(flows, targets.hint("shuffle_hash"), "partner").drop("partner")
+
+
+def _pack_tile(flows: pa.Table) -> pa.Table:
+    """One row of arrays, in which the links to each target lie together from its start."""
+    flows = flows.sort_by([("target", "ascending"), ("slot", "ascending")])
+    targets, starts = np.unique(flows["target"].to_numpy(), return_index=True)
+    arrays = {
+        "sources": flows["slot"].to_numpy(),
+        "shares": flows["share"].fill_null(0).to_numpy(),
+        "starts": starts.astype(np.int32),
+        "targets": targets,
+    }
+    packed = {name: [values.tobytes()] for name, values in arrays.items()}
+    return pa.table({"block": flows["block"][:1], "part": flows["part"][:1], **packed})
+
+
+def _send_scores(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """What flows through each tile, as one row for every block that it reaches."""
+    for tile in (tile for batch in batches for tile in batch.to_struct_array()):
+        score = tile["score"].values.to_numpy()
+        flows = score[_array(tile["sources"], np.int32)] * _array(tile["shares"], np.float64)
+        flows = np.add.reduceat(flows, _array(tile["starts"], np.int32))
+        blocks, slots = np.divmod(_array(tile["targets"], np.int64), width)
+        blocks, cuts = np.unique(blocks, return_index=True)
+        pieces = zip(blocks, np.split(slots.astype(np.int32), cuts[1:]), np.split(flows, cuts[1:]))
+        sent = [
+            {"block": block, "slots": reached.tobytes(), "flows": sums.tobytes()}
+            for block, reached, sums in pieces
+        ]
+        # One tile hands its block the earlier scores, saving a join per step.
+        if tile["part"] == tile["parts"][0]:
+            own = {name: tile[name].values.to_numpy() for name in ("parts", "score", "earlier")}
+            sent.append({"block": tile["block"].as_py(), **own})
+        yield pa.RecordBatch.from_pylist(sent, _INFLOW)
+
+
+def _next_state(inflows: pa.Table, damping: float, even: float, weight: float) -> pa.Table:
+    """Turn the inflows of a block into its next state."""
+    [own] = inflows.filter(inflows["score"].is_valid()).to_struct_array()
+    parts, score, earlier = (own[name].values.to_numpy() for name in ("parts", "score", "earlier"))
+    inflow = np.zeros(len(score))
+    for slots, flows in zip(inflows["slots"].drop_null(), inflows["flows"].drop_null()):
+        inflow[_array(slots, np.int32)] += _array(flows, np.float64)
+    proposal = (1 - damping) * even + damping * inflow
+    state = (own["block"].as_py(), parts, earlier + weight * (proposal - earlier), score)
+    return pa.Table.from_pylist([dict(zip(_STATE.names, state))], _STATE)
+
+
+def _array(packed: pa.BinaryScalar, dtype: type) -> np.ndarray:
+    return np.frombuffer(packed.as_py(), dtype)
 
 
 def _chebyshev_weights(damping: float, tolerance: float) -> Iterator[float]:

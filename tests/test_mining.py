@@ -136,3 +136,13 @@ def test_page_rank_converges_on_stars_and_chains(spark, hub_links):
     graph = spark.createDataFrame(both, ["product", "partner", "weight"])
     ranked = page_rank(graph, hub_links=hub_links)
     assert {row[0]: row[1:] for row in rows(ranked)} == solve_page_rank(links)
+
+
+def test_page_rank_steps_work_on_blocks_not_on_single_products(spark, monkeypatch):
+    links = [(f"P{n}", f"P{(n + hop) % 200}", 1 + n % 5) for n in range(200) for hop in (1, 17)]
+    both = links + [(b, a, weight) for a, b, weight in links]
+    sizes = set()
+    monkeypatch.setattr("orderloom.mining.graph.release", lambda state: sizes.add(state.count()))
+    ranked = page_rank(spark.createDataFrame(both, ["product", "partner", "weight"]), hub_links=40)
+    assert {row[0]: row[1:] for row in rows(ranked)} == solve_page_rank(links)
+    assert sizes == {4}
