@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from orderloom.defaults import FLAGGED_PRODUCT
 from orderloom.functions.dates import month_text, strict_date
 from orderloom.functions.money import order_row_cost, sum_or_zero
+from orderloom.functions.nested import size_or_zero
 from orderloom.operators.catalog import with_category
 from orderloom.operators.flatten import dated_orders, order_lines, paid_lines
 from orderloom.operators.ordered import scan_in_order
+from orderloom.operators.sizing import Load, measure_load, sum_within
 from orderloom.operators.skew import skew_join
 from orderloom.operators.totals import order_totals
 from orderloom.schemas import ORDER_COLUMNS
@@ -22,11 +24,13 @@ _COUNTED_IDS = {"order_id": "order_count", "customer_id": "customer_count"}
 
 def daily_sales(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Orders, units and sales per category and day, with the total of the last seven days."""
+    lines = with_category(order_lines(dated_orders(orders)), catalog)
+    cell = ["category", "sales_day"]
     days = (
-        with_category(order_lines(dated_orders(orders)), catalog)
-        .groupBy("category", "sales_day")
+        sum_within(lines, _line_load(orders, "order_id"), cell, ["quantity", "total_cost"])
+        .groupBy(cell)
         .agg(
-            F.count_distinct("order_id").alias("order_count"),
+            F.count("order_id").alias("order_count"),
             sum_or_zero("quantity").alias("units"),
             sum_or_zero("total_cost").alias("day_total"),
         )
@@ -36,6 +40,10 @@ def daily_sales(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     return days.withColumn("week_total", F.sum("day_total").over(week))
 
 
+def _line_load(orders: DataFrame, key: str) -> Load:
+    return measure_load(orders, key, F.greatest(size_or_zero("products"), F.lit(1)))
+
+
 def monthly_rollup(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines, distinct orders and customers, and sales by category and month, with all subtotals.
 
@@ -131,11 +139,9 @@ def sales_by_location(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame
         F.min("shopper_location").alias("shopper_location")
     )
     # One row per customer and category: the guest account is small by the time it is joined.
-    spending = (
-        with_category(order_lines(orders), catalog)
-        .groupBy("customer_id", "category")
-        .agg(F.count("*").alias("line_count"), F.sum("total_cost").alias("total_cost"))
-    )
+    lines = with_category(order_lines(orders), catalog).withColumn("line_count", F.lit(1))
+    load = _line_load(orders, "customer_id")
+    spending = sum_within(lines, load, ["category"], ["line_count", "total_cost"])
     return (
         skew_join(spending, locations, "customer_id", "left")
         .groupBy("shopper_location", "category")

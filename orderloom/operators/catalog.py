@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from orderloom.operators.skew import TILE_ROWS, skew_join
 from orderloom.workspace import materialize
 
+# For a catalog of up to this many rows the join is left to Spark, which will broadcast it.
+_SMALL_CATALOG = 100_000
+
 
 def listings(catalog: DataFrame) -> DataFrame:
     """The catalog rows that a line can match, keyed by ``product`` like lines are."""
@@ -27,8 +30,15 @@ def product_categories(catalog: DataFrame) -> DataFrame:
 
 
 def with_category(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add the one ``category`` of each row's product, null if it has none."""
-    return skew_join(rows, product_categories(catalog), "product", "left")
+    """Add the one ``category`` of each row's product, null if it has none.
+
+    A task holds its share of a large catalog and lets the rows pass by. A sorting join would hold
+    the rows instead, all those of a best-seller among them.
+    """
+    categories = product_categories(catalog)
+    if catalog.count() > _SMALL_CATALOG:
+        categories = categories.hint("shuffle_hash")
+    return skew_join(rows, categories, "product", "left")
 
 
 def with_listings(lines: DataFrame, catalog: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:

@@ -74,3 +74,21 @@ def even_join(
     dealt = load.deal(rows.where(~load.is_hot)).join(load.deal(lookup).hint("shuffle_hash"), key)
     in_place = rows.where(load.is_hot).join(F.broadcast(lookup.where(load.is_hot)), key)
     return dealt.unionByName(in_place)
+
+
+def sum_within(
+    rows: DataFrame, load: Load, by: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Sum ``measures`` per key of the ``load`` and ``by``, where most groups have few rows.
+
+    Only the rows of hot keys are summed ahead of the shuffle; for the others that would fill
+    memory and save little. The result can be grouped by the key without another shuffle.
+    """
+
+    def summed(part: DataFrame) -> DataFrame:
+        return part.groupBy(load.key, *by).agg(*(F.sum(name).alias(name) for name in measures))
+
+    rows = rows.select(load.key, *by, *measures)
+    if load.hot_hashes:
+        rows = rows.where(~load.is_hot).unionByName(summed(rows.where(load.is_hot)))
+    return summed(load.deal(rows))
