@@ -203,13 +203,13 @@ def category_mix(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
     The map has an entry per category, so it stays small however many lines share the order id.
     """
-    lines = order_lines(orders.where(F.col("order_id").isNotNull()), keep_empty=True)
+    identified = orders.where(F.col("order_id").isNotNull())
+    lines = with_category(order_lines(identified, keep_empty=True), catalog)
     uncategorized = F.col("category").isNull()
     share = F.struct((-F.col("total")).alias("descending"), "category", "total")
     folded = (
-        with_category(lines, catalog)
-        .groupBy("order_id", "category")
-        .agg(sum_or_zero("total_cost").alias("total"))
+        sum_within(lines, _line_load(identified, "order_id"), ["category"], ["total_cost"])
+        .withColumn("total", F.coalesce("total_cost", F.lit(0)))
         .groupBy("order_id")
         .agg(
             F.sort_array(F.collect_list(F.when(~uncategorized, share))).alias("shares"),

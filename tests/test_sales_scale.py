@@ -45,3 +45,13 @@ def test_daily_sales_count_orders_in_sized_tasks(spark, plan_of):
         ("Toys", 1, 10),
         (None, 1, 10),
     ]
+
+
+def test_the_category_mix_is_folded_in_sized_tasks(spark, plan_of):
+    mix = sales.category_mix(*shop(spark))
+    assert_one_sized_shuffle_by_order(plan_of(mix))
+    assert rows(mix, "order_id", "category_totals", "uncategorized_total") == [
+        ("A", {"Food": 20, "Toys": 10}, 10),
+        ("B", {"Food": 10}, 0),
+        ("C", {}, 0),
+    ]
