@@ -178,17 +178,19 @@ def sales_beside_product(
 ) -> DataFrame:
     """What else is bought, by category, in orders with and without ``product``."""
     identified = orders.where(F.col("order_id").isNotNull())
-    flagged = identified.where(F.array_contains("products", product))
-    flags = flagged.select("order_id", F.lit(True).alias("with_product")).distinct()
-    other_lines = order_lines(identified).where(~F.col("product").eqNullSafe(product))
-    parts = (
-        with_category(other_lines, catalog)
-        .groupBy("order_id", "category")
-        .agg(F.count("*").alias("line_count"), F.sum("total_cost").alias("total_cost"))
-    )
+    flagged = F.col("product").eqNullSafe(product)
+    measures = {
+        "flagged_lines": flagged.cast("int"),
+        "line_count": (~flagged).cast("int"),
+        "total_cost": F.when(~flagged, F.col("total_cost")),
+    }
+    lines = with_category(order_lines(identified), catalog).withColumns(measures)
+    parts = sum_within(lines, _line_load(identified, "order_id"), ["category"], list(measures))
+    # An order has one row per category here, however many lines share its id.
+    with_product = F.max("flagged_lines").over(Window.partitionBy("order_id")) > 0
     return (
-        skew_join(parts, flags, "order_id", "left")
-        .fillna({"with_product": False})
+        parts.withColumn("with_product", with_product)
+        .where("line_count > 0")
         .groupBy("with_product", "category")
         .agg(
             F.count("*").alias("order_count"),

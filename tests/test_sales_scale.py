@@ -55,3 +55,13 @@ def test_the_category_mix_is_folded_in_sized_tasks(spark, plan_of):
         ("B", {"Food": 10}, 0),
         ("C", {}, 0),
     ]
+
+
+def test_orders_are_flagged_in_sized_tasks(spark, plan_of):
+    beside = sales.sales_beside_product(*shop(spark))
+    assert_one_sized_shuffle_by_order(plan_of(beside))
+    assert rows(beside) == [
+        (False, "Food", 1, 1, 10),
+        (True, "Food", 1, 2, 20),
+        (True, None, 1, 1, 10),
+    ]
